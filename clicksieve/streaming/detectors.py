@@ -1,0 +1,288 @@
+"""The streaming detectors: from topic messages to labelled events and a blocklist.
+
+A detector is two streams. The first parses each message once, into a log of typed events and a
+quarantine. The second follows that log and keeps a few counters per address and open window.
+Events never enter the stream's state, where a hot address would make one huge row. Instead the
+state remembers which log batches fed a window, and verdicts are joined back to those batches.
+
+Under ``<output>/generation=N`` a detector keeps these journals:
+
+* ``events`` and ``quarantine``: the accepted and the rejected messages;
+* ``verdicts``: each window's measures and verdict, whenever they change;
+* ``labelled``: the writes behind the keyed event table;
+* ``blocklist``: each new entry, with the event that triggered it.
+"""
+
+from __future__ import annotations
+
+from abc import ABC, abstractmethod
+from collections.abc import Callable
+from typing import Self
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clicksieve.config import DEFAULTS, Settings, Windows
+from clicksieve.functions import rules, times
+from clicksieve.functions.wire import decode_payload
+from clicksieve.operators import event_table, parsing
+from clicksieve.operators.arrivals import arrival_batch, passes_gate
+from clicksieve.operators.skew import lookup_join
+from clicksieve.operators.windows import WINDOW_KEY, explode_window_ends
+from clicksieve.schemas import EVENT_KEY, LABELLED_EVENT, RECEIVED_EVENT
+from clicksieve.sources.topic import Topic, describe_position
+from clicksieve.storage import files
+from clicksieve.storage.external import KeyedStore
+from clicksieve.storage.tables import append_routed, latest_rows
+from clicksieve.streaming.blocklist import Blocklist
+from clicksieve.streaming.job import StreamJob, distinct_categories, record_batch, time_window
+
+_REJECTED = "msg_partition bigint, msg_offset bigint, msg_value binary, reason string"
+_VERDICT = (
+    "ip string, window_end timestamp, amount bigint, clicks bigint, views bigint, categories int, "
+    "is_bot boolean, batch_time timestamp, first_log_batch bigint, last_log_batch bigint"
+)
+
+
+class Detector(StreamJob, ABC):
+    """What the three detectors share.
+
+    * ``live``: use the real clock for arrivals and for the blocklist. Otherwise the run is a
+      repeatable replay: messages keep their ``arrival_time``, and a flagged window lists its
+      address at the window's end.
+    * ``set_aside_invalid``: let a strict detector quarantine invalid records instead of failing.
+    * ``reset``: begin a new, empty generation and replay the whole topic. Readers move on to it;
+      the files of older generations are left to the storage's retention rules.
+    * ``event_store``, ``blocklist_store``: external tables that every batch is also upserted to.
+    """
+
+    # Seconds between micro-batches when the detector is deployed.
+    usual_trigger_seconds: int
+
+    _strict: bool
+    _time_column: str
+    _time_text: Callable[[str], Column]
+    _event_verdict: Callable[[], Column]
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        output: str,
+        settings: Settings = DEFAULTS,
+        trigger_seconds: int | None = None,
+        *,
+        live: bool = False,
+        set_aside_invalid: bool = False,
+        reset: bool = False,
+        event_store: KeyedStore | None = None,
+        blocklist_store: KeyedStore | None = None,
+    ) -> None:
+        generations = files.numbered_folders(spark, output, "generation")
+        generation = generations[-1] + int(reset) if generations else 0
+        super().__init__(spark, f"{output}/generation={generation}", settings, trigger_seconds)
+        self.live = live
+        self.set_aside_invalid = set_aside_invalid
+        self.event_store = event_store
+        self.blocklist_store = blocklist_store
+        self.events = self._journal("events", RECEIVED_EVENT)
+        self.quarantine = self._journal("quarantine", _REJECTED)
+        self.verdicts = self._journal("verdicts", _VERDICT)
+        self.labelled = self._journal("labelled", LABELLED_EVENT)
+        self.blocklist = Blocklist(spark, f"{self.output}/blocklist", settings.blocklist_ttl)
+
+    @property
+    @abstractmethod
+    def windows(self) -> Windows:
+        """The windows in which an address is judged."""
+
+    def start(self, topic: Topic) -> Self:
+        """Run both streams."""
+        messages = topic.read_stream(self.spark)
+        if self.live:
+            messages = messages.withColumn("arrival_time", F.current_timestamp())
+        self._each_batch("events", messages, self._take_in)
+        return self.follow_events()
+
+    def follow_events(self) -> Self:
+        """Run only the second stream, for a caller that appends typed events to ``events``."""
+        admitted = self._watermarked(self._admit(self.events.read_stream()), self._time_column)
+        updates = (
+            admitted.groupBy("ip", time_window(self._time_column, self.windows))
+            .agg(
+                *rules.event_counts(),
+                distinct_categories(),
+                F.min("batch_id").alias("first_log_batch"),
+                F.max("batch_id").alias("last_log_batch"),
+            )
+            .withColumns(
+                {
+                    "window_end": F.col("window.end"),
+                    "is_bot": self._window_verdict(),
+                    "batch_time": F.current_timestamp() if self.live else F.col("window.end"),
+                }
+            )
+        )
+        self._each_batch("verdicts", updates, self._store, mode="update")
+        return self
+
+    def read(self) -> DataFrame:
+        """The keyed event table: one all-text row per distinct event."""
+        return self._text_rows(self.labelled.read())
+
+    def window_verdicts(self) -> DataFrame:
+        """The current measures and verdict of every window, and the batch that last changed it."""
+        current = self.verdicts.read_latest(WINDOW_KEY)
+        return current.select(*WINDOW_KEY, *rules.MEASURES, "is_bot", "batch_id")
+
+    @abstractmethod
+    def _window_verdict(self) -> Column:
+        """Whether a window's measures make its address a bot."""
+
+    def _admit(self, events: DataFrame) -> DataFrame:
+        return events
+
+    def _take_in(self, messages: DataFrame, batch_id: int) -> None:
+        parse = parsing.parse_strict if self._strict else parsing.parse_lenient
+        parsed = parse(messages, decode_payload("msg_value"))
+        if self._strict and not self.set_aside_invalid:
+            parsed = parsing.fail_on_invalid(parsed, describe_position())
+        route = F.when(parsing.is_accepted(), "events").otherwise("quarantine")
+        append_routed(parsed, route, {"events": self.events, "quarantine": self.quarantine}, batch_id)
+
+    def _store(self, updates: DataFrame, batch_id: int) -> None:
+        """Fan one batch out. Each step reads what the last one stored, so any can be retried."""
+        record_batch(self.verdicts, updates, batch_id)
+        first, last = (
+            self.verdicts.read([batch_id])
+            .agg(F.min("first_log_batch"), F.max("last_log_batch"))
+            .first()
+        )
+        log_batches = range(0) if first is None else range(first, last + 1)
+        earlier = range(0) if first is None else self.labelled.recent(batch_id, reaching=first)
+        changes = self._changes(batch_id, earlier)
+        self.labelled.append(self._label(changes, log_batches), batch_id, horizon=last)
+
+        labelled = self.labelled.read([batch_id])
+        self.blocklist.offer(labelled, batch_id)
+        if self.event_store is not None:
+            history = self.labelled.read([*earlier, batch_id])
+            written = lookup_join(history, labelled.select(*EVENT_KEY).distinct(), EVENT_KEY)
+            self.event_store.upsert(self._text_rows(written))
+        if self.blocklist_store is not None:
+            self.blocklist_store.upsert(self.blocklist.entries([batch_id]))
+
+    def _changes(self, batch_id: int, earlier: range) -> DataFrame:
+        """The windows that a batch touched, each with its ``previous`` row or null."""
+        previous = latest_rows(self.verdicts.read(earlier), WINDOW_KEY).select(
+            *WINDOW_KEY, F.struct("amount", "is_bot", "last_log_batch").alias("previous")
+        )
+        touched = self.verdicts.read([batch_id]).drop("batch_id")
+        return touched.join(previous, list(WINDOW_KEY), "left")
+
+    def _first_batch_to_label(self) -> Column:
+        """Events that are stored with the right verdict already are not written again."""
+        unchanged = F.col("previous.is_bot") == F.col("is_bot")
+        return F.when(unchanged, F.col("previous.last_log_batch") + 1).otherwise(
+            F.col("first_log_batch")
+        )
+
+    def _label(self, changes: DataFrame, log_batches: range) -> DataFrame:
+        ends = explode_window_ends(self._time_column, self.windows)
+        members = self._admit(self.events.read(log_batches)).withColumn("window_end", ends)
+        verdicts = changes.select(
+            *WINDOW_KEY, "is_bot", "batch_time", self._first_batch_to_label().alias("since")
+        )
+        return lookup_join(members, verdicts, WINDOW_KEY, where=F.col("batch_id") >= F.col("since"))
+
+    def _text_rows(self, writes: DataFrame) -> DataFrame:
+        events = event_table.current_events(writes, self._event_verdict)
+        return event_table.to_text_rows(events, self._time_text)
+
+
+class EventTimeDetector(Detector):
+    """The main detector: lenient parsing, and all three rules over windows of event time."""
+
+    usual_trigger_seconds = 0
+
+    _strict = False
+    _time_column = "event_time"
+    _time_text = staticmethod(times.plain_text)
+    _event_verdict = staticmethod(event_table.any_window_flags)
+
+    @property
+    def windows(self) -> Windows:
+        return self.settings.windows
+
+    def _window_verdict(self) -> Column:
+        return rules.is_bot(self.settings.rules)
+
+
+class ArrivalTimeDetector(Detector):
+    """Flags bursts of messages in short windows of arrival time, whatever the senders' clocks say."""
+
+    usual_trigger_seconds = 5
+
+    _strict = True
+    _time_column = "arrival_time"
+    _time_text = staticmethod(times.iso_text)
+    _event_verdict = staticmethod(event_table.latest_window_decides)
+
+    @property
+    def windows(self) -> Windows:
+        return self.settings.arrival_windows
+
+    def _window_verdict(self) -> Column:
+        return rules.by_volume(self.settings.rules)
+
+
+class GatedDetector(ArrivalTimeDetector):
+    """Flags busy addresses among the events that the gate admits to each of its batches.
+
+    A gate batch is a tumbling window of arrival time, so it is judged as a whole however the
+    micro-batches happen to cut it.
+    """
+
+    usual_trigger_seconds = 10
+
+    _time_text = staticmethod(times.epoch_text)
+
+    @property
+    def windows(self) -> Windows:
+        return Windows(length=self.settings.gate.step, slide=self.settings.gate.step)
+
+    def _admit(self, events: DataFrame) -> DataFrame:
+        gate = self.settings.gate
+        return events.where(passes_gate(gate, arrival_batch(gate)))
+
+
+class AuditedDetector(EventTimeDetector):
+    """The main detector with a full trail, for following how verdicts come about.
+
+    Every batch writes all events of the windows it touches, and ``turns`` logs each time that a
+    window's verdict turns true or back to false.
+    """
+
+    _TURN = "ip string, window_end timestamp, is_bot boolean, amount bigint, relabelled bigint"
+
+    def turns(self) -> DataFrame:
+        """``relabelled`` counts the events that earlier batches had stored for the window."""
+        turns = self._journal("turns", self._TURN).read()
+        batch_no = F.col("batch_id").alias("batch_no")
+        return turns.select(*WINDOW_KEY, batch_no, "is_bot", "amount", "relabelled")
+
+    def _changes(self, batch_id: int, earlier: range) -> DataFrame:
+        changes = super()._changes(batch_id, earlier)
+        turns = changes.where(F.col("is_bot") != F.coalesce("previous.is_bot", F.lit(False)))
+        turns = turns.withColumn("relabelled", F.coalesce("previous.amount", F.lit(0)))
+        self._journal("turns", self._TURN).append(turns, batch_id)
+        return changes
+
+    def _first_batch_to_label(self) -> Column:
+        return F.col("first_log_batch")
+
+
+DETECTORS = {
+    "event-time": EventTimeDetector,
+    "gated": GatedDetector,
+    "arrival-time": ArrivalTimeDetector,
+}
