@@ -1,0 +1,290 @@
+"""Find bots in advertising click logs."""
+
+from __future__ import annotations
+
+import argparse
+import datetime as dt
+import inspect
+import json
+import logging
+import time
+from collections.abc import Callable, Sequence
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from clicksieve.config import DEFAULTS, Settings
+from clicksieve.jobs.detection import DailyVerdicts, detect_in_logs
+from clicksieve.jobs.loading import load_valid_files
+from clicksieve.plans import catalog
+from clicksieve.session import build_session
+from clicksieve.sources import archive, spool, synthetic
+from clicksieve.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from clicksieve.storage.external import cassandra_store
+from clicksieve.storage.workspace import new_folder
+from clicksieve.streaming.deployment import run_deployment
+from clicksieve.streaming.detector import Detector
+from clicksieve.streaming.ingest import LogWriter, SpoolIngest
+from clicksieve.streaming.methods import METHODS, ByEventTime
+
+Arguments = argparse.Namespace
+Parser = argparse.ArgumentParser
+
+# Seconds between two looks at the spool folder, and between two generated logs.
+SPOOL_PERIOD = 2
+
+DETECTOR_VIEWS: dict[str, Callable[[Detector], DataFrame]] = {
+    "events": Detector.read,
+    "windows": Detector.window_verdicts,
+    "turns": Detector.verdict_turns,
+    "blocklist": lambda detector: detector.blocklist.live(),
+    "additions": lambda detector: detector.blocklist.additions(),
+    "quarantine": lambda detector: detector.quarantine.read(),
+    "progress": Detector.progress,
+}
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    arguments = _parser().parse_args(argv)
+    if arguments.command is list_queries:
+        list_queries()
+        return
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("clicksieve").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(arguments.master, dict(arguments.conf))
+    result = arguments.command(spark, arguments)
+    if result is None:
+        return
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show(arguments.rows, truncate=60)
+
+
+def list_queries() -> None:
+    """List the named queries."""
+    for name, query in catalog().items():
+        print(f"{name:30}{inspect.getdoc(query).splitlines()[0]}")
+
+
+def run(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run a named query on an archive folder."""
+    query = catalog()[arguments.query]
+    accepted = inspect.signature(query).parameters
+    options = {}
+    if arguments.output:
+        options["output"] = arguments.output
+    if arguments.settings or arguments.set:
+        defaults = accepted["settings"].default if "settings" in accepted else DEFAULTS
+        options["settings"] = _settings(arguments, defaults)
+    if unused := options.keys() - accepted.keys():
+        raise SystemExit(f"{arguments.query} takes no {' or '.join(sorted(unused))}")
+    return query(spark, arguments.tables, **options)
+
+
+def generate(spark: SparkSession, arguments: Arguments) -> None:
+    """Write logs of invented traffic with known bots into a spool folder."""
+    traffic = synthetic.Traffic(arguments.bots, arguments.users, arguments.rate, arguments.seed)
+    start = int(time.time()) if arguments.start is None else arguments.start
+    if not arguments.live:
+        events = synthetic.generate(spark, traffic, start, arguments.seconds)
+        spool.write_log(events, arguments.spool, start)
+        return
+    period = max(_trigger(arguments, SPOOL_PERIOD), 1)
+    events = synthetic.generate_stream(spark, traffic, start, seconds_per_batch=period)
+    with LogWriter(spark, new_folder(spark), trigger_seconds=period) as writer:
+        writer.start(events, arguments.spool, first_number=start).wait()
+
+
+def ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Publish the lines of a spool folder's logs to the topic; shows the unreadable files."""
+    trigger = _trigger(arguments, SPOOL_PERIOD)
+    with SpoolIngest(spark, arguments.output, trigger_seconds=trigger) as job:
+        job.start(spool.Spool(arguments.spool, arguments.pattern), _topic(arguments)).wait()
+    return job.unreadable_files()
+
+
+def detect(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run a streaming detector on the topic; shows the keyed event table."""
+    method = METHODS[arguments.method]
+    with Detector(
+        spark,
+        arguments.output,
+        _settings(arguments),
+        _trigger(arguments, method.usual_trigger_seconds),
+        method=method,
+        live=arguments.live,
+        set_aside_invalid=arguments.set_aside_invalid,
+        reset=arguments.reset,
+        event_store=cassandra_store(*arguments.cassandra) if arguments.cassandra else None,
+    ) as detector:
+        detector.start(_topic(arguments)).wait()
+    return detector.read()
+
+
+def deploy(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run ingest and the main detector together; shows the blocklist's entries."""
+    detector = run_deployment(
+        spark,
+        spool.Spool(arguments.spool, arguments.pattern),
+        arguments.output,
+        _settings(arguments),
+        _topic(arguments),
+        _trigger(arguments, SPOOL_PERIOD),
+    )
+    return detector.blocklist.entries()
+
+
+def show(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Read one of a streaming detector's outputs, also while it runs."""
+    return DETECTOR_VIEWS[arguments.view](Detector.open(spark, arguments.output))
+
+
+def compact(spark: SparkSession, arguments: Arguments) -> None:
+    """Compact a streaming detector's event table, so that reading it stays fast."""
+    Detector.open(spark, arguments.output).compact()
+
+
+def detect_logs(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Run the main detector as a batch over a folder of logs; shows the labelled events."""
+    lines = spool.read_logs(spark, arguments.logs)
+    return detect_in_logs(lines, arguments.output, _settings(arguments))
+
+
+def validate_logs(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load the logs in which every record is valid and refuse the others; shows each file."""
+    lines = spool.read_numbered_logs(spark, arguments.logs)
+    return load_valid_files(lines, arguments.output, arguments.fail_fast)
+
+
+def load_day(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Load one arrival date of the archive into the window verdict table; shows that table."""
+    verdicts = DailyVerdicts(spark, arguments.output, _settings(arguments))
+    verdicts.load(archive.read_events(spark, arguments.tables), arguments.date)
+    return verdicts.read()
+
+
+def _settings(arguments: Arguments, defaults: Settings = DEFAULTS) -> Settings:
+    changes = json.loads(arguments.settings.read_text()) if arguments.settings else {}
+    for path, text in arguments.set:
+        group, _, name = path.rpartition(".")
+        target = changes.setdefault(group, {}) if group else changes
+        target[name] = json.loads(text)
+    return defaults.updated(changes)
+
+
+def _topic(arguments: Arguments) -> Topic:
+    if arguments.kafka:
+        return KafkaTopic(arguments.kafka, arguments.topic, dict(arguments.kafka_option))
+    return FolderTopic(arguments.topic_folder, arguments.topic)
+
+
+def _trigger(arguments: Arguments, usual: int) -> int | None:
+    if not arguments.live:
+        return None
+    return usual if arguments.trigger_seconds is None else arguments.trigger_seconds
+
+
+def _parser() -> Parser:
+    parser = Parser(prog="clicksieve", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+    commands.add_parser("list", help=list_queries.__doc__).set_defaults(command=list_queries)
+
+    def add(command: Callable, *option_groups: Callable[[Parser], None]) -> Parser:
+        name, summary = command.__name__.replace("_", "-"), command.__doc__
+        options = commands.add_parser(name, help=summary, description=summary)
+        options.set_defaults(command=command)
+        for add_group in (*option_groups, _common_options):
+            add_group(options)
+        return options
+
+    options = add(run, _tables_option, _settings_options)
+    options.add_argument("query", choices=catalog(), metavar="query", help="see the list command")
+    options.add_argument("--output", help="folder for the tables that the query writes")
+
+    options = add(generate, _live_options)
+    options.add_argument("--spool", required=True, help="folder to drop the logs into")
+    options.add_argument("--bots", type=int, default=synthetic.Traffic.bots)
+    options.add_argument("--users", type=int, default=synthetic.Traffic.users)
+    options.add_argument(
+        "--rate", type=int, default=synthetic.Traffic.users_per_second, help="user events a second"
+    )
+    options.add_argument("--seed", type=int, default=synthetic.Traffic.seed)
+    options.add_argument("--start", type=int, help="first epoch second (default: now)")
+    options.add_argument("--seconds", type=int, default=300, help="length, unless live")
+
+    add(ingest, _spool_options, _topic_options, _output_option, _live_options)
+
+    options = add(detect, _topic_options, _output_option, _live_options, _settings_options)
+    options.add_argument("--method", choices=METHODS, default=ByEventTime.name)
+    options.add_argument("--reset", action="store_true", help="start empty and replay the topic")
+    options.add_argument(
+        "--set-aside-invalid", action="store_true", help="strict methods: do not fail on bad records"
+    )
+    options.add_argument(
+        "--cassandra", nargs=2, metavar=("KEYSPACE", "TABLE"), help="also upsert the events there"
+    )
+
+    add(deploy, _spool_options, _topic_options, _output_option, _live_options, _settings_options)
+    add(show, _output_option).add_argument("view", choices=DETECTOR_VIEWS)
+    add(compact, _output_option)
+    add(detect_logs, _logs_option, _output_option, _settings_options)
+
+    options = add(validate_logs, _logs_option, _output_option)
+    options.add_argument("--fail-fast", action="store_true", help="fail at an invalid line")
+
+    options = add(load_day, _tables_option, _output_option, _settings_options)
+    options.add_argument("--date", required=True, type=dt.date.fromisoformat, help="in UTC")
+    return parser
+
+
+def _common_options(options: Parser) -> None:
+    options.add_argument("--master", help="Spark master, unless spark-submit names it")
+    _add_pairs(options, "--conf", "a Spark setting")
+    options.add_argument("--save", metavar="PATH", help="write the result as Parquet, to a new path")
+    options.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
+
+
+def _settings_options(options: Parser) -> None:
+    options.add_argument("--settings", type=Path, help="JSON file of thresholds and durations")
+    _add_pairs(options, "--set", "one of those, like rules.max_events=20")
+
+
+def _topic_options(options: Parser) -> None:
+    where = options.add_mutually_exclusive_group(required=True)
+    where.add_argument("--kafka", metavar="HOST:PORT", help="bootstrap servers")
+    where.add_argument("--topic-folder", help="Parquet folder that stands in for the topic")
+    options.add_argument("--topic", default=DEFAULT_TOPIC)
+    _add_pairs(options, "--kafka-option", "an option of Spark's Kafka connector")
+
+
+def _live_options(options: Parser) -> None:
+    options.add_argument("--live", action="store_true", help="keep running, on the real clock")
+    options.add_argument("--trigger-seconds", type=int, help="time between live micro-batches")
+
+
+def _spool_options(options: Parser) -> None:
+    options.add_argument("--spool", required=True, help="folder that logs are dropped into")
+    options.add_argument("--pattern", default=spool.SPOOL_PATTERN, help="regex for whole names")
+
+
+def _tables_option(options: Parser) -> None:
+    options.add_argument("--tables", required=True, help="archive folder")
+
+
+def _logs_option(options: Parser) -> None:
+    options.add_argument("--logs", required=True, help="folder of text logs")
+
+
+def _output_option(options: Parser) -> None:
+    options.add_argument("--output", required=True, help="folder of the job's tables and state")
+
+
+def _add_pairs(options: Parser, flag: str, meaning: str) -> None:
+    def pair(text: str) -> tuple[str, str]:
+        key, value = text.split("=", 1)
+        return key, value
+
+    options.add_argument(
+        flag, type=pair, action="append", default=[], metavar="KEY=VALUE", help=meaning
+    )

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, is_dataclass, replace
+from typing import Any
 
 MINUTE = 60
 HOUR = 60 * MINUTE
@@ -90,14 +91,20 @@ class Settings:
 
     def updated(self, changes: dict) -> Settings:
         """A copy with nested changes applied, such as ``{"rules": {"max_events": 20}}``."""
-        fields = dict(vars(self))
-        for name, change in changes.items():
-            if name not in fields:
-                raise ValueError(f"unknown setting {name!r}")
-            if isinstance(change, dict):
-                change = type(fields[name])(**{**asdict(fields[name]), **change})
-            fields[name] = change
-        return Settings(**fields)
+        return _updated(self, changes)
+
+
+def _updated(group: Any, changes: object) -> Any:
+    if not isinstance(changes, dict) or not changes.keys() <= vars(group).keys():
+        raise ValueError(f"{changes!r} does not fit the settings {', '.join(vars(group))}")
+    values = {
+        name: _updated(current, change) if is_dataclass(current := getattr(group, name)) else change
+        for name, change in changes.items()
+    }
+    return replace(group, **values)
 
 
 DEFAULTS = Settings()
+
+# For replays of a finite archive that have to count every event.
+NOTHING_IS_LATE = Settings(lateness=None)

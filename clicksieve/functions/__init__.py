@@ -9,3 +9,8 @@ ColumnOrName = Column | str
 def column(value: ColumnOrName) -> Column:
     """Accept a column name wherever an expression is expected."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def bit(position: ColumnOrName) -> Column:
+    """A 64-bit integer with one bit set. Only the low six bits of the position count."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), column(position))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from clicksieve.functions import ColumnOrName, column
 # Spark accepts single quotes and NaN unless told to keep to the JSON standard.
 STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parsers delete backslashes, so no sender can supply a key of this name.
+END_MARK = "\\end"
+
 
 def decode_payload(value: ColumnOrName) -> Column:
     """Bytes as UTF-8 text; bytes that are not UTF-8 become U+FFFD."""
@@ -29,6 +34,16 @@ def object_span(text: ColumnOrName) -> Column:
     return F.regexp_extract(text, r"(?s)^[^{]*+(\{.*\})", 1)
 
 
+def with_end_mark(text: ColumnOrName) -> Column:
+    """Put the key :data:`END_MARK` before a text's closing brace.
+
+    Spark stops reading after the leading JSON object. The mark lands in that object exactly if
+    the object reaches the end of the text.
+    """
+    member = f",{json.dumps(END_MARK)}:true}}"
+    return F.regexp_replace(text, r"\}\s*+\z", member.replace("\\", "\\\\"))
+
+
 def quote_json(text: ColumnOrName) -> Column:
     """Text as a JSON string. Only quotes, backslashes and control characters are escaped."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.times import plus_seconds
 from clicksieve.operators import blocklist, event_table
-from clicksieve.schemas import TEXT_KEY
 from clicksieve.storage.tables import current_version, publish, read_table
 
 
@@ -19,7 +18,7 @@ def create_event_table(initial: DataFrame, output: str, reset: bool = False) ->
     spark, path = initial.sparkSession, f"{output}/event_table"
     if reset or current_version(spark, path) is None:
         publish(initial, path)
-    return read_table(spark, path).select(*TEXT_KEY, "is_bot")
+    return read_table(spark, path)
 
 
 def merge_labels(writes: DataFrame, initial: DataFrame, output: str) -> DataFrame:
@@ -30,12 +29,13 @@ def merge_labels(writes: DataFrame, initial: DataFrame, output: str) -> DataFram
     """
     path = f"{output}/event_table"
     updates = event_table.to_text_rows(event_table.current_events(writes))
-    return publish(event_table.upsert_text_rows(_stored_or(initial, path), updates), path)
+    merged = event_table.upsert_text_rows(_stored_or(initial, path), updates)
+    return publish(merged, path, remarks=["outcome"])
 
 
 def compact_labels(writes: DataFrame, output: str) -> DataFrame:
     """Write the journal without superseded and repeated rows to ``output/compacted``."""
-    return publish(event_table.current_labels(writes), f"{output}/compacted")
+    return publish(event_table.current_labels(writes), f"{output}/compacted", remarks=["dropped"])
 
 
 def migrate_text_table(stored: DataFrame, output: str) -> DataFrame:
@@ -68,7 +68,8 @@ def migrate_text_table(stored: DataFrame, output: str) -> DataFrame:
 def merge_blocklist(writes: DataFrame, initial: DataFrame, output: str, ttl: int) -> DataFrame:
     """Offer a run's flagged addresses to ``output/blocklist``, which starts from ``initial``."""
     path = f"{output}/blocklist"
-    return publish(blocklist.put_if_absent(_stored_or(initial, path), writes, ttl), path)
+    merged = blocklist.put_if_absent(_stored_or(initial, path), writes, ttl)
+    return publish(merged, path, remarks=["is_new"])
 
 
 def sweep_blocklist(

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from clicksieve.config import DEFAULTS, MINUTE, Settings
 from clicksieve.functions.rules import is_bot, sum_where
 from clicksieve.models.labels import HELD_OUT, TRAIN, UNLABELLED
-from clicksieve.models.training import labelled_examples, vector, with_bot_score
+from clicksieve.models.training import fit_to_findings, vector, with_bot_score
 from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import window_measures
-from clicksieve.reports.botnets import TARGET, click_bursts, click_links
+from clicksieve.reports.botnets import TARGET, click_links
+from clicksieve.reports.click_farms import click_bursts
 from clicksieve.reports.profiles import gap_histogram
 
 _PAUSE = _BURST_SPAN = 10 * MINUTE
@@ -65,21 +66,28 @@ def address_features(events: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return volume.join(rhythm, "ip", "left").join(crowds, "ip", "left").fillna(0)
 
 
-def fit_classifier(features: DataFrame, labels: DataFrame) -> RandomForestClassificationModel:
+def fit_classifier(
+    features: DataFrame, labels: DataFrame
+) -> RandomForestClassificationModel | None:
     """Fit to the addresses whose ``label_use`` is training; no other finding is looked at."""
     examples = features.join(labels.where(F.col("label_use") == TRAIN), "ip")
-    examples = labelled_examples(examples, ["ip"]).withColumn("features", _features())
     forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=3, seed=0)
-    return forest.fit(examples)
+    return fit_to_findings(forest, examples, ["ip"], _features())
 
 
 def score_addresses(
-    features: DataFrame, labels: DataFrame, model: RandomForestClassificationModel
+    features: DataFrame, labels: DataFrame, model: RandomForestClassificationModel | None
 ) -> DataFrame:
-    """Per address: its ``bot_score``, the decision at 0.5, and the role that its review played."""
+    """Per address: its ``bot_score``, the decision at 0.5, and the role that its review played.
+
+    Without a model, the score is the share of the address's windows that the rules flag.
+    """
+    if model is None:
+        scored = features.withColumn("bot_score", F.col("flagged_share"))
+    else:
+        scored = with_bot_score(features, model, _features())
     return (
-        with_bot_score(features, model, _features())
-        .join(labels.select("ip", "label_use"), "ip", "left")
+        scored.join(labels.select("ip", "label_use"), "ip", "left")
         .select(
             "ip",
             F.coalesce("label_use", F.lit(UNLABELLED)).alias("label_use"),

@@ -6,24 +6,24 @@ from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.config import DAY, MINUTE, Windows
+from clicksieve.config import MINUTE
+from clicksieve.functions.times import floor_time
 from clicksieve.models.training import in_fixed_order, vector
-from clicksieve.operators.windows import merge_tallies, pane_of, pane_tallies
+from clicksieve.operators.windows import measure, tally
 
 TRAITS = ("amount", "click_share", "categories", "peak_minute_events")
 
 
 def address_traits(events: DataFrame) -> DataFrame:
     """Per address: its events, their share of clicks, its categories and its busiest minute."""
-    minutes = Windows(MINUTE, MINUTE)
     peaks = (
-        events.groupBy("ip", pane_of("event_time", minutes))
+        events.groupBy("ip", floor_time("event_time", MINUTE))
         .count()
         .groupBy("ip")
         .agg(F.max("count").alias("peak_minute_events"))
     )
     return (
-        merge_tallies(pane_tallies(events, Windows(DAY, DAY)), ["ip"])
+        measure(tally(events, ["ip"]), ["ip"])
         .join(peaks, "ip")
         .withColumn("click_share", F.col("clicks") / F.col("amount"))
         .select("ip", *TRAITS)
@@ -35,19 +35,21 @@ def cluster_addresses(traits: DataFrame, clusters: int = 6, seed: int = 0) -> Da
 
     Addresses with equal traits are one weighted point, so the fit hardly grows with the traffic.
     """
+    points = in_fixed_order(traits.groupBy(*TRAITS).count(), TRAITS)
+    clusters = min(clusters, points.count())
+    if clusters < 2:
+        return traits.withColumn("cluster_id", F.lit(0))
     axes = _axes()
     moments = traits.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis)) for axis in axes)).first()
-    if moments[0][0] is None:
-        return traits.withColumn("cluster_id", F.lit(0))
     point = vector(
         (axis - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(axes, moments)
     )
-    points = in_fixed_order(traits.groupBy(*TRAITS).count(), TRAITS).withColumn("features", point)
     kmeans = KMeans(
         k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=0.003
     )
-    return kmeans.fit(points).transform(traits.withColumn("features", point)).drop("features")
+    model = kmeans.fit(points.withColumn("features", point))
+    return model.transform(traits.withColumn("features", point)).drop("features")
 
 
 def cluster_centres(clustered: DataFrame) -> DataFrame:

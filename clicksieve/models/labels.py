@@ -12,10 +12,6 @@ from clicksieve.functions.times import utc_date
 TRAIN, HELD_OUT, UNLABELLED = "train", "held_out", "unlabelled"
 
 
-class NotEnoughLabels(ValueError):
-    """The reviewed addresses with traffic do not include both bots and people."""
-
-
 def split_labels(labels: DataFrame, held_out_from: dt.date) -> DataFrame:
     """The decided reviews, with ``label_use``: later ones are held out to test on the future."""
     use = F.when(utc_date("reviewed_at") < F.lit(held_out_from), TRAIN).otherwise(HELD_OUT)

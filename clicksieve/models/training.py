@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Sequence
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.models.labels import NotEnoughLabels
 from clicksieve.storage.workspace import checkpoint
 
+logger = logging.getLogger(__name__)
+
 _EXAMPLES_PER_PARTITION = 50_000
 
 
@@ -26,12 +29,16 @@ def in_fixed_order(examples: DataFrame, key: Sequence[str]) -> DataFrame:
     return examples.repartition(partitions, *key).sortWithinPartitions(*key)
 
 
-def labelled_examples(examples: DataFrame, key: Sequence[str]) -> DataFrame:
-    """:func:`in_fixed_order` with ``is_bot`` as the ``label``, of which both values must occur."""
+def fit_to_findings(
+    estimator: Estimator, examples: DataFrame, key: Sequence[str], features: Column
+) -> Model | None:
+    """Fit with ``is_bot`` as the label. There is no model unless both of its values occur."""
     examples = in_fixed_order(examples, key)
     if examples.select("is_bot").distinct().count() < 2:
-        raise NotEnoughLabels("training needs reviewed bots and reviewed people with traffic")
-    return examples.withColumn("label", F.col("is_bot").cast("double"))
+        logger.warning("nothing fitted: that takes reviewed bots and reviewed people with traffic")
+        return None
+    label = F.col("is_bot").cast("double")
+    return estimator.fit(examples.withColumns({"label": label, "features": features}))
 
 
 def with_bot_score(

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.rules import MEASURES
-from clicksieve.models.training import labelled_examples, vector, with_bot_score
+from clicksieve.models.training import fit_to_findings, vector, with_bot_score
 from clicksieve.operators.skew import lookup_join
 
 
-def fit_window_model(windows: DataFrame, findings: DataFrame) -> LogisticRegressionModel:
+def fit_window_model(windows: DataFrame, findings: DataFrame) -> LogisticRegressionModel | None:
     """Fit to the windows of reviewed addresses, each labelled with its address's ``is_bot``.
 
     Every address has the same total weight, or the few that never stop would be all the model
@@ -30,8 +30,8 @@ def fit_window_model(windows: DataFrame, findings: DataFrame) -> LogisticRegress
         .groupBy(*key)
         .agg(F.sum("share").cast("double").alias("weight"))
     )
-    examples = labelled_examples(examples, key).withColumn("features", _features())
-    return LogisticRegression(weightCol="weight", regParam=0.003, maxIter=25).fit(examples)
+    regression = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=25)
+    return fit_to_findings(regression, examples, key, _features())
 
 
 def score_windows(windows: DataFrame, model: LogisticRegressionModel) -> DataFrame:

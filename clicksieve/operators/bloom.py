@@ -10,12 +10,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions import bit
 from clicksieve.operators.skew import lookup_join
 
 # Five values per word and five bits per value give about 1% false positives.
 _VALUES_PER_WORD = 5
 _BITS_PER_VALUE = 5
 _LEAST_WORDS = 128
+_WORDS_PER_FILE = 4_000_000
 
 
 def build_filter(values: DataFrame, column: str) -> DataFrame:
@@ -26,6 +28,7 @@ def build_filter(values: DataFrame, column: str) -> DataFrame:
         values.groupBy(_word(column, words).alias("word"))
         .agg(F.bit_or(_bits(column)).alias("bits"))
         .withColumn("words", F.lit(words).cast("long"))
+        .repartition(words // _WORDS_PER_FILE + 1, "word")
         .sortWithinPartitions("word")
     )
 
@@ -47,6 +50,5 @@ def _word(column: str, words: int) -> Column:
 
 def _bits(column: str) -> Column:
     digest = F.xxhash64(F.lit("bits"), column)
-    positions = (F.pmod(F.shiftright(digest, 6 * i), 64).cast("int") for i in range(_BITS_PER_VALUE))
-    one = F.lit(1).cast("long")
-    return reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, p) for p in positions))
+    positions = (F.pmod(F.shiftright(digest, 6 * index), 64) for index in range(_BITS_PER_VALUE))
+    return reduce(lambda a, b: a.bitwiseOR(b), (bit(position.cast("int")) for position in positions))

@@ -1,7 +1,7 @@
 """The keyed table of labelled events, kept as a journal of writes and resolved on read.
 
-A write names an event, a window and a batch. Within a window the latest batch counts. Across an
-event's windows, a detector either lets any of them flag it or lets the latest one decide.
+A write names an event, a window and a batch. Within a window the latest batch counts, and an
+event is a bot event if any of its windows says so.
 """
 
 from __future__ import annotations
@@ -11,39 +11,34 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.functions import ColumnOrName, column
 from clicksieve.functions.times import plain_text, read_stored_time
 from clicksieve.schemas import EVENT_KEY, TEXT_KEY
 
 
-def any_window_flags() -> Column:
-    """Aggregate: an event is a bot event if any of its windows says so."""
-    return F.bool_or("is_bot")
-
-
-def latest_window_decides() -> Column:
-    """Aggregate: an event has the verdict of its latest window."""
-    return _flagged_at_greatest("window_end")
+def flagged_at_greatest(order: ColumnOrName) -> Column:
+    """Aggregate: whether any row with the greatest ``order`` is flagged. A null verdict is not."""
+    greatest_flagged = F.max(F.when(F.col("is_bot"), column(order)))
+    return F.coalesce(greatest_flagged == F.max(order), F.lit(False))
 
 
 def current_labels(writes: DataFrame) -> DataFrame:
     """Per event and window: the latest ``batch_id``, its verdict, and how many rows it replaces."""
     return writes.groupBy(*EVENT_KEY, "window_end").agg(
         F.max("batch_id").alias("batch_id"),
-        _flagged_at_greatest("batch_id").alias("is_bot"),
+        flagged_at_greatest("batch_id").alias("is_bot"),
         (F.count("*") - 1).alias("dropped"),
     )
 
 
-def current_events(
-    writes: DataFrame, verdict: Callable[[], Column] = any_window_flags
-) -> DataFrame:
+def current_events(writes: DataFrame) -> DataFrame:
     """One row per event, with ``window_count``, ``is_bot`` and ``last_batch_id``."""
     return (
         current_labels(writes)
         .groupBy(*EVENT_KEY)
         .agg(
             F.count("*").alias("window_count"),
-            verdict().alias("is_bot"),
+            F.bool_or("is_bot").alias("is_bot"),
             F.max("batch_id").alias("last_batch_id"),
         )
     )
@@ -86,8 +81,3 @@ def upsert_text_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return old.join(updates, list(TEXT_KEY), "full").select(
         *TEXT_KEY, verdict.alias("is_bot"), outcome.alias("outcome")
     )
-
-
-def _flagged_at_greatest(order: str) -> Column:
-    """Whether any row with the greatest ``order`` is flagged; a null verdict is not."""
-    return F.max(F.when(F.col("is_bot"), F.col(order))).eqNullSafe(F.max(order))

@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType,
 
 from clicksieve.functions import ColumnOrName, wire
 from clicksieve.functions.times import from_epoch_seconds, read_iso_instant
+from clicksieve.schemas import EVENT_KEY
 
 NO_OBJECT = "no_object"
 MALFORMED = "malformed"
@@ -32,13 +33,19 @@ MISSING_FIELD = "missing_field"
 # a typed schema would quietly turn the number 5 into the address "5".
 _WIRE_FIELDS = ("unix_time", "category_id", "ip", "type")
 
-# A span holds no backslash, so no sender can supply a key with either of these names.
+# Nearly all records have exactly the layout that senders write. Their fields can be cut out by
+# position, several times faster than a JSON parser reads them.
+_USUAL_LAYOUT = (
+    r'^\{"unix_time": [1-9][0-9]{0,9}, "category_id": [1-9][0-9]{0,8}, '
+    r'"ip": "[^"\x00-\x1f]*+", "type": "[^"\x00-\x1f]*+"\}\z'
+)
+
+# A span holds no backslash, so no sender can supply a key of this name.
 _CORRUPT = "\\corrupt"
-_END_MARK = "\\end"
 
 _RECORD = StructType(
     [StructField(name, VariantType()) for name in _WIRE_FIELDS]
-    + [StructField(_END_MARK, BooleanType()), StructField(_CORRUPT, StringType())]
+    + [StructField(wire.END_MARK, BooleanType()), StructField(_CORRUPT, StringType())]
 )
 
 
@@ -76,51 +83,66 @@ def fail_on_invalid(parsed: DataFrame, position: Column) -> DataFrame:
 def _parse(
     rows: DataFrame, text: ColumnOrName, read_seconds: Callable[[Column], Column], whole_span: bool
 ) -> DataFrame:
-    span, record, typed = F.col("_span"), F.col("_record"), F.col("_typed")
-    document = span
-    unreadable = record[_CORRUPT].isNotNull()
-    if whole_span:
-        # Spark stops reading after the leading object. A mark put before the last brace lands in
-        # that object exactly if the object reaches the end of the span.
-        document = F.concat(F.left(span, F.length(span) - 1), F.lit(f',"\\{_END_MARK}":true}}'))
-        unreadable |= record[_END_MARK].isNull()
-    options = {**wire.STANDARD_JSON, "columnNameOfCorruptRecord": _CORRUPT}
-    typed_fields = F.struct(
-        read_seconds(record["unix_time"]).alias("unix_time"),
-        _of_kind(record["category_id"], "BIGINT", "int").alias("category_id"),
-        _of_kind(record["ip"], "STRING", "string").alias("ip"),
-        _of_kind(record["type"], "STRING", "string").alias("type"),
-    )
+    """Each step passes through a generator of one element, which has it evaluated once per row.
 
-    values = {name: typed[name] for name in _WIRE_FIELDS}
-    values["unix_time"] = from_epoch_seconds(typed["unix_time"])
-    incomplete = reduce(operator.or_, (value.isNull() for value in values.values()))
-    wrong_kind = reduce(
-        operator.or_, (value.isNull() & _is_given(record[name]) for name, value in values.items())
-    )
-    reason = (
-        F.when(span.isNull() | (span == ""), NO_OBJECT)
-        .when(unreadable | wrong_kind, MALFORMED)
-        .when(incomplete, MISSING_FIELD)
-    )
+    Catalyst would copy a plain projection into every later filter that mentions it.
+    """
+    span = F.col("_span")
+    usual = F.when(span.rlike(_USUAL_LAYOUT), F.array(_read_usual_layout(span)))
+    unusual = F.when(span != "", _read_json(span, read_seconds, whole_span))
+    no_object = F.array(_outcome(reason=F.lit(NO_OBJECT)))
     return (
-        rows.withColumn("_span", _once(wire.object_span(wire.strip_backslashes(text))))
-        .withColumn("_record", _once(F.from_json(document, _RECORD, options)))
-        .withColumn("_typed", _once(typed_fields))
-        .select(
-            *rows.columns,
-            values["ip"].alias("ip"),
-            values["unix_time"].alias("event_time"),
-            values["category_id"].alias("category_id"),
-            values["type"].alias("event_type"),
-            reason.alias("reason"),
-        )
+        rows.withColumn("_span", F.explode(F.array(wire.object_span(wire.strip_backslashes(text)))))
+        .withColumn("_usual", F.explode(F.array(usual)))
+        .select(*rows.columns, F.inline(F.coalesce("_usual", unusual, no_object)))
     )
 
 
-def _once(costly: Column) -> Column:
-    """Evaluate once per row: Catalyst copies projections into later filters, but not generators."""
-    return F.explode(F.array(costly))
+def _read_usual_layout(span: Column) -> Column:
+    def number(position: int) -> Column:
+        return F.substring_index(F.substring_index(span, ",", position), " ", -1)
+
+    def string(quotes_from_end: int) -> Column:
+        return F.substring_index(F.substring_index(span, '"', -quotes_from_end), '"', 1)
+
+    return _outcome(
+        event_time=F.timestamp_seconds(number(1).try_cast("long")),
+        category_id=number(2).try_cast("int"),
+        ip=string(6),
+        event_type=string(2),
+    )
+
+
+def _read_json(span: Column, read_seconds: Callable[[Column], Column], whole_span: bool) -> Column:
+    """An array of one outcome. As a lambda, this rare path stays out of the generated code."""
+
+    def check(record: Column) -> Column:
+        fields = time, category, ip, kind = [record[name] for name in _WIRE_FIELDS]
+        values = {
+            "event_time": from_epoch_seconds(read_seconds(time)),
+            "category_id": _of_kind(category, "BIGINT", "int"),
+            "ip": _of_kind(ip, "STRING", "string"),
+            "event_type": _of_kind(kind, "STRING", "string"),
+        }
+        unread = [value.isNull() for value in values.values()]
+        faults = [_is_given(field) & is_unread for field, is_unread in zip(fields, unread)]
+        faults.append(record[_CORRUPT].isNotNull())
+        if whole_span:
+            faults.append(record[wire.END_MARK].isNull())
+        reason = F.when(_any(faults), MALFORMED).when(_any(unread), MISSING_FIELD)
+        return _outcome(**values, reason=reason)
+
+    document = wire.with_end_mark(span) if whole_span else span
+    options = {**wire.STANDARD_JSON, "columnNameOfCorruptRecord": _CORRUPT}
+    return F.transform(F.array(F.from_json(document, _RECORD, options)), check)
+
+
+def _outcome(**fields: Column) -> Column:
+    return F.struct(*(fields.get(name, F.lit(None)).alias(name) for name in (*EVENT_KEY, "reason")))
+
+
+def _any(conditions: list[Column]) -> Column:
+    return reduce(operator.or_, conditions)
 
 
 def _is_given(value: Column) -> Column:

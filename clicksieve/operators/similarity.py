@@ -25,8 +25,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.functions import bit
 from clicksieve.functions.times import floor_divide
-from clicksieve.operators.skew import lookup_join
+from clicksieve.operators.skew import lookup_join, tiled_join
 from clicksieve.storage.workspace import checkpoint
 
 _ITEMS_PER_CELL = 8
@@ -49,11 +50,10 @@ class SimilarSets:
         """Every similar pair of addresses, with ``ip_a`` before ``ip_b``."""
         left = self.membership.select(F.col("group").alias("a"), F.col("ip").alias("left"))
         right = self.membership.select(F.col("group").alias("b"), F.col("ip").alias("right"))
-        # Twins make a number of pairs that only the result size bounds, so expand one side first:
-        # the second join then has many rows per group to spread over tasks.
-        expanded = lookup_join(lookup_join(left, self.links, ["a"]), right, ["b"])
         in_order = F.col("left") < F.col("right")
-        return expanded.where(in_order | (F.col("a") != F.col("b"))).select(
+        once = in_order | (F.col("a") != F.col("b"))
+        linked = lookup_join(left, self.links, ["a"])
+        return tiled_join(linked, right, "b", where=once).select(
             F.least("left", "right").alias("ip_a"),
             F.greatest("left", "right").alias("ip_b"),
             "shared",
@@ -127,7 +127,7 @@ def _signatures(
     the partner is the larger of the two.
     """
     size, part, rank = F.col("size"), F.col("part"), F.col("rank")
-    cells = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level"))
+    cells = bit("level")
     segment = Window.partitionBy("ip", "level", "segment")
     is_crowded = F.col("holders") > crowded
 
@@ -182,20 +182,20 @@ def _signatures(
 
 
 def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pair of sets with a signature in common, once, with the smaller set as ``a``."""
+
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(
-            "signature",
-            F.col("ip").alias(name),
-            F.col("size").alias(f"size_{name}"),
-            F.col("part").alias(f"part_{name}"),
-        )
+        whole = F.struct("size", "ip").alias(name)
+        return rows.select("signature", whole, F.struct("part", "ip").alias(f"{name}_segment"))
 
-    part_a, part_b = F.col("part_a"), F.col("part_b")
-    a_is_smaller = (part_a < part_b) | ((part_a == part_b) & (F.col("a") < F.col("b")))
-    sizes_fit = F.least("size_a", "size_b") >= _share_of(F.greatest("size_a", "size_b"), threshold)
-    smaller, larger = side(signatures.where("indexed"), "a"), side(signatures, "b")
-    matches = lookup_join(larger, smaller, ["signature"], where=a_is_smaller & sizes_fit)
-    return matches.select("a", "b", "size_a", "size_b").distinct()
+    a, b = F.least("probe", "index"), F.greatest("probe", "index")
+    fits = (F.col("index_segment") < F.col("probe_segment")) & (
+        a["size"] >= _share_of(b["size"], threshold)
+    )
+    probes, index = side(signatures, "probe"), side(signatures.where("indexed"), "index")
+    matches = tiled_join(probes, index, "signature", where=fits)
+    pairs = matches.select(a["ip"], b["ip"], a["size"], b["size"])
+    return pairs.toDF("a", "b", "size_a", "size_b").distinct()
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame, item: Sequence[str]) -> DataFrame:

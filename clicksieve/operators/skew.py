@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions import ColumnOrName
 from clicksieve.functions.times import floor_divide
+from clicksieve.storage.workspace import checkpoint
 
 # A time block is this many times longer than the stretch that it copies from its predecessor.
 _BLOCK_TO_REACH = 12
 
+# At 16 bytes a key, the broadcast list of tiled keys stays below 2 MB.
+_MOST_TILED_KEYS = 100_000
+
 
 def lookup_join(
     rows: DataFrame,
@@ -44,6 +48,34 @@ def lookup_join(
     return rows.join(lookup, conditions, how).drop(*renamed.values())
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, where: Column, tile_rows: int = 500
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Such a key is small in bytes, so adaptive execution sees no skew, yet one task would make all
+    its matches. Here its right rows are dealt into tiles, each of which meets the left rows in a
+    task of its own. Only the busiest keys are listed for that; any others are joined whole.
+    """
+    busiest = checkpoint(
+        right.groupBy(F.xxhash64(key).alias("_busy"))
+        .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
+        .where(F.col("_tiles") > 1)
+        .orderBy(F.desc("_tiles"), "_busy")
+        .limit(_MOST_TILED_KEYS)
+    )
+    tiles = F.coalesce("_tiles", F.lit(1))
+
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        counted = rows.join(F.broadcast(busiest), F.xxhash64(key) == F.col("_busy"), "left")
+        dealt = counted.select(*rows.columns, tile.alias("_tile"))
+        return dealt.repartition(_shuffle_partitions(rows), key, "_tile")
+
+    in_every_tile = tiled(left, F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
+    in_one_tile = tiled(right, F.pmod(F.xxhash64(*right.columns), tiles))
+    return in_every_tile.join(in_one_tile, [key, "_tile"]).where(where).drop("_tile")
+
+
 def with_time_blocks(rows: DataFrame, time: str, reach: int) -> DataFrame:
     """Cut a timeline into blocks that can be processed apart, each looking ``reach`` back.
 
@@ -125,8 +157,11 @@ def spread(scan: DataFrame, keys: Sequence[str], like: DataFrame | None = None)
 
 def _salt(rows: DataFrame, *columns: str) -> Column:
     """As many values as there are shuffle partitions, and the same for a row on every retry."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), partitions)
+    return F.pmod(F.xxhash64(*columns), _shuffle_partitions(rows))
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _block_length(reach: int) -> int:

@@ -1,9 +1,8 @@
 """Measure every address in every sliding window, and judge it.
 
-Events are first summed per address and pane, before any shuffle and before they are copied into
-overlapping windows. Distinct categories travel as bits, 64 neighbouring ids to a *word*. The
-count stays exact, every aggregate is a fixed-width number, and the busiest address shrinks to a
-handful of rows per pane.
+Events are summed into *tallies* where they are read, before any shuffle. Distinct categories
+travel as bits, 64 neighbouring ids to a *word*. The count stays exact, every aggregate is a
+fixed-width number, and the busiest address shrinks to a handful of rows per window.
 """
 
 from __future__ import annotations
@@ -14,10 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings, Windows
-from clicksieve.functions import ColumnOrName
-from clicksieve.functions.rules import COUNTS, RULE_FLAGS, event_weights, sums, verdict_columns
-from clicksieve.functions.rules import is_bot as breaks_rules
-from clicksieve.functions.times import floor_time, plus_seconds
+from clicksieve.functions import ColumnOrName, bit
+from clicksieve.functions.rules import (
+    COUNTS,
+    RULE_FLAGS,
+    event_weights,
+    is_bot,
+    sums,
+    verdict_columns,
+)
+from clicksieve.functions.times import floor_time, floor_to, plus_seconds
 
 WINDOW_KEY = ("ip", "window_end")
 
@@ -27,11 +32,16 @@ def pane_of(time: ColumnOrName, windows: Windows) -> Column:
     return floor_time(time, windows.slide)
 
 
-def explode_window_ends(time: ColumnOrName, windows: Windows) -> Column:
-    """Generator of the exclusive end of each window that holds a time."""
-    pane = pane_of(time, windows)
+def window_ends(time: ColumnOrName, windows: Windows) -> list[Column]:
+    """The exclusive end of each window that holds a time."""
+    pane = floor_to(F.unix_seconds(time), windows.slide)
     offsets = range(windows.slide, windows.length + 1, windows.slide)
-    return F.explode(F.array(*(plus_seconds(pane, offset) for offset in offsets)))
+    return [F.timestamp_seconds(pane + offset) for offset in offsets]
+
+
+def explode_window_ends(time: ColumnOrName, windows: Windows) -> Column:
+    """Generator of :func:`window_ends`."""
+    return F.explode(F.array(*window_ends(time, windows)))
 
 
 def explode_panes(window_end: ColumnOrName, windows: Windows) -> Column:
@@ -40,70 +50,61 @@ def explode_panes(window_end: ColumnOrName, windows: Windows) -> Column:
     return F.explode(F.array(*(plus_seconds(window_end, -offset) for offset in offsets)))
 
 
-def time_span() -> list[Column]:
-    """Aggregates for the ``first_event_time`` and ``last_event_time`` of several tallies."""
-    return [
-        F.min("first_event_time").alias("first_event_time"),
-        F.max("last_event_time").alias("last_event_time"),
-    ]
-
-
-def pane_tallies(
-    events: DataFrame, windows: Windows, weights: Mapping[str, Column] | None = None
+def tally(
+    events: DataFrame, keys: Sequence[ColumnOrName], weights: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Per ``ip``, ``pane`` and ``category_word``: counts, category bits and the time span.
+    """Per key and ``category_word``: counts, ``category_bits`` and the events' time span.
 
     ``weights`` says what a row adds to each count; by default it is one event.
     """
-    category_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("category_id", 64))
-    return events.groupBy(
-        "ip",
-        pane_of("event_time", windows).alias("pane"),
-        F.shiftright("category_id", 6).alias("category_word"),
-    ).agg(
+    return events.groupBy(*keys, F.shiftright("category_id", 6).alias("category_word")).agg(
         *(F.sum(weight).alias(name) for name, weight in (weights or event_weights()).items()),
-        F.bit_or(category_bit).alias("category_bits"),
+        F.bit_or(bit("category_id")).alias("category_bits"),
         F.min("event_time").alias("first_event_time"),
         F.max("event_time").alias("last_event_time"),
     )
 
 
-def panes_by_window(tallies: DataFrame, windows: Windows) -> DataFrame:
-    """Copy pane tallies into their windows, with each address's window in one partition."""
-    ends = explode_window_ends("pane", windows)
-    return tallies.withColumn("window_end", ends).repartition(*WINDOW_KEY)
+def pane_tallies(events: DataFrame, windows: Windows) -> DataFrame:
+    """Tallies per ``ip`` and ``pane``, which count each event once."""
+    return tally(events, ["ip", pane_of("event_time", windows).alias("pane")])
 
 
-def merge_words(
+def window_tallies(
+    events: DataFrame, windows: Windows, weights: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Tallies per ``ip`` and ``window_end``."""
+    members = events.withColumn("window_end", explode_window_ends("event_time", windows))
+    return tally(members, WINDOW_KEY, weights)
+
+
+def merge_tallies(
     tallies: DataFrame, keys: Sequence[str], counts: Sequence[str] = COUNTS
 ) -> DataFrame:
-    """Combine tallies into one per key and ``category_word``, which can be merged further."""
+    """Combine tallies into one per coarser key and ``category_word``."""
     return tallies.groupBy(*keys, "category_word").agg(
-        *sums(*counts), F.bit_or("category_bits").alias("category_bits"), *time_span()
+        *sums(*counts), F.bit_or("category_bits").alias("category_bits"), *_time_span()
     )
 
 
-def merge_tallies(
+def measure(tallies: DataFrame, keys: Sequence[str], counts: Sequence[str] = COUNTS) -> DataFrame:
+    """From one tally per key and word to one row per key, with its distinct ``categories``."""
+    categories = F.sum(F.bit_count("category_bits")).cast("int").alias("categories")
+    return tallies.groupBy(*keys).agg(*sums(*counts), categories, *_time_span())
+
+
+def merge_and_measure(
     tallies: DataFrame, keys: Sequence[str], counts: Sequence[str] = COUNTS
 ) -> DataFrame:
-    """Per key: the summed ``counts``, the distinct ``categories`` and the time span."""
-    return (
-        merge_words(tallies, keys, counts)
-        .groupBy(*keys)
-        .agg(
-            *sums(*counts),
-            F.sum(F.bit_count("category_bits")).cast("int").alias("categories"),
-            *time_span(),
-        )
-    )
+    """:func:`measure` for keys that are coarser than those of the tallies."""
+    return measure(merge_tallies(tallies, keys, counts), keys, counts)
 
 
 def window_measures(
     events: DataFrame, windows: Windows, weights: Mapping[str, Column] | None = None
 ) -> DataFrame:
     """Per ``ip`` and non-empty window: counts, ``categories`` and the events' time span."""
-    tallies = panes_by_window(pane_tallies(events, windows, weights), windows)
-    return merge_tallies(tallies, WINDOW_KEY, list(weights or COUNTS))
+    return measure(window_tallies(events, windows, weights), WINDOW_KEY, list(weights or COUNTS))
 
 
 def window_verdicts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,7 +118,7 @@ def window_verdicts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def flagged_windows(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The rows of :func:`window_measures` that break a rule."""
-    return window_measures(events, settings.windows).where(breaks_rules(settings.rules))
+    return window_measures(events, settings.windows).where(is_bot(settings.rules))
 
 
 def flagged_panes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -129,3 +130,10 @@ def panes_of_windows(address_windows: DataFrame, windows: Windows) -> DataFrame:
     """Each ``ip`` and ``pane`` that one of the given windows covers."""
     panes = explode_panes("window_end", windows).alias("pane")
     return address_windows.select("ip", panes).distinct()
+
+
+def _time_span() -> list[Column]:
+    return [
+        F.min("first_event_time").alias("first_event_time"),
+        F.max("last_event_time").alias("last_event_time"),
+    ]

@@ -15,7 +15,7 @@ from clicksieve.sources import archive
 from clicksieve.storage.tables import publish
 from clicksieve.storage.workspace import new_folder
 from clicksieve.streaming.blocklist import BlocklistFeed, Enforcement
-from clicksieve.streaming.detectors import EventTimeDetector
+from clicksieve.streaming.detector import Detector
 
 
 def blocklist_history(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,8 +74,8 @@ def approx_blocklist_screen(
 def blocklist_live_wall_clock(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
-    """Run the main detector on the real clock; return the entries that are live when read."""
-    detector = EventTimeDetector(spark, output or new_folder(spark), settings, live=True)
+    """Run the main detector on the real clock; return the entries that are live now."""
+    detector = Detector(spark, output or new_folder(spark), settings, live=True)
     return detector.start(archive.topic(tables)).blocklist.live()
 
 
@@ -83,7 +83,7 @@ def blocklist_additions(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Run the main detector over the topic; return each new entry with its triggering event."""
-    detector = EventTimeDetector(spark, output or new_folder(spark), settings)
+    detector = Detector(spark, output or new_folder(spark), settings)
     return detector.start(archive.topic(tables)).blocklist.additions()
 
 

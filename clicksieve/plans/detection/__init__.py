@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.config import DEFAULTS, HOUR, Settings
+from clicksieve.config import DEFAULTS, HOUR, NOTHING_IS_LATE, Settings
 from clicksieve.jobs.detection import DailyVerdicts, detect_in_logs, export_clean_traffic
 from clicksieve.operators.windows import WINDOW_KEY, window_measures
 from clicksieve.schemas import EVENT_KEY
@@ -17,13 +16,10 @@ from clicksieve.sources.spool import RestoredSpool, read_logs
 from clicksieve.storage.workspace import new_folder
 from clicksieve.streaming import recovery
 from clicksieve.streaming.deployment import run_deployment
-from clicksieve.streaming.detectors import (
-    ArrivalTimeDetector,
-    AuditedDetector,
-    EventTimeDetector,
-    GatedDetector,
-)
+from clicksieve.streaming.detector import Detector
 from clicksieve.streaming.events import WindowCounts
+from clicksieve.streaming.labeller import Labeller
+from clicksieve.streaming.methods import ByArrivalTime, ByGate
 from clicksieve.streaming.replay import Feed, replay
 
 # Replays take the archive in by half-days of arrival time.
@@ -32,14 +28,12 @@ REPLAY_PERIOD = 12 * HOUR
 # In the middle of two open windows.
 DRILL_STOP = dt.datetime(2024, 2, 29, 15, 2, tzinfo=dt.UTC)
 
-NOTHING_IS_LATE = replace(DEFAULTS, lateness=None)
-
 
 def detect_bots_event_time(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Run the main streaming detector over the topic; return its keyed event table."""
-    detector = EventTimeDetector(spark, output or new_folder(spark), settings)
+    detector = Detector(spark, output or new_folder(spark), settings)
     return detector.start(archive.topic(tables)).read()
 
 
@@ -47,7 +41,8 @@ def detect_bots_gated(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Run the gated streaming detector over the topic; return its keyed event table."""
-    detector = GatedDetector(spark, output or new_folder(spark), settings, set_aside_invalid=True)
+    output = output or new_folder(spark)
+    detector = Detector(spark, output, settings, method=ByGate, set_aside_invalid=True)
     return detector.start(archive.topic(tables)).read()
 
 
@@ -56,7 +51,7 @@ def detect_bots_arrival_time(
 ) -> DataFrame:
     """Run the arrival-time streaming detector over the topic; return its keyed event table."""
     output = output or new_folder(spark)
-    detector = ArrivalTimeDetector(spark, output, settings, set_aside_invalid=True)
+    detector = Detector(spark, output, settings, method=ByArrivalTime, set_aside_invalid=True)
     return detector.start(archive.topic(tables)).read()
 
 
@@ -64,7 +59,7 @@ def fanout_sink(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Run the main detector and show, per address, what reached each of its two outputs."""
-    detector = EventTimeDetector(spark, output or new_folder(spark), settings)
+    detector = Detector(spark, output or new_folder(spark), settings)
     return recovery.outputs_by_address(detector.start(archive.topic(tables)))
 
 
@@ -129,7 +124,7 @@ def stream_verdict_changes(
     output: str | None = None,
 ) -> DataFrame:
     """Replay the archive and log each time that a window's verdict turns true or back to false."""
-    return _replay_audited(spark, tables, settings, output).turns()
+    return _replay_with_relabelling(spark, tables, settings, output).verdict_turns()
 
 
 def update_mode_relabel(
@@ -139,7 +134,7 @@ def update_mode_relabel(
     output: str | None = None,
 ) -> DataFrame:
     """Replay the archive; return every batch's writes of all events in the windows it touched."""
-    writes = _replay_audited(spark, tables, settings, output).labelled.read()
+    writes = _replay_with_relabelling(spark, tables, settings, output).labelled.read()
     return writes.select("batch_id", *EVENT_KEY, "window_end", "is_bot")
 
 
@@ -160,11 +155,11 @@ def incremental_verdict_refresh(
     return verdicts.read()
 
 
-def _replay_audited(
+def _replay_with_relabelling(
     spark: SparkSession, tables: str, settings: Settings, output: str | None
-) -> AuditedDetector:
+) -> Labeller:
     events, output = archive.read_events(spark, tables), output or new_folder(spark)
-    with AuditedDetector(spark, output, settings, trigger_seconds=0) as detector:
-        feed = Feed(events, "arrival_time", REPLAY_PERIOD, detector.events)
-        replay(detector.follow_events(), feed)
-    return detector
+    with Labeller(spark, output, settings, trigger_seconds=0, relabel_all=True) as labeller:
+        feed = Feed(events, "arrival_time", REPLAY_PERIOD, labeller.events)
+        replay(labeller.follow_events(), feed)
+    return labeller

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.config import DEFAULTS, Settings
-from clicksieve.reports import botnets, offenders, profiles, summaries
+from clicksieve.reports import botnets, click_farms, offenders, profiles, summaries
 from clicksieve.sources.archive import read_events, read_labels
 from clicksieve.storage.tables import publish
 from clicksieve.storage.workspace import new_folder
@@ -81,4 +81,4 @@ def suspicion_propagation(spark: SparkSession, tables: str) -> DataFrame:
 
 def dense_click_blocks(spark: SparkSession, tables: str) -> DataFrame:
     """Unusually dense blocks of addresses, categories and time spans, which expose click farms."""
-    return botnets.dense_click_blocks(read_events(spark, tables))
+    return click_farms.dense_click_blocks(read_events(spark, tables))

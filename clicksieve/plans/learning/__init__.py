@@ -7,10 +7,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.config import DAY, DEFAULTS, Settings
+from clicksieve.config import DAY, DEFAULTS, NOTHING_IS_LATE, Settings
 from clicksieve.models import anomaly, classifier, clusters, thresholds, transitions
 from clicksieve.models.labels import split_labels, training_labels
-from clicksieve.models.window_model import fit_window_model
 from clicksieve.operators.windows import window_measures, window_verdicts
 from clicksieve.reports.rule_tuning import address_peaks
 from clicksieve.sources.archive import read_events, read_labels, stream_events
@@ -39,7 +38,8 @@ def bot_classifier(
     features = classifier.address_features(read_events(spark, tables), settings)
     features = publish(features, f"{output}/features")
     model = classifier.fit_classifier(features, labels)
-    publish_model(spark, model, f"{output}/model")
+    if model is not None:
+        publish_model(spark, model, f"{output}/model")
     scores = publish(classifier.score_addresses(features, labels, model), f"{output}/scores")
     publish(classifier.held_out_quality(scores, features, labels), f"{output}/quality")
     return scores
@@ -113,13 +113,15 @@ def stream_model_scoring(
     """Train a window model in batch, then score the stream with it in place of the rules."""
     scoring = WindowScoring(spark, output or new_folder(spark), settings)
     windows = window_measures(read_events(spark, tables), settings.windows)
-    model = fit_window_model(windows, training_labels(read_labels(spark, tables), held_out_from))
-    publish_model(spark, model, scoring.model_path)
+    scoring.train(windows, training_labels(read_labels(spark, tables), held_out_from))
     return scoring.start(stream_events(spark, tables)).read().drop("model_version")
 
 
 def stream_model_refresh(
-    spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    settings: Settings = NOTHING_IS_LATE,
+    output: str | None = None,
 ) -> DataFrame:
     """Score the stream with a model that is refitted and swapped in as reviews come in.
 

@@ -22,11 +22,9 @@ from clicksieve.operators.windows import (
     WINDOW_KEY,
     explode_window_ends,
     flagged_panes,
-    merge_tallies,
-    merge_words,
-    pane_tallies,
-    panes_by_window,
+    merge_and_measure,
     window_measures,
+    window_tallies,
 )
 
 _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
@@ -134,10 +132,7 @@ def subnet_bot_windows(
     events: DataFrame, settings: Settings = DEFAULTS, min_ips: int = 5
 ) -> DataFrame:
     """Windows in which the unflagged addresses of one /24 network break a rule together."""
-    windows = settings.windows
-    tallies = pane_tallies(events.where(is_ipv4("ip")), windows)
-    words = merge_words(panes_by_window(tallies, windows), WINDOW_KEY)
-
+    words = window_tallies(events.where(is_ipv4("ip")), settings.windows)
     own = Window.partitionBy(*WINDOW_KEY)
     own_measures = [F.sum(value).over(own) for value in (*COUNTS, F.bit_count("category_bits"))]
     # An address has a row per category word; the first of them counts the address.
@@ -150,7 +145,7 @@ def subnet_bot_windows(
         }
     ).where(~F.col("is_bot"))
     return (
-        merge_tallies(quiet, ["subnet", "window_end"], ["ips", *COUNTS])
+        merge_and_measure(quiet, ["subnet", "window_end"], ["ips", *COUNTS])
         .where((F.col("ips") >= min_ips) & is_bot(settings.rules))
         .select("subnet", "window_end", "ips", *MEASURES)
     )

@@ -12,17 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, MINUTE, Settings, Windows
+from clicksieve.functions import bit
 from clicksieve.functions.rules import event_counts, is_bot, sum_where, sums
 from clicksieve.functions.times import MICROS_PER_SECOND, floor_divide, seconds_between
 from clicksieve.operators.blocklist import replay_listings
 from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import (
     WINDOW_KEY,
+    explode_window_ends,
     flagged_windows,
-    merge_tallies,
+    merge_and_measure,
     pane_of,
     pane_tallies,
-    panes_by_window,
 )
 from clicksieve.reports.grid import Grid
 from clicksieve.storage.workspace import checkpoint
@@ -72,15 +73,17 @@ def enforcement_backtest(events: DataFrame, settings: Settings = DEFAULTS) -> Da
     panes, pane_micros = windows.panes, windows.slide * MICROS_PER_SECOND
 
     age = floor_divide(seconds_between("pane", "window_end"), windows.slide).cast("int")
-    memberships = panes_by_window(pane_tallies(events, windows), windows).withColumn(
-        "open_panes", F.explode(F.sequence(age, F.lit(panes)))
+    memberships = (
+        pane_tallies(events, windows)
+        .withColumn("window_end", explode_window_ends("pane", windows))
+        .repartition(*WINDOW_KEY)
+        .withColumn("open_panes", F.explode(F.sequence(age, F.lit(panes))))
     )
-    verdict_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("open_panes"))
     offers = (
-        merge_tallies(memberships, [*WINDOW_KEY, "open_panes"])
+        merge_and_measure(memberships, [*WINDOW_KEY, "open_panes"])
         .where(is_bot(settings.rules))
         .groupBy(*WINDOW_KEY)
-        .agg(F.bit_or(verdict_bit).alias("offer"))
+        .agg(F.bit_or(bit("open_panes")).alias("offer"))
     )
 
     def flagged_on_open_panes(verdicts: int, idle_micros: int) -> bool:

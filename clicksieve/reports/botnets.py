@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import HOUR, MINUTE
 from clicksieve.functions.rules import is_click
-from clicksieve.functions.times import floor_time, plus_seconds
+from clicksieve.functions.times import floor_time
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.similarity import SimilarSets, similar_sets
 from clicksieve.operators.skew import lookup_join
@@ -18,6 +18,8 @@ from clicksieve.storage.workspace import checkpoint
 # A target is one category during one span of time.
 TARGET = ("category_id", "span")
 
+_ITERATIONS_PER_CHECKPOINT = 5
+
 
 def lockstep_sets(
     events: DataFrame, threshold: Fraction = Fraction(1, 2), min_shared: int = 5
@@ -88,94 +90,26 @@ def propagate_suspicion(
     In each iteration a target takes the mean score of its addresses. An address then takes
     ``damping`` times the mean of its targets, and a reviewed bot the rest of 1 on top.
     """
-    links = checkpoint(click_links(events, span).drop("clicks"))
     seeds = labels.where("is_bot").select("ip", F.lit(True).alias("is_seed"))
-    scores = checkpoint(
-        links.groupBy("ip")
-        .agg(F.count("*").alias("targets"))
-        .join(seeds, "ip", "left")
-        .select("ip", F.isnotnull("is_seed").alias("is_seed"), "targets")
-        .withColumn("score", F.col("is_seed").cast("double"))
-    )
-    addresses = scores.drop("score")
-    score = damping * F.col("mean") + F.when(F.col("is_seed"), 1 - damping).otherwise(0.0)
-    for _ in range(iterations):
+    links = lookup_join(click_links(events, span).drop("clicks"), seeds, ["ip"], "left")
+    links = checkpoint(links.fillna(False))
+    seed_score = F.col("is_seed").cast("double")
+
+    def of_addresses(scored_links: DataFrame) -> DataFrame:
+        score = damping * F.avg("score") + (1 - damping) * seed_score
+        return scored_links.groupBy("ip", "is_seed").agg(
+            F.count("*").alias("targets"), score.alias("score")
+        )
+
+    scores = of_addresses(links.withColumn("score", seed_score))
+    for iteration in range(iterations):
+        # Iterations between two checkpoints are one plan, and so share the shuffles of the links.
+        if iteration and iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            scores = checkpoint(scores)
         of_targets = (
             lookup_join(links, scores.select("ip", "score"), ["ip"])
             .groupBy(*TARGET)
             .agg(F.avg("score").alias("score"))
         )
-        means = lookup_join(links, of_targets, TARGET).groupBy("ip").agg(F.avg("score").alias("mean"))
-        scores = checkpoint(addresses.join(means, "ip").withColumn("score", score).drop("mean"))
+        scores = of_addresses(lookup_join(links, of_targets, TARGET))
     return scores
-
-
-def click_bursts(links: DataFrame, min_ips: int = 5, min_surprise: float = 4.0) -> DataFrame:
-    """Targets that far more addresses clicked than their category and their span predict.
-
-    Surprise is the Poisson log-likelihood ratio of the observed to the expected number.
-    """
-    targets = checkpoint(links.groupBy(*TARGET).agg(F.count("*").alias("ips")))
-    (total,) = targets.agg(F.sum("ips")).first()
-    ips, expected = F.col("ips"), F.col("expected")
-    of_category, of_span = (F.sum(ips).over(Window.partitionBy(axis)) for axis in TARGET)
-    surprise = ips * F.log(ips / expected) - (ips - expected)
-    return targets.withColumn("expected", of_category / F.lit(total) * of_span).where(
-        (ips >= min_ips) & (ips > expected) & (surprise >= min_surprise)
-    )
-
-
-def dense_click_blocks(
-    events: DataFrame,
-    span: int = 10 * MINUTE,
-    min_ips: int = 5,
-    min_targets: int = 3,
-    min_surprise: float = 4.0,
-    min_density: float = 0.25,
-    iterations: int = 3,
-) -> DataFrame:
-    """Blocks of addresses that keep turning up in the same bursts of clicks: likely click farms.
-
-    Only clicks in bursts are looked at, so ordinary traffic that a farm adds as cover changes
-    nothing. Addresses and bursts then repeatedly join the block that most of their neighbours
-    are in. An address that clicks everything has one vote like any other and cannot fuse blocks.
-
-    One row per member address, with its own ``targets`` and ``clicks`` in the block and the
-    block's figures. ``density`` is the share of the block's address-target pairs that occur.
-    """
-    links = checkpoint(click_links(events, span))
-    bursts = click_bursts(links, min_ips, min_surprise).select(*TARGET)
-    links = checkpoint(lookup_join(links, bursts, TARGET))
-
-    def majority(voted: DataFrame, *keys: str) -> DataFrame:
-        votes = voted.groupBy(*keys, "block_id").agg(F.count("*").alias("votes"))
-        winner = F.max(F.struct("votes", "block_id"))["block_id"]
-        return votes.groupBy(*keys).agg(winner.alias("block_id"))
-
-    placed = links.withColumn("block_id", F.xxhash64(*TARGET))
-    for _ in range(iterations):
-        of_targets = majority(lookup_join(links, majority(placed, "ip"), ["ip"]), *TARGET)
-        placed = checkpoint(lookup_join(links, of_targets, TARGET))
-
-    members = (
-        placed.groupBy("block_id", "ip")
-        .agg(F.count("*").alias("targets"), F.sum("clicks").alias("clicks"))
-        .where(F.col("targets") >= min_targets)
-    )
-    density = F.col("links") / F.col("block_ips") / F.col("block_targets")
-    blocks = (
-        lookup_join(placed, members.select("block_id", "ip"), ["block_id", "ip"])
-        .groupBy("block_id")
-        .agg(
-            F.count_distinct("ip").alias("block_ips"),
-            F.count_distinct("category_id").alias("block_categories"),
-            F.count_distinct(*TARGET).alias("block_targets"),
-            F.sum("clicks").alias("block_clicks"),
-            F.min("span").alias("block_start"),
-            plus_seconds(F.max("span"), span).alias("block_end"),
-            F.count("*").alias("links"),
-        )
-        .withColumn("density", density)
-        .where((F.col("block_ips") >= min_ips) & (F.col("density") >= min_density))
-    )
-    return lookup_join(members, blocks.drop("links"), ["block_id"])

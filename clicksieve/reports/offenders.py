@@ -17,7 +17,7 @@ from clicksieve.operators.windows import (
     explode_panes,
     flagged_panes,
     flagged_windows,
-    merge_tallies,
+    merge_and_measure,
     pane_of,
     pane_tallies,
     window_measures,
@@ -113,7 +113,7 @@ def bot_episodes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .distinct()
     )
     traffic = lookup_join(pane_tallies(events, windows), episode_panes, ["ip", "pane"])
-    return merge_tallies(traffic, ["ip", *summary]).select(
+    return merge_and_measure(traffic, ["ip", *summary]).select(
         "ip",
         "episode_start",
         "episode_end",

@@ -22,8 +22,8 @@ from clicksieve.functions.rules import (
 from clicksieve.functions.times import floor_divide, floor_time, plus_seconds, utc_date
 from clicksieve.operators.skew import in_own_block, with_time_blocks
 from clicksieve.operators.windows import (
+    merge_and_measure,
     merge_tallies,
-    merge_words,
     pane_tallies,
     window_measures,
     window_verdicts,
@@ -123,7 +123,7 @@ def window_sweep(
     blocks = with_time_blocks(pane_tallies(events, Windows(finest, finest)), "pane", reach)
     tallies = grid.expand(blocks.repartition("ip", "block"))
     memberships = (
-        merge_words(tallies.withColumn("pane", floor_time("pane", slide)), [*timeline, "pane"])
+        merge_tallies(tallies.withColumn("pane", floor_time("pane", slide)), [*timeline, "pane"])
         .withColumn("offset", F.explode(F.sequence(slide, length, slide)))
         .withColumn("window_end", plus_seconds("pane", F.col("offset")))
         .withColumn("leaving", F.when(F.col("offset") == length, F.col("amount")))
@@ -134,7 +134,7 @@ def window_sweep(
         Window.partitionBy(*timeline).orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
     )
     totals = (
-        merge_tallies(memberships, [*timeline, "window_end"], [*COUNTS, "leaving"])
+        merge_and_measure(memberships, [*timeline, "window_end"], [*COUNTS, "leaving"])
         .withColumn("is_bot", is_bot(settings.rules))
         .withColumn("covered", last_flagged > plus_seconds("window_end", -length))
         .where(in_own_block("window_end", reach))

@@ -17,6 +17,10 @@ MESSAGE = (
 
 LOG_LINE = "file_name string, line_no bigint, line_text string, landed_at timestamp"
 
+WINDOW_MEASURES = (
+    "ip string, window_end timestamp, amount bigint, clicks bigint, views bigint, categories int"
+)
+
 LABELLED_EVENT = f"batch_time timestamp, {EVENT}, window_end timestamp, is_bot boolean"
 
 TEXT_EVENT = (

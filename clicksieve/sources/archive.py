@@ -12,7 +12,7 @@ from pyspark.sql.types import TimestampNTZType
 from clicksieve import schemas
 from clicksieve.functions.addresses import id_to_ip
 from clicksieve.functions.times import MICROS_PER_SECOND, floor_time
-from clicksieve.functions.wire import STANDARD_JSON
+from clicksieve.functions.wire import END_MARK, STANDARD_JSON, with_end_mark
 from clicksieve.operators.skew import spread
 from clicksieve.sources.topic import FolderTopic
 from clicksieve.storage.files import streamable_path
@@ -97,12 +97,13 @@ def adapt_product_events(
             (since_epoch.cast("decimal(18, 6)") * MICROS_PER_SECOND).cast("long")
         )
     # Going through a generator keeps the filters below from parsing ``props`` again.
-    properties = F.inline(F.array(F.from_json("props", "k variant", STANDARD_JSON)))
+    fields = f"k variant, `{END_MARK}` boolean"
+    properties = F.inline(F.array(F.from_json(with_end_mark("props"), fields, STANDARD_JSON)))
     k = F.when(F.schema_of_variant("k") == "BIGINT", F.col("k").try_cast("long"))
     return (
         rows.where((F.col("user_id") >= 0) & F.isnotnull("ts") & F.isnotnull("event_type"))
         .select("user_id", "ts", "event_type", properties)
-        .where(k >= 0)
+        .where(F.col(f"`{END_MARK}`") & (k >= 0))
         .select(
             id_to_ip("user_id").alias("ip"),
             floor_time(time, 1).alias("event_time"),

@@ -83,27 +83,31 @@ class Cast:
 
 
 def _events(numbers: DataFrame, traffic: Traffic, start: int) -> DataFrame:
-    second = start + floor_divide("id", max(traffic.slots, 1))
-    slot = F.pmod("id", max(traffic.slots, 1))
+    """Turn the numbers 0, 1, 2, ... into the slots of one second after another."""
+    second, slot, slots = F.col("second"), F.col("slot"), max(traffic.slots, 1)
     is_user = slot < traffic.users_per_second
 
     def draw(purpose: str, below: Column | int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(traffic.seed), F.lit(purpose), second, slot), F.lit(below))
+        return F.pmod(F.xxhash64(F.lit(f"{traffic.seed}/{purpose}"), second, slot), F.lit(below))
 
     def first_user(of_slot: Column) -> Column:
         return floor_divide(of_slot * traffic.users, max(traffic.users_per_second, 1))
 
     # Each slot draws from its own share of the users, so none sends twice in a second.
-    user = first_user(slot) + draw("user", first_user(slot + 1) - first_user(slot))
-    ip = F.when(is_user, id_to_ip(user, USER_NETWORK)).otherwise(
-        id_to_ip(slot - traffic.users_per_second, BOT_NETWORK)
-    )
+    user = F.col("first") + draw("user", F.col("next") - F.col("first"))
+    ip = F.when(is_user, id_to_ip("sender", USER_NETWORK)).otherwise(id_to_ip("sender", BOT_NETWORK))
     categories = F.when(is_user, USER_CATEGORIES).otherwise(BOT_CATEGORIES)
     click_percent = F.when(is_user, USER_CLICK_PERCENT).otherwise(BOT_CLICK_PERCENT)
-    sends = (slot < traffic.slots) & (is_user | (second % BOT_PERIOD_SECONDS == 0))
-    return numbers.where(sends).select(
-        ip.alias("ip"),
-        F.timestamp_seconds(second).alias("event_time"),
-        (FIRST_CATEGORY + draw("category", categories)).cast("int").alias("category_id"),
-        F.when(draw("type", 100) < click_percent, "click").otherwise("view").alias("event_type"),
+    event_type = F.when(draw("type", 100) < click_percent, "click").otherwise("view")
+    return (
+        numbers.withColumns({"second": start + floor_divide("id", slots), "slot": F.pmod("id", slots)})
+        .where((slot < traffic.slots) & (is_user | (second % BOT_PERIOD_SECONDS == 0)))
+        .withColumns({"first": first_user(slot), "next": first_user(slot + 1)})
+        .withColumn("sender", F.when(is_user, user).otherwise(slot - traffic.users_per_second))
+        .select(
+            ip.alias("ip"),
+            F.timestamp_seconds(second).alias("event_time"),
+            (FIRST_CATEGORY + draw("category", categories)).cast("int").alias("category_id"),
+            event_type.alias("event_type"),
+        )
     )

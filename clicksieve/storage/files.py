@@ -14,6 +14,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    return resolve(spark, path)[0].getUri().getScheme() == "file"
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, target = resolve(spark, path)
     file_system.mkdirs(target)

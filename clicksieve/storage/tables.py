@@ -66,9 +66,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
-def publish(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace a table's content with ``rows`` and return them as stored."""
-    return _commit_table(rows.sparkSession, stage(rows, path, partition_by), path, rows.schema)
+def publish(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), remarks: Sequence[str] = ()
+) -> DataFrame:
+    """Replace a table's content with ``rows`` and return them as stored.
+
+    The ``remarks`` columns describe this write. They are returned, but are no part of the table.
+    """
+    return _commit_table(rows, stage(rows, path, partition_by), path, remarks)
 
 
 def publish_routed(
@@ -80,12 +85,7 @@ def publish_routed(
     """
     staged = stage(_routed(rows, route, layouts), path, ["route"])
     return {
-        name: _commit_table(
-            rows.sparkSession,
-            f"{staged}/route={name}",
-            f"{path}/{name}",
-            rows.select(*columns).schema,
-        )
+        name: _commit_table(rows.select(*columns), f"{staged}/route={name}", f"{path}/{name}")
         for name, columns in layouts.items()
     }
 
@@ -221,8 +221,11 @@ def _routed(rows: DataFrame, route: Column, layouts: Mapping[str, Sequence[str]]
     return rows.withColumn("route", route).select(*kept, "route")
 
 
-def _commit_table(spark: SparkSession, staged: str, path: str, schema: StructType) -> DataFrame:
+def _commit_table(
+    rows: DataFrame, staged: str, path: str, remarks: Sequence[str] = ()
+) -> DataFrame:
+    spark = rows.sparkSession
     # A partitioned write of no rows leaves no file to take the schema from.
-    files.write_text(spark, f"{staged}/{_SCHEMA_NOTE}", schema.json())
+    files.write_text(spark, f"{staged}/{_SCHEMA_NOTE}", rows.drop(*remarks).schema.json())
     folder = commit_version(spark, staged, path)
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)

@@ -36,8 +36,7 @@ class ClickMatching(StreamJob):
         return self._journal("matches", f"{_MOMENT_SCHEMA}, clicks bigint, view_time timestamp")
 
     def start(self, events: DataFrame, lookback: int = 10 * MINUTE) -> Self:
-        timely = self._watermarked(events.where(is_click() | is_view()), "event_time")
-        counts = timely.groupBy(*_MOMENT).agg(*event_counts())
+        counts = self._by_second(events.where(is_click() | is_view()), _MOMENT).agg(*event_counts())
         self._each_batch("moments", counts, partial(self._match, lookback), mode="update")
         return self
 

@@ -11,14 +11,10 @@ from pyspark.sql import functions as F
 from clicksieve.config import DAY, HOUR, Windows
 from clicksieve.functions.rules import event_counts, is_bot
 from clicksieve.functions.times import millis_between, utc_date
-from clicksieve.schemas import EVENT_KEY, RECEIVED_EVENT
+from clicksieve.schemas import EVENT_KEY, RECEIVED_EVENT, WINDOW_MEASURES
 from clicksieve.storage.tables import Journal
 from clicksieve.streaming.job import StreamJob, distinct_categories, record_batch, time_window
 
-WINDOW_MEASURES = (
-    "ip string, window_end timestamp, amount bigint, clicks bigint, views bigint, categories int"
-)
-
 
 def stream_window_measures(events: DataFrame, windows: Windows) -> DataFrame:
     """The running measures of each address and event-time window."""
@@ -87,8 +83,7 @@ class Deduplication(StreamJob):
         # In a stream the clock is fixed per micro-batch, also when the batch is retried.
         stamped = events.withColumn("batch_time", F.current_timestamp())
         first_sightings = (
-            self._watermarked(stamped, "event_time")
-            .groupBy(*EVENT_KEY)
+            self._by_second(stamped, EVENT_KEY)
             .agg(
                 F.min("arrival_time").alias("arrival_time"),
                 (F.min("batch_time") == F.max("batch_time")).alias("is_new"),

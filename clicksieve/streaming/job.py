@@ -5,14 +5,15 @@ from __future__ import annotations
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clicksieve.config import DEFAULTS, Settings, Windows
+from clicksieve.functions.times import plus_seconds
 from clicksieve.session import overridden
 from clicksieve.storage import files
 from clicksieve.storage.tables import Journal
@@ -27,6 +28,12 @@ _PROGRESS = (
 )
 _POLL_SECONDS = 0.5
 
+# On a mounted disk, Spark's default way to commit checkpoint files starts a process per rename.
+_FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
+_LOCAL_FILE_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
+
 
 class StreamJob:
     """One or more streams that write under ``output`` and resume from there after a stop.
@@ -89,6 +96,11 @@ class StreamJob:
             return rows
         return rows.withWatermark(time_column, f"{self.settings.lateness} seconds")
 
+    def _by_second(self, events: DataFrame, keys: Sequence[str]) -> GroupedData:
+        """Group by keys that include ``event_time``. A second closes, like a window, at its end."""
+        ended = events.withColumn("second_end", plus_seconds("event_time", 1))
+        return self._watermarked(ended, "second_end").groupBy(*keys, "second_end")
+
     def _is_resuming(self, name: str) -> bool:
         return files.exists(self.spark, self._checkpoint(name))
 
@@ -110,15 +122,21 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.trigger_seconds} seconds")
-        # Only append mode emits anything when time passes without input. Elsewhere, such batches
-        # would make what counts as late depend on how fast the input happens to come.
-        idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
-        with overridden(self.spark, idle_batches):
+        with overridden(self.spark, self._stream_config(mode)):
             self._streams[name] = writer.start()
         if self.trigger_seconds is None:
             self._streams[name].awaitTermination()
             self._note_progress()
 
+    def _stream_config(self, mode: str) -> dict[str, str]:
+        """Settings for one stream, which copies the session's as it starts."""
+        # Only append mode emits anything when time passes without input. Elsewhere, such batches
+        # would make what counts as late depend on how fast the input happens to come.
+        config = {"spark.sql.streaming.noDataMicroBatches.enabled": str(mode == "append")}
+        if files.is_local(self.spark, self.output):
+            config[_FILE_MANAGER] = self.spark.conf.get(_FILE_MANAGER, _LOCAL_FILE_MANAGER)
+        return config
+
     def _checkpoint(self, name: str) -> str:
         return f"{self.output}/checkpoints/{name}"
 

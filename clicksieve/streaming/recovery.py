@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators.event_table import current_events, current_labels
 from clicksieve.operators.windows import WINDOW_KEY
-from clicksieve.streaming.detectors import Detector, EventTimeDetector
+from clicksieve.streaming.detector import Detector
 
 
 class PlannedStop(Exception):
     """Ends the first run of a drill."""
 
 
-class _StopsBeforeCommit(EventTimeDetector):
+class _StopsBeforeCommit(Detector):
     """Writes its first batch in full and dies before Spark has recorded that it did."""
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
@@ -40,7 +40,7 @@ def stop_and_resume(
         if PlannedStop.__name__ not in str(error):
             raise
 
-    second_run = EventTimeDetector(spark, output, settings)
+    second_run = Detector(spark, output, settings)
     second_run.events.append(events.where(F.col("event_time") >= stop_at), 1)
     return second_run.follow_events()
 
@@ -48,7 +48,7 @@ def stop_and_resume(
 def stored_windows(detector: Detector) -> DataFrame:
     """Per window: what the stream counted, beside the distinct events that the table holds."""
     stored = (
-        current_labels(detector.labelled.read())
+        current_labels(detector.writes())
         .groupBy(*WINDOW_KEY)
         .agg(F.count("*").alias("distinct_events"), F.bool_or("is_bot").alias("is_bot"))
     )
@@ -59,7 +59,7 @@ def stored_windows(detector: Detector) -> DataFrame:
 def outputs_by_address(detector: Detector) -> DataFrame:
     """Per address: its rows in the event table, the flagged ones among them, and its entries."""
     in_table = (
-        current_events(detector.labelled.read())
+        current_events(detector.writes())
         .groupBy("ip")
         .agg(F.count("*").alias("stored_events"), F.count_if("is_bot").alias("bot_events"))
     )

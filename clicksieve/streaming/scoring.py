@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.functions.rules import is_bot
-from clicksieve.models.labels import NotEnoughLabels
 from clicksieve.models.window_model import fit_window_model, score_windows
 from clicksieve.operators.windows import WINDOW_KEY
-from clicksieve.schemas import IP_LABEL
+from clicksieve.schemas import IP_LABEL, WINDOW_MEASURES
 from clicksieve.storage.tables import current_version, publish_model
-from clicksieve.streaming.events import WINDOW_MEASURES, stream_window_measures
+from clicksieve.streaming.events import stream_window_measures
 from clicksieve.streaming.job import StreamJob, record_batch
 
 
@@ -45,6 +44,12 @@ class WindowScoring(StreamJob):
         self._each_batch("scores", measures, self._score, mode="update")
         return self
 
+    def train(self, windows: DataFrame, findings: DataFrame) -> None:
+        """Fit a model in batch and publish it, if the findings suffice for one."""
+        model = fit_window_model(windows, findings)
+        if model is not None:
+            publish_model(self.spark, model, self.model_path)
+
     def learn_from(self, reviews: DataFrame) -> Self:
         """Start a second stream that refits the model whenever reviews come in."""
         self._each_batch("reviews", reviews, self._refit)
@@ -70,9 +75,4 @@ class WindowScoring(StreamJob):
     def _refit(self, reviews: DataFrame, batch_id: int) -> None:
         self.reviews.append(reviews, batch_id)
         newest_finding = F.max_by("is_bot", "reviewed_at").alias("is_bot")
-        findings = self.reviews.read().groupBy("ip").agg(newest_finding)
-        try:
-            model = fit_window_model(self.read(), findings)
-        except NotEnoughLabels:
-            return
-        publish_model(self.spark, model, self.model_path)
+        self.train(self.read(), self.reviews.read().groupBy("ip").agg(newest_finding))

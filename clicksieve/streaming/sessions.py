@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clicksieve.config import MINUTE, Windows
 from clicksieve.functions.rules import MEASURES, is_bot
 from clicksieve.functions.times import seconds_between
-from clicksieve.operators.windows import merge_tallies, merge_words, pane_tallies
+from clicksieve.operators.windows import measure, merge_tallies, pane_tallies
 from clicksieve.storage.tables import Journal
 from clicksieve.streaming.job import StreamJob
 
@@ -43,7 +43,7 @@ class Sessions(StreamJob):
             F.col("closed") | (F.col("batch_id") == last_batch)
         )
         by_session = current.withColumn("session_start", F.col("first_event_time"))
-        return merge_tallies(by_session, ["ip", "session_start"]).select(
+        return measure(by_session, ["ip", "session_start"]).select(
             "ip",
             "session_start",
             "last_event_time",
@@ -76,7 +76,7 @@ def join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     numbered = pieces.withColumn(
         "after_break", seconds_between(reached, "first_event_time") > gap
     ).withColumn("session", F.count_if("after_break").over(in_order))
-    return merge_words(numbered, ["ip", "session"]).withColumns(
+    return merge_tallies(numbered, ["ip", "session"]).withColumns(
         {
             "first_event_time": F.min("first_event_time").over(session),
             "last_event_time": F.max("last_event_time").over(session),
