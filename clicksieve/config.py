@@ -66,6 +66,9 @@ class Settings:
 
     ``lateness`` is how far behind the newest event a stream closes its windows. With ``None``
     it never closes them: no event is dropped, and the stream's state grows without limit.
+
+    One event from a clock that is far ahead would close everybody's windows. ``max_clock_lead``
+    makes a detector quarantine events that are stamped more than this after their arrival.
     """
 
     rules: Rules = Rules()
@@ -73,6 +76,7 @@ class Settings:
     arrival_windows: Windows = Windows(length=10, slide=5)
     gate: Gate = Gate()
     lateness: int | None = MINUTE
+    max_clock_lead: int | None = None
     blocklist_ttl: int = 10 * MINUTE
 
     def __post_init__(self) -> None:

@@ -57,7 +57,9 @@ def by_volume(rules: Rules, amount: ColumnOrName = "amount") -> Column:
     return column(amount) > rules.max_events
 
 
-def by_ratio(rules: Rules, clicks: ColumnOrName = "clicks", views: ColumnOrName = "views") -> Column:
+def by_ratio(
+    rules: Rules, clicks: ColumnOrName = "clicks", views: ColumnOrName = "views"
+) -> Column:
     """Undecided (null) without views."""
     return click_view_ratio(clicks, views) > rules.max_ratio
 

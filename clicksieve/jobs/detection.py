@@ -47,7 +47,9 @@ def detect_in_logs(lines: DataFrame, output: str, settings: Settings = DEFAULTS)
     return publish(labelled, f"{output}/event_table")
 
 
-def export_clean_traffic(events: DataFrame, output: str, settings: Settings = DEFAULTS) -> DataFrame:
+def export_clean_traffic(
+    events: DataFrame, output: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Publish the human traffic for billing as ``clean``, split by date, with resends collapsed.
 
     What is withheld goes to ``bot_events`` and, if it lacks a field, to ``incomplete``.

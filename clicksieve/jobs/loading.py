@@ -58,7 +58,8 @@ def load_valid_files(lines: DataFrame, output: str, fail_fast: bool = False) ->
         F.count_if(parsing.is_invalid()).alias("invalid"),
         F.min(F.when(parsing.is_invalid(), F.col("line_no"))).alias("first_invalid_line"),
     )
-    summary = tables.publish(summary.withColumn("accepted", F.col("invalid") == 0), f"{output}/files")
+    summary = summary.withColumn("accepted", F.col("invalid") == 0)
+    summary = tables.publish(summary, f"{output}/files")
 
     judged = lookup_join(parsed, summary.select("file_name", "accepted"), ["file_name"])
     tables.publish_routed(

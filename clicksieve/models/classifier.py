@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, MINUTE, Settings
@@ -15,6 +15,7 @@ from clicksieve.operators.windows import window_measures
 from clicksieve.reports.botnets import TARGET, click_links
 from clicksieve.reports.click_farms import click_bursts
 from clicksieve.reports.profiles import gap_histogram
+from clicksieve.storage.tables import require_version
 
 _PAUSE = _BURST_SPAN = 10 * MINUTE
 
@@ -61,8 +62,8 @@ def address_features(events: DataFrame, settings: Settings = DEFAULTS) -> DataFr
         )
     )
     links = click_links(events, _BURST_SPAN)
-    bursts = click_bursts(links).select(*TARGET)
-    crowds = lookup_join(links, bursts, TARGET).groupBy("ip").agg(F.count("*").alias("burst_targets"))
+    in_bursts = lookup_join(links, click_bursts(links), TARGET)
+    crowds = in_bursts.groupBy("ip").agg(F.count("*").alias("burst_targets"))
     return volume.join(rhythm, "ip", "left").join(crowds, "ip", "left").fillna(0)
 
 
@@ -75,10 +76,13 @@ def fit_classifier(
     return fit_to_findings(forest, examples, ["ip"], _features())
 
 
-def score_addresses(
-    features: DataFrame, labels: DataFrame, model: RandomForestClassificationModel | None
-) -> DataFrame:
-    """Per address: its ``bot_score``, the decision at 0.5, and the role that its review played.
+def load_classifier(spark: SparkSession, path: str) -> RandomForestClassificationModel:
+    """The newest model that was published under ``path``."""
+    return RandomForestClassificationModel.load(require_version(spark, path))
+
+
+def score_features(features: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+    """Per address: its ``bot_score`` and the decision at 0.5.
 
     Without a model, the score is the share of the address's windows that the rules flag.
     """
@@ -86,15 +90,19 @@ def score_addresses(
         scored = features.withColumn("bot_score", F.col("flagged_share"))
     else:
         scored = with_bot_score(features, model, _features())
+    decision = (F.col("bot_score") >= 0.5).alias("predicted_bot")
+    return scored.select("ip", "amount", "bot_score", decision)
+
+
+def score_addresses(
+    features: DataFrame, labels: DataFrame, model: RandomForestClassificationModel | None
+) -> DataFrame:
+    """:func:`score_features`, with the role that each address's review played."""
+    label_use = F.coalesce("label_use", F.lit(UNLABELLED)).alias("label_use")
     return (
-        scored.join(labels.select("ip", "label_use"), "ip", "left")
-        .select(
-            "ip",
-            F.coalesce("label_use", F.lit(UNLABELLED)).alias("label_use"),
-            "amount",
-            "bot_score",
-            (F.col("bot_score") >= 0.5).alias("predicted_bot"),
-        )
+        score_features(features, model)
+        .join(labels, "ip", "left")
+        .select("ip", label_use, "amount", "bot_score", "predicted_bot")
     )
 
 

@@ -42,7 +42,8 @@ def fit_rules(reviewed: DataFrame, greatest: Rules = GREATEST_LIMITS) -> Rules:
 
     # Nothing changes until the next amount that occurs, so only the limit just below it is tried.
     by_amount = Window.partitionBy("max_ratio", "max_categories").orderBy("max_events")
-    missed, passed_people = (F.sum(name).over(by_amount) for name in ("passed_bots", "passed_people"))
+    missed = F.sum("passed_bots").over(by_amount)
+    passed_people = F.sum("passed_people").over(by_amount)
     all_people = training.count() - all_bots
     candidates = cells.select(
         (F.lead("max_events", 1, greatest.max_events + 1).over(by_amount) - 1).alias("max_events"),

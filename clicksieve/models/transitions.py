@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.config import MINUTE
@@ -21,14 +21,15 @@ def address_moves(events: DataFrame, pause: int = 10 * MINUTE) -> DataFrame:
     """
     in_order = Window.partitionBy("ip", "block").orderBy("event_time", "category_id")
     is_near = seconds_between(F.lag("event_time").over(in_order), "event_time") <= pause
-    entering = F.struct(F.col("previous").alias("from_category"), F.lit(1).cast("long").alias("moves"))
-    staying = F.struct(F.col("category_id").alias("from_category"), (F.col("count") - 1).alias("moves"))
+    entering = _moves_from("previous", F.lit(1))
+    staying = _moves_from("category_id", F.col("count") - 1)
     ticks = events.groupBy("ip", "event_time", "category_id").count()
     return (
         with_time_blocks(ticks, "event_time", pause)
         .withColumn("previous", F.when(is_near, F.lag("category_id").over(in_order)))
         .where(in_own_block("event_time", pause))
-        .select("ip", F.col("category_id").alias("to_category"), F.inline(F.array(entering, staying)))
+        .select("ip", "category_id", F.inline(F.array(entering, staying)))
+        .withColumnRenamed("category_id", "to_category")
         .where(F.isnotnull("from_category") & (F.col("moves") > 0))
         .groupBy("ip", *MOVE)
         .agg(*sums("moves"))
@@ -52,3 +53,7 @@ def score_moves(moves: DataFrame, move_counts: DataFrame, categories: int) -> Da
         sum_where(F.col("seen") == 0, "moves").alias("unseen_moves"),
         (F.sum(F.col("moves") * surprise) / F.sum("moves")).alias("surprise"),
     )
+
+
+def _moves_from(category: str, moves: Column) -> Column:
+    return F.struct(F.col(category).alias("from_category"), moves.cast("long").alias("moves"))

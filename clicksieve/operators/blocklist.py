@@ -19,11 +19,17 @@ from clicksieve.functions.times import (
     floor_divide,
     plus_seconds,
 )
-from clicksieve.operators.skew import lookup_join
+from clicksieve.operators.skew import lookup_join, with_parts
 from clicksieve.operators.windows import flagged_windows
 
 # Entries are looked up by address and time slice; an entry's life spans about this many slices.
-_SLICES_PER_LIFE = 5
+_SLICES_PER_LIFE = 2
+_SPELLS_PER_PART = 4
+
+
+def is_live(now: Column, ttl: int) -> Column:
+    """True for an entry that is live at ``now``."""
+    return (F.col("listed_at") <= now) & (now < plus_seconds("listed_at", ttl))
 
 
 def replay_listings(
@@ -123,52 +129,63 @@ def accept_offers(offers: DataFrame, ttl: int, entries: DataFrame | None = None)
     return walked.where(F.col("time") == F.col("listed_at")).drop("time", "offer")
 
 
+def new_entries(labelled: DataFrame, ttl: int, entries: DataFrame | None = None) -> DataFrame:
+    """The entries that flagged events make, each at its ``batch_time``."""
+    accepted = accept_offers(offers_from_labels(labelled), ttl, entries)
+    return _with_expiry(accepted.withColumnRenamed("event_time", "first_event_time"), ttl)
+
+
 def put_if_absent(entries: DataFrame, labelled: DataFrame, ttl: int) -> DataFrame:
-    """The existing entries, and with ``is_new`` those that the flagged events add."""
-    added = accept_offers(offers_from_labels(labelled), ttl, entries).select(
-        "ip", "listed_at", F.col("event_time").alias("first_event_time")
-    )
-    kept = entries.select(*added.columns).distinct()
-    return (
-        kept.withColumn("is_new", F.lit(False))
-        .unionByName(added.withColumn("is_new", F.lit(True)))
-        .select(*added.columns, plus_seconds("listed_at", ttl).alias("expires_at"), "is_new")
-    )
+    """The distinct existing entries, and with ``is_new`` those that the flagged events add."""
+    kept = _with_expiry(entries, ttl).distinct().withColumn("is_new", F.lit(False))
+    return kept.unionByName(new_entries(labelled, ttl, entries).withColumn("is_new", F.lit(True)))
 
 
 def with_blocked_until(rows: DataFrame, entries: DataFrame, time: str, ttl: int) -> DataFrame:
     """Add ``blocked_until``: the latest expiry among the entries live at ``time``, or null.
 
-    Overlapping entries are cut into disjoint spells, so a row matches one at most. The join is
-    on address and time slice, so a row meets only the few spells near it. ``rows`` may be a
-    stream.
+    Overlapping entries are cut into disjoint spells, so a row matches one at most. The join is on
+    address and time slice, and a slice that is crowded with entries is cut finer, so a row meets
+    only the few spells near it.
     """
+    width = ttl * MICROS_PER_SECOND // _SLICES_PER_LIFE
+    in_slice = ["ip", "_slice"]
 
     def slice_of(instant: str) -> Column:
-        return floor_divide(F.unix_seconds(instant), max(ttl // _SLICES_PER_LIFE, 1))
+        return floor_divide(F.unix_micros(instant), width)
+
+    def part_of(instant: str) -> Column:
+        part = F.floor((F.unix_micros(instant) - F.col("_slice") * width) / width * F.col("parts"))
+        return F.least(F.greatest(part, F.lit(0)), F.col("parts") - 1)
+
+    def sliced(timed: DataFrame, instant: str) -> DataFrame:
+        return timed.withColumn("_slice", slice_of(instant))
 
-    next_entry = F.lead("_from").over(Window.partitionBy("ip", "_slice").orderBy("_from"))
+    starts = entries.select("ip", F.col("listed_at").alias("_from")).distinct()
+    crowding = sliced(starts, "_from"), in_slice, _SPELLS_PER_PART
+    next_entry = F.lead("_from").over(Window.partitionBy(*in_slice).orderBy("_from"))
     spells = (
-        entries.select("ip", F.col("listed_at").alias("_from"))
-        .distinct()
-        .withColumn("blocked_until", plus_seconds("_from", ttl))
+        starts.withColumn("blocked_until", plus_seconds("_from", ttl))
         .withColumn("_slice", F.explode(F.sequence(slice_of("_from"), slice_of("blocked_until"))))
         .withColumn("_to", F.least(next_entry, "blocked_until"))
+        .where(slice_of("_to") >= F.col("_slice"))
+        .transform(with_parts, *crowding)
+        .withColumn("_part", F.explode(F.sequence(part_of("_from"), part_of("_to"))))
+        .drop("parts")
     )
+    located = with_parts(sliced(rows, time), *crowding).withColumn("_part", part_of(time))
     during_spell = (F.col("_from") <= F.col(time)) & (F.col(time) < F.col("_to"))
-    sliced = rows.withColumn("_slice", slice_of(time))
-    matched = lookup_join(sliced, spells, ["ip", "_slice"], "left", where=during_spell)
+    matched = lookup_join(located, spells, [*in_slice, "_part"], "left", where=during_spell)
     return matched.select(*rows.columns, "blocked_until")
 
 
 def status_at(entries: DataFrame, now: Column, ttl: int) -> DataFrame:
     """Per ``ip``: how many entries are not live at ``now``, and the oldest one that is."""
-    is_live = (F.col("listed_at") <= now) & (now < plus_seconds("listed_at", ttl))
     oldest_live = F.min(F.when(F.col("is_live"), F.struct("listed_at", "first_event_time")))
     return (
         entries.select("ip", "listed_at", "first_event_time")
         .distinct()
-        .withColumn("is_live", is_live)
+        .withColumn("is_live", is_live(now, ttl))
         .groupBy("ip")
         .agg(F.count_if(~F.col("is_live")).alias("expired_entries"), oldest_live.alias("live"))
         .select(
@@ -224,3 +241,8 @@ def missed_flaggings(labelled: DataFrame, entries: DataFrame, ttl: int) -> DataF
         .join(known, "ip", "left")
         .withColumn("ever_listed", F.isnotnull("ever_listed"))
     )
+
+
+def _with_expiry(entries: DataFrame, ttl: int) -> DataFrame:
+    expires_at = plus_seconds("listed_at", ttl).alias("expires_at")
+    return entries.select("ip", "listed_at", "first_event_time", expires_at)

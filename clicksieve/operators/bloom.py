@@ -51,4 +51,5 @@ def _word(column: str, words: int) -> Column:
 def _bits(column: str) -> Column:
     digest = F.xxhash64(F.lit("bits"), column)
     positions = (F.pmod(F.shiftright(digest, 6 * index), 64) for index in range(_BITS_PER_VALUE))
-    return reduce(lambda a, b: a.bitwiseOR(b), (bit(position.cast("int")) for position in positions))
+    bits = (bit(position.cast("int")) for position in positions)
+    return reduce(lambda mask, one: mask.bitwiseOR(one), bits)

@@ -10,7 +10,7 @@ from clicksieve.storage.workspace import checkpoint
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges between ``a`` and ``b``: each ``node`` with its ``root``, the least node it reaches.
+    """For edges between ``a`` and ``b``: each ``node`` with the least it reaches, its ``root``.
 
     Roots themselves have no row. Edges are rewired until every component is a star (Kiveris et
     al., "Connected components in MapReduce and beyond", 2014). A chain takes about as many passes

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.config import DEFAULTS, Settings, Windows
+from clicksieve.config import DEFAULTS, MINUTE, Settings, Windows
+from clicksieve.functions.times import floor_time
 from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import (
     WINDOW_KEY,
@@ -16,8 +17,6 @@ from clicksieve.operators.windows import (
 )
 from clicksieve.schemas import EVENT_KEY
 
-_MEMBER = ("event_time", "category_id", "event_type")
-
 
 def collapse_copies(events: DataFrame) -> DataFrame:
     """One row per distinct event, with the number of its ``copies``."""
@@ -42,31 +41,55 @@ def mark_panes(rows: DataFrame, flagged: DataFrame, windows: Windows) -> DataFra
     return _mark_matches(in_panes, flagged).drop("pane")
 
 
-def window_members(events: DataFrame, windows: Windows, only: DataFrame | None = None) -> DataFrame:
+def window_members(events: DataFrame, windows: Windows) -> DataFrame:
     """Per ``ip`` and window: ``amount`` and the sorted list of its ``members``, repeats included.
 
-    ``only`` restricts the result to some windows. Copies of an event cross the shuffle as one
-    counted row, but each result row is as large as its window; where a window may outgrow a row,
-    use :func:`label_events`.
+    Copies of an event travel as one counted row, but a result row is as large as its window.
     """
-    runs = collapse_copies(events).withColumn(
-        "window_end", explode_window_ends("event_time", windows)
-    )
-    if only is not None:
-        runs = runs.join(only, list(WINDOW_KEY), "left_semi")
-    ordered_runs = F.sort_array(F.collect_list(F.struct(*_MEMBER, "copies")))
-    expanded_runs = F.transform(
-        ordered_runs, lambda run: F.array_repeat(run.dropFields("copies"), run.copies.cast("int"))
-    )
-    return runs.groupBy(*WINDOW_KEY).agg(
-        F.sum("copies").alias("amount"), F.flatten(expanded_runs).alias("members")
-    )
+    return _list_members(_member_runs(events, windows))
 
 
 def window_evidence(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """:func:`window_members` of the flagged windows."""
+    """:func:`window_members` of the flagged windows. See also :func:`paged_evidence`."""
+    return _list_members(_flagged_runs(events, settings))
+
+
+def paged_evidence(
+    events: DataFrame, settings: Settings = DEFAULTS, page_seconds: int = MINUTE
+) -> DataFrame:
+    """The evidence in rows that stay small however many events a flagged window has.
+
+    A page lists the distinct events of ``page_seconds``, each with the number of its ``copies``.
+    """
+    return (
+        _flagged_runs(events, settings)
+        .groupBy(*WINDOW_KEY, floor_time("event_time", page_seconds).alias("page_start"))
+        .agg(F.sum("copies").alias("amount"), _sorted_runs().alias("members"))
+    )
+
+
+def _member_runs(events: DataFrame, windows: Windows) -> DataFrame:
+    ends = explode_window_ends("event_time", windows)
+    return collapse_copies(events).withColumn("window_end", ends)
+
+
+def _flagged_runs(events: DataFrame, settings: Settings) -> DataFrame:
     flagged = flagged_windows(events, settings).select(*WINDOW_KEY)
-    return window_members(events, settings.windows, only=flagged)
+    return _member_runs(events, settings.windows).join(flagged, list(WINDOW_KEY), "left_semi")
+
+
+def _sorted_runs() -> Column:
+    run = F.struct("event_time", "category_id", "event_type", "copies")
+    return F.sort_array(F.collect_list(run))
+
+
+def _list_members(runs: DataFrame) -> DataFrame:
+    repeated = F.transform(
+        _sorted_runs(), lambda run: F.array_repeat(run.dropFields("copies"), run.copies.cast("int"))
+    )
+    return runs.groupBy(*WINDOW_KEY).agg(
+        F.sum("copies").alias("amount"), F.flatten(repeated).alias("members")
+    )
 
 
 def _mark_matches(rows: DataFrame, flagged_keys: DataFrame) -> DataFrame:

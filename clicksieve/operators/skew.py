@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions import ColumnOrName
 from clicksieve.functions.times import floor_divide
-from clicksieve.storage.workspace import checkpoint
 
 # A time block is this many times longer than the stretch that it copies from its predecessor.
 _BLOCK_TO_REACH = 12
 
-# At 16 bytes a key, the broadcast list of tiled keys stays below 2 MB.
-_MOST_TILED_KEYS = 100_000
+# At 16 bytes a key, the broadcast list of busy keys stays below 2 MB.
+_MOST_BUSY_KEYS = 100_000
 
 
 def lookup_join(
@@ -48,6 +47,25 @@ def lookup_join(
     return rows.join(lookup, conditions, how).drop(*renamed.values())
 
 
+def with_parts(
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str], rows_per_part: int
+) -> DataFrame:
+    """Add ``parts``: into how many pieces to cut a row's key, by its rows in ``counted``.
+
+    The busiest keys are broadcast in a list of bounded length. All others are left in one piece,
+    which affects only the balance of the work.
+    """
+    busiest = (
+        counted.groupBy(F.xxhash64(*keys).alias("_busy"))
+        .agg(F.ceil(F.count("*") / rows_per_part).alias("parts"))
+        .where(F.col("parts") > 1)
+        .orderBy(F.desc("parts"), "_busy")
+        .limit(_MOST_BUSY_KEYS)
+    )
+    listed = rows.join(F.broadcast(busiest), F.xxhash64(*keys) == F.col("_busy"), "left")
+    return listed.select(*rows.columns, F.coalesce("parts", F.lit(1)).alias("parts"))
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, where: Column, tile_rows: int = 500
 ) -> DataFrame:
@@ -55,24 +73,15 @@ def tiled_join(
 
     Such a key is small in bytes, so adaptive execution sees no skew, yet one task would make all
     its matches. Here its right rows are dealt into tiles, each of which meets the left rows in a
-    task of its own. Only the busiest keys are listed for that; any others are joined whole.
+    task of its own.
     """
-    busiest = checkpoint(
-        right.groupBy(F.xxhash64(key).alias("_busy"))
-        .agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"))
-        .where(F.col("_tiles") > 1)
-        .orderBy(F.desc("_tiles"), "_busy")
-        .limit(_MOST_TILED_KEYS)
-    )
-    tiles = F.coalesce("_tiles", F.lit(1))
 
-    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
-        counted = rows.join(F.broadcast(busiest), F.xxhash64(key) == F.col("_busy"), "left")
-        dealt = counted.select(*rows.columns, tile.alias("_tile"))
-        return dealt.repartition(_shuffle_partitions(rows), key, "_tile")
+    def dealt(rows: DataFrame, tile: Column) -> DataFrame:
+        tiled = with_parts(rows, right, [key], tile_rows).select(*rows.columns, tile.alias("_tile"))
+        return tiled.repartition(_shuffle_partitions(rows), key, "_tile")
 
-    in_every_tile = tiled(left, F.explode(F.sequence(F.lit(0).cast("long"), tiles - 1)))
-    in_one_tile = tiled(right, F.pmod(F.xxhash64(*right.columns), tiles))
+    in_every_tile = dealt(left, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    in_one_tile = dealt(right, F.pmod(F.xxhash64(*right.columns), "parts"))
     return in_every_tile.join(in_one_tile, [key, "_tile"]).where(where).drop("_tile")
 
 
@@ -125,7 +134,8 @@ def number_rows(rows: DataFrame, group: str, key: str) -> DataFrame:
     """
     salted = rows.withColumn("_salt", _salt(rows, key))
     rows_before = F.sum("count").over(Window.partitionBy(group).orderBy("_salt")) - F.col("count")
-    starts = salted.groupBy(group, "_salt").count().select(group, "_salt", rows_before.alias("_start"))
+    buckets = salted.groupBy(group, "_salt").count()
+    starts = buckets.select(group, "_salt", rows_before.alias("_start"))
     in_bucket = F.row_number().over(Window.partitionBy(group, "_salt").orderBy(key)) - 1
     return salted.join(starts, [group, "_salt"]).select(
         *rows.columns, (F.col("_start") + in_bucket).alias("number")

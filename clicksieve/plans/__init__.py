@@ -64,6 +64,7 @@ def _shared_views(statement: str) -> dict[str, str]:
     views = {}
     for names in _USES.findall(statement):
         for name in names.split(", "):
-            body = (resources.files(__name__) / "shared" / f"{name}.sql").read_text(encoding="utf-8")
+            source = resources.files(__name__) / "shared" / f"{name}.sql"
+            body = source.read_text(encoding="utf-8")
             views |= _shared_views(body) | {name: body}
     return views

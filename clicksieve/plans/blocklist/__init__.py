@@ -25,9 +25,7 @@ def blocklist_history(spark: SparkSession, tables: str, settings: Settings = DEF
 
 def blocklist_ttl(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Rebuild a run's entries from its labelled events: an address is listed anew after expiry."""
-    no_entries = _entries(spark, tables).limit(0)
-    rebuilt = listing.put_if_absent(no_entries, _writes(spark, tables), settings.blocklist_ttl)
-    return rebuilt.drop("is_new")
+    return listing.new_entries(_writes(spark, tables), settings.blocklist_ttl)
 
 
 def blocklist_put_if_absent(

@@ -90,15 +90,17 @@ def detector_resume_after_stop(
 ) -> DataFrame:
     """Stop the detector in mid-window and resume it; return the windows that it has stored."""
     events, output = archive.read_events(spark, tables), output or new_folder(spark)
-    return recovery.stored_windows(recovery.stop_and_resume(events, F.lit(stop_at), output, settings))
+    detector = recovery.stop_and_resume(events, F.lit(stop_at), output, settings)
+    return recovery.stored_windows(detector)
 
 
 def stream_late_data_windows(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
 ) -> DataFrame:
     """Replay the archive and count per window: late events miss the windows that have closed."""
+    events = archive.read_events(spark, tables)
     with WindowCounts(spark, output or new_folder(spark), settings, trigger_seconds=0) as counts:
-        feed = Feed.beside(counts, archive.read_events(spark, tables), "arrival_time", REPLAY_PERIOD)
+        feed = Feed.beside(counts, events, "arrival_time", REPLAY_PERIOD)
         replay(counts.start(feed.journal.read_stream()), feed)
     return counts.read()
 

@@ -46,11 +46,14 @@ def render_sink_rows(spark: SparkSession, tables: str) -> DataFrame:
 
 def event_table_upsert(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Merge a run's labelled events into the keyed table; newer verdicts overwrite stored ones."""
-    writes, stored = (archive.read(spark, tables, name) for name in ("event_writes", "stored_events"))
+    writes = archive.read(spark, tables, "event_writes")
+    stored = archive.read(spark, tables, "stored_events")
     return maintenance.merge_labels(writes, stored, output or new_folder(spark))
 
 
-def event_table_compaction(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def event_table_compaction(
+    spark: SparkSession, tables: str, output: str | None = None
+) -> DataFrame:
     """Drop superseded and repeated writes from the journal, without changing what readers see."""
     writes = archive.read(spark, tables, "event_writes")
     return maintenance.compact_labels(writes, output or new_folder(spark))

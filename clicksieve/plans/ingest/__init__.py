@@ -96,7 +96,7 @@ def topic_offset_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 def ingest_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """After an interrupted ingest: how much of each log file has reached the topic."""
-    lines, messages = (archive.read(spark, tables, name) for name in ("log_lines", "topic_messages"))
+    lines, messages = archive.read(spark, tables, "log_lines"), archive.topic(tables).read(spark)
     return delivery.reconcile_files(lines, messages)
 
 

@@ -40,6 +40,13 @@ def bot_window_evidence(
     return labelling.window_evidence(read_events(spark, tables), settings)
 
 
+def bot_evidence_pages(
+    spark: SparkSession, tables: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The evidence by the minute, with copies counted, for windows too large for one record."""
+    return labelling.paged_evidence(read_events(spark, tables), settings)
+
+
 def collect_window_events(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -11,7 +11,8 @@ WITH RECURSIVE made(ip, listed) AS (
             count(*) FILTER (event_type = 'view') AS views
         FROM made m JOIN window_members w ON w.ip = m.ip AND sent >= listed + 600
         GROUP BY w.ip, ends
-        HAVING count(*) > 10 OR count(DISTINCT category_id) > 5 OR (views > 0 AND clicks > 3 * views)
+        HAVING count(*) > 10 OR count(DISTINCT category_id) > 5
+            OR (views > 0 AND clicks > 3 * views)
     )
     GROUP BY ip
 ), traffic AS (

@@ -2,7 +2,8 @@
 WITH marks AS (
     SELECT
         batch,
-        max(max(sent)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark
+        max(max(sent)) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+            AS mark
     FROM batched_events
     GROUP BY batch
 ), losses AS (

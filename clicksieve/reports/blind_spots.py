@@ -69,11 +69,12 @@ def time_to_detect(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
     def at_detection(name: str) -> Column:
         return F.min(F.when(flagged, F.col(name)))
 
+    detected_at = at_detection("arrival_time")
     return (
         instants.groupBy(*WINDOW_KEY)
         .agg(
-            at_detection("arrival_time").alias("detected_at"),
-            millis_between(F.min("arrival_time"), at_detection("arrival_time")).alias("wait_millis"),
+            detected_at.alias("detected_at"),
+            millis_between(F.min("arrival_time"), detected_at).alias("wait_millis"),
             at_detection("amount").alias("events_until"),
             at_detection("clicks").alias("clicks_until"),
             F.max_by(flagged, "arrival_time").alias("still_flagged"),

@@ -51,7 +51,7 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
 
 
 def reconcile_files(lines: DataFrame, messages: DataFrame) -> DataFrame:
-    """Per log file: how many of its records some message quotes exactly, and the first that none does.
+    """Per log file: how many of its records a message quotes exactly, and the first that none does.
 
     ``status`` is ``none``, ``some`` or ``all``. Only a line with a closing brace is a record.
     """

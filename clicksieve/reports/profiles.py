@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.config import MINUTE
+from clicksieve.functions import ColumnOrName, column
 from clicksieve.functions.rules import COUNTS, event_counts
 from clicksieve.functions.times import floor_divide, seconds_between, utc_date
 from clicksieve.operators.skew import in_own_block, with_time_blocks
@@ -23,12 +26,11 @@ def daily_profiles(events: DataFrame) -> DataFrame:
         "lag": seconds_between("event_time", "arrival_time"),
     }
     amount, total, value = F.col("amount"), F.col("total"), F.col("value")
+    surprisal = amount / total * F.log2(total / amount)
 
-    def on(axis: str, figure: Column) -> Column:
-        return F.when(F.col("axis") == list(axes).index(axis), figure)
+    def on(axis: str, figure: ColumnOrName) -> Column:
+        return F.when(F.col("axis") == list(axes).index(axis), column(figure))
 
-    histogram = Window.partitionBy("ip", "event_date", "axis").orderBy("value")
-    whole = histogram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         events.select(
             "ip",
@@ -39,24 +41,16 @@ def daily_profiles(events: DataFrame) -> DataFrame:
         .groupBy("ip", "event_date", "axis", "value")
         .agg(*event_counts())
         .repartition("ip", "event_date")
-        .withColumns(
-            {
-                "total": F.sum(amount).over(whole),
-                "peak": F.max(amount).over(whole),
-                "so_far": F.sum(amount).over(histogram),
-            }
-        )
+        .transform(_describe_histograms, ["ip", "event_date", "axis"], "value", "amount")
         .groupBy("ip", "event_date")
         .agg(
-            *(F.sum(on("category", F.col(name))).alias(name) for name in COUNTS),
+            *(F.sum(on("category", name)).alias(name) for name in COUNTS),
             F.count(on("category", value)).cast("int").alias("categories"),
-            F.min(on("category", F.when(amount == F.col("peak"), value).cast("int"))).alias(
-                "top_category"
-            ),
-            F.sum(on("category", amount / total * F.log2(total / amount))).alias("category_entropy"),
+            F.min(on("category", "mode")).cast("int").alias("top_category"),
+            F.sum(on("category", surprisal)).alias("category_entropy"),
             F.count(on("minute", value)).alias("active_minutes"),
             F.max(on("minute", amount)).alias("peak_minute_events"),
-            F.min(on("lag", F.when(2 * F.col("so_far") >= total, value))).alias("median_lag_seconds"),
+            F.min(on("lag", "median")).alias("median_lag_seconds"),
         )
     )
 
@@ -66,26 +60,16 @@ def cadence(events: DataFrame, pause: int = 10 * MINUTE, min_gaps: int = 10) ->
 
     Gaps longer than ``pause`` are left out and end a run of equal gaps.
     """
-    gap, gaps, total = F.col("gap"), F.col("gaps"), F.col("total")
-    histogram = Window.partitionBy("ip").orderBy("gap")
-    whole = histogram.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        gap_histogram(events, pause)
-        .withColumns(
-            {
-                "total": F.sum(gaps).over(whole),
-                "peak": F.max(gaps).over(whole),
-                "so_far": F.sum(gaps).over(histogram),
-            }
-        )
-        .where(total >= min_gaps)
+        _describe_histograms(gap_histogram(events, pause), ["ip"], "gap", "gaps")
+        .where(F.col("total") >= min_gaps)
         .groupBy("ip")
         .agg(
-            F.sum(gaps).alias("gaps"),
-            (F.sum(gap * gaps) / F.sum(gaps)).alias("mean_gap"),
-            F.min(F.when(2 * F.col("so_far") >= total, gap)).alias("median_gap"),
-            F.min(F.when(gaps == F.col("peak"), gap)).alias("modal_gap"),
-            (F.max(gaps) / F.sum(gaps)).alias("modal_share"),
+            F.sum("gaps").alias("gaps"),
+            (F.sum(F.col("gap") * F.col("gaps")) / F.sum("gaps")).alias("mean_gap"),
+            F.min("median").alias("median_gap"),
+            F.min("mode").alias("modal_gap"),
+            (F.max("gaps") / F.sum("gaps")).alias("modal_share"),
             F.max("longest_run").alias("longest_run"),
         )
     )
@@ -97,7 +81,8 @@ def gap_histogram(events: DataFrame, pause: int) -> DataFrame:
     Runs are found within blocks of time. Only those that touch the edge of a block are kept
     apart, to be joined with their continuation.
     """
-    second, gap, gaps, start = F.unix_seconds("event_time"), F.col("gap"), F.col("gaps"), F.col("start")
+    second = F.unix_seconds("event_time")
+    gap, gaps, start = F.col("gap"), F.col("gaps"), F.col("start")
     active_seconds = events.select("ip", "event_time").distinct()
     in_block = Window.partitionBy("ip", "block").orderBy("event_time")
     among_equal_gaps = Window.partitionBy("ip", "block", "gap").orderBy("event_time")
@@ -124,3 +109,17 @@ def gap_histogram(events: DataFrame, pause: int) -> DataFrame:
         .groupBy("ip", "gap")
         .agg(F.sum(gaps).alias("gaps"), F.max("longest_run").alias("longest_run"))
     )
+
+
+def _describe_histograms(bars: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+    """Add each histogram's ``total``, and candidates of which the least is its mode or median."""
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    total = F.sum(count).over(whole)
+    return bars.withColumns(
+        {
+            "total": total,
+            "mode": F.when(F.col(count) == F.max(count).over(whole), F.col(value)),
+            "median": F.when(2 * F.sum(count).over(ascending) >= total, F.col(value)),
+        }
+    )

@@ -131,7 +131,7 @@ def window_sweep(
     # An event is counted as it leaves its last window. By then all its windows have been judged,
     # and it was flagged if the latest flagged window reaches back to it.
     last_flagged = F.max(F.when(F.col("is_bot"), F.col("window_end"))).over(
-        Window.partitionBy(*timeline).orderBy("window_end").rowsBetween(Window.unboundedPreceding, 0)
+        Window.partitionBy(*timeline).orderBy("window_end")
     )
     totals = (
         merge_and_measure(memberships, [*timeline, "window_end"], [*COUNTS, "leaving"])
@@ -172,7 +172,8 @@ def measure_quantiles(
         .agg(F.array(*summaries).alias("summaries"))
         .select(F.inline("summaries"))
         .select("feature", "n", F.posexplode("estimates").alias("index", "estimate"))
-        .select("feature", F.get(F.lit(list(permilles)), "index").alias("permille"), "n", "estimate")
+        .withColumn("permille", F.get(F.lit(list(permilles)), "index"))
+        .select("feature", "permille", "n", "estimate")
     )
 
 

@@ -38,11 +38,8 @@ def lateness_sweep(
         .withColumn("hour", floor_divide("batch", HOUR))
     )
     before = (Window.unboundedPreceding, -1)
-    earlier_hours = (
-        cells.groupBy("hour")
-        .agg(F.max("newest").alias("newest"))
-        .select("hour", F.max("newest").over(Window.orderBy("hour").rowsBetween(*before)).alias("carry"))
-    )
+    carry = F.max(F.max("newest")).over(Window.orderBy("hour").rowsBetween(*before))
+    earlier_hours = cells.groupBy("hour").agg(carry.alias("carry"))
     earlier_batches = Window.partitionBy("hour").orderBy("batch").rangeBetween(*before)
     marked = cells.join(earlier_hours, "hour").withColumn(
         "mark", F.greatest("carry", F.max("newest").over(earlier_batches))
@@ -85,7 +82,10 @@ def gate_losses(
         .agg(F.array(*outcomes).alias("outcomes"))
         .select("arrival_hour", F.inline("outcomes"))
         .groupBy("lookback_seconds", "arrival_hour")
-        .agg(*sums("behind", "passed", "ahead"), F.count_if(F.col("passed") == 0).alias("unseen_ips"))
+        .agg(
+            *sums("behind", "passed", "ahead"),
+            F.count_if(F.col("passed") == 0).alias("unseen_ips"),
+        )
     )
 
 

@@ -37,7 +37,8 @@ def category_reach(summaries: DataFrame) -> DataFrame:
         .groupBy("category_id", "date_label")
         .agg(
             F.sum("amount").alias("amount"),
-            *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("ips", "bot_ips")),
+            F.hll_sketch_estimate(F.hll_union_agg("ips")).alias("ips"),
+            F.hll_sketch_estimate(F.hll_union_agg("bot_ips")).alias("bot_ips"),
         )
     )
 

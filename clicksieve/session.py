@@ -7,28 +7,34 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied unless the cluster or the caller has chosen otherwise. RocksDB keeps the open windows
-# of a stream off the heap.
+# Applied unless the cluster or the caller has chosen otherwise.
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Lookups whose partitions measure small are hashed, which spares sorting the events.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # RocksDB keeps the open windows of a stream off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# These can be set only before a session exists. A micro-batch builds the same dozen plans again
+# and again: their generated code should stay cached, and recording call sites only slows them.
+_AT_START = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, config: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = (
-        SparkSession.builder.appName("clicksieve")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config(map=dict(config or {}))
-    )
+    builder = SparkSession.builder.appName("clicksieve").config(map={**_AT_START, **(config or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in RECOMMENDED.items():
         if spark.conf.get(key, None) is None:

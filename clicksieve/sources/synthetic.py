@@ -71,9 +71,7 @@ class Cast:
         self.traffic = Traffic(bots, users, math.ceil(users * active_share), seed)
         self.last_review = last_review or 0
         numbered = number_rows(decided.select("ip", "is_bot"), "is_bot", "ip")
-        sender = F.when(F.col("is_bot"), id_to_ip("number", BOT_NETWORK)).otherwise(
-            id_to_ip("number", USER_NETWORK)
-        )
+        sender = _sender_ip("number", F.col("is_bot"))
         self._roles = numbered.select(sender.alias("sender"), "ip")
 
     def perform(self, events: DataFrame) -> DataFrame:
@@ -95,12 +93,13 @@ def _events(numbers: DataFrame, traffic: Traffic, start: int) -> DataFrame:
 
     # Each slot draws from its own share of the users, so none sends twice in a second.
     user = F.col("first") + draw("user", F.col("next") - F.col("first"))
-    ip = F.when(is_user, id_to_ip("sender", USER_NETWORK)).otherwise(id_to_ip("sender", BOT_NETWORK))
+    ip = _sender_ip("sender", is_bot=~is_user)
     categories = F.when(is_user, USER_CATEGORIES).otherwise(BOT_CATEGORIES)
     click_percent = F.when(is_user, USER_CLICK_PERCENT).otherwise(BOT_CLICK_PERCENT)
     event_type = F.when(draw("type", 100) < click_percent, "click").otherwise("view")
     return (
-        numbers.withColumns({"second": start + floor_divide("id", slots), "slot": F.pmod("id", slots)})
+        numbers.withColumn("second", start + floor_divide("id", slots))
+        .withColumn("slot", F.pmod("id", slots))
         .where((slot < traffic.slots) & (is_user | (second % BOT_PERIOD_SECONDS == 0)))
         .withColumns({"first": first_user(slot), "next": first_user(slot + 1)})
         .withColumn("sender", F.when(is_user, user).otherwise(slot - traffic.users_per_second))
@@ -111,3 +110,7 @@ def _events(numbers: DataFrame, traffic: Traffic, start: int) -> DataFrame:
             event_type.alias("event_type"),
         )
     )
+
+
+def _sender_ip(number: str, is_bot: Column) -> Column:
+    return F.when(is_bot, id_to_ip(number, BOT_NETWORK)).otherwise(id_to_ip(number, USER_NETWORK))

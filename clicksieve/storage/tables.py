@@ -135,7 +135,7 @@ class Journal:
         """
         if self.holds(batch_id):
             return
-        staged = stage(rows.select(*self.schema.names), self.path, partition_by)
+        staged = stage(rows.to(self.schema), self.path, partition_by)
         horizons = [value for value in (horizon, self.horizon(batch_id - 1)) if value is not None]
         if horizons:
             files.write_text(self.spark, f"{staged}/{_HORIZON_NOTE}", str(max(horizons)))

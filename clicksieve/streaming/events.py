@@ -26,7 +26,7 @@ def stream_window_measures(events: DataFrame, windows: Windows) -> DataFrame:
 
 
 class WindowCounts(StreamJob):
-    """Events per address and window. A late event still counts in those of its windows that are open.
+    """Events per address and window. A late event still counts in its windows that are open.
 
     :meth:`progress` tells for each batch whether anything was dropped.
     """
@@ -106,7 +106,8 @@ class HeavyAddresses(StreamJob):
     @property
     def days(self) -> Journal:
         return self._journal(
-            "days", "event_date date, day_events bigint, heavy array<struct<item:string,count:bigint>>"
+            "days",
+            "event_date date, day_events bigint, heavy array<struct<item: string, count: bigint>>",
         )
 
     def start(self, events: DataFrame, share: float = 0.002) -> Self:

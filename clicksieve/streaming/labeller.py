@@ -18,7 +18,6 @@ from clicksieve.operators.event_table import current_labels, to_text_rows
 from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import WINDOW_KEY, explode_window_ends
 from clicksieve.schemas import EVENT, EVENT_KEY, LABELLED_EVENT, RECEIVED_EVENT, WINDOW_MEASURES
-from clicksieve.storage.tables import latest_rows
 from clicksieve.streaming.job import StreamJob, record_batch, time_window
 from clicksieve.streaming.methods import ByEventTime, Method
 
@@ -30,6 +29,7 @@ _TURN = (
     "ip string, window_end timestamp, is_bot boolean, amount bigint, relabelled bigint, "
     "batch_time timestamp"
 )
+_COMPACTED = f"{EVENT}, window_end timestamp, is_bot boolean"
 
 
 class Labeller(StreamJob):
@@ -63,7 +63,7 @@ class Labeller(StreamJob):
         self.verdicts = self._journal("verdicts", _VERDICT)
         self.turns = self._journal("turns", _TURN)
         self.labelled = self._journal("labelled", LABELLED_EVENT)
-        self.compacted = self._journal("compacted", f"{EVENT}, window_end timestamp, is_bot boolean")
+        self.compacted = self._journal("compacted", _COMPACTED)
 
     def follow_events(self) -> Self:
         """Start judging what is appended to ``events``."""
@@ -111,45 +111,55 @@ class Labeller(StreamJob):
         return self.turns.read().select(*WINDOW_KEY, batch_no, "is_bot", "amount", "relabelled")
 
     def _store(self, updates: DataFrame, batch_id: int) -> None:
-        """Fan one batch out. Each step reads what the one before it stored, so any can be retried."""
+        """Fan one batch out. Each step reads what the last one stored, so any can be retried."""
         record_batch(self.verdicts, updates, batch_id)
         touched = self.verdicts.read([batch_id])
-        labelled_through = self.labelled.horizon(batch_id - 1)
-        first_new = 0 if labelled_through is None else labelled_through + 1
-        oldest, newest = touched.agg(
-            F.least(F.min("first_log_batch"), F.lit(first_new)),
-            F.greatest(F.max("last_log_batch"), F.lit(first_new - 1)),
-        ).first()
-        earlier = self.labelled.recent(batch_id, reaching=oldest)
+        old_log, new_log = self._log_batches(touched, batch_id)
+        earlier = self.labelled.recent(batch_id, reaching=old_log.start)
+        arrivals = self._members(new_log)
+        writes = _label(arrivals, touched)
 
-        is_continued = F.col("first_log_batch") < first_new
-        stale = continued = touched.where(is_continued)
+        is_continued = F.col("first_log_batch") < new_log.start
         turns = touched.where(~is_continued & F.col("is_bot")).withColumn("relabelled", F.lit(0))
-        self.turns.append(turns.unionByName(self._turns(continued, earlier)), batch_id)
-        if not self.relabel_all:
-            stale = self.turns.read([batch_id]).where(F.col("relabelled") > 0)
+        if earlier:
+            turns = turns.unionByName(self._turned(touched.where(is_continued), arrivals, earlier))
+        self.turns.append(turns, batch_id)
 
-        writes = self._label(range(first_new, newest + 1), touched)
         if earlier:
-            writes = writes.unionByName(self._label(range(oldest, first_new), stale))
-        self.labelled.append(writes, batch_id, horizon=newest)
+            turned = self.turns.read([batch_id]).where(F.col("relabelled") > 0)
+            stale = touched.where(is_continued) if self.relabel_all else turned
+            writes = writes.unionByName(_label(self._members(old_log), stale))
+        self.labelled.append(writes, batch_id, horizon=new_log.stop - 1)
         self._after_labelling(batch_id, earlier)
 
     def _after_labelling(self, batch_id: int, earlier: range) -> None:
         """Hook for further outputs; ``earlier`` are the batches that wrote to the same windows."""
 
-    def _turns(self, continued: DataFrame, earlier: range) -> DataFrame:
-        history = self.verdicts.read(earlier).join(continued, list(WINDOW_KEY), "left_semi")
-        before = latest_rows(history, WINDOW_KEY).select(
-            *WINDOW_KEY, F.col("is_bot").alias("was_bot"), F.col("amount").alias("relabelled")
-        )
-        compared = continued.join(before, list(WINDOW_KEY))
-        return compared.where(F.col("is_bot") != F.col("was_bot")).drop("was_bot")
+    def _log_batches(self, touched: DataFrame, batch_id: int) -> tuple[range, range]:
+        """The batches of ``events`` that fed the touched windows before, and those that do now."""
+        labelled_through = self.labelled.horizon(batch_id - 1)
+        first_new = 0 if labelled_through is None else labelled_through + 1
+        oldest, newest = touched.agg(
+            F.least(F.min("first_log_batch"), F.lit(first_new)),
+            F.greatest(F.max("last_log_batch"), F.lit(first_new - 1)),
+        ).first()
+        return range(oldest, first_new), range(first_new, newest + 1)
 
-    def _label(self, log_batches: range, verdicts: DataFrame) -> DataFrame:
+    def _members(self, log_batches: range) -> DataFrame:
         ends = explode_window_ends(self.method.time_column, self.method.windows)
-        members = self.method.admit(self.events.read(log_batches)).withColumn("window_end", ends)
-        return lookup_join(members, verdicts.select(*WINDOW_KEY, "is_bot", "batch_time"), WINDOW_KEY)
+        return self.method.admit(self.events.read(log_batches)).withColumn("window_end", ends)
+
+    def _turned(self, continued: DataFrame, arrivals: DataFrame, earlier: range) -> DataFrame:
+        """Turns alternate, so a window was flagged if it has had an odd number of them."""
+        was_bot = (F.count("*") % 2 == 1).alias("was_bot")
+        before = self.turns.read(earlier).groupBy(*WINDOW_KEY).agg(was_bot)
+        added = arrivals.groupBy(*WINDOW_KEY).agg(F.count("*").alias("added"))
+        return (
+            continued.join(before, list(WINDOW_KEY), "left")
+            .where(F.col("is_bot") != F.coalesce("was_bot", F.lit(False)))
+            .join(added, list(WINDOW_KEY))
+            .select(*continued.columns, (F.col("amount") - F.col("added")).alias("relabelled"))
+        )
 
     def _writes_through(self, newest: int) -> DataFrame:
         snapshot = self.compacted.batch_ids()[-1:]
@@ -159,3 +169,7 @@ class Labeller(StreamJob):
     def _text_rows(self, writes: DataFrame) -> DataFrame:
         events = writes.groupBy(*EVENT_KEY).agg(self.method.event_verdict().alias("is_bot"))
         return to_text_rows(events, self.method.time_text)
+
+
+def _label(members: DataFrame, verdicts: DataFrame) -> DataFrame:
+    return lookup_join(members, verdicts.select(*WINDOW_KEY, "is_bot", "batch_time"), WINDOW_KEY)

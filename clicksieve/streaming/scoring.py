@@ -17,6 +17,8 @@ from clicksieve.storage.tables import current_version, publish_model
 from clicksieve.streaming.events import stream_window_measures
 from clicksieve.streaming.job import StreamJob, record_batch
 
+_SCORE = f"{WINDOW_MEASURES}, bot_score double, model_version int"
+
 
 class WindowScoring(StreamJob):
     """Upserts a score for every window that changes, by the newest model under ``output/model``.
@@ -34,7 +36,7 @@ class WindowScoring(StreamJob):
     ) -> None:
         super().__init__(spark, output, settings, trigger_seconds)
         self.model_path = f"{output}/model"
-        self.scores = self._journal("scores", f"{WINDOW_MEASURES}, bot_score double, model_version int")
+        self.scores = self._journal("scores", _SCORE)
         self.reviews = self._journal("reviews", IP_LABEL)
         self._loaded: tuple[str, LogisticRegressionModel] | None = None
 

@@ -38,10 +38,9 @@ class Sessions(StreamJob):
 
     def read(self) -> DataFrame:
         """All sessions, closed or still open."""
-        last_batch = self.tallies.next_batch_id() - 1
-        current = self.tallies.read(range(last_batch + 1)).where(
-            F.col("closed") | (F.col("batch_id") == last_batch)
-        )
+        batch_ids = self.tallies.batch_ids()
+        is_current = F.col("closed") | (F.col("batch_id") == max(batch_ids, default=0))
+        current = self.tallies.read(batch_ids).where(is_current)
         by_session = current.withColumn("session_start", F.col("first_event_time"))
         return measure(by_session, ["ip", "session_start"]).select(
             "ip",

@@ -16,7 +16,8 @@ from clicksieve.sources.archive import TABLES
 from tests.builders import START, arrow_table, at, event, record
 
 PRODUCT_EVENTS = (
-    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string"
+    "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, "
+    "props string"
 )
 
 ADDRESSES = ["", " a", "A", "é", "\U0001f600", "￮", "a,b", "192.0.2.01", "192.0.2.1\n"]
@@ -27,6 +28,9 @@ EDGES = [0, 7200, 43_200, 86_400, 172_800]
 NUDGES = [-1200, -601, -600, -599, -300, -60, -1, 0, 1, 10, 299, 300, 600, 601, 900, 1500]
 DELAYS = [-31, -20, -10.001, -10, -5, -0.001, 0, 0.0005, 9.999, 60, 61, 700, 45_000, 90_000]
 
+# The instant from which reviews are held out.
+HOLD_OUT = 68 * 86_400
+
 
 def write_archive(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write the given tables; all others are there but empty."""
@@ -47,11 +51,11 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "event_writes": _writes(draw),
         "stored_events": _stored(draw),
         "blocklist_entries": [
-            (draw.choice(ADDRESSES[:8]), at(draw.randrange(2)), at(_time(draw) + draw.choice([0, 0.5])))
-            for _ in range(150)
+            (draw.choice(ADDRESSES[:8]), at(draw.randrange(2)), at(_time(draw) + n % 2 / 2))
+            for n in range(150)
         ],
         "ip_labels": [
-            (ip, draw.choice([True, False, False, None]), at(86_400 * 68 + draw.choice([-1, -1, 0])))
+            (ip, draw.choice([True, False, False, None]), at(HOLD_OUT + draw.choice([-1, -1, 0])))
             for ip in [*addresses[3:], "never seen"]
         ],
         "events": _product_events(draw),
@@ -67,10 +71,10 @@ def _ad_events(draw: random.Random) -> list[tuple]:
     for _ in range(1500):
         second, ip = _time(draw), draw.choice(ADDRESSES + ADDRESSES[:3] * 3)
         arrival = second + draw.choice(DELAYS)
-        rows += [event(second, draw.choice(KINDS), ip, draw.choice(CATEGORIES), arrival)] * draw.choice(
-            [1, 1, 1, 2]
-        )
-    for ip, gaps in (("timer", [600] * 40 + [601] + [600] * 9), ("ticker", [97] * 200 + [3, 97] * 9)):
+        row = event(second, draw.choice(KINDS), ip, draw.choice(CATEGORIES), arrival)
+        rows += [row] * draw.choice([1, 1, 1, 2])
+    timers = {"slow timer": [600] * 40 + [601] + [600] * 9, "fast timer": [97] * 200 + [3, 97] * 9}
+    for ip, gaps in timers.items():
         rows += [event(sum(gaps[:n]), "click", ip) for n in range(len(gaps))]
     for link in range(24):
         name = f"chain {draw.randrange(1000)} {link}"
@@ -88,8 +92,8 @@ def _lines(draw: random.Random, count: int) -> list[tuple[str, float]]:
     """Log lines with their arrival; about one in five is damaged on purpose."""
     lines = []
     while len(lines) < count:
-        second = _time(draw)
-        line = record(second, draw.choice(KINDS), draw.choice(ADDRESSES[:7]), draw.choice(CATEGORIES))
+        second, ip = _time(draw), draw.choice(ADDRESSES[:7])
+        line = record(second, draw.choice(KINDS), ip, draw.choice(CATEGORIES))
         epoch = str(START + second)
         damaged = [
             "",
@@ -113,7 +117,8 @@ def _messages(draw: random.Random, lines: list[tuple[str, float]]) -> list[tuple
     for text, arrival in lines:
         partition = draw.randrange(3)
         offsets[partition] += draw.choice([1] * 60 + [2, 4096, 2**33])
-        value = draw.choice([json.dumps(text, ensure_ascii=False).encode()] * 20 + [text.encode(), None])
+        quoted = json.dumps(text, ensure_ascii=False)
+        value = draw.choice([quoted.encode()] * 20 + [text.encode(), None])
         rows.append((offsets[partition], partition, "ad-events", None, value, at(arrival), 1))
     return rows
 
@@ -128,7 +133,8 @@ def _writes(draw: random.Random) -> list[tuple]:
     rows = []
     for _ in range(900):
         batch, second = draw.randrange(70), draw.randrange(3)
-        key = draw.choice(ADDRESSES[:9]), at(second), draw.choice([-1, 1000]), draw.choice(KINDS[5:7])
+        ip, category = draw.choice(ADDRESSES[:9]), draw.choice([-1, 1000])
+        key = ip, at(second), category, draw.choice(["click", "view"])
         verdict = draw.choice([True, False, None])
         rows.append((batch, at(120 * batch), *key, at(draw.choice([300, 600, 900])), verdict))
     return rows
@@ -136,7 +142,8 @@ def _writes(draw: random.Random) -> list[tuple]:
 
 def _stored(draw: random.Random) -> list[tuple]:
     times = ["2024-01-01 00:00:00", "2024-01-01T00:00", "2024-01-01T00:00:00", str(START), "0"]
-    times += ["2024-01-01 00:00", "2024-02-30 00:00:00", "2024-01-01 24:00:00", f"{START}000", "null"]
+    times += ["2024-01-01 00:00", "2024-02-30 00:00:00", "2024-01-01 24:00:00"]
+    times += [f"{START}000", "null"]
     times += [" 2024-01-01 00:00:00", "2024-01-01 00:00:01\n", "2024-09-29 03:00:00"]
     return [
         (ip, category, time, "view", draw.choice(["true", "false", "TRUE", None]))

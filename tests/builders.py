@@ -1,4 +1,4 @@
-"""Small hand-made inputs. Times are given as seconds after ``START``; all addresses are invented."""
+"""Small made-up inputs. Times are given as seconds after ``START``."""
 
 from __future__ import annotations
 
@@ -25,7 +25,11 @@ def at(seconds: float) -> dt.datetime:
 
 
 def event(
-    second: int, kind: str = "view", ip: str = "a", category: int = 1000, arrival: float | None = None
+    second: int,
+    kind: str = "view",
+    ip: str | None = "a",
+    category: int = 1000,
+    arrival: float | None = None,
 ) -> tuple:
     """A row in the layout of ``schemas.RECEIVED_EVENT``; by default it arrives at once."""
     return ip, at(second), category, kind, at(second if arrival is None else arrival)
@@ -69,7 +73,9 @@ def to_pandas(result: DataFrame) -> pd.DataFrame:
 class Inbox:
     """A Parquet folder that a test adds files to between two runs of a stream."""
 
-    def __init__(self, spark: SparkSession, path: Path, schema: str = schemas.RECEIVED_EVENT) -> None:
+    def __init__(
+        self, spark: SparkSession, path: Path, schema: str = schemas.RECEIVED_EVENT
+    ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
         self.files = 0
         path.mkdir(parents=True)

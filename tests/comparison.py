@@ -44,7 +44,8 @@ def assert_matches_sql(result: DataFrame, statement: str, tables: str) -> int:
         mismatches = database.execute(
             f"""
             SELECT a::VARCHAR, e::VARCHAR
-            FROM ({numbered} FROM actual) a FULL JOIN ({numbered} FROM expected) e ON a._row = e._row
+            FROM ({numbered} FROM actual) a
+            FULL JOIN ({numbered} FROM expected) e ON a._row = e._row
             WHERE {" OR ".join(differs)}
             ORDER BY coalesce(a._row, e._row)
             LIMIT 3

@@ -43,7 +43,8 @@ def test_timelines_continue_across_arrow_batches(spark):
 
 def test_overlapping_entries_give_one_row_with_the_latest_expiry(spark):
     entries = entries_frame(spark, [("a", 0), ("a", 0), ("a", 30), ("b", 5000)])
-    probes = offers_frame(spark, [*(("a", time) for time in (-1, 0, 29, 30, 629.5, 630)), (None, 0)])
+    probes = [("a", time) for time in (-1, 0, 29, 30, 629.5, 630)]
+    probes = offers_frame(spark, [*probes, (None, 0)])
     checked = blocklist.with_blocked_until(probes, entries, "time", TTL)
     assert [until for *_, until in rows_of(checked)] == [None, 600, 600, 630, 630, None, None]
 
@@ -75,7 +76,8 @@ def test_backtest_equals_blocking_event_by_event(spark, windows, ttl):
         return any(listed <= time < listed + ttl for listed in listings)
 
     for end in range(0, 10_000, windows.slide):
-        seen = [time for time in seconds if end - windows.length <= time < end and not is_blocked(time)]
+        in_window = (time for time in seconds if end - windows.length <= time < end)
+        seen = [time for time in in_window if not is_blocked(time)]
         if len(seen) > 10 and not is_blocked(end):
             listings.append(end)
     blocked = sum(map(is_blocked, seconds))

@@ -11,7 +11,8 @@ def test_settings_survive_json():
 
 
 def test_a_partial_document_keeps_the_other_defaults():
-    settings = Settings.from_json('{"rules": {"max_events": 1000}, "arrival_windows": {"length": 20}}')
+    document = '{"rules": {"max_events": 1000}, "arrival_windows": {"length": 20}}'
+    settings = Settings.from_json(document)
     assert settings.rules == Rules(1000, 3, 5)
     assert settings.arrival_windows == Windows(20, 5)
 

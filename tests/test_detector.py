@@ -95,7 +95,8 @@ def test_a_stop_before_any_write_loses_and_doubles_nothing(spark, broker, output
 
     assert verdicts(detector) == ["true"] * 12
     assert rows_of(detector.window_verdicts(), "amount") == [(12,), (12,)]
-    assert rows_of(detector.labelled.read().groupBy("batch_id").count()) == [(0, 12), (1, 22), (2, 2)]
+    writes_per_batch = detector.labelled.read().groupBy("batch_id").count()
+    assert rows_of(writes_per_batch) == [(0, 12), (1, 22), (2, 2)]
     assert rows_of(detector.blocklist.entries()) == [("a", 300, 900, 0)]
     assert detector.quarantine.read().count() == 1
 
@@ -138,8 +139,17 @@ def test_live_entries_expire_by_the_wall_clock(spark, broker, output):
             detector.catch_up()
             time.sleep(1)
 
-    (first, _), (second, _) = entries = rows_of(detector.blocklist.entries(), "listed_at", "expires_at")
+    entries = rows_of(detector.blocklist.entries(), "listed_at", "expires_at")
+    (first, _), (second, _) = entries
     assert started <= first <= second - 1 <= time.time() - START
     assert rows_of(spark.read.parquet(f"{output}-mirror"), "listed_at", "expires_at") == entries
     assert detector.blocklist.live().isEmpty()
-    assert detector.blocklist.live(dt.datetime.fromtimestamp(START + first + 0.5, dt.UTC)).count() == 1
+    during_first = dt.datetime.fromtimestamp(START + first + 0.5, dt.UTC)
+    assert detector.blocklist.live(during_first).count() == 1
+
+
+def test_a_clock_far_ahead_can_be_kept_from_closing_windows(spark, broker, output):
+    broker.send(record(60), record(10**9))
+    detector = Detector(spark, output, replace(DEFAULTS, max_clock_lead=60)).start(broker.topic)
+    assert rows_of(detector.events.read(), "event_time") == [(60,)]
+    assert rows_of(detector.quarantine.read(), "reason") == [("future_dated",)]

@@ -27,7 +27,7 @@ def events(spark, tables) -> pd.DataFrame:
 
 def assert_rank_near(values, estimate: float, share: float, tolerance: float) -> None:
     ordered = np.sort(values)
-    first, last = np.searchsorted(ordered, estimate) + 1, np.searchsorted(ordered, estimate, "right")
+    first, last = ordered.searchsorted(estimate) + 1, ordered.searchsorted(estimate, "right")
     slack = tolerance * len(ordered) + 1
     assert first <= last
     assert first - slack <= share * len(ordered) <= last + slack
@@ -47,7 +47,8 @@ def bytes_under(folder: str) -> int:
 
 @pytest.mark.slow
 def test_category_reach(spark, tables, events):
-    labelled = pd.concat([events.assign(label=events.event_date.astype(str)), events.assign(label="all")])
+    by_day = events.assign(label=events.event_date.astype(str))
+    labelled = pd.concat([by_day, events.assign(label="all")])
     exact = (
         labelled.assign(bot_ip=labelled.ip.where(labelled.is_bot))
         .groupby(["category_id", "label"])
@@ -67,7 +68,8 @@ def test_heavy_addresses(spark, tables, events):
     for date, day in events.groupby("event_date"):
         reported = found[found.event_date == date]
         assert set(reported.day_events) == {len(day)}
-        assert_heavy_bounds(dict(zip(reported.ip, reported.estimated_events)), day.ip.value_counts())
+        estimates = dict(zip(reported.ip, reported.estimated_events))
+        assert_heavy_bounds(estimates, day.ip.value_counts())
 
 
 def test_heavy_addresses_among_more_than_the_sketch_can_count(spark, tmp_path, output):
@@ -77,7 +79,8 @@ def test_heavy_addresses_among_more_than_the_sketch_can_count(spark, tmp_path, o
         inbox.add(*(event(0, ip=ip) for ip in ips))
         sent += ips
         found = HeavyAddresses(spark, output).start(inbox.stream()).read()
-    assert_heavy_bounds(dict(rows_of(found, "ip", "estimated_events")), pd.Series(sent).value_counts())
+    estimates = dict(rows_of(found, "ip", "estimated_events"))
+    assert_heavy_bounds(estimates, pd.Series(sent).value_counts())
 
 
 @pytest.mark.slow

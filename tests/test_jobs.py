@@ -91,7 +91,8 @@ def test_batch_detection_writes_the_same_outputs_again(spark, logs, output):
 
 
 def test_clean_export_accounts_for_every_row(spark, output):
-    rows = [event(0)] * 11 + [event(5000, arrival=5002), event(5000, arrival=5001), event(0, ip=None)]
+    resent = [event(5000, arrival=5002), event(5000, arrival=5001)]
+    rows = [event(0)] * 11 + resent + [event(0, ip=None)]
     for _ in range(2):
         detection.export_clean_traffic(events_frame(spark, rows), output)
     clean, bots, incomplete = (
@@ -110,7 +111,8 @@ def test_a_late_event_corrects_its_window_and_a_repeated_load_does_not(spark, ou
 
     for date in (last, last, first):
         verdicts.load(events, date)
-    assert rows_of(verdicts.read()) == [("a", end, 6, False, first, last, True) for end in (300, 600)]
+    corrected = [("a", end, 6, False, first, last, True) for end in (300, 600)]
+    assert rows_of(verdicts.read()) == corrected
     with pytest.raises(ValueError, match="earlier"):
         verdicts.load(events, skipped)
 
@@ -127,7 +129,8 @@ def test_merging_the_same_writes_again_changes_nothing(spark, output):
     ]
     table = rows_of(read_table(spark, f"{output}/event_table"))
 
-    assert rows_of(maintenance.merge_labels(writes, stored, output), "outcome") == [("unchanged",)] * 3
+    merged_again = maintenance.merge_labels(writes, stored, output)
+    assert rows_of(merged_again, "outcome") == [("unchanged",)] * 3
     assert rows_of(maintenance.create_event_table(stored, output)) == table
     assert maintenance.create_event_table(stored.limit(0), output, reset=True).isEmpty()
 

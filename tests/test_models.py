@@ -5,7 +5,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml.classification import LogisticRegressionModel, RandomForestClassificationModel
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from clicksieve import Rules, Settings
@@ -30,7 +30,8 @@ def held_out_auc(scores: pd.DataFrame, labels) -> float:
     """The chance that a held-out bot's greatest score beats that of a held-out person."""
     findings = to_pandas(labels.where(F.col("label_use") == HELD_OUT))
     judged = findings.merge(scores.groupby("ip").bot_score.max().reset_index())
-    margins = np.subtract.outer(*(judged.bot_score[judged.is_bot == x].to_numpy() for x in (True, False)))
+    bots, people = judged.bot_score[judged.is_bot], judged.bot_score[~judged.is_bot]
+    margins = np.subtract.outer(bots.to_numpy(), people.to_numpy())
     return (np.sign(margins).mean() + 1) / 2
 
 
@@ -46,7 +47,7 @@ def test_classifier(spark, tables, labels, output):
     assert auc >= max(0.8, reported["rules"])
 
     features = read_table(spark, f"{output}/features")
-    saved = RandomForestClassificationModel.load(require_version(spark, f"{output}/model"))
+    saved = classifier.load_classifier(spark, f"{output}/model")
     assert rows_of(classifier.score_addresses(features, labels, saved)) == rows_of(scores)
 
     flipped = labels.withColumn("is_bot", F.col("is_bot") != (F.col("label_use") == HELD_OUT))
@@ -64,7 +65,8 @@ def test_learned_thresholds_are_saved_as_settings(spark, tables, output):
 
 @pytest.mark.slow
 def test_clusters_are_tight(spark, tables, output):
-    found = to_pandas(learning.behaviour_clusters(spark, tables, output)).set_index("ip").sort_index()
+    clustered = learning.behaviour_clusters(spark, tables, output)
+    found = to_pandas(clustered).set_index("ip").sort_index()
     by_ip = to_pandas(archive.read_events(spark, tables)).groupby("ip")
     traits = by_ip.agg(
         amount=("event_type", "size"),

@@ -14,6 +14,7 @@ from clicksieve.operators.parsing import parse_lenient, parse_strict
 from clicksieve.plans import decoding
 from clicksieve.schemas import EVENT_KEY
 from clicksieve.sources import archive
+from clicksieve.sources.topic import POSITION
 from tests.builders import START, frame, record, rows_of
 
 GOOD = record(0)
@@ -121,7 +122,8 @@ def test_every_small_edit_of_a_record_is_read_like_the_standard_library_does(spa
         for removed in (0, 1, 3)
         for edit in edits
     ]
-    assert outcomes(spark, parse_lenient, texts) == list(map(lenient_by_the_standard_library, texts))
+    expected = list(map(lenient_by_the_standard_library, texts))
+    assert outcomes(spark, parse_lenient, texts) == expected
 
 
 @settings(max_examples=5, deadline=None, database=None)
@@ -135,8 +137,8 @@ def test_quoting_round_trip(spark, texts):
 
 def test_only_a_single_json_string_is_unquoted(spark):
     texts = ['"a", "b"', '"a"]', '"a" x', "a", "5", '"\\x"', '"a\tb"', GOOD, "", None]
-    unquoted = frame(spark, zip(texts), "text string").select(wire.unquote_json("text").alias("line"))
-    assert unquoted.where(F.isnotnull("line")).isEmpty()
+    rows = frame(spark, zip(texts), "text string")
+    assert rows.where(F.isnotnull(wire.unquote_json("text"))).isEmpty()
 
 
 @pytest.mark.slow
@@ -144,7 +146,7 @@ def test_payloads_decode_like_python_does(spark, tables):
     messages = archive.read(spark, tables, "topic_messages")
     texts = [
         (partition, offset, None if value is None else value.decode(errors="replace"))
-        for partition, offset, value in rows_of(messages, "msg_partition", "msg_offset", "msg_value")
+        for partition, offset, value in rows_of(messages, *POSITION, "msg_value")
     ]
     assert rows_of(decoding.decode_payload(spark, tables)) == texts
     stripped = [(*position, text and text.replace("\\", "")) for *position, text in texts]

@@ -58,7 +58,8 @@ def test_items_that_everyone_has_bring_no_pairs(spark):
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(300), 300)
-    edges = [*itertools.pairwise(chain), *((2000, leaf) for leaf in range(1000, 1100)), (7000, 7000)]
+    hub = [(2000, leaf) for leaf in range(1000, 1100)]
+    edges = [*itertools.pairwise(chain), *hub, (7000, 7000)]
     expected = [(node, 0) for node in range(1, 300)]
     expected += [(node, 1000) for node in [*range(1001, 1100), 2000]]
     assert rows_of(connected_components(frame(spark, edges, "a int, b int"))) == expected
@@ -80,5 +81,6 @@ def test_planted_click_farms_are_found_behind_their_cover(spark):
     rows = [event(second, "click", ip, category) for ip, second, category in clicks]
 
     members = rows_of(dense_click_blocks(events_frame(spark, rows)), "block_id", "ip")
-    blocks = [{ip for _, ip in block} for _, block in itertools.groupby(members, lambda row: row[0])]
+    by_block = itertools.groupby(members, lambda row: row[0])
+    blocks = [{ip for _, ip in block} for _, block in by_block]
     assert sorted(map(sorted, blocks)) == sorted(map(sorted, farms))

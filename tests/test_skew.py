@@ -65,7 +65,8 @@ def test_leaders_and_totals_are_those_of_the_whole_group(spark):
 
 
 def test_row_numbers_have_no_gaps(spark):
-    numbered = skew.number_rows(spark.range(103).withColumn("group", F.col("id") > 2), "group", "id")
+    rows = spark.range(103).withColumn("group", F.col("id") > 2)
+    numbered = skew.number_rows(rows, "group", "id")
     expected = [(False, n) for n in range(3)] + [(True, n) for n in range(100)]
     assert rows_of(numbered, "group", "number") == expected
 

@@ -50,7 +50,8 @@ def test_a_batch_is_stored_whole_and_once(spark, output):
 def test_a_retry_completes_a_batch_that_reached_only_one_journal(spark, output):
     journals = {name: Journal(spark, f"{output}/{name}", "id bigint") for name in ("even", "odd")}
     journals["even"].append(spark.range(0, 4, 2), 0)
-    append_routed(spark.range(4), F.when(F.col("id") % 2 == 0, "even").otherwise("odd"), journals, 0)
+    parity = F.when(F.col("id") % 2 == 0, "even").otherwise("odd")
+    append_routed(spark.range(4), parity, journals, 0)
     assert [rows_of(journal.read(), "id") for journal in journals.values()] == [
         [(0,), (2,)],
         [(1,), (3,)],

@@ -56,7 +56,8 @@ def test_copies_are_recognised_after_a_restart_and_later_forgotten(feed):
     feed(Deduplication, event(0, arrival=2), event(0, arrival=1), event(0, "View"))
     feed(Deduplication, event(0, arrival=0), event(5000))
     job = feed(Deduplication, event(5000, arrival=5001))
-    assert rows_of(job.read(), "event_type", "arrival_time") == [("View", 0), ("view", 1), ("view", 5000)]
+    passed = rows_of(job.read(), "event_type", "arrival_time")
+    assert passed == [("View", 0), ("view", 1), ("view", 5000)]
     assert rows_of(job.progress(), "batch_id", "state_rows") == [(0, 2), (1, 3), (2, 1)]
 
 
@@ -79,13 +80,15 @@ def test_a_view_that_arrives_after_its_click_still_supports_it(feed):
 
     assert matches(event(7300, "click"), event(6699), event(7300, category=5)) == [(7300, None)]
     assert matches(event(6700), event(6700)) == [(7300, 6700)]
-    assert matches(event(7300, "click"), event(7301, "click")) == [(7300, 6700)] * 2 + [(7301, None)]
+    more_clicks = event(7300, "click"), event(7301, "click")
+    assert matches(*more_clicks) == [(7300, 6700)] * 2 + [(7301, None)]
     assert matches(event(7301)) == [(7300, 6700)] * 2 + [(7301, 7301)]
 
 
 def test_live_entries_survive_a_stop(spark, tmp_path, output):
     writes = Inbox(spark, tmp_path / "writes", LABELLED_EVENT)
-    for batch in ([(0, True), (300, True)], [(400, False)], [(599, True), (600, True)], [(1200, None)]):
+    batches = [(0, True), (300, True)], [(400, False)], [(599, True), (600, True)], [(1200, None)]
+    for batch in batches:
         writes.add(*((at(time), "a", at(time), 1, "view", at(0), is_bot) for time, is_bot in batch))
         job = BlocklistFeed(spark, output).start(writes.stream())
     assert rows_of(job.read(), "listed_at", "listing_no") == [(0, 1), (600, 2)]

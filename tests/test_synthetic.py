@@ -33,7 +33,8 @@ def test_the_stream_continues_the_same_traffic(spark, output):
     for _ in range(2):
         recording = Recording(spark, output).start(generate_stream(spark, traffic, START, 10))
     assert rows_of(recording.read()) == rows_of(generate(spark, traffic, START, 20))
-    assert rows_of(recording.read()) != rows_of(generate(spark, replace(traffic, seed=5), START, 20))
+    reseeded = replace(traffic, seed=5)
+    assert rows_of(recording.read()) != rows_of(generate(spark, reseeded, START, 20))
 
 
 @pytest.mark.slow

@@ -14,15 +14,21 @@ def test_text_forms(spark):
     instants = frame(spark, [(at(7.25),), (at(SKIPPED_LOCAL_HOUR),)], "time timestamp")
     styles = (times.plain_text, times.iso_text, times.zoned_iso_text, times.epoch_text)
     assert rows_of(instants.select(*(style("time").alias(style.__name__) for style in styles))) == [
-        ("2024-01-01 00:00:07", "2024-01-01T00:00:07", "2024-01-01T00:00:07.250+0000", "1704067207"),
+        (
+            "2024-01-01 00:00:07",
+            "2024-01-01T00:00:07",
+            "2024-01-01T00:00:07.250+0000",
+            "1704067207",
+        ),
         ("2024-09-29 03:00:00", "2024-09-29T03:00", "2024-09-29T03:00:00.000+0000", "1727578800"),
     ]
 
 
 @pytest.mark.parametrize("style", [times.plain_text, times.iso_text, times.epoch_text])
 def test_every_stored_style_reads_back(spark, style):
-    instants = spark.range(0, 9_999_999_999, 999_983).select(F.timestamp_seconds("id").alias("time"))
-    assert instants.where(~times.read_stored_time(style("time")).eqNullSafe(F.col("time"))).isEmpty()
+    time = F.timestamp_seconds("id")
+    reads_back = times.read_stored_time(style(time)).eqNullSafe(time)
+    assert spark.range(0, 9_999_999_999, 999_983).where(~reads_back).isEmpty()
 
 
 def test_ticks_round_the_same_way_before_the_epoch(spark):

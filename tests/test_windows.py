@@ -47,7 +47,8 @@ def test_windows_are_half_open(spark):
 def test_other_windows_and_limits(spark):
     settings = replace(DEFAULTS, rules=Rules(max_events=1), windows=Windows(30, 10))
     verdicts = windows.window_verdicts(events_frame(spark, [event(0), event(25)]), settings)
-    assert rows_of(verdicts, "window_end", "is_bot") == [(end, end == 30) for end in range(10, 60, 10)]
+    expected = [(end, end == 30) for end in range(10, 60, 10)]
+    assert rows_of(verdicts, "window_end", "is_bot") == expected
 
 
 def test_an_events_two_windows_may_disagree(spark):
@@ -64,7 +65,8 @@ def test_gate_looks_forward_and_includes_both_ends(spark):
 
 
 def test_held_events_enter_the_first_batch_that_admits_them(spark):
-    events = events_frame(spark, [event(second, arrival=99.9) for second in (99, 110, 111, 120, 121)])
+    stamps = 99, 110, 111, 120, 121
+    events = events_frame(spark, [event(second, arrival=99.9) for second in stamps])
     admitted = arrivals.gate_events_with_carry_over(events, Gate())
     assert rows_of(admitted, "event_time", "batch_time", "carried") == [
         (110, 100, False),
