@@ -1,5 +1,9 @@
 """Column expressions. All are Spark built-ins, so they work alike in batch and on streams."""
 
+import operator
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,11 @@ def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """True if none of the columns is null. Unlike ``dropna``, this filter reaches a scan."""
+    return reduce(operator.and_, map(F.isnotnull, names))
+
+
 def bit(position: ColumnOrName) -> Column:
     """A 64-bit integer with one bit set. Only the low six bits of the position count."""
     return F.call_function("shiftleft", F.lit(1).cast("long"), column(position))

@@ -44,6 +44,21 @@ def with_end_mark(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\}\s*+\z", member.replace("\\", "\\\\"))
 
 
+def scalar_kind(value: Column) -> Column:
+    """The Spark type of a JSON string or number that was read as a variant, without precision.
+
+    Objects and arrays give null. Deriving the type of a deeply nested one would overflow the
+    stack, so a single hostile message could stop a job for good.
+    """
+    is_scalar = value.try_cast("binary").isNotNull() | value.try_cast("double").isNotNull()
+    return F.when(is_scalar, F.substring_index(F.schema_of_variant(value), "(", 1))
+
+
+def of_kind(value: Column, kind: str, spark_type: str) -> Column:
+    """A variant as ``spark_type`` if its :func:`scalar_kind` is ``kind`` and it fits, else null."""
+    return F.when(scalar_kind(value) == kind, value.try_cast(spark_type))
+
+
 def quote_json(text: ColumnOrName) -> Column:
     """Text as a JSON string. Only quotes, backslashes and control characters are escaped."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.config import DAY, DEFAULTS, Settings
+from clicksieve.functions import all_present
 from clicksieve.functions.rules import COUNTS, event_counts, is_bot
 from clicksieve.functions.times import utc_date
 from clicksieve.operators.blocklist import entries_from_windows
@@ -21,7 +22,7 @@ from clicksieve.operators.windows import (
     panes_of_windows,
 )
 from clicksieve.schemas import EVENT_KEY
-from clicksieve.sources.archive import complete_events, is_complete
+from clicksieve.sources.archive import complete_events
 from clicksieve.storage.tables import Journal, latest_rows, publish, publish_routed
 from clicksieve.storage.workspace import checkpoint
 
@@ -52,14 +53,19 @@ def export_clean_traffic(
 ) -> DataFrame:
     """Publish the human traffic for billing as ``clean``, split by date, with resends collapsed.
 
-    What is withheld goes to ``bot_events`` and, if it lacks a field, to ``incomplete``.
+    One pass first sorts every row into ``human_events``, ``bot_events`` or, if it lacks a field,
+    ``incomplete``, so that what is withheld can be accounted for.
     """
-    publish(events.where(~is_complete()), f"{output}/incomplete")
-    events = complete_events(events)
-    marked = mark_panes(events, checkpoint(flagged_panes(events, settings)), settings.windows)
-    publish(marked.where("is_bot").drop("is_bot"), f"{output}/bot_events")
+    flagged = flagged_panes(complete_events(events), settings)
+    route = (
+        F.when(~all_present(EVENT_KEY), "incomplete")
+        .when(F.col("is_bot"), "bot_events")
+        .otherwise("human_events")
+    )
+    layouts = dict.fromkeys(["incomplete", "bot_events", "human_events"], events.columns)
+    routed = publish_routed(mark_panes(events, flagged, settings.windows), route, output, layouts)
     clean = (
-        marked.where(~F.col("is_bot"))
+        routed["human_events"]
         .groupBy(*EVENT_KEY)
         .agg(F.min("arrival_time").alias("first_arrival"))
         .withColumn("event_date", utc_date("event_time"))

@@ -111,23 +111,23 @@ def held_out_quality(scores: DataFrame, features: DataFrame, labels: DataFrame)
 
     Scores are counted in steps of 0.0001, which bounds the curve at 10,001 points.
     """
-    judges = F.create_map(
+    scorers = F.create_map(
         F.lit("model"),
         F.floor(F.col("bot_score") * 10_000) / 10_000,
         F.lit("rules"),
         (F.col("flagged_share") > 0).cast("double"),
     )
     bots, people, flagged = F.col("bots"), F.col("people"), F.col("score") >= 0.5
-    people_below = F.sum(people).over(Window.partitionBy("judge").orderBy("score")) - people / 2
+    people_below = F.sum(people).over(Window.partitionBy("scorer").orderBy("score")) - people / 2
     return (
         scores.select("ip", "bot_score")
         .join(labels.where(F.col("label_use") == HELD_OUT), "ip")
         .join(features.select("ip", "flagged_share"), "ip")
-        .select("is_bot", F.explode(judges).alias("judge", "score"))
-        .groupBy("judge", "score")
+        .select("is_bot", F.explode(scorers).alias("scorer", "score"))
+        .groupBy("scorer", "score")
         .agg(F.count_if("is_bot").alias("bots"), F.count_if(~F.col("is_bot")).alias("people"))
         .withColumn("wins", bots * people_below)
-        .groupBy("judge")
+        .groupBy("scorer")
         .agg(
             F.sum(bots).alias("bots"),
             F.sum(people).alias("people"),

@@ -10,6 +10,7 @@ from clicksieve.functions.times import floor_time
 from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import (
     WINDOW_KEY,
+    explode_panes,
     explode_window_ends,
     flagged_panes,
     flagged_windows,
@@ -24,10 +25,23 @@ def collapse_copies(events: DataFrame) -> DataFrame:
 
 
 def label_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """One row per event and window that holds it, with that window's verdict."""
-    ends = explode_window_ends("event_time", settings.windows).alias("window_end")
-    flagged = flagged_windows(events, settings).select(*WINDOW_KEY)
-    return _mark_matches(events.select(*EVENT_KEY, ends), flagged)
+    """One row per event and window that holds it, with that window's verdict.
+
+    Events are joined by pane and only then copied into their windows, so each is shuffled once.
+    """
+    windows = settings.windows
+    flagged_ends = (
+        flagged_windows(events, settings)
+        .withColumn("pane", explode_panes("window_end", windows))
+        .groupBy("ip", "pane")
+        .agg(F.collect_list("window_end").alias("flagged_ends"))
+    )
+    is_bot = F.coalesce(F.array_contains("flagged_ends", F.col("window_end")), F.lit(False))
+    return (
+        _join_by_pane(events.select(*EVENT_KEY), flagged_ends, windows)
+        .withColumn("window_end", explode_window_ends("event_time", windows))
+        .select(*EVENT_KEY, "window_end", is_bot.alias("is_bot"))
+    )
 
 
 def mark_bot_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -37,8 +51,8 @@ def mark_bot_events(events: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 
 def mark_panes(rows: DataFrame, flagged: DataFrame, windows: Windows) -> DataFrame:
     """Add ``is_bot``: whether the row's ``ip`` and the pane of its ``event_time`` are flagged."""
-    in_panes = rows.withColumn("pane", pane_of("event_time", windows))
-    return _mark_matches(in_panes, flagged).drop("pane")
+    marked = _join_by_pane(rows, flagged.withColumn("is_bot", F.lit(True)), windows)
+    return marked.withColumn("is_bot", F.isnotnull("is_bot"))
 
 
 def window_members(events: DataFrame, windows: Windows) -> DataFrame:
@@ -92,7 +106,6 @@ def _list_members(runs: DataFrame) -> DataFrame:
     )
 
 
-def _mark_matches(rows: DataFrame, flagged_keys: DataFrame) -> DataFrame:
-    flagged = flagged_keys.withColumn("is_bot", F.lit(True))
-    marked = lookup_join(rows, flagged, flagged_keys.columns, "left")
-    return marked.withColumn("is_bot", F.col("is_bot").isNotNull())
+def _join_by_pane(rows: DataFrame, panes: DataFrame, windows: Windows) -> DataFrame:
+    in_panes = rows.withColumn("pane", pane_of("event_time", windows))
+    return lookup_join(in_panes, panes, ["ip", "pane"], "left").drop("pane")

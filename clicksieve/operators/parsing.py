@@ -34,7 +34,7 @@ MISSING_FIELD = "missing_field"
 _WIRE_FIELDS = ("unix_time", "category_id", "ip", "type")
 
 # Nearly all records have exactly the layout that senders write. Their fields can be cut out by
-# position, several times faster than a JSON parser reads them.
+# position, which is much cheaper than running a JSON parser.
 _USUAL_LAYOUT = (
     r'^\{"unix_time": [1-9][0-9]{0,9}, "category_id": [1-9][0-9]{0,8}, '
     r'"ip": "[^"\x00-\x1f]*+", "type": "[^"\x00-\x1f]*+"\}\z'
@@ -120,9 +120,9 @@ def _read_json(span: Column, read_seconds: Callable[[Column], Column], whole_spa
         fields = time, category, ip, kind = [record[name] for name in _WIRE_FIELDS]
         values = {
             "event_time": from_epoch_seconds(read_seconds(time)),
-            "category_id": _of_kind(category, "BIGINT", "int"),
-            "ip": _of_kind(ip, "STRING", "string"),
-            "event_type": _of_kind(kind, "STRING", "string"),
+            "category_id": wire.of_kind(category, "BIGINT", "int"),
+            "ip": wire.of_kind(ip, "STRING", "string"),
+            "event_type": wire.of_kind(kind, "STRING", "string"),
         }
         unread = [value.isNull() for value in values.values()]
         faults = [_is_given(field) & is_unread for field, is_unread in zip(fields, unread)]
@@ -149,15 +149,11 @@ def _is_given(value: Column) -> Column:
     return value.isNotNull() & ~F.is_variant_null(value)
 
 
-def _of_kind(value: Column, kind: str, spark_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == kind, value.try_cast(spark_type))
-
-
 def _integer_or_iso_seconds(value: Column) -> Column:
-    instant = read_iso_instant(_of_kind(value, "STRING", "string"))
-    return F.coalesce(_of_kind(value, "BIGINT", "long"), F.unix_seconds(instant))
+    instant = read_iso_instant(wire.of_kind(value, "STRING", "string"))
+    return F.coalesce(wire.of_kind(value, "BIGINT", "long"), F.unix_seconds(instant))
 
 
 def _numeric_seconds(value: Column) -> Column:
-    kind = F.substring_index(F.schema_of_variant(value), "(", 1)
-    return F.when(kind.isin("BIGINT", "DECIMAL", "DOUBLE"), value.try_cast("long"))
+    is_number = wire.scalar_kind(value).isin("BIGINT", "DECIMAL", "DOUBLE")
+    return F.when(is_number, value.try_cast("long"))

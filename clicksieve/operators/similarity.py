@@ -25,7 +25,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions import bit
+from clicksieve.functions import all_present, bit
 from clicksieve.functions.times import floor_divide
 from clicksieve.operators.skew import lookup_join, tiled_join
 from clicksieve.storage.workspace import checkpoint
@@ -78,7 +78,7 @@ def similar_sets(
     """
     if not 0 < threshold <= 1 or min_shared < 2:
         raise ValueError("threshold must lie in (0, 1] and min_shared be at least 2")
-    members = rows.select("ip", *item).distinct()
+    members = rows.select("ip", *item).where(all_present(["ip", *item])).distinct()
     holders = members.groupBy(*item).agg(F.count("*").alias("holders"))
     members = lookup_join(members, holders.where(F.col("holders") > 1), item, "left")
     members = checkpoint(members)

@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Journals and spools are many small folders, which are not worth a listing task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Lookups whose partitions measure small are hashed, which spares sorting the events.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # RocksDB keeps the open windows of a stream off the heap.

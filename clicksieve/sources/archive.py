@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-import operator
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
 from clicksieve import schemas
+from clicksieve.functions import all_present
 from clicksieve.functions.addresses import id_to_ip
 from clicksieve.functions.times import MICROS_PER_SECOND, floor_time
-from clicksieve.functions.wire import END_MARK, STANDARD_JSON, with_end_mark
+from clicksieve.functions.wire import END_MARK, STANDARD_JSON, of_kind, with_end_mark
 from clicksieve.operators.skew import spread
 from clicksieve.sources.topic import FolderTopic
 from clicksieve.storage.files import streamable_path
@@ -43,13 +41,9 @@ def read_stream(spark: SparkSession, archive: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLES[name]).parquet(streamable_path(table_path(archive, name)))
 
 
-def is_complete() -> Column:
-    """True if an event has all four fields. Unlike ``dropna``, this filter reaches the scan."""
-    return reduce(operator.and_, map(F.isnotnull, schemas.EVENT_KEY))
-
-
 def complete_events(events: DataFrame) -> DataFrame:
-    return events.where(is_complete())
+    """The events that have all four fields."""
+    return events.where(all_present(schemas.EVENT_KEY))
 
 
 def read_events(spark: SparkSession, archive: str) -> DataFrame:
@@ -99,7 +93,7 @@ def adapt_product_events(
     # Going through a generator keeps the filters below from parsing ``props`` again.
     fields = f"k variant, `{END_MARK}` boolean"
     properties = F.inline(F.array(F.from_json(with_end_mark("props"), fields, STANDARD_JSON)))
-    k = F.when(F.schema_of_variant("k") == "BIGINT", F.col("k").try_cast("long"))
+    k = of_kind(F.col("k"), "BIGINT", "long")
     return (
         rows.where((F.col("user_id") >= 0) & F.isnotnull("ts") & F.isnotnull("event_type"))
         .select("user_id", "ts", "event_type", properties)

@@ -78,8 +78,9 @@ class FolderTopic:
         return spread(self._scan(spark), POSITION)
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.schema(MESSAGE).option("recursiveFileLookup", "true")
-        messages = reader.parquet(files.streamable_path(self.path))
+        """Files that retention removes before they are read are skipped, like lost offsets."""
+        reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        messages = reader.schema(MESSAGE).parquet(files.streamable_path(self.path))
         return spread(messages, POSITION, like=self._scan(spark))
 
     def open_for_publishing(self, spark: SparkSession, resuming: bool) -> None:

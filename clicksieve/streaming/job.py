@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import json
 import logging
 import time
@@ -26,7 +27,7 @@ _PROGRESS = (
     "stream string, batch_id bigint, input_rows bigint, late_rows bigint, state_rows bigint, "
     "millis bigint"
 )
-_POLL_SECONDS = 0.5
+_SECONDS_PER_PROGRESS_NOTE = 30
 
 # On a mounted disk, Spark's default way to commit checkpoint files starts a process per rename.
 _FILE_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
@@ -66,8 +67,16 @@ class StreamJob:
 
     def wait(self, *others: StreamJob) -> None:
         """Block until this job and the others have ended; raise as soon as any of them fails."""
-        while sum(job._poll() for job in (self, *others)):
-            time.sleep(_POLL_SECONDS)
+        jobs = self, *others
+        streams = [stream for job in jobs for stream in job._streams.values()]
+        for second in itertools.count(1):
+            ended = [stream.awaitTermination(0.001) for stream in streams]
+            if all(ended) or second % _SECONDS_PER_PROGRESS_NOTE == 0:
+                for job in jobs:
+                    job._note_progress()
+            if all(ended):
+                return
+            time.sleep(1)
 
     def catch_up(self) -> None:
         """Block until a running job has processed everything that has arrived by now."""
@@ -140,12 +149,6 @@ class StreamJob:
     def _checkpoint(self, name: str) -> str:
         return f"{self.output}/checkpoints/{name}"
 
-    def _poll(self) -> bool:
-        """Whether any stream is still running; raises the error of one that has failed."""
-        ended = [stream.awaitTermination(0.001) for stream in self._streams.values()]
-        self._note_progress()
-        return not all(ended)
-
     def _note_progress(self) -> None:
         for name, stream in self._streams.items():
             for batch in stream.recentProgress:

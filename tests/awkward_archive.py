@@ -124,7 +124,7 @@ def _messages(draw: random.Random, lines: list[tuple[str, float]]) -> list[tuple
 
 
 def _log_lines(lines: list[tuple[str, float]]) -> list[tuple]:
-    names = ["data1.json", "data007.json", "data1xjson", "a b+c%20=[1].json", "data2.json", "1"]
+    names = ["data1.json", "data007.json", "data1xjson", "é: b+c%20=[1].json", "data2.json", "1"]
     rows = [(names[n // 50 % 6], n + 1, text, at(0)) for n, (text, _) in enumerate(lines)]
     return [*rows, ("data3.json", 1, "", at(0)), ("data4.json", 1, record(0), at(0))]
 

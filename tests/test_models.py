@@ -42,7 +42,7 @@ def test_classifier(spark, tables, labels, output):
     assert rows_of(scores, "ip", "amount") == rows_of(amounts)
 
     auc = held_out_auc(to_pandas(scores), labels)
-    reported = dict(rows_of(read_table(spark, f"{output}/quality"), "judge", "auc"))
+    reported = dict(rows_of(read_table(spark, f"{output}/quality"), "scorer", "auc"))
     assert reported["model"] == pytest.approx(auc, abs=0.01)
     assert auc >= max(0.8, reported["rules"])
 

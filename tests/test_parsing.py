@@ -49,6 +49,8 @@ CASES = [
     ("} {", "no_object", "no_object"),
     (GOOD[:20], "no_object", "no_object"),
     ("{" * 200_000, "no_object", "no_object"),
+    (with_member('"ip": ' + '{"a": ' * 990 + "1" + "}" * 990), "malformed", "malformed"),
+    (with_member('"x": ' + "[" * 5000), "malformed", "malformed"),
     ("{not json}", "malformed", "malformed"),
     (GOOD.replace('"', "'"), "malformed", "malformed"),
     (with_member(""), "malformed", "malformed"),
