@@ -93,7 +93,10 @@ def repeat_offenders(events: DataFrame, settings: Settings = DEFAULTS) -> DataFr
 
 
 def bot_episodes(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Chains of an address's flagged windows that overlap or touch, with the traffic in each."""
+    """Chains of an address's flagged windows that overlap or touch, with the traffic in each.
+
+    Only the flagged windows are put in order per address, which is one row per slide at most.
+    """
     windows = settings.windows
     in_order = Window.partitionBy("ip").orderBy("window_end")
     after_break = seconds_between(F.lag("window_end").over(in_order), "window_end") > windows.length

@@ -15,19 +15,13 @@ from clicksieve.functions.rules import (
     COUNTS,
     RULE_FLAGS,
     click_view_ratio,
+    event_counts,
     is_bot,
-    sum_where,
     sums,
 )
-from clicksieve.functions.times import floor_divide, floor_time, plus_seconds, utc_date
+from clicksieve.functions.times import floor_divide, floor_time, floor_to, utc_date
 from clicksieve.operators.skew import in_own_block, with_time_blocks
-from clicksieve.operators.windows import (
-    merge_and_measure,
-    merge_tallies,
-    pane_tallies,
-    window_measures,
-    window_verdicts,
-)
+from clicksieve.operators.windows import window_measures, window_verdicts
 from clicksieve.reports.grid import Grid
 
 WINDOW_CHOICES = (
@@ -111,7 +105,7 @@ def window_sweep(
 ) -> DataFrame:
     """How many windows, addresses and events the rules flag, for each length and slide.
 
-    Events are tallied once, on the finest pane. One more shuffle brings each address's blocks of
+    Events are counted once, on the finest pane. One more shuffle brings each address's blocks of
     time together, and all choices are then worked out in place.
     """
     grid = Grid(["length_seconds", "slide_seconds"], ((w.length, w.slide) for w in choices))
@@ -120,30 +114,47 @@ def window_sweep(
     reach = 2 * max(windows.length for windows in choices)
     timeline = ["ip", "block", *grid.names]
 
-    blocks = with_time_blocks(pane_tallies(events, Windows(finest, finest)), "pane", reach)
-    tallies = grid.expand(blocks.repartition("ip", "block"))
-    memberships = (
-        merge_tallies(tallies.withColumn("pane", floor_time("pane", slide)), [*timeline, "pane"])
-        .withColumn("offset", F.explode(F.sequence(slide, length, slide)))
-        .withColumn("window_end", plus_seconds("pane", F.col("offset")))
-        .withColumn("leaving", F.when(F.col("offset") == length, F.col("amount")))
+    in_block = Window.partitionBy("ip", "block").orderBy("pane")
+    in_category = Window.partitionBy("ip", "block", "category_id").orderBy("pane")
+    cells = (
+        events.groupBy("ip", floor_time("event_time", finest).alias("pane"), "category_id")
+        .agg(*event_counts())
+        .transform(with_time_blocks, "pane", reach)
+        .repartition("ip", "block")
+        .withColumn("category_last_seen", F.unix_seconds(F.lag("pane").over(in_category)))
+        .withColumn("events_so_far", F.sum("amount").over(in_block))
     )
-    # An event is counted as it leaves its last window. By then all its windows have been judged,
-    # and it was flagged if the latest flagged window reaches back to it.
-    last_flagged = F.max(F.when(F.col("is_bot"), F.col("window_end"))).over(
-        Window.partitionBy(*timeline).orderBy("window_end")
+    first_end = floor_to(F.unix_seconds("pane"), slide) + slide
+    seen_in_window = F.col("category_last_seen") >= F.col("end") - length
+    verdicts = (
+        grid.expand(cells)
+        .withColumn("end", F.explode(F.sequence(first_end, first_end + length - slide, slide)))
+        .groupBy(*timeline, "end")
+        .agg(
+            *sums(*COUNTS),
+            (F.count("*") - F.count_if(seen_in_window)).alias("categories"),
+            F.max("events_so_far").alias("events_so_far"),
+        )
+    )
+
+    # Unflagged windows are only counted. A flagged one adds the events since the one before it.
+    if_flagged = (
+        F.when(is_bot(settings.rules), F.col(name)).alias(name)
+        for name in ("end", "amount", "events_so_far")
     )
+    is_own = in_own_block(F.timestamp_seconds("end"), reach).alias("is_own")
+    counted_before = F.lag("events_so_far").over(Window.partitionBy(*timeline).orderBy("end"))
     totals = (
-        merge_and_measure(memberships, [*timeline, "window_end"], [*COUNTS, "leaving"])
-        .withColumn("is_bot", is_bot(settings.rules))
-        .withColumn("covered", last_flagged > plus_seconds("window_end", -length))
-        .where(in_own_block("window_end", reach))
+        verdicts.groupBy(*timeline, is_own, *if_flagged)
+        .count()
+        .withColumn("added", F.least("amount", F.col("events_so_far") - counted_before))
+        .where("is_own")
         .groupBy(*grid.names)
         .agg(
-            F.count("*").alias("ip_windows"),
-            F.count_if("is_bot").alias("flagged_windows"),
-            F.count_distinct(F.when(F.col("is_bot"), F.col("ip"))).alias("flagged_ips"),
-            sum_where("covered", "leaving").alias("flagged_events"),
+            F.sum("count").alias("ip_windows"),
+            F.count("end").alias("flagged_windows"),
+            F.count_distinct(F.when(F.isnotnull("end"), F.col("ip"))).alias("flagged_ips"),
+            F.sum("added").alias("flagged_events"),
         )
     )
     return grid.complete(totals)

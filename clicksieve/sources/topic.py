@@ -34,6 +34,7 @@ class KafkaTopic:
     bootstrap_servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    connector: str = "kafka"
 
     def source_options(self, cores: int) -> dict[str, str]:
         """Offsets that the broker has lost are skipped, and a busy partition is read in parts."""
@@ -52,11 +53,11 @@ class KafkaTopic:
 
     def read(self, spark: SparkSession) -> DataFrame:
         options = self.source_options(spark.sparkContext.defaultParallelism)
-        return from_kafka_columns(spark.read.format("kafka").options(**options).load())
+        return from_kafka_columns(spark.read.format(self.connector).options(**options).load())
 
     def read_stream(self, spark: SparkSession) -> DataFrame:
         options = self.source_options(spark.sparkContext.defaultParallelism)
-        return from_kafka_columns(spark.readStream.format("kafka").options(**options).load())
+        return from_kafka_columns(spark.readStream.format(self.connector).options(**options).load())
 
     def open_for_publishing(self, spark: SparkSession, resuming: bool) -> None:
         """The broker owns the topic and takes any number of publishers: nothing to prepare."""
@@ -64,7 +65,7 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Send each ``msg_value`` at least once, without a key so that partitions fill evenly."""
         values = messages.select(F.col("msg_value").cast("binary").alias("value"))
-        values.write.format("kafka").options(**self.sink_options()).save()
+        values.write.format(self.connector).options(**self.sink_options()).mode("append").save()
 
 
 @dataclass(frozen=True)

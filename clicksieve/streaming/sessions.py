@@ -68,7 +68,10 @@ class Sessions(StreamJob):
 
 
 def join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
-    """Merge tallies that lie at most ``gap`` apart; each result spans its whole session."""
+    """Merge tallies that lie at most ``gap`` apart; each result spans its whole session.
+
+    An address has a few tallies per pane however busy it is, so ordering them is cheap.
+    """
     in_order = Window.partitionBy("ip").orderBy("first_event_time")
     reached = F.max("last_event_time").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     session = Window.partitionBy("ip", "session")

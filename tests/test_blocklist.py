@@ -49,6 +49,20 @@ def test_overlapping_entries_give_one_row_with_the_latest_expiry(spark):
     assert [until for *_, until in rows_of(checked)] == [None, 600, 600, 630, 630, None, None]
 
 
+def test_a_crowd_of_entries_gives_the_same_answers(spark):
+    draw = random.Random(2)
+    listings = [draw.randrange(2400) / 8 for _ in range(400)] + [1000, 2000]
+    times = sorted(draw.randrange(-80, 24_000) / 8 for _ in range(3000))
+    expected = [
+        max((start + TTL for start in listings if start <= time < start + TTL), default=None)
+        for time in times
+    ]
+    entries = entries_frame(spark, [("a", time) for time in listings])
+    probes = offers_frame(spark, [("a", time) for time in times])
+    checked = blocklist.with_blocked_until(probes, entries, "time", TTL)
+    assert [until for *_, until in rows_of(checked)] == expected
+
+
 def test_offering_the_same_writes_again_adds_nothing(spark, output):
     rows = [(at(time), "a", at(1), 1000, "view", at(300), True) for time in (0, 500, 700, 1200)]
     writes, entries = frame(spark, rows, LABELLED_EVENT), entries_frame(spark, [("a", -10)])

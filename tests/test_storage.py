@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,6 +69,19 @@ def test_recent_batches_are_those_whose_horizon_reaches_far_enough(spark, output
     assert not journal.recent(5, reaching=31)
 
 
+def test_a_checkpoint_lives_in_the_shared_folder_and_not_on_executors(spark, tmp_path):
+    source = tmp_path / "source.txt"
+    source.write_text("before")
+    folder = Path(urlsplit(spark.sparkContext.getCheckpointDir()).path)
+    files_before = set(folder.rglob("part-*"))
+
+    rows = workspace.checkpoint(spark.read.text(str(source)))
+    source.write_text("after")
+    assert rows_of(rows) == [("before",)]
+    assert set(folder.rglob("part-*")) > files_before
+    assert folder.is_relative_to(urlsplit(workspace.shared_folder(spark)).path)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
