@@ -87,7 +87,8 @@ def similar_sets(
     groups = membership.where(F.col("ip") == F.col("group"))
     # Items that nobody else holds only count towards sizes. They rank first, as the rarest.
     searched = lookup_join(members, groups.select("ip", "size"), ["ip"])
-    signatures = checkpoint(_signatures(searched, item, threshold, min_shared, crowded_above))
+    ranked = _rank_in_segments(searched, item, threshold, crowded_above)
+    signatures = checkpoint(_signatures(ranked, threshold, min_shared))
 
     shared_items = members.where(F.isnotnull("holders")).select("ip", *item)
     overlaps = _count_shared(_candidates(signatures, threshold), shared_items, item)
@@ -117,67 +118,66 @@ def _group_twins(
     return lookup_join(sets, groups, identity).select("ip", "size", "group", "twins")
 
 
-def _signatures(
-    members: DataFrame, item: Sequence[str], threshold: Fraction, min_shared: int, crowded: int
+def _rank_in_segments(
+    members: DataFrame, item: Sequence[str], threshold: Fraction, crowded_above: int
 ) -> DataFrame:
-    """Hashes of one or two rare items, such that similar sets have at least one in common.
+    """Deal each set's items into cells and segments, and rank each segment from rare to common.
 
-    A set at ``level`` has ``2 ** level`` cells. It signs at its own level and at those of all
-    smaller sets that it could match. ``indexed`` marks the fewer signatures that suffice when
-    the partner is the larger of the two.
+    A set at ``level`` has ``2 ** level`` cells. It is laid out at its own level and at those of
+    all smaller sets that it could match.
     """
-    size, part, rank = F.col("size"), F.col("part"), F.col("rank")
-    cells = bit("level")
+    size = F.col("size")
+    levels = F.sequence(_level(_share_of(size, threshold), threshold), _level(size, threshold))
     segment = Window.partitionBy("ip", "level", "segment")
-    is_crowded = F.col("holders") > crowded
-
-    def in_prefix(least_share: Fraction) -> Column:
-        overlap = F.greatest(
-            _share_of(part, least_share), F.when(cells <= _CELLS_PER_SEGMENT, min_shared)
-        )
-        return rank <= part - overlap + 1 + F.when(is_crowded, F.col("spare")).otherwise(0)
-
-    ranked = (
+    return (
         members.withColumn("token", F.xxhash64(*item))
-        .withColumn(
-            "level",
-            F.explode(
-                F.sequence(_level(_share_of(size, threshold), threshold), _level(size, threshold))
-            ),
-        )
-        .withColumn("cell", F.pmod("token", cells))
+        .withColumn("crowded", F.col("holders") > crowded_above)
+        .withColumn("level", F.explode(levels))
+        .withColumn("cell", F.pmod("token", bit("level")))
         .withColumn("segment", floor_divide("cell", _CELLS_PER_SEGMENT))
         .withColumns(
             {
                 "rank": F.row_number().over(segment.orderBy(F.asc_nulls_first("holders"), "token")),
-                "part": F.count("*").over(segment),
-                "spare": F.least(cells, F.lit(_CELLS_PER_SEGMENT)),
+                "segment_size": F.count("*").over(segment),
+                "crowded_items": F.count_if("crowded").over(segment),
             }
         )
-        .where(F.isnotnull("holders") & in_prefix(threshold))
-    )
-    entry = F.struct(
-        "rank",
-        "token",
-        is_crowded.alias("crowded"),
-        in_prefix(2 * threshold / (1 + threshold)).alias("indexed"),
     )
+
+
+def _in_prefix(least_share: Fraction, min_shared: int) -> Column:
+    """Whether an item is needed to meet a partner that shares that much of its segment.
+
+    The first shared item lies in the plain prefix. Only if that can be a crowded one is the
+    prefix extended, by one item per cell, so that two shared items fall into the same cell.
+    """
+    cells, size = bit("level"), F.col("segment_size")
+    is_whole_set = cells <= _CELLS_PER_SEGMENT
+    plain = size - F.greatest(_share_of(size, least_share), F.when(is_whole_set, min_shared)) + 1
+    extends = F.col("crowded") & (size - F.col("crowded_items") < plain)
+    extension = F.when(extends, F.least(cells, F.lit(_CELLS_PER_SEGMENT))).otherwise(0)
+    return F.col("rank") <= plain + extension
+
+
+def _signatures(ranked: DataFrame, threshold: Fraction, min_shared: int) -> DataFrame:
+    """Hashes of one or two prefix items, such that similar sets have at least one in common.
+
+    ``indexed`` marks the fewer signatures that suffice when the partner is the larger of the two.
+    """
+    indexed = _in_prefix(2 * threshold / (1 + threshold), min_shared).alias("indexed")
+    entries = F.sort_array(F.collect_list(F.struct("rank", "token", "crowded", indexed)))
     # A rare item signs alone; a crowded one signs with each later item of its cell.
     companions = F.when(
         F.col("first.crowded"), F.slice("entries", F.col("position") + 2, F.size("entries"))
     ).otherwise(F.array("first"))
+    signature = F.xxhash64("level", "first.token", "second.token").alias("signature")
     return (
-        ranked.groupBy("ip", "level", "segment", "cell", "size", "part")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        ranked.where(F.isnotnull("holders") & _in_prefix(threshold, min_shared))
+        .groupBy("ip", "level", "segment", "cell", "size", "segment_size")
+        .agg(entries.alias("entries"))
         .select("*", F.posexplode("entries").alias("position", "first"))
         .withColumn("second", F.explode(companions))
-        .select(
-            F.xxhash64("level", "first.token", "second.token").alias("signature"),
-            "ip",
-            "size",
-            "part",
-            "second.indexed",
-        )
+        .select(signature, "ip", "size", "segment_size", "second.indexed")
     )
 
 
@@ -185,8 +185,8 @@ def _candidates(signatures: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of sets with a signature in common, once, with the smaller set as ``a``."""
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        whole = F.struct("size", "ip").alias(name)
-        return rows.select("signature", whole, F.struct("part", "ip").alias(f"{name}_segment"))
+        segment = F.struct("segment_size", "ip").alias(f"{name}_segment")
+        return rows.select("signature", F.struct("size", "ip").alias(name), segment)
 
     a, b = F.least("probe", "index"), F.greatest("probe", "index")
     fits = (F.col("index_segment") < F.col("probe_segment")) & (

@@ -149,7 +149,7 @@ def repeat_rows(rows: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame
     return (
         rows.where(F.col(copies) > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(*rows.columns, "_start")
+        .repartition(_shuffle_partitions(rows), *rows.columns, "_start")
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), size)))
         .drop(copies, "_start", "_copy")
     )

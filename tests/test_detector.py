@@ -9,7 +9,7 @@ from dataclasses import replace
 
 import pytest
 
-from clicksieve import DEFAULTS, Rules, Windows
+from clicksieve import DEFAULTS, Gate, Rules, Windows
 from clicksieve.operators.event_table import to_text_rows
 from clicksieve.operators.labelling import mark_bot_events
 from clicksieve.storage.external import KeyedStore
@@ -153,3 +153,19 @@ def test_a_clock_far_ahead_can_be_kept_from_closing_windows(spark, broker, outpu
     detector = Detector(spark, output, replace(DEFAULTS, max_clock_lead=60)).start(broker.topic)
     assert rows_of(detector.events.read(), "event_time") == [(60,)]
     assert rows_of(detector.quarantine.read(), "reason") == [("future_dated",)]
+
+
+def test_the_live_gate_looks_ahead_from_the_trigger_that_finds_a_message(spark, broker, output):
+    settings = replace(DEFAULTS, gate=Gate(step=3600, horizon=10))
+    hour = int(time.time() - START) // 3600 * 3600
+    broker.send(*(record(hour + offset) for offset in (-1, 10, 11, 3599, 3610, 3611)))
+    with Detector(spark, output, settings, 3600, method=ByGate, live=True) as detector:
+        detector.start(broker.topic)
+        deadline = time.monotonic() + 60
+        while not detector.events.holds(0) and time.monotonic() < deadline:
+            time.sleep(0.1)
+    taken_in = time.time() - START
+
+    drained = Detector(spark, output, settings, method=ByGate).follow_events()
+    [(passed, batch_time)] = rows_of(drained.writes(), "event_time", "window_end")
+    assert passed - 10 == batch_time <= taken_in

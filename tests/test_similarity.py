@@ -56,6 +56,13 @@ def test_items_that_everyone_has_bring_no_pairs(spark):
     assert similar_sets(rows, ["item"], Fraction(1, 2), min_shared=5).links.isEmpty()
 
 
+def test_a_crowd_just_below_the_threshold_brings_no_pairs(spark):
+    rows = spark.range(95 * 10_000).selectExpr(
+        "string(id div 95) AS ip", "if(id % 95 < 63, id % 95, -id) AS item"
+    )
+    assert similar_sets(rows, ["item"], Fraction(1, 2), min_shared=5).links.isEmpty()
+
+
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain = random.Random(0).sample(range(300), 300)
     hub = [(2000, leaf) for leaf in range(1000, 1100)]
