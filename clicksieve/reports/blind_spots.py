@@ -23,6 +23,7 @@ from clicksieve.operators.windows import (
     explode_window_ends,
     flagged_panes,
     merge_and_measure,
+    pane_of,
     window_measures,
     window_tallies,
 )
@@ -52,9 +53,10 @@ def time_to_detect(events: DataFrame, settings: Settings = DEFAULTS) -> DataFram
         Window.partitionBy(*WINDOW_KEY, "category_id").orderBy("arrival_time")
     )
     instants = (
-        events.withColumn("window_end", explode_window_ends("event_time", settings.windows))
-        .groupBy(*WINDOW_KEY, "arrival_time", "category_id")
+        events.withColumn("pane", pane_of("event_time", settings.windows))
+        .groupBy("ip", "pane", "arrival_time", "category_id")
         .agg(*event_counts())
+        .withColumn("window_end", explode_window_ends("pane", settings.windows))
         .withColumn("instant", F.dense_rank().over(by_arrival))
         .where(F.col("instant") <= settings.rules.max_events + 1)
         .withColumn("categories", (first_of_category == 1).cast("int"))
