@@ -73,7 +73,7 @@ def _parser() -> Parser:
     )
     options.add_argument("--seed", type=int, default=synthetic.Traffic.seed)
     options.add_argument("--start", type=int, help="first epoch second (default: now)")
-    options.add_argument("--seconds", type=int, default=300, help="length, unless live")
+    options.add_argument("--seconds", type=int, default=300, help="event time that a log covers")
 
     add(commands.ingest, spool_options, topic_options, output_option, live_options)
 

@@ -83,7 +83,7 @@ def run(spark: SparkSession, arguments: Arguments) -> DataFrame:
 
 
 def generate(spark: SparkSession, arguments: Arguments) -> None:
-    """Write logs of invented traffic with known bots into a spool folder."""
+    """Write logs of invented traffic with known bots; if live, a new one from each trigger on."""
     traffic = synthetic.Traffic(arguments.bots, arguments.users, arguments.rate, arguments.seed)
     start = int(time.time()) if arguments.start is None else arguments.start
     if not arguments.live:
@@ -91,7 +91,7 @@ def generate(spark: SparkSession, arguments: Arguments) -> None:
         spool.write_log(events, arguments.spool, start)
         return
     period = max(trigger_from(arguments, SPOOL_PERIOD), 1)
-    events = synthetic.generate_stream(spark, traffic, start, seconds_per_batch=period)
+    events = synthetic.generate_stream(spark, traffic, start, arguments.seconds, advance=period)
     with LogWriter(spark, new_folder(spark), trigger_seconds=period) as writer:
         writer.start(events, arguments.spool, first_number=start).wait()
 

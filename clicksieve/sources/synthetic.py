@@ -1,6 +1,6 @@
 """Click traffic with known bots, for load tests and for checking a deployment end to end.
 
-Every draw is a hash of the seed, the second and the sender, so the same seed gives the same
+Every draw is a hash of the seed and the event's number, so the same seed gives the same
 rows under any partitioning and after any retry.
 """
 
@@ -48,12 +48,22 @@ def generate(spark: SparkSession, traffic: Traffic, start: int, seconds: int = 3
 
 
 def generate_stream(
-    spark: SparkSession, traffic: Traffic, start: int, seconds_per_batch: int = 2
+    spark: SparkSession,
+    traffic: Traffic,
+    start: int,
+    seconds_per_batch: int,
+    advance: int | None = None,
 ) -> DataFrame:
-    """The rows of :func:`generate` without end, some seconds of them in each micro-batch."""
-    reader = spark.readStream.format("rate-micro-batch")
-    numbers = reader.option("rowsPerBatch", max(seconds_per_batch * traffic.slots, 1)).load()
-    return _events(numbers.select(F.col("value").alias("id")), traffic, start)
+    """Traffic without end, ``seconds_per_batch`` seconds of it in each micro-batch.
+
+    By default a batch begins where the last one ended, which gives the rows of :func:`generate`.
+    With a smaller ``advance`` it begins only that many seconds later, so batches overlap.
+    """
+    rows_per_batch = max(seconds_per_batch * traffic.slots, 1)
+    overlap = 0 if advance is None else seconds_per_batch - advance
+    numbers = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=rows_per_batch)
+    shifted_start = start - floor_divide("id", rows_per_batch) * overlap
+    return _events(numbers.select(F.col("value").alias("id")), traffic, shifted_start)
 
 
 class Cast:
@@ -80,13 +90,13 @@ class Cast:
         return sent.select(*events.columns)
 
 
-def _events(numbers: DataFrame, traffic: Traffic, start: int) -> DataFrame:
+def _events(numbers: DataFrame, traffic: Traffic, start: Column | int) -> DataFrame:
     """Turn the numbers 0, 1, 2, ... into the slots of one second after another."""
     second, slot, slots = F.col("second"), F.col("slot"), max(traffic.slots, 1)
     is_user = slot < traffic.users_per_second
 
     def draw(purpose: str, below: Column | int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(f"{traffic.seed}/{purpose}"), second, slot), F.lit(below))
+        return F.pmod(F.xxhash64(F.lit(f"{traffic.seed}/{purpose}"), "id"), F.lit(below))
 
     def first_user(of_slot: Column) -> Column:
         return floor_divide(of_slot * traffic.users, max(traffic.users_per_second, 1))

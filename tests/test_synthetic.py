@@ -37,6 +37,14 @@ def test_the_stream_continues_the_same_traffic(spark, output):
     assert rows_of(recording.read()) != rows_of(generate(spark, reseeded, START, 20))
 
 
+def test_overlapping_batches_draw_new_events_for_the_same_seconds(spark, output):
+    traffic = Traffic(bots=0, users=10**6, users_per_second=1)
+    for _ in range(2):
+        events = generate_stream(spark, traffic, START, seconds_per_batch=3, advance=1)
+        recorded = Recording(spark, output).start(events).read()
+    assert rows_of(recorded.distinct(), "event_time") == list(zip([0, 1, 1, 2, 2, 3]))
+
+
 @pytest.mark.slow
 def test_a_load_test_flags_exactly_the_reviewed_bots(spark, tables):
     traffic = ingest.load_test_traffic(spark, tables)
