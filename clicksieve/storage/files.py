@@ -43,16 +43,21 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, such as settings or a note on a table."""
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
     file_system, target = resolve(spark, path)
     stream = file_system.create(target, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small UTF-8 file, such as settings or a note on a table."""
+    write_bytes(spark, path, text.encode())
+
+
 def write_text_once(spark: SparkSession, path: str, text: str) -> None:
     """Like :func:`write_text`, but the file appears whole, and an existing one is left alone."""
     if not exists(spark, path):
@@ -71,6 +76,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme, for readers that would otherwise take it for a local one."""
+    file_system, target = resolve(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def literal_path(path: str) -> str:
     """Escape a path so that Spark's readers do not take any part of it for a glob."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
