@@ -44,7 +44,9 @@ class AttentionNetwork(NamedTuple):
         return cls(*(random.normal(0, shape[0] ** -0.5, shape) for shape in shapes), np.zeros(1))
 
     @classmethod
-    def fit(cls, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> AttentionNetwork:
+    def fit(
+        cls, instances: np.ndarray, offsets: np.ndarray, labels: np.ndarray
+    ) -> AttentionNetwork:
         """Minimise the bags' log loss by Adam, with a rate that falls to zero."""
         random = np.random.default_rng(0)
         network = cls.initial(instances.shape[1], random)
@@ -86,7 +88,8 @@ class AttentionNetwork(NamedTuple):
         by_product = np.outer(by_energy, self.focus)
         by_content = by_product * gate * (1 - content**2)
         by_gate = by_product * content * gate * (1 - gate)
-        by_encoded = np.outer(share, self.head) + by_content @ self.content.T + by_gate @ self.gate.T
+        through_attention = by_content @ self.content.T + by_gate @ self.gate.T
+        by_encoded = np.outer(share, self.head) + through_attention
         return AttentionNetwork(
             encoder=instances.T @ (by_encoded * (1 - encoded**2)),
             content=encoded.T @ by_content,

@@ -127,7 +127,7 @@ def _walk_cell_pairs(
     )
     pairs = _cell_pairs(materialize(cells.drop("tree")), threshold)
     for side in ("a", "b"):
-        trees = cells.select("length", F.col("cell").alias(side), F.col("tree").alias(f"{side}_tree"))
+        trees = cells.select("length", "cell", "tree").toDF("length", side, f"{side}_tree")
         pairs = lookup_join(pairs, trees.hint("merge"), ["length", side])
 
     def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

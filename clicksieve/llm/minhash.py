@@ -55,8 +55,8 @@ class MinHash:
         buckets = np.arange(self.bands, dtype=np.uint64)
         for row in range(self.rows):
             buckets = _mixed(buckets * _STEP + banded[:, :, row])
-        offsets = offsets_of((sizes > 0) * self.bands)
-        return struct_of(n_shingles=sizes, buckets=lists_of(buckets.ravel().view(np.int64), offsets))
+        lists = lists_of(buckets.ravel().view(np.int64), offsets_of((sizes > 0) * self.bands))
+        return struct_of(n_shingles=sizes, buckets=lists)
 
     def signature(self, shingles: np.ndarray) -> np.ndarray:
         """The densified bins of a sorted, non-empty set of hashes."""

@@ -78,9 +78,8 @@ class Packed(NamedTuple):
         return (
             self.pieces.groupBy("sequence_id")
             .agg(F.first("context").alias("context"), in_order.alias("pieces"))
-            .select(
-                "sequence_id", "context", padded.alias("ids"), F.col("pieces.length").alias("lengths")
-            )
+            .withColumns({"ids": padded, "lengths": F.col("pieces.length")})
+            .drop("pieces")
             .join(self.schedule, "sequence_id")
         )
 

@@ -81,7 +81,8 @@ def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: how likely it is to be good, by a model that never saw the held-out labels."""
-    return _predictions(quality_model(spark, corpus).score(read_documents(spark, corpus)), GOOD_FROM)
+    scored = quality_model(spark, corpus).score(read_documents(spark, corpus))
+    return _predictions(scored, GOOD_FROM)
 
 
 def document_token_counts(spark: SparkSession, corpus: str) -> DataFrame:

@@ -67,7 +67,8 @@ class Vocabulary:
             (self.ids[left], self.ids[right]): (rank, self.ids[left + right])
             for rank, (left, right) in enumerate(pairs)
         }
-        steps = Tokenizer.from_str(json.dumps(spec | {"model": model | {"vocab": {}, "merges": []}}))
+        without_tokens = spec | {"model": model | {"vocab": {}, "merges": []}}
+        steps = Tokenizer.from_str(json.dumps(without_tokens))
         self._normalize = steps.normalizer.normalize_str if steps.normalizer else str
         self._split = steps.pre_tokenizer.pre_tokenize_str
         longest_first = sorted(self.special_ids, key=len, reverse=True)
@@ -134,8 +135,9 @@ def token_lists(table: ChunkTable, texts: pa.StringArray) -> pa.ListArray:
 
 
 def _require_supported(spec: dict) -> None:
-    model = spec["model"]
-    steps = _steps(spec["normalizer"], "normalizers") + _steps(spec["pre_tokenizer"], "pretokenizers")
+    model, decoder = spec["model"], spec["decoder"]
+    steps = _steps(spec["normalizer"], "normalizers")
+    steps += _steps(spec["pre_tokenizer"], "pretokenizers")
     kinds = [step["type"] for step in steps]
     splits_words = "Split" in kinds or (kinds == ["ByteLevel"] and steps[0].get("use_regex", True))
     plain_specials = not any(
@@ -150,11 +152,11 @@ def _require_supported(spec: dict) -> None:
             any(known.items() <= step.items() for known in _CHUNKWISE_STEPS) for step in steps
         ),
         "special tokens that match literally": plain_specials,
-        "a byte-level decoder or none": not spec["decoder"] or spec["decoder"]["type"] == "ByteLevel",
+        "a byte-level decoder or none": decoder is None or decoder["type"] == "ByteLevel",
     }
     if unmet := [name for name, is_met in requirements.items() if not is_met]:
         raise ValueError(f"the tokenizer must have {' and '.join(unmet)}")
 
 
 def _steps(step: dict | None, members: str) -> list[dict]:
-    return [] if step is None else step.get(members, [step])
+    return [] if step is None else list(step.get(members, [step]))
