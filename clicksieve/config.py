@@ -68,7 +68,8 @@ class Settings:
     it never closes them: no event is dropped, and the stream's state grows without limit.
 
     One event from a clock that is far ahead would close everybody's windows. ``max_clock_lead``
-    makes a detector quarantine events that are stamped more than this after their arrival.
+    makes a detector quarantine events that are stamped more than this after their arrival. If it
+    is ``None``, a replay has no such guard and a live run takes :attr:`harmless_clock_lead`.
     """
 
     rules: Rules = Rules()
@@ -85,6 +86,11 @@ class Settings:
         if self.lateness is not None and self.lateness < 0:
             raise ValueError("lateness cannot be negative")
 
+    @property
+    def harmless_clock_lead(self) -> int:
+        """A lead that cannot close the last window of an event which happens now."""
+        return max(self.windows.length - self.windows.slide, self.lateness or 0)
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,12 +15,24 @@ MICROS_PER_SECOND = 1_000_000
 # 9999-12-31T23:59:59Z, the last instant that an event may carry.
 LAST_EPOCH_SECOND = 253_402_300_799
 
+_DATE_SLOTS = 4096
+
 _DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _HOUR_MINUTE = "(?:[01][0-9]|2[0-3]):[0-5][0-9]"
 _SECOND = ":[0-5][0-9]"
 _ZONE = "(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 
 
+def epoch_micros(time: dt.datetime | None = None) -> int:
+    """A time, by default that of the wall clock, in microseconds from the epoch."""
+    return round((time or dt.datetime.now(dt.UTC)).timestamp() * MICROS_PER_SECOND)
+
+
+def instant(micros: int | None) -> Column:
+    """Microseconds from the epoch as a time, or null."""
+    return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
 def floor_to(value: ColumnOrName, step: Column | int) -> Column:
     """The greatest multiple of ``step`` that does not exceed an integer."""
     return column(value) - F.pmod(value, F.lit(step))
@@ -63,6 +77,14 @@ def utc_date(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(floor_divide(F.unix_seconds(time), DAY).cast("int"))
 
 
+def date_slot(date: ColumnOrName) -> Column:
+    """A date's number modulo about eleven years, or -1 for null.
+
+    Senders' clocks can name any date, but a list of slots is always short.
+    """
+    return F.coalesce(F.pmod(F.unix_date(date), F.lit(_DATE_SLOTS)), F.lit(-1))
+
+
 def from_epoch_seconds(seconds: ColumnOrName) -> Column:
     """Whole epoch seconds as a time; null outside the years 1970 to 9999."""
     return F.when(column(seconds).between(0, LAST_EPOCH_SECOND), F.timestamp_seconds(seconds))

@@ -29,4 +29,9 @@ TEXT_EVENT = (
 
 BLOCKLIST_ENTRY = "ip string, first_event_time timestamp, listed_at timestamp"
 
+# An entry as other services get it, who need not know how long entries live.
+PUBLISHED_ENTRY = "ip string, listed_at timestamp, expires_at timestamp, first_event_time timestamp"
+
+ENTRY_KEY = ("ip", "listed_at")
+
 IP_LABEL = "ip string, is_bot boolean, reviewed_at timestamp"

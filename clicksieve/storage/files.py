@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -20,7 +21,8 @@ def is_local(spark: SparkSession, path: str) -> bool:
 
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, target = resolve(spark, path)
-    file_system.mkdirs(target)
+    if not file_system.mkdirs(target):
+        raise OSError(f"could not create {path}")
 
 
 def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
@@ -33,6 +35,14 @@ def numbered_folders(spark: SparkSession, path: str, label: str) -> list[int]:
     return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
 
 
+def walk(spark: SparkSession, path: str) -> Iterator[str]:
+    """The path of a file, or those of all files below a folder."""
+    file_system, target = resolve(spark, path)
+    for status in file_system.listStatus(target):
+        found = status.getPath().toString()
+        yield from walk(spark, found) if status.isDirectory() else [found]
+
+
 def rename(spark: SparkSession, source: str, destination: str) -> None:
     """Give a finished folder its public name. An existing destination is never replaced."""
     file_system, target = resolve(spark, destination)
@@ -43,6 +53,16 @@ def rename(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"could not rename {source} to {destination}")
 
 
+def copy(spark: SparkSession, source: str, destination: str) -> None:
+    """Copy a file or folder. The copy appears whole, and never replaces anything."""
+    hidden = f"{destination.rpartition('/')[0]}/_{uuid.uuid4().hex}"
+    delete_source, configuration = False, spark._jsc.hadoopConfiguration()
+    getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy(
+        *resolve(spark, source), *resolve(spark, hidden), delete_source, configuration
+    )
+    rename(spark, hidden, destination)
+
+
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file."""
     file_system, target = resolve(spark, path)

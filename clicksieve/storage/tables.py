@@ -4,7 +4,8 @@ Spark writes into a hidden staging folder, and one rename makes the result visib
 see a write whole or not at all, and nothing is ever overwritten or deleted. Like Spark's own
 stream checkpoints, this needs a file system with atomic renames and one writer per output.
 
-* A *table* is replaced as a whole: ``path/version=N``, of which the highest is current.
+* A *table* is replaced as a whole: ``path/version=N``, of which the highest is current. A version
+  of a table in *parts* holds only the parts that changed, and names the versions with the others.
 * A *journal* only grows: ``path/batch_id=N``. Writing a batch a second time changes nothing.
 """
 
@@ -12,7 +13,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from typing import Any
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -22,7 +24,9 @@ from pyspark.sql.types import LongType, StructField, StructType
 from clicksieve.storage import files
 
 _SCHEMA_NOTE = "_schema.json"
+_PARTS_NOTE = "_parts.json"
 _HORIZON_NOTE = "_horizon"
+_REMEMBERED_HORIZONS = 10_000
 
 
 def staging_folder(path: str) -> str:
@@ -53,17 +57,24 @@ def require_version(spark: SparkSession, path: str) -> str:
 
 def commit_version(spark: SparkSession, staged: str, path: str) -> str:
     """Make a staged folder the table's current version and return its new name."""
-    version = max(files.numbered_folders(spark, path, "version"), default=-1) + 1
-    folder = f"{path}/version={version}"
+    folder = f"{path}/version={_next_version(spark, path)}"
     files.rename(spark, staged, folder)
     return folder
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """The current content of a table."""
+def read_table(
+    spark: SparkSession, path: str, wanted: Callable[[int], bool] = lambda part: True
+) -> DataFrame:
+    """The current content of a table. Of one in parts, only the ``wanted`` ones are listed."""
     folder = require_version(spark, path)
     schema = StructType.fromJson(json.loads(files.read_text(spark, f"{folder}/{_SCHEMA_NOTE}")))
-    return spark.read.schema(schema).parquet(folder).select(*schema.names)
+    folders = [folder]
+    if files.exists(spark, f"{folder}/{_PARTS_NOTE}"):
+        homes = _part_versions(spark, folder).items()
+        folders = [f"{path}/version={home}/part={part}" for part, home in homes if wanted(part)]
+    if not folders:
+        return empty_frame(spark, schema)
+    return spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
 def publish(
@@ -76,6 +87,24 @@ def publish(
     return _commit_table(rows, stage(rows, path, partition_by), path, remarks)
 
 
+def publish_parts(
+    rows: DataFrame, part: Column, path: str, remarks: Sequence[str] = (), keep_others: bool = True
+) -> DataFrame:
+    """Like :func:`publish`, but replace only the parts that ``rows`` fall into.
+
+    ``part`` is a non-null integer with a bounded number of values.
+    """
+    spark = rows.sparkSession
+    by_part = rows.withColumn("part", part).hint("rebalance", "part")
+    staged = stage(by_part, path, ["part"])
+    previous = current_version(spark, path)
+    homes = _part_versions(spark, previous) if previous and keep_others else {}
+    written = files.numbered_folders(spark, staged, "part")
+    homes |= dict.fromkeys(written, _next_version(spark, path))
+    files.write_text(spark, f"{staged}/{_PARTS_NOTE}", json.dumps(sorted(homes.items())))
+    return _commit_table(rows, staged, path, remarks)
+
+
 def publish_routed(
     rows: DataFrame, route: Column, path: str, layouts: Mapping[str, Sequence[str]]
 ) -> dict[str, DataFrame]:
@@ -112,6 +141,8 @@ class Journal:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._read_schema = StructType([*self.schema, StructField("batch_id", LongType())])
+        self._newest: int | None = None
+        self._horizons: dict[int, int] = {}
 
     def batch_ids(self) -> list[int]:
         return files.numbered_folders(self.spark, self.path, "batch_id")
@@ -119,6 +150,14 @@ class Journal:
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
 
+    def newest(self) -> int:
+        """The last of consecutively numbered batches, or -1. Only the first call lists them."""
+        if self._newest is None:
+            self._newest = self.next_batch_id() - 1
+        while self.holds(self._newest + 1):
+            self._newest += 1
+        return self._newest
+
     def holds(self, batch_id: int) -> bool:
         return files.exists(self.spark, self._folder(batch_id))
 
@@ -136,10 +175,24 @@ class Journal:
         if self.holds(batch_id):
             return
         staged = stage(rows.to(self.schema), self.path, partition_by)
+        self.note_horizon(staged, batch_id, horizon)
+        self.adopt(staged, batch_id)
+
+    def note_horizon(self, staged: str, batch_id: int, horizon: int | None) -> None:
+        """Give a staged batch its horizon, or that of the batch before if that is greater."""
         horizons = [value for value in (horizon, self.horizon(batch_id - 1)) if value is not None]
         if horizons:
-            files.write_text(self.spark, f"{staged}/{_HORIZON_NOTE}", str(max(horizons)))
-        self.adopt(staged, batch_id)
+            self.write_note(staged, _HORIZON_NOTE, max(horizons))
+
+    def write_note(self, staged: str, name: str, value: object) -> None:
+        """Attach a small JSON value to a staged batch. Its name must begin with ``_``."""
+        files.write_text(self.spark, f"{staged}/{name}", json.dumps(value))
+
+    def note(self, batch_id: int, name: str) -> Any:
+        """A value attached to a batch, or ``None``."""
+        note = f"{self._folder(batch_id)}/{name}"
+        exists = files.exists(self.spark, note)
+        return json.loads(files.read_text(self.spark, note)) if exists else None
 
     def adopt(self, staged: str, batch_id: int) -> None:
         """Add a staged folder as a batch unless it is there already."""
@@ -149,8 +202,12 @@ class Journal:
 
     def horizon(self, batch_id: int) -> int | None:
         """The greatest horizon of this batch and those before it."""
-        note = f"{self._folder(batch_id)}/{_HORIZON_NOTE}"
-        return int(files.read_text(self.spark, note)) if files.exists(self.spark, note) else None
+        if len(self._horizons) > _REMEMBERED_HORIZONS:
+            self._horizons = {}
+        horizon = self._horizons.get(batch_id)
+        if horizon is None and (horizon := self.note(batch_id, _HORIZON_NOTE)) is not None:
+            self._horizons[batch_id] = horizon
+        return horizon
 
     def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
         """The rows of some batches, or of all. Other batches are not even listed."""
@@ -185,8 +242,45 @@ class Journal:
         return f"{self.path}/batch_id={batch_id}"
 
 
+class QueuedJournal(Journal):
+    """A journal whose new batches first lie in ``waiting``, for one stream to work them off.
+
+    A file source lists its whole folder on every trigger. This keeps that folder short, however
+    long the journal grows. Other streams follow the journal itself, and see what has been settled.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str) -> None:
+        super().__init__(spark, path, schema)
+        self.waiting = Journal(spark, f"{path}_waiting", schema)
+
+    def batch_ids(self) -> list[int]:
+        return sorted({*self.waiting.batch_ids(), *super().batch_ids()})
+
+    def holds(self, batch_id: int) -> bool:
+        return self.waiting.holds(batch_id) or super().holds(batch_id)
+
+    def adopt(self, staged: str, batch_id: int) -> None:
+        if not self.holds(batch_id):
+            self.waiting.adopt(staged, batch_id)
+
+    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
+        wanted = set(self.batch_ids() if batch_ids is None else batch_ids)
+        waiting = wanted.intersection(self.waiting.batch_ids())
+        return super().read(sorted(wanted - waiting)).union(self.waiting.read(sorted(waiting)))
+
+    def settle(self, through: int) -> None:
+        """Move on the batches up to this one, which the stream must have committed."""
+        for batch_id in self.waiting.batch_ids():
+            if batch_id <= through:
+                files.rename(self.spark, self.waiting._folder(batch_id), self._folder(batch_id))
+
+
 def append_routed(
-    rows: DataFrame, route: Column, journals: Mapping[str, Journal], batch_id: int
+    rows: DataFrame,
+    route: Column,
+    journals: Mapping[str, Journal],
+    batch_id: int,
+    horizon: int | None = None,
 ) -> None:
     """Add one batch to several journals in one pass; ``route`` names each row's journal."""
     pending = [journal for journal in journals.values() if not journal.holds(batch_id)]
@@ -195,6 +289,8 @@ def append_routed(
     layouts = {name: journal.schema.names for name, journal in journals.items()}
     staged = stage(_routed(rows, route, layouts), pending[0].path, ["route"])
     for name, journal in journals.items():
+        if horizon is not None:
+            journal.note_horizon(f"{staged}/route={name}", batch_id, horizon)
         journal.adopt(f"{staged}/route={name}", batch_id)
 
 
@@ -211,6 +307,14 @@ def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*nulls).limit(0)
 
 
+def _next_version(spark: SparkSession, path: str) -> int:
+    return max(files.numbered_folders(spark, path, "version"), default=-1) + 1
+
+
+def _part_versions(spark: SparkSession, folder: str) -> dict[int, int]:
+    return dict(json.loads(files.read_text(spark, f"{folder}/{_PARTS_NOTE}")))
+
+
 def _routed(rows: DataFrame, route: Column, layouts: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add ``route`` and blank the columns that a row's destination does not keep."""
     kept = []

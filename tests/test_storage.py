@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clicksieve.storage import workspace
-from clicksieve.storage.external import cassandra_event_table_cql, cassandra_store
+from clicksieve.storage.external import FolderStore, KeyedStore, cassandra_store
 from clicksieve.storage.tables import Journal, append_routed, publish, publish_routed, read_table
 from tests.builders import rows_of
 
@@ -89,7 +89,29 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_cassandra_table_is_keyed_by_the_whole_event():
-    assert cassandra_store("ads", "events").options == {"keyspace": "ads", "table": "events"}
-    assert cassandra_event_table_cql("ads", "events").endswith(
-        "is_bot text, PRIMARY KEY (ip_address, category_id, unix_time, event_type))"
+    store = cassandra_store("ads", "events")
+    assert store.options == {"keyspace": "ads", "table": "events"}
+    assert store.create_statements[-1].endswith(
+        "PARTITIONED BY (ip_address) "
+        "TBLPROPERTIES (clustering_key='category_id.asc, unix_time.asc, event_type.asc')"
     )
+
+
+def test_a_connector_store_is_dropped_only_on_request_and_only_if_it_can_be():
+    statements = []
+    session = SimpleNamespace(sql=statements.append)
+    for reset in (False, True):
+        KeyedStore("made-up", {}, ["create"], "drop").prepare(session, reset)
+    assert statements == ["create", "drop", "create"]
+    with pytest.raises(ValueError, match="reset"):
+        KeyedStore("made-up").prepare(session, reset=True)
+
+
+def test_readers_of_a_folder_store_see_upserts_and_no_row_from_before_a_reset(spark, output):
+    writer, reader = (FolderStore(output, "id bigint, value int", ["id"]) for _ in range(2))
+    for rows, value in ((2, 1), (1, 2)):
+        writer.prepare(spark)
+        writer.upsert(spark.range(rows).withColumn("value", F.lit(value)))
+    assert rows_of(reader.read(spark)) == [(0, 2), (1, 1)]
+    writer.prepare(spark, reset=True)
+    assert reader.read(spark).isEmpty()
