@@ -36,12 +36,7 @@ class WindowCounts(StreamJob):
         return self._journal("counts", "ip string, window_end timestamp, amount bigint")
 
     def start(self, events: DataFrame) -> Self:
-        changed = (
-            self._watermarked(events, "event_time")
-            .groupBy("ip", time_window("event_time", self.settings.windows))
-            .agg(F.count("*").alias("amount"))
-            .withColumn("window_end", F.col("window.end"))
-        )
+        changed = self._changed_counts(events)
         self._each_batch("counts", changed, partial(record_batch, self.counts), mode="update")
         return self
 
@@ -49,6 +44,14 @@ class WindowCounts(StreamJob):
         current = self.counts.read_latest(["ip", "window_end"])
         return current.withColumnRenamed("batch_id", "last_batch")
 
+    def _changed_counts(self, events: DataFrame) -> DataFrame:
+        return (
+            self._watermarked(events, "event_time")
+            .groupBy("ip", time_window("event_time", self.settings.windows))
+            .agg(F.count("*").alias("amount"))
+            .withColumn("window_end", F.col("window.end"))
+        )
+
 
 class ClosedWindowAlerts(StreamJob):
     """One final alert per flagged window once it closes, for consumers that take no corrections."""

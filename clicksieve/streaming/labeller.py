@@ -7,17 +7,19 @@ window, and verdicts are joined back to those batches.
 
 from __future__ import annotations
 
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.functions.rules import MEASURES
+from clicksieve.functions.times import MICROS_PER_SECOND
 from clicksieve.operators.event_table import current_labels, to_text_rows
 from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import WINDOW_KEY, explode_window_ends
 from clicksieve.schemas import EVENT, EVENT_KEY, LABELLED_EVENT, RECEIVED_EVENT, WINDOW_MEASURES
+from clicksieve.storage.tables import QueuedJournal, append_routed
 from clicksieve.streaming.job import StreamJob, record_batch, time_window
 from clicksieve.streaming.methods import ByEventTime, Method
 
@@ -27,17 +29,33 @@ _VERDICT = (
 )
 _TURN = (
     "ip string, window_end timestamp, is_bot boolean, amount bigint, relabelled bigint, "
-    "batch_time timestamp"
+    "batch_time timestamp, first_log_batch bigint"
 )
-_COMPACTED = f"{EVENT}, window_end timestamp, is_bot boolean"
+_LABEL = f"{EVENT}, window_end timestamp, is_bot boolean"
+_LATE = f"{RECEIVED_EVENT}, window_end timestamp, reason string"
+
+# A backfill writes only to closed windows, so it counts as later than any batch of the stream.
+_AFTER_ALL_BATCHES = 2**62
+
+
+class StoredBatch(NamedTuple):
+    """A batch of ``labelled``, and the ``earlier`` ones that wrote to the same windows.
+
+    Windows that end by ``closing``, in epoch microseconds, take no events after the next batch.
+    """
+
+    batch_id: int
+    earlier: range
+    closing: int | None
 
 
 class Labeller(StreamJob):
-    """Follows the journal ``events`` and keeps three more:
+    """Follows the journal ``events`` and keeps four more:
 
     * ``verdicts``: a window's measures and verdict, whenever it gets new events;
     * ``turns``: each time that a verdict turns true or back to false;
-    * ``labelled``: the writes behind the keyed event table.
+    * ``labelled``: the writes behind the keyed event table;
+    * ``late``: each event with each of its windows that had closed, for :meth:`backfill`.
 
     A batch writes its new events, and the earlier events of windows whose verdict has turned.
     With ``relabel_all`` it writes all events of every window that it touches. Writes are stamped
@@ -59,18 +77,24 @@ class Labeller(StreamJob):
         self.method = method(settings)
         self.live = live
         self.relabel_all = relabel_all
-        self.events = self._journal("events", RECEIVED_EVENT)
+        self.events = QueuedJournal(spark, f"{output}/events", RECEIVED_EVENT)
         self.verdicts = self._journal("verdicts", _VERDICT)
         self.turns = self._journal("turns", _TURN)
         self.labelled = self._journal("labelled", LABELLED_EVENT)
-        self.compacted = self._journal("compacted", _COMPACTED)
+        self.late = self._journal("late", _LATE)
+        self.compacted = self._journal("compacted", _LABEL)
+        self.backfilled = self._journal("backfilled", _LABEL)
 
     def follow_events(self) -> Self:
         """Start judging what is appended to ``events``."""
-        method = self.method
-        admitted = self._watermarked(method.admit(self.events.read_stream()), method.time_column)
+        method, log = self.method, self.events.waiting.read_stream()
+        admitted = self._watermarked(method.admit(log), method.time_column)
+        members = admitted.select("*", time_window(method.time_column, method.windows))
+        # One more group, without address or window, never closes. It tells how far the log has
+        # been read even when all new events are late.
         updates = (
-            admitted.groupBy("ip", time_window(method.time_column, method.windows))
+            members.unionByName(log.select("batch_id"), allowMissingColumns=True)
+            .groupBy("ip", "window")
             .agg(
                 *method.measures(),
                 F.min("batch_id").alias("first_log_batch"),
@@ -85,25 +109,59 @@ class Labeller(StreamJob):
             )
         )
         self._each_batch("verdicts", updates, self._store, mode="update")
+        if self.trigger_seconds is None:
+            self.stop()
         return self
 
+    def stop(self) -> None:
+        super().stop()
+        if "verdicts" in self._last_noted:
+            self.events.settle(self._read_through(self._last_noted["verdicts"]))
+
     def read(self) -> DataFrame:
         """The keyed event table: one all-text row per distinct event."""
         return self._text_rows(self.writes())
 
     def writes(self) -> DataFrame:
-        """The writes that decide the table: the last compaction and every batch since."""
-        return self._writes_through(self.labelled.next_batch_id() - 1)
+        """The writes that decide the table: those of the stream, and those of backfills."""
+        later = F.col("batch_id") + _AFTER_ALL_BATCHES
+        return self.streamed_writes().union(self.backfilled.read().withColumn("batch_id", later))
+
+    def streamed_writes(self) -> DataFrame:
+        """The stream's own writes: the compacted ones, and every batch since."""
+        segments = self.compacted.batch_ids()
+        since = self.labelled.read(self._batches_after(segments))
+        return self.compacted.read(segments).unionByName(since.drop("batch_time"))
 
     def compact(self) -> None:
-        """Fold the writes so far into one per event and window, also while the job is running."""
-        newest = self.labelled.next_batch_id() - 1
-        if newest >= 0:
-            self.compacted.append(current_labels(self._writes_through(newest)), newest)
+        """Fold the batches since the last compaction into one, also while the job is running."""
+        if batches := self._batches_after(self.compacted.batch_ids()):
+            self.compacted.append(current_labels(self.labelled.read(batches)), batches[-1])
+
+    def backfill(self) -> DataFrame:
+        """Judge the windows that have missed events on all they were sent, and correct the table.
+
+        Returns the newest backfill's writes: late events, and those whose verdict they changed.
+        It can run beside the stream, and does nothing unless that has gone on since the last one.
+        """
+        if batches := self._batches_after(self.backfilled.batch_ids()):
+            missed = self.late.read(batches).select(*WINDOW_KEY).distinct()
+            log = self._members(range(self._read_through(batches[-1]) + 1))
+            members, written = (
+                lookup_join(rows, missed, WINDOW_KEY, "left_semi") for rows in (log, self.writes())
+            )
+            measured = members.groupBy(*WINDOW_KEY).agg(*self.method.measures())
+            verdicts = measured.select(*WINDOW_KEY, self.method.window_verdict().alias("is_bot"))
+            distinct = members.select(*EVENT_KEY, "window_end").distinct()
+            labels = lookup_join(distinct, verdicts, WINDOW_KEY)
+            changed = labels.join(current_labels(written), labels.columns, "left_anti")
+            self.backfilled.append(changed, batches[-1])
+        return self.backfilled.read(self.backfilled.batch_ids()[-1:]).drop("batch_id")
 
     def window_verdicts(self) -> DataFrame:
-        """The current measures and verdict of every window."""
-        return self.verdicts.read_latest(WINDOW_KEY).select(*WINDOW_KEY, *MEASURES, "is_bot")
+        """The measures and verdict of every window, on the events that the stream counted."""
+        windows = self.verdicts.read_latest(WINDOW_KEY).where(F.isnotnull("window_end"))
+        return windows.select(*WINDOW_KEY, *MEASURES, "is_bot")
 
     def verdict_turns(self) -> DataFrame:
         """The log of turns. ``relabelled`` counts the window's events from earlier batches."""
@@ -113,37 +171,53 @@ class Labeller(StreamJob):
     def _store(self, updates: DataFrame, batch_id: int) -> None:
         """Fan one batch out. Each step reads what the last one stored, so any can be retried."""
         record_batch(self.verdicts, updates, batch_id)
-        touched = self.verdicts.read([batch_id])
-        old_log, new_log = self._log_batches(touched, batch_id)
-        earlier = self.labelled.recent(batch_id, reaching=old_log.start)
-        arrivals = self._members(new_log)
-        writes = _label(arrivals, touched)
+        first_new = self._read_through(batch_id - 1) + 1
+        self.events.settle(first_new - 1)
+        updated, is_window = self.verdicts.read([batch_id]), F.isnotnull("window_end")
+        oldest, newest, last_end = updated.agg(
+            F.least(F.min(F.when(is_window, F.col("first_log_batch"))), F.lit(first_new)),
+            F.greatest(F.max("last_log_batch"), F.lit(first_new - 1)),
+            F.max(F.unix_seconds("window_end")),
+        ).first()
+        earlier = self.labelled.recent(batch_id, reaching=oldest)
+        touched, arrivals = updated.where(is_window), self._members(range(first_new, newest + 1))
 
-        is_continued = F.col("first_log_batch") < new_log.start
+        is_continued = F.col("first_log_batch") < first_new
         turns = touched.where(~is_continued & F.col("is_bot")).withColumn("relabelled", F.lit(0))
         if earlier:
             turns = turns.unionByName(self._turned(touched.where(is_continued), arrivals, earlier))
         self.turns.append(turns, batch_id)
 
+        writes = _label(arrivals, touched, "left")
         if earlier:
-            turned = self.turns.read([batch_id]).where(F.col("relabelled") > 0)
-            stale = touched.where(is_continued) if self.relabel_all else turned
-            writes = writes.unionByName(_label(self._members(old_log), stale))
-        self.labelled.append(writes, batch_id, horizon=new_log.stop - 1)
-        self._after_labelling(batch_id, earlier)
-
-    def _after_labelling(self, batch_id: int, earlier: range) -> None:
-        """Hook for further outputs; ``earlier`` are the batches that wrote to the same windows."""
-
-    def _log_batches(self, touched: DataFrame, batch_id: int) -> tuple[range, range]:
-        """The batches of ``events`` that fed the touched windows before, and those that do now."""
-        labelled_through = self.labelled.horizon(batch_id - 1)
-        first_new = 0 if labelled_through is None else labelled_through + 1
-        oldest, newest = touched.agg(
-            F.least(F.min("first_log_batch"), F.lit(first_new)),
-            F.greatest(F.max("last_log_batch"), F.lit(first_new - 1)),
-        ).first()
-        return range(oldest, first_new), range(first_new, newest + 1)
+            changed = touched if self.relabel_all else self.turns.read([batch_id])
+            stale = changed.where(is_continued)
+            (stale_from,) = stale.agg(F.min("first_log_batch")).first()
+            if stale_from is not None:
+                old_members = self._members(range(stale_from, first_new))
+                writes = writes.unionByName(_label(old_members, stale, "inner"))
+        route = F.when(F.isnull("batch_time"), "late").otherwise("labelled")
+        journals = {"late": self.late, "labelled": self.labelled}
+        writes = writes.withColumn("reason", F.lit("window_closed"))
+        append_routed(writes, route, journals, batch_id, horizon=newest)
+        self._after_labelling(StoredBatch(batch_id, earlier, self._closing(last_end)))
+
+    def _after_labelling(self, batch: StoredBatch) -> None:
+        """Hook for further outputs."""
+
+    def _read_through(self, batch_id: int) -> int:
+        """The last batch of ``events`` that this batch or an earlier one has labelled, or -1."""
+        horizon = self.labelled.horizon(batch_id)
+        return -1 if horizon is None else horizon
+
+    def _batches_after(self, done: list[int]) -> range:
+        return range(max(done, default=-1) + 1, self.labelled.newest() + 1)
+
+    def _closing(self, last_end: int | None) -> int | None:
+        """A time that the watermark has reached: an event lies in the window with this end."""
+        if last_end is None or self.settings.lateness is None:
+            return None
+        return (last_end - self.method.windows.length - self.settings.lateness) * MICROS_PER_SECOND
 
     def _members(self, log_batches: range) -> DataFrame:
         ends = explode_window_ends(self.method.time_column, self.method.windows)
@@ -161,15 +235,11 @@ class Labeller(StreamJob):
             .select(*continued.columns, (F.col("amount") - F.col("added")).alias("relabelled"))
         )
 
-    def _writes_through(self, newest: int) -> DataFrame:
-        snapshot = self.compacted.batch_ids()[-1:]
-        since = self.labelled.read(range(snapshot[0] + 1 if snapshot else 0, newest + 1))
-        return self.compacted.read(snapshot).unionByName(since.drop("batch_time"))
-
     def _text_rows(self, writes: DataFrame) -> DataFrame:
         events = writes.groupBy(*EVENT_KEY).agg(self.method.event_verdict().alias("is_bot"))
         return to_text_rows(events, self.method.time_text)
 
 
-def _label(members: DataFrame, verdicts: DataFrame) -> DataFrame:
-    return lookup_join(members, verdicts.select(*WINDOW_KEY, "is_bot", "batch_time"), WINDOW_KEY)
+def _label(members: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
+    labels = verdicts.select(*WINDOW_KEY, "is_bot", "batch_time")
+    return lookup_join(members, labels, WINDOW_KEY, how)

@@ -1,4 +1,4 @@
-"""A recovery drill: stop the detector at the worst moment and see that nothing is lost."""
+"""Seeing that a detector loses nothing: a drill that stops it, and reports on its outputs."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
 from clicksieve.operators.event_table import current_events, current_labels
-from clicksieve.operators.windows import WINDOW_KEY
+from clicksieve.operators.windows import WINDOW_KEY, window_ends
+from clicksieve.schemas import EVENT_KEY
 from clicksieve.streaming.detector import Detector
+from clicksieve.streaming.labeller import Labeller
 
 
 class PlannedStop(Exception):
@@ -65,3 +67,21 @@ def outputs_by_address(detector: Detector) -> DataFrame:
     )
     listed = detector.blocklist.entries().groupBy("ip").agg(F.count("*").alias("entries"))
     return in_table.join(listed, "ip", "full").fillna(0)
+
+
+def backfill_report(labeller: Labeller) -> DataFrame:
+    """Per event: its ``late_copies``, its verdict by the stream alone, and that in the table now.
+
+    ``was_bot`` is null for an event that no window counted.
+    """
+    verdict = labeller.method.event_verdict()
+    before = labeller.streamed_writes().groupBy(*EVENT_KEY).agg(verdict.alias("was_bot"))
+    after = labeller.writes().groupBy(*EVENT_KEY).agg(verdict.alias("is_bot"))
+    # Windows close in order, so every late copy has missed its first one.
+    first_window = window_ends(labeller.method.time_column, labeller.method.windows)[0]
+    missed = labeller.late.read().where(F.col("window_end") == first_window)
+    return (
+        after.join(before, list(EVENT_KEY), "left")
+        .join(missed.groupBy(*EVENT_KEY).count(), list(EVENT_KEY), "left")
+        .select(*EVENT_KEY, F.zeroifnull("count").alias("late_copies"), "was_bot", "is_bot")
+    )

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from clicksieve.config import MINUTE, Windows
 from clicksieve.functions.rules import MEASURES, is_bot
 from clicksieve.functions.times import seconds_between
+from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import measure, merge_tallies, pane_tallies
+from clicksieve.schemas import RECEIVED_EVENT
 from clicksieve.storage.tables import Journal
 from clicksieve.streaming.job import StreamJob
 
@@ -22,6 +24,9 @@ class Sessions(StreamJob):
     Spark's ``session_window`` reports a session only once it has closed, which a bot's never
     does. So each batch merges its events into the open sessions of the batch before and stores
     them all again, marking those that no timely event can reach any more as closed.
+
+    An event behind the lateness limit still counts if it reaches an open session of its address.
+    Otherwise it is written to ``late``.
     """
 
     @property
@@ -32,6 +37,10 @@ class Sessions(StreamJob):
             "category_bits bigint, amount bigint, clicks bigint, views bigint, closed boolean",
         )
 
+    @property
+    def late(self) -> Journal:
+        return self._journal("late", RECEIVED_EVENT)
+
     def start(self, events: DataFrame, gap: int = 10 * MINUTE) -> Self:
         self._each_batch("tallies", events, partial(self._advance, gap))
         return self
@@ -54,19 +63,32 @@ class Sessions(StreamJob):
         lateness, second = self.settings.lateness, F.unix_seconds("event_time")
         newest_before = self.tallies.horizon(batch_id - 1)
         (newest,) = events.agg(F.greatest(F.max(second), F.lit(newest_before))).first()
+        still_open = self.tallies.read([batch_id - 1] if batch_id else []).where(~F.col("closed"))
         closed = F.lit(False)
         if lateness is not None and newest_before is not None:
-            events = events.where(second >= newest_before - lateness)
+            marked = _mark_late(events, still_open, newest_before - lateness, gap)
+            self.late.append(marked.where("is_late"), batch_id)
+            events = marked.where(~F.col("is_late"))
         if lateness is not None and newest is not None:
             closed = F.unix_seconds("last_event_time") + gap < newest - lateness
 
         # A pane as long as the gap cannot hold a break, so its events can be tallied blindly.
         pieces = pane_tallies(events, Windows(gap, gap)).drop("pane")
-        still_open = self.tallies.read([batch_id - 1] if batch_id else []).where(~F.col("closed"))
         sessions = join_pieces(pieces.unionByName(still_open.select(*pieces.columns)), gap)
         self.tallies.append(sessions.withColumn("closed", closed), batch_id, horizon=newest)
 
 
+def _mark_late(events: DataFrame, still_open: DataFrame, watermark: int, gap: int) -> DataFrame:
+    """Add ``is_late``: behind the watermark, and out of reach of the address's open sessions."""
+    is_behind = F.unix_seconds("event_time") < watermark
+    timely = events.where(~is_behind).select("ip", "event_time")
+    starts = still_open.select("ip", "first_event_time").union(timely)
+    earliest = starts.groupBy("ip").agg(F.min("first_event_time").alias("open_from"))
+    in_reach = F.coalesce(seconds_between("event_time", "open_from") <= gap, F.lit(False))
+    located = lookup_join(events, earliest, ["ip"], "left")
+    return located.withColumn("is_late", is_behind & ~in_reach)
+
+
 def join_pieces(pieces: DataFrame, gap: int) -> DataFrame:
     """Merge tallies that lie at most ``gap`` apart; each result spans its whole session.
 

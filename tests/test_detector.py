@@ -6,28 +6,25 @@ import datetime as dt
 import random
 import time
 from dataclasses import replace
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicksieve import DEFAULTS, Gate, Rules, Windows
+from clicksieve.functions.times import epoch_micros
+from clicksieve.operators.blocklist import blocklist_history
 from clicksieve.operators.event_table import to_text_rows
 from clicksieve.operators.labelling import mark_bot_events
-from clicksieve.storage.external import KeyedStore
+from clicksieve.plans.blocklist import blocklist_live_wall_clock
+from clicksieve.storage.external import FolderStore, KeyedStore
 from clicksieve.storage.tables import Journal
 from clicksieve.streaming.detector import Detector
 from clicksieve.streaming.labeller import Labeller
-from clicksieve.streaming.methods import ByArrivalTime, ByGate
-from tests.builders import START, Broker, event, events_frame, record, rows_of
-
-
-class MemoryStore:
-    """Stands in for an external table whose key is all columns but the last."""
-
-    def __init__(self) -> None:
-        self.values = {}
-
-    def upsert(self, rows) -> None:
-        self.values |= {row[:-1]: row[-1] for row in rows_of(rows)}
+from clicksieve.streaming.methods import ByArrivalTime, ByEventTime, ByGate
+from clicksieve.streaming.recovery import stop_and_resume
+from tests.builders import START, Broker, at, event, events_frame, record, rows_of
 
 
 @pytest.fixture
@@ -39,24 +36,124 @@ def verdicts(detector) -> list[str]:
     return [is_bot for _, is_bot in rows_of(detector.read(), "unix_time", "is_bot")]
 
 
-def test_a_verdict_turns_both_ways_but_the_entry_stays(spark, broker, output):
-    store = MemoryStore()
+@pytest.mark.parametrize("live", [False, True])
+def test_a_verdict_turns_both_ways_and_only_a_live_entry_stays(spark, broker, output, live):
+    store = FolderStore(f"{output}-table")
     batches = [
-        ([record(second, "click") for second in range(4)], ["false"] * 4),
-        ([record(4), "noise"], ["true"] * 5),
-        ([record(5)], ["false"] * 6),
+        ([record(second, "click") for second in range(4)], ["false"] * 4, False),
+        ([record(4), "noise"], ["true"] * 5, True),
+        ([record(5)], ["false"] * 6, live),
     ]
-    for messages, expected in batches:
+    for messages, expected, is_listed in batches:
         broker.send(*messages)
-        detector = Detector(spark, output, event_store=store).start(broker.topic)
-        assert verdicts(detector) == list(store.values.values()) == expected
+        detector = Detector(spark, output, live=live, event_store=store).start(broker.topic)
+        assert verdicts(detector) == expected
+        assert rows_of(store.read(spark)) == rows_of(detector.read())
+        triggers = rows_of(detector.blocklist.additions().drop("listed_at"))
+        assert triggers == [("a", 0, 1000, "click", 1)] * is_listed
 
     turns = rows_of(detector.verdict_turns(), "batch_no", "is_bot", "amount", "relabelled")
     assert turns == [(1, True, 5, 4)] * 2 + [(2, False, 6, 5)] * 2
-    assert rows_of(detector.blocklist.additions()) == [("a", 300, 0, 1000, "click", 1)]
     assert rows_of(detector.quarantine.read(), "msg_value", "reason") == [(b"noise", "no_object")]
 
 
+def test_a_stop_while_a_window_stands_flagged_lists_nothing(spark, output):
+    events = events_frame(spark, [event(1, "click")] * 4 + [event(2), event(200)])
+    assert stop_and_resume(events, F.lit(at(120)), output).blocklist.entries().isEmpty()
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_any_timely_split_lists_like_an_unbroken_run(spark, output, seed):
+    draw = random.Random(seed)
+    kinds = ["click"] * 3 + ["view"]
+    rows = [
+        event(arrival - draw.randrange(60), draw.choice(kinds), str(draw.randrange(25)))
+        for arrival in range(0, 6000, 3)
+    ]
+    cuts = [0, *sorted(draw.sample(range(len(rows)), 6)), len(rows)]
+    with Detector(spark, output, trigger_seconds=0) as detector:
+        detector.follow_events()
+        for batch_id, (start, end) in enumerate(pairwise(cuts)):
+            detector.events.append(events_frame(spark, rows[start:end]), batch_id)
+            detector.catch_up()
+
+    entries = rows_of(detector.blocklist.entries())
+    assert entries == rows_of(blocklist_history(events_frame(spark, rows)).drop("absorbed"))
+    assert all(one[0] != other[0] or one[2] <= other[1] for one, other in pairwise(entries))
+    assert 0 < detector.blocklist.pending_entries().count() < len(entries)
+
+
+@pytest.mark.parametrize("method", [ByEventTime, ByGate, ByArrivalTime])
+def test_late_events_are_kept_and_a_backfill_stores_them(spark, broker, output, method):
+    store = FolderStore(f"{output}-table")
+    timely, late = [(record(110), 100)] * 6, [(record(111), 100)] * 5
+    for messages in ([*timely, (record(2010), 2000)], [(record(2011), 2001)], late):
+        broker.send(*messages)
+        detector = Detector(spark, output, method=method, event_store=store).start(broker.topic)
+    assert verdicts(detector) == ["false"] * 3
+    missed = rows_of(detector.late.read(), "event_time", "reason")
+    assert missed == [(111, "window_closed")] * 5 * detector.method.windows.panes
+
+    for _ in range(2):
+        Detector.open(spark, output, store).backfill()
+        assert verdicts(detector) == ["true", "true", "false", "false"]
+        assert rows_of(store.read(spark)) == rows_of(detector.read())
+        detector.compact()
+
+
+def test_a_batch_lists_and_reads_no_closed_history(spark, output, monkeypatch):
+    read, listed, touched = Journal.read, Journal.batch_ids, []
+
+    def noting_read(journal, batch_ids=None):
+        batch_ids = journal.batch_ids() if batch_ids is None else list(batch_ids)
+        touched[-1] += len(batch_ids)
+        return read(journal, batch_ids)
+
+    def noting_list(journal):
+        touched[-1] += len(listed(journal))
+        return listed(journal)
+
+    monkeypatch.setattr(Journal, "read", noting_read)
+    monkeypatch.setattr(Journal, "batch_ids", noting_list)
+    with Detector(spark, output, trigger_seconds=0) as detector:
+        detector.follow_events()
+        for batch_id in range(7):
+            touched.append(0)
+            seconds = 3000 * batch_id, 3000 * batch_id + 2999
+            detector.events.append(events_frame(spark, [*map(event, seconds)] * 6), batch_id)
+            detector.catch_up()
+            for_enforcement = detector.blocklist.entries(since=epoch_micros(at(seconds[0])))
+            assert len(list(Path(detector.events.waiting.path).glob("batch_id=*"))) == 1
+        assert touched[-3] == touched[-2] == touched[-1]
+    assert 0 < for_enforcement.count() < detector.blocklist.entries().count() == 6
+
+
+def test_a_slow_batch_takes_nothing_from_the_life_of_an_entry(spark, tmp_path, monkeypatch):
+    Broker(spark, tmp_path / "topic_messages.parquet").send(*map(record, range(11)))
+    life, adopt = 5, Journal.adopt
+
+    def adopt_slowly(journal, staged, batch_id):
+        time.sleep(life * journal.path.endswith("labelled"))
+        adopt(journal, staged, batch_id)
+
+    monkeypatch.setattr(Journal, "adopt", adopt_slowly)
+    live = blocklist_live_wall_clock(spark, str(tmp_path), replace(DEFAULTS, blocklist_ttl=life))
+    assert rows_of(live, "ip") == [("a",)]
+
+
+def test_one_message_from_the_future_cannot_blind_a_live_run(spark, broker, output):
+    now = int(time.time() - START)
+    for messages in ([record(now + 10**8, ip="b")], [record(now, ip="c")], [record(now)] * 20):
+        broker.send(*messages)
+        time.sleep(0.01)
+    one_file_a_batch = replace(broker.topic, max_batch_bytes=1)
+    with Detector(spark, output, trigger_seconds=0, live=True) as detector:
+        detector.start(one_file_a_batch).catch_up()
+    assert detector.events.batch_ids() == [0, 1, 2]
+    assert rows_of(detector.quarantine.read(), "reason") == [("future_dated",)]
+    assert rows_of(detector.blocklist.live(), "ip") == [("a",)]
+
+
 def test_any_split_of_the_input_ends_like_the_batch_job(spark, output):
     draw = random.Random(0)
     rows = [
@@ -79,7 +176,8 @@ def test_a_stop_before_any_write_loses_and_doubles_nothing(spark, broker, output
     Detector(spark, output).start(broker.topic)
     broker.send(*map(record, range(6, 11)), "noise")
 
-    stops, adopt = ["quarantine", "verdicts", "turns", "labelled", "blocklist"], Journal.adopt
+    stops = ["quarantine", "verdicts", "turns", "late", "labelled", "blocklist", "pending"]
+    adopt = Journal.adopt
 
     def adopt_or_stop(journal, staged, batch_id):
         if stops and journal.path.endswith(stops[0]):
@@ -108,6 +206,9 @@ def test_reset_replays_the_whole_topic_into_an_empty_table(spark, broker, output
     changed = replace(DEFAULTS, rules=Rules(max_events=1), windows=Windows(60, 20))
     with pytest.raises(ValueError, match="reset"):
         Detector(spark, output, changed).start(broker.topic)
+    with pytest.raises(ValueError, match="no statement to reset"):
+        Detector(spark, output, reset=True, event_store=KeyedStore("noop")).start(broker.topic)
+    assert verdicts(Detector.open(spark, output)) == ["false"] * 2
     Detector(spark, output, changed, reset=True).start(broker.topic)
     assert verdicts(Detector.open(spark, output)) == ["true"] * 2
 

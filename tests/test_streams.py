@@ -8,10 +8,13 @@ import pytest
 
 from clicksieve import DEFAULTS
 from clicksieve.schemas import BLOCKLIST_ENTRY, LABELLED_EVENT
+from clicksieve.streaming import clock_guard
 from clicksieve.streaming.blocklist import BlocklistFeed, Enforcement
 from clicksieve.streaming.clicks import ClickMatching
+from clicksieve.streaming.clock_guard import GuardedWindowCounts
 from clicksieve.streaming.events import ClosedWindowAlerts, Deduplication, WindowCounts
 from clicksieve.streaming.sessions import Sessions
+from clicksieve.streaming.shared_blocklist import SharedBlocklist, SharedListing
 from tests.builders import Inbox, at, event, frame, rows_of
 
 PATIENT = replace(DEFAULTS, lateness=3600)
@@ -61,16 +64,56 @@ def test_copies_are_recognised_after_a_restart_and_later_forgotten(feed):
     assert rows_of(job.progress(), "batch_id", "state_rows") == [(0, 2), (1, 3), (2, 1)]
 
 
-def test_an_event_out_of_order_joins_two_open_sessions(feed):
+def test_an_event_out_of_order_joins_two_open_sessions(spark, feed, output):
     def sessions(*events):
-        job = feed(Sessions, *events, settings=PATIENT)
+        job = feed(Sessions, *events)
         return rows_of(job.read(), "session_start", "last_event_time", "amount", "categories")
 
-    assert sessions(event(0), event(1200)) == [(0, 0, 1, 1), (1200, 1200, 1, 1)]
-    assert sessions(event(600, category=5)) == [(0, 1200, 3, 2)]
-    assert sessions(event(9000)) == [(0, 1200, 3, 2), (9000, 9000, 1, 1)]
-    too_late = event(1300)
-    assert sessions(too_late, event(9600)) == [(0, 1200, 3, 2), (9000, 9600, 2, 1)]
+    assert sessions(event(0), event(650)) == [(0, 0, 1, 1), (650, 650, 1, 1)]
+    assert sessions(event(300, category=5)) == [(0, 650, 3, 2)]
+    assert sessions(event(9000)) == [(0, 650, 3, 2), (9000, 9000, 1, 1)]
+    out_of_reach = event(700), event(8399), event(8900, ip="b")
+    assert sessions(*out_of_reach, event(8400)) == [(0, 650, 3, 2), (8400, 9000, 2, 1)]
+    assert rows_of(Sessions(spark, output).late.read(), "event_time") == [(700,), (8399,), (8900,)]
+
+
+def test_a_quarantined_clock_closes_no_window_also_after_a_stop(feed, monkeypatch):
+    feed(GuardedWindowCounts, event(10**9, arrival=0), event(700))
+    feed(GuardedWindowCounts, event(701))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="not callable"):
+        patch.setattr(clock_guard, "append_routed", None)
+        feed(GuardedWindowCounts, event(702), event(310), event(10))
+    job = feed(GuardedWindowCounts)
+    assert rows_of(job.routed(), "event_time", "route", "counted_windows") == [
+        (10, "late", 0),
+        (310, "late", 1),
+        *((second, "on_time", 2) for second in (700, 701, 702)),
+        (10**9, "future", 0),
+    ]
+    assert rows_of(job.outputs["future"].read(), "reason") == [("future_dated",)]
+    assert rows_of(job.read(), "window_end", "amount") == [(900, 4), (1200, 3)]
+
+
+def test_the_shared_blocklist_never_repeats_or_overlaps_an_entry(spark, feed, output):
+    def entries_after(*events):
+        feed(SharedListing, *events, blocklist=SharedBlocklist(spark, f"{output}-store"))
+        return rows_of(reader.entries(), "ip", "listed_at", "expires_at", "detector")
+
+    reader = SharedBlocklist(spark, f"{output}-store")
+    slow = [event(301, ip="b", arrival=301 + 20 * step) for step in range(11)]
+    expected = [("a", 5, 605, "arrival"), ("b", 600, 1200, "event_time")]
+    assert entries_after(*[event(1)] * 11, *slow) == expected
+    earlier = [event(299, ip="b", arrival=600 + 20 * step) for step in range(11)]
+    assert entries_after(*earlier) == expected
+    assert [reader.look_up("a", at(second)).count() for second in (4, 5, 604, 605)] == [0, 1, 1, 0]
+
+
+def test_live_detectors_list_an_address_once_between_them(spark, tmp_path, output):
+    inbox, blocklist = Inbox(spark, tmp_path / "events"), SharedBlocklist(spark, f"{output}-store")
+    inbox.add(*[event(15, arrival=1)] * 11)
+    with SharedListing(spark, output, trigger_seconds=0) as job:
+        job.start(inbox.stream(), blocklist).catch_up()
+    assert blocklist.entries().count() == blocklist.look_up("a").count() == 1
 
 
 def test_a_view_that_arrives_after_its_click_still_supports_it(feed):
@@ -97,7 +140,7 @@ def test_live_entries_survive_a_stop(spark, tmp_path, output):
 def test_enforcement_sees_new_entries_and_routes_each_event_once(spark, feed):
     entries = []
 
-    def read_entries():
+    def read_entries(since):
         return frame(spark, entries, BLOCKLIST_ENTRY)
 
     feed(Enforcement, event(1), read_entries=read_entries)
