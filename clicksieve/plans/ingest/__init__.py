@@ -8,23 +8,55 @@ from pyspark.sql import functions as F
 from clicksieve.jobs import loading
 from clicksieve.operators.parsing import is_accepted, parse_lenient
 from clicksieve.reports import delivery
-from clicksieve.sources import archive, synthetic
-from clicksieve.sources.spool import RestoredSpool, read_logs
+from clicksieve.sources import archive
+from clicksieve.sources.spool import SPOOL_PATTERN, RestoredSpool, read_logs
 from clicksieve.sources.topic import FolderTopic
+from clicksieve.storage.files import make_folder
 from clicksieve.storage.tables import publish
 from clicksieve.storage.workspace import new_folder
 from clicksieve.streaming.ingest import Recording, SpoolIngest
 
 
-def ingest_spool_to_topic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def ingest_spool_to_topic(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    pattern: str = SPOOL_PATTERN,
+    delete_consumed: bool = False,
+) -> DataFrame:
     """Publish each line of every matching log file as one message; return what was published."""
     output = output or new_folder(spark)
     topic = FolderTopic(f"{output}/topic")
-    spool = RestoredSpool(archive.read(spark, tables, "log_lines"), output)
+    lines = archive.read(spark, tables, "log_lines")
+    spool = RestoredSpool(lines, output, pattern, delete_consumed)
     SpoolIngest(spark, f"{output}/ingest").start(spool, topic)
     return topic.published(spark).select("file_name", "topic", F.col("msg_value").cast("string"))
 
 
+def drain_spool_folder(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    errors: str | None = None,
+    topic_folder: str | None = None,
+    pattern: str = SPOOL_PATTERN,
+    delete_consumed: bool = True,
+    max_line_bytes: int = 1024,
+) -> DataFrame:
+    """Publish the logs in ``output/spool`` and clean up; return where each log's lines are now.
+
+    A published log is deleted. One that is unreadable or has too long a line moves to ``errors``.
+    """
+    output = output or new_folder(spark)
+    errors, topic = errors or f"{output}/errors", FolderTopic(topic_folder or f"{output}/topic")
+    lines = archive.read(spark, tables, "log_lines")
+    spool = RestoredSpool(lines, output, pattern, delete_consumed, errors, max_line_bytes)
+    make_folder(spark, errors)
+    SpoolIngest(spark, f"{output}/ingest").start(spool, topic)
+    kept = {"spool": read_logs(spark, spool.path), "errors": read_logs(spark, errors)}
+    return delivery.account_for_logs(topic.published(spark), kept)
+
+
 def spooled_lines(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """The lines that a stream watching the spool folder picks up, by the files' names."""
     output = output or new_folder(spark)
@@ -98,16 +130,3 @@ def ingest_reconciliation(spark: SparkSession, tables: str) -> DataFrame:
     """After an interrupted ingest: how much of each log file has reached the topic."""
     lines, messages = archive.read(spark, tables, "log_lines"), archive.topic(tables).read(spark)
     return delivery.reconcile_files(lines, messages)
-
-
-def load_test_traffic(spark: SparkSession, tables: str) -> DataFrame:
-    """Five minutes of load-test traffic in which each reviewed address acts as its review says."""
-    cast = synthetic.Cast(archive.read(spark, tables, "ip_labels"))
-    return cast.perform(synthetic.generate(spark, cast.traffic, cast.last_review))
-
-
-def load_test_stream(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """The traffic of ``load_test_traffic`` as a stream; each run adds the next five minutes."""
-    cast = synthetic.Cast(archive.read(spark, tables, "ip_labels"))
-    events = synthetic.generate_stream(spark, cast.traffic, cast.last_review, seconds_per_batch=300)
-    return Recording(spark, output or new_folder(spark)).start(cast.perform(events)).read()

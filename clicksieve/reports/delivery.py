@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -79,3 +80,21 @@ def reconcile_files(lines: DataFrame, messages: DataFrame) -> DataFrame:
         )
         .withColumn("status", status)
     )
+
+
+def account_for_logs(published: DataFrame, kept: Mapping[str, DataFrame]) -> DataFrame:
+    """Per log: its ``published`` messages, and its lines still in one of the ``kept`` folders.
+
+    ``location`` names that folder, or is ``deleted``.
+    """
+    places = [(None, published), *kept.items()]
+    located = (rows.select("file_name", F.lit(name).alias("folder")) for name, rows in places)
+    return (
+        reduce(DataFrame.union, located)
+        .groupBy("file_name")
+        .agg(
+            F.coalesce(F.max("folder"), F.lit("deleted")).alias("location"),
+            F.count_if(F.isnull("folder")).alias("published"),
+            F.count("folder").alias("kept_lines"),
+        )
+    )

@@ -17,6 +17,7 @@ from clicksieve.storage.files import streamable_path
 
 TABLES = {
     "ad_events": schemas.RECEIVED_EVENT,
+    "unsynced_events": schemas.RECEIVED_EVENT,
     "topic_messages": schemas.MESSAGE,
     "log_lines": schemas.LOG_LINE,
     "event_writes": f"batch_id bigint, {schemas.LABELLED_EVENT}",
@@ -66,9 +67,9 @@ def read_lines(spark: SparkSession, archive: str) -> DataFrame:
     return spread(read(spark, archive, "log_lines"), ["file_name", "line_no"])
 
 
-def topic(archive: str) -> FolderTopic:
+def topic(archive: str, max_batch_bytes: int | None = None) -> FolderTopic:
     """The exported messages, standing in for the broker's topic."""
-    return FolderTopic(table_path(archive, "topic_messages"))
+    return FolderTopic(table_path(archive, "topic_messages"), max_batch_bytes=max_batch_bytes)
 
 
 def read_product_events(spark: SparkSession, archive: str) -> DataFrame:

@@ -6,7 +6,6 @@ rows under any partitioning and after any retry.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.addresses import BOT_NETWORK, USER_NETWORK, id_to_ip
 from clicksieve.functions.times import floor_divide
-from clicksieve.operators.skew import lookup_join, number_rows
 
 # How the two kinds of sender behave: bots roam twice as many categories and mostly click.
 FIRST_CATEGORY = 1000
@@ -66,30 +64,6 @@ def generate_stream(
     return _events(numbers.select(F.col("value").alias("id")), traffic, shifted_start)
 
 
-class Cast:
-    """Reviewed addresses as the senders of generated traffic: bots as bots, people as users.
-
-    A load test then has the real number and kind of keys, and the reviews are its ground truth.
-    """
-
-    def __init__(self, labels: DataFrame, seed: int = 0) -> None:
-        decided = labels.where(F.isnotnull("is_bot"))
-        bots, users, last_review = decided.agg(
-            F.count_if("is_bot"), F.count_if(~F.col("is_bot")), F.max(F.unix_seconds("reviewed_at"))
-        ).first()
-        active_share = Traffic.users_per_second / Traffic.users
-        self.traffic = Traffic(bots, users, math.ceil(users * active_share), seed)
-        self.last_review = last_review or 0
-        numbered = number_rows(decided.select("ip", "is_bot"), "is_bot", "ip")
-        sender = _sender_ip("number", F.col("is_bot"))
-        self._roles = numbered.select(sender.alias("sender"), "ip")
-
-    def perform(self, events: DataFrame) -> DataFrame:
-        """Give the events generated for ``traffic`` the addresses of the cast."""
-        sent = lookup_join(events.withColumnRenamed("ip", "sender"), self._roles, ["sender"])
-        return sent.select(*events.columns)
-
-
 def _events(numbers: DataFrame, traffic: Traffic, start: Column | int) -> DataFrame:
     """Turn the numbers 0, 1, 2, ... into the slots of one second after another."""
     second, slot, slots = F.col("second"), F.col("slot"), max(traffic.slots, 1)

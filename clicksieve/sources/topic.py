@@ -5,6 +5,8 @@ Both give rows in the layout :data:`clicksieve.schemas.MESSAGE`, from the earlie
 
 from __future__ import annotations
 
+import json
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -14,14 +16,15 @@ from pyspark.sql import functions as F
 from clicksieve.operators.skew import spread
 from clicksieve.schemas import MESSAGE
 from clicksieve.storage import files
-from clicksieve.storage.tables import Journal
+from clicksieve.storage.tables import Journal, stage
 
 DEFAULT_TOPIC = "ad-events"
 
 POSITION = ("msg_partition", "msg_offset")
 
 # ``monotonically_increasing_id`` numbers the rows of a partition in its low 33 bits.
-_OFFSETS_PER_BATCH = 2**33
+_ROWS_PER_PARTITION = 2**33
+_NEXT_OFFSETS = "_next_offsets.json"
 
 
 @dataclass(frozen=True)
@@ -70,10 +73,14 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Messages kept as Parquet: an exported topic, or the target of a single publisher."""
+    """Messages kept as Parquet: an exported topic, or the target of a single publisher.
+
+    With ``max_batch_bytes``, a stream takes a backlog in batches of whole files of about that size.
+    """
 
     path: str
     name: str = DEFAULT_TOPIC
+    max_batch_bytes: int | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spread(self._scan(spark), POSITION)
@@ -81,6 +88,8 @@ class FolderTopic:
     def read_stream(self, spark: SparkSession) -> DataFrame:
         """Files that retention removes before they are read are skipped, like lost offsets."""
         reader = spark.readStream.options(recursiveFileLookup=True, ignoreMissingFiles=True)
+        if self.max_batch_bytes is not None:
+            reader = reader.option("maxBytesPerTrigger", self.max_batch_bytes)
         messages = reader.schema(MESSAGE).parquet(files.streamable_path(self.path))
         return spread(messages, POSITION, like=self._scan(spark))
 
@@ -93,11 +102,18 @@ class FolderTopic:
     def publish(self, messages: DataFrame, batch_id: int) -> None:
         """Store each ``msg_value`` and its ``file_name`` exactly once.
 
-        Offsets are unique within a partition, but jump from one batch to the next.
+        Each partition continues from its last offset, so a gap means that messages were lost.
         """
-        row = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
+        spark = messages.sparkSession
+        journal = self._journal(spark)
+        if journal.holds(batch_id):
+            return
+        notes = (journal.note(earlier, _NEXT_OFFSETS) for earlier in reversed(range(batch_id)))
+        starts = next(filter(None, notes), [0])
+        as_array = F.from_json(F.lit(json.dumps(starts)), "array<long>")
+        start = F.zeroifnull(F.get(as_array, F.spark_partition_id()))
         envelope = {
-            "msg_offset": row + batch_id * _OFFSETS_PER_BATCH,
+            "msg_offset": start + F.monotonically_increasing_id() % _ROWS_PER_PARTITION,
             "msg_partition": F.spark_partition_id().cast("long"),
             "topic": F.lit(self.name),
             "msg_key": F.lit(None).cast("binary"),
@@ -105,7 +121,12 @@ class FolderTopic:
             "arrival_time": F.current_timestamp(),
             "timestamp_type": F.lit(1),
         }
-        self._journal(messages.sparkSession).append(messages.withColumns(envelope), batch_id)
+        staged = stage(messages.withColumns(envelope).to(journal.schema), self.path)
+        written = spark.read.schema(journal.schema).parquet(staged).groupBy("msg_partition").count()
+        ends = Counter(dict(enumerate(starts))) + Counter(dict(written.collect()))
+        partitions = range(max(ends, default=0) + 1)
+        journal.write_note(staged, _NEXT_OFFSETS, [ends[partition] for partition in partitions])
+        journal.adopt(staged, batch_id)
 
     def published(self, spark: SparkSession) -> DataFrame:
         """What :meth:`publish` has stored, with the ``file_name`` of each message."""

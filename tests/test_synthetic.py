@@ -6,8 +6,6 @@ import pytest
 
 from clicksieve import DEFAULTS, Rules
 from clicksieve.operators.windows import flagged_windows
-from clicksieve.plans import ingest
-from clicksieve.sources import archive
 from clicksieve.sources.synthetic import Traffic, generate, generate_stream
 from clicksieve.streaming.ingest import Recording
 from tests.builders import START, rows_of, to_pandas
@@ -45,9 +43,6 @@ def test_overlapping_batches_draw_new_events_for_the_same_seconds(spark, output)
     assert rows_of(recorded.distinct(), "event_time") == list(zip([0, 1, 1, 2, 2, 3]))
 
 
-@pytest.mark.slow
-def test_a_load_test_flags_exactly_the_reviewed_bots(spark, tables):
-    traffic = ingest.load_test_traffic(spark, tables)
-    flagged = flagged_windows(traffic, SPREAD_ONLY).select("ip").distinct()
-    assert rows_of(flagged) == rows_of(archive.read_labels(spark, tables).where("is_bot"), "ip")
-    assert rows_of(ingest.load_test_stream(spark, tables)) == rows_of(traffic)
+def test_category_spread_flags_exactly_the_generated_bots(spark):
+    flagged = flagged_windows(generate(spark, Traffic(bots=2), START), SPREAD_ONLY)
+    assert rows_of(flagged.select("ip").distinct()) == [("172.20.0.0",), ("172.20.0.1",)]
