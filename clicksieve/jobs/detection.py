@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clicksieve.config import DAY, DEFAULTS, Settings
 from clicksieve.functions import all_present
 from clicksieve.functions.rules import COUNTS, event_counts, is_bot
-from clicksieve.functions.times import utc_date
+from clicksieve.functions.times import date_slot, utc_date
 from clicksieve.operators.blocklist import entries_from_windows
 from clicksieve.operators.labelling import collapse_copies, mark_panes
 from clicksieve.operators.parsing import is_accepted, parse_lenient
@@ -23,7 +23,8 @@ from clicksieve.operators.windows import (
 )
 from clicksieve.schemas import EVENT_KEY
 from clicksieve.sources.archive import complete_events
-from clicksieve.storage.tables import Journal, latest_rows, publish, publish_routed
+from clicksieve.storage.files import numbered_folders
+from clicksieve.storage.tables import Journal, latest_rows, publish, publish_routed, stage
 from clicksieve.storage.workspace import checkpoint
 
 _EPOCH = dt.date(1970, 1, 1)
@@ -109,10 +110,12 @@ class DailyVerdicts:
         self.loads.append(merged, day, partition_by=["window_date"])
 
     def load_all(self, events: DataFrame) -> None:
-        """Load every arrival date that the events have, in order."""
-        dates = events.select(utc_date("arrival_time")).distinct().collect()
-        for (arrival_date,) in sorted(dates):
-            self.load(events, arrival_date)
+        """Load every arrival date that the events have, in order. They are split in one pass."""
+        spark, arrival_day = events.sparkSession, F.unix_date(utc_date("arrival_time"))
+        by_day = stage(events.withColumn("day", arrival_day), self.loads.path, ["day"])
+        for day in numbered_folders(spark, by_day, "day"):
+            arrived = spark.read.schema(events.schema).parquet(f"{by_day}/day={day}")
+            self.load(arrived, _EPOCH + dt.timedelta(day))
 
     def read(self) -> DataFrame:
         """Each window's verdict now and after the first load that brought it events."""
@@ -123,8 +126,8 @@ class DailyVerdicts:
     def _stored_near(self, members: DataFrame) -> DataFrame:
         stored = self.loads.read()
         if self.loads.batch_ids():
-            dates = members.select(utc_date("window_end")).distinct().collect()
-            stored = stored.where(F.col("window_date").isin([date for (date,) in dates]))
+            slots = members.select(date_slot(utc_date("window_end"))).distinct().collect()
+            stored = stored.where(date_slot("window_date").isin([slot for (slot,) in slots]))
         return latest_rows(stored, WINDOW_KEY)
 
     def _merge(self, added: DataFrame, stored: DataFrame, load_date: Column) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,22 +16,47 @@ from clicksieve.sources.topic import POSITION, Topic
 from clicksieve.storage import tables
 from clicksieve.storage.workspace import checkpoint
 
-_ARCHIVED = (*POSITION, "arrival_time", "event_time", "category_id", "ip", "event_type")
+_ARCHIVED = (
+    "msg_partition bigint, msg_offset bigint, arrival_time timestamp, event_time timestamp, "
+    "category_id int, ip string, event_type string, event_date date"
+)
+_OFFSETS_NOTE = "_offsets.json"
 
 
 def archive_messages(messages: DataFrame, output: str) -> DataFrame:
     """Add the accepted messages to the archive at ``output/events``, split by event date.
 
     A message whose partition and offset are archived already is left out, so loads may overlap.
+    Each load notes its range of offsets, and only those that share one with the new load are read.
     """
-    parsed = parsing.parse_lenient(messages, decode_payload("msg_value"))
-    events = parsed.where(parsing.is_accepted()).select(
-        *_ARCHIVED, utc_date("event_time").alias("event_date")
-    )
-    archive = tables.Journal(messages.sparkSession, f"{output}/events", events.schema)
-    new_events = events.join(archive.read().select(*POSITION), list(POSITION), "left_anti")
-    archive.append(new_events, archive.next_batch_id(), partition_by=["event_date"])
-    return archive.read().select(*_ARCHIVED)
+    archive = tables.Journal(messages.sparkSession, f"{output}/events", _ARCHIVED)
+    load = archive.next_batch_id()
+    spans = messages.groupBy("msg_partition").agg(F.min("msg_offset"), F.max("msg_offset"))
+    ranges = {str(partition): (first, last) for partition, first, last in spans.collect()}
+    archived = archive.read(_overlapping_loads(archive, load, ranges)).select(*POSITION)
+    unseen = messages.join(archived, list(POSITION), "left_anti")
+    parsed = parsing.parse_lenient(unseen, decode_payload("msg_value"))
+    events = parsed.where(parsing.is_accepted()).withColumn("event_date", utc_date("event_time"))
+
+    staged = tables.stage(events.to(archive.schema), archive.path, ["event_date"])
+    reach = archive.note(load - 1, _OFFSETS_NOTE)["reach"] if load else {}
+    reach |= {name: max(last, reach.get(name, last)) for name, (_, last) in ranges.items()}
+    archive.write_note(staged, _OFFSETS_NOTE, {"ranges": ranges, "reach": reach})
+    archive.adopt(staged, load)
+    return archive.read().drop("event_date", "batch_id")
+
+
+def _overlapping_loads(
+    archive: tables.Journal, before: int, ranges: Mapping[str, tuple[int, int]]
+) -> Iterator[int]:
+    """Going back ends where the ``reach`` of all earlier loads lies below the given offsets."""
+    for load in reversed(range(before)):
+        note = archive.note(load, _OFFSETS_NOTE)
+        if all(note["reach"].get(name, first - 1) < first for name, (first, _) in ranges.items()):
+            return
+        pairs = ((ranges[name], note["ranges"][name]) for name in ranges.keys() & note["ranges"])
+        if any(new[0] <= old[1] and old[0] <= new[1] for new, old in pairs):
+            yield load
 
 
 def quarantine_messages(messages: DataFrame, output: str) -> DataFrame:

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.functions.times import plus_seconds
+from clicksieve.functions.times import date_slot, plus_seconds, read_stored_time, utc_date
 from clicksieve.operators import blocklist, event_table
-from clicksieve.storage.tables import current_version, publish, read_table
+from clicksieve.storage.tables import current_version, publish, publish_parts, read_table
+from clicksieve.storage.workspace import checkpoint
 
 
 def create_event_table(initial: DataFrame, output: str, reset: bool = False) -> DataFrame:
@@ -17,20 +18,26 @@ def create_event_table(initial: DataFrame, output: str, reset: bool = False) ->
     """
     spark, path = initial.sparkSession, f"{output}/event_table"
     if reset or current_version(spark, path) is None:
-        publish(initial, path)
+        publish_parts(initial, _day_of_row(), path, keep_others=False)
     return read_table(spark, path)
 
 
 def merge_labels(writes: DataFrame, initial: DataFrame, output: str) -> DataFrame:
     """Merge a run's labelled events into the text table ``output/event_table``.
 
-    The table starts from ``initial`` if it does not exist yet. ``outcome`` tells what this merge
-    did to each row.
+    The table starts from ``initial`` if it does not exist yet. It is stored by date, and only the
+    dates that the run touches are read and written again. ``outcome`` tells what this merge did to
+    each row.
     """
-    path = f"{output}/event_table"
-    updates = event_table.to_text_rows(event_table.current_events(writes))
-    merged = event_table.upsert_text_rows(_stored_or(initial, path), updates)
-    return publish(merged, path, remarks=["outcome"])
+    spark, path = writes.sparkSession, f"{output}/event_table"
+    updates = checkpoint(event_table.to_text_rows(event_table.current_events(writes)))
+    days = {day for (day,) in updates.select(_day_of_row()).distinct().collect()}
+    if current_version(spark, path) is None:
+        create_event_table(initial, output)
+    merged = event_table.upsert_text_rows(read_table(spark, path, lambda day: day in days), updates)
+    rewritten = publish_parts(merged, _day_of_row(), path, remarks=["outcome"])
+    others = read_table(spark, path, lambda day: day not in days)
+    return rewritten.unionByName(others.withColumn("outcome", F.lit("unchanged")))
 
 
 def compact_labels(writes: DataFrame, output: str) -> DataFrame:
@@ -93,6 +100,10 @@ def sweep_blocklist(
     return status
 
 
+def _day_of_row() -> Column:
+    return date_slot(utc_date(read_stored_time("unix_time")))
+
+
 def _stored_or(initial: DataFrame, path: str) -> DataFrame:
     spark = initial.sparkSession
     return read_table(spark, path) if current_version(spark, path) else initial

@@ -13,8 +13,8 @@ from clicksieve.operators.event_table import current_events
 from clicksieve.operators.parsing import parse_strict
 from clicksieve.session import overridden
 from clicksieve.sources.archive import TABLES
-from clicksieve.sources.spool import read_logs, read_numbered_logs
-from clicksieve.storage.tables import read_table
+from clicksieve.sources.spool import RestoredSpool, read_logs, read_numbered_logs
+from clicksieve.storage.tables import Journal, read_table
 from tests.builders import Broker, at, event, events_frame, frame, record, rows_of
 
 
@@ -49,6 +49,23 @@ def test_overlapping_loads_archive_each_message_once(spark, tmp_path, output):
     assert dates == {"event_date=2024-01-01", "event_date=2024-01-02"}
 
 
+def test_a_load_is_compared_only_with_those_it_overlaps(spark, tmp_path, output, monkeypatch):
+    broker, read, compared = Broker(spark, tmp_path / "topic"), Journal.read, []
+
+    def noting_read(journal, batch_ids=None):
+        if batch_ids is not None:
+            compared.append(batch_ids := list(batch_ids))
+        return read(journal, batch_ids)
+
+    monkeypatch.setattr(Journal, "read", noting_read)
+    broker.send(*map(record, range(8)))
+    for first, last in [(0, 1), (5, 6), (2, 3), (3, 7)]:
+        load = broker.topic.read(spark).where(f"msg_offset BETWEEN {first} AND {last}")
+        archived = loading.archive_messages(load, output)
+    assert compared == [[], [], [], [2, 1]]
+    assert rows_of(archived, "msg_offset") == list(zip(range(8)))
+
+
 def test_a_file_with_an_invalid_line_is_refused_whole(spark, logs, output):
     summary = loading.load_valid_files(read_numbered_logs(spark, logs), output)
     assert rows_of(summary) == [
@@ -72,6 +89,15 @@ def test_lines_are_numbered_across_splits(spark, tmp_path):
     assert lines == [("long.log", number, str(number)) for number in range(1, 3001)]
 
 
+def test_lines_are_numbered_across_the_parts_of_a_log(spark, output):
+    rows = [(name, number, str(number)) for name in "ab" for number in range(1, 500)]
+    lines = frame(spark, [(*row, at(0)) for row in rows], schemas.LOG_LINE)
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spool = RestoredSpool(lines, output)
+    assert len(list(Path(spool.path).glob("file_name=a/part-*"))) > 1
+    assert rows_of(read_numbered_logs(spark, spool.path)) == rows
+
+
 def test_exported_logs_parse_back(spark, output):
     events = events_frame(spark, [event(0), event(0), event(-5, "表示 ", "a/b", -1)])
     parsed = parse_strict(loading.export_json_logs(events, output), "line")
@@ -135,6 +161,16 @@ def test_merging_the_same_writes_again_changes_nothing(spark, output):
     assert maintenance.create_event_table(stored.limit(0), output, reset=True).isEmpty()
 
 
+def test_a_merge_rewrites_only_the_days_that_it_touches(spark, output):
+    times = [f"2024-01-0{day} 00:00:00" for day in (1, 2, 3)] + ["no time"]
+    stored = frame(spark, [("a", "1000", time, "view", None) for time in times], schemas.TEXT_EVENT)
+    maintenance.merge_labels(writes_frame(spark, [(1, 0, 300, True)]), stored, output)
+    rewritten = spark.read.parquet(f"{output}/event_table/version=1")
+    assert rows_of(rewritten, "unix_time") == [(times[0],)]
+    table = rows_of(read_table(spark, f"{output}/event_table"), "unix_time", "is_bot")
+    assert table == list(zip(times, ["true", None, None, None]))
+
+
 def test_compaction_keeps_what_readers_see(spark, output):
     versions = [(1, 0, 300, True), (2, 0, 300, None), (1, 0, 600, False), (1, 0, 600, True)]
     writes = writes_frame(spark, versions * 2)
