@@ -8,7 +8,12 @@ from pyspark.sql import functions as F
 
 from clicksieve.config import MINUTE
 from clicksieve.functions.times import floor_time
-from clicksieve.models.training import in_fixed_order, vector
+from clicksieve.models.training import (
+    MOST_ITERATIONS,
+    in_fixed_order,
+    report_unless_converged,
+    vector,
+)
 from clicksieve.operators.windows import measure, tally
 
 TRAITS = ("amount", "click_share", "categories", "peak_minute_events")
@@ -45,10 +50,9 @@ def cluster_addresses(traits: DataFrame, clusters: int = 6, seed: int = 0) -> Da
         (axis - mean) / deviation if deviation else F.lit(0.0)
         for axis, (mean, deviation) in zip(axes, moments)
     )
-    kmeans = KMeans(
-        k=clusters, seed=seed, weightCol="count", predictionCol="cluster_id", maxIter=100, tol=0.003
-    )
-    model = kmeans.fit(points.withColumn("features", point))
+    kmeans = KMeans(k=clusters, seed=seed, weightCol="count", maxIter=MOST_ITERATIONS, tol=0.003)
+    model = kmeans.setPredictionCol("cluster_id").fit(points.withColumn("features", point))
+    report_unless_converged(model, model.summary.numIter)
     return model.transform(traits.withColumn("features", point)).drop("features")
 
 

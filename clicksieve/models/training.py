@@ -15,6 +15,9 @@ from clicksieve.storage.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
+# A fit ends by its tolerance. This only stops one that does not converge, which is then reported.
+MOST_ITERATIONS = 10_000
+
 _EXAMPLES_PER_PARTITION = 50_000
 
 
@@ -41,6 +44,11 @@ def fit_to_findings(
     return estimator.fit(examples.withColumns({"label": label, "features": features}))
 
 
+def report_unless_converged(model: Model, iterations: int) -> None:
+    if iterations >= model.getMaxIter():
+        logger.warning("%s has not converged after %d iterations", type(model).__name__, iterations)
+
+
 def with_bot_score(
     rows: DataFrame, model: ProbabilisticClassificationModel, features: Column
 ) -> DataFrame:

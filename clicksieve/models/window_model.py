@@ -9,29 +9,52 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.functions.rules import MEASURES
-from clicksieve.models.training import fit_to_findings, vector, with_bot_score
+from clicksieve.models.training import (
+    MOST_ITERATIONS,
+    fit_to_findings,
+    report_unless_converged,
+    vector,
+    with_bot_score,
+)
 from clicksieve.operators.skew import lookup_join
 
 
-def fit_window_model(windows: DataFrame, findings: DataFrame) -> LogisticRegressionModel | None:
-    """Fit to the windows of reviewed addresses, each labelled with its address's ``is_bot``.
+def count_windows(windows: DataFrame) -> DataFrame:
+    """How many ``windows`` each address has with each combination of measures."""
+    return windows.groupBy("ip", *MEASURES).agg(F.count("*").alias("windows"))
+
+
+def weighted_examples(counted: DataFrame, findings: DataFrame) -> DataFrame:
+    """The counted windows of reviewed addresses, each labelled with its address's ``is_bot``.
 
     Every address has the same total weight, or the few that never stop would be all the model
     learns. Windows with equal measures are one weighted example, which keeps the fit small.
     """
     decided = findings.where(F.isnotnull("is_bot")).select("ip", "is_bot")
     share = F.col("windows") / F.sum("windows").over(Window.partitionBy("ip"))
-    key = [*MEASURES, "is_bot"]
-    examples = (
-        lookup_join(windows, decided, ["ip"])
-        .groupBy("ip", *key)
-        .agg(F.count("*").alias("windows"))
+    return (
+        lookup_join(counted, decided, ["ip"])
         .withColumn("share", share.cast("decimal(18, 15)"))
-        .groupBy(*key)
+        .groupBy(*MEASURES, "is_bot")
         .agg(F.sum("share").cast("double").alias("weight"))
     )
-    regression = LogisticRegression(weightCol="weight", regParam=0.003, maxIter=25)
-    return fit_to_findings(regression, examples, key, _features())
+
+
+def fit_window_model(examples: DataFrame) -> LogisticRegressionModel | None:
+    regression = LogisticRegression(
+        weightCol="weight", regParam=0.003, maxIter=MOST_ITERATIONS, tol=1e-4
+    )
+    model = fit_to_findings(regression, examples, [*MEASURES, "is_bot"], _features())
+    if model is not None:
+        report_unless_converged(model, model.summary.totalIterations)
+    return model
+
+
+def log_loss(examples: DataFrame, model: LogisticRegressionModel) -> float:
+    """The model's weighted loss in all, which is 0 without examples."""
+    right = F.when(F.col("is_bot"), F.col("bot_score")).otherwise(1 - F.col("bot_score"))
+    loss = F.sum(-F.col("weight") * F.log(F.greatest(right, F.lit(1e-15))))
+    return score_windows(examples, model).agg(loss).first()[0] or 0.0
 
 
 def score_windows(windows: DataFrame, model: LogisticRegressionModel) -> DataFrame:

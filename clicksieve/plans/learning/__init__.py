@@ -6,10 +6,12 @@ import datetime as dt
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clicksieve.config import DAY, DEFAULTS, NOTHING_IS_LATE, Settings
+from clicksieve.config import DAY, DEFAULTS, Settings
 from clicksieve.models import anomaly, classifier, clusters, thresholds, transitions
 from clicksieve.models.labels import split_labels, training_labels
+from clicksieve.models.window_model import count_windows, weighted_examples
 from clicksieve.operators.windows import window_measures, window_verdicts
 from clicksieve.reports.rule_tuning import address_peaks
 from clicksieve.sources.archive import read_events, read_labels, stream_events
@@ -21,6 +23,9 @@ from clicksieve.streaming.scoring import WindowScoring
 # Reviews made on or after this UTC date are kept for testing.
 HELD_OUT_FROM = dt.date(2024, 3, 9)
 
+# A replay that takes a day of events at a time keeps its windows open for as long.
+DAY_BY_DAY = replace(DEFAULTS, lateness=DAY)
+
 
 def bot_classifier(
     spark: SparkSession,
@@ -113,20 +118,26 @@ def stream_model_scoring(
     """Train a window model in batch, then score the stream with it in place of the rules."""
     scoring = WindowScoring(spark, output or new_folder(spark), settings)
     windows = window_measures(read_events(spark, tables), settings.windows)
-    scoring.train(windows, training_labels(read_labels(spark, tables), held_out_from))
-    return scoring.start(stream_events(spark, tables)).read().drop("model_version")
+    findings = training_labels(read_labels(spark, tables), held_out_from)
+    scoring.train(weighted_examples(count_windows(windows), findings))
+    scored = scoring.start(stream_events(spark, tables)).read()
+    # If the reviews suffice for no model, the rules score every window.
+    bot_score = F.coalesce("bot_score", F.col("by_rules").cast("double"))
+    return scored.withColumn("bot_score", bot_score).drop("by_rules", "model_version")
 
 
 def stream_model_refresh(
     spark: SparkSession,
     tables: str,
-    settings: Settings = NOTHING_IS_LATE,
+    settings: Settings = DAY_BY_DAY,
     output: str | None = None,
 ) -> DataFrame:
     """Score the stream with a model that is refitted and swapped in as reviews come in.
 
-    The replay alternates a day of events with a week of reviews. ``model_version`` tells which
-    model gave each window its last score; it is null where the rules stood in.
+    The replay alternates a day of events with a week of reviews, so a review can be learned from
+    before it was made: judge the scores only on the control addresses, which no model has seen. A
+    new model is taken only if it is no worse on those. ``model_version`` tells which one gave each
+    window its last score; before the first there is only the verdict ``by_rules``.
     """
     with WindowScoring(spark, output or new_folder(spark), settings, trigger_seconds=0) as scoring:
         events = Feed.beside(scoring, read_events(spark, tables), "arrival_time", DAY)

@@ -11,8 +11,6 @@ from clicksieve.operators.skew import lookup_join
 from clicksieve.reports.botnets import TARGET, click_links
 from clicksieve.storage.workspace import checkpoint
 
-_VOTING_PASSES = 3
-
 
 def click_bursts(links: DataFrame, min_ips: int = 5, min_surprise: float = 4.0) -> DataFrame:
     """Targets that far more addresses clicked than their category and their span predict.
@@ -50,7 +48,7 @@ def dense_click_blocks(
     figures. ``density`` is the share of the block's address-target pairs that occur.
     """
     links = checkpoint(click_links(events, span))
-    placed = _vote_on_blocks(checkpoint(lookup_join(links, click_bursts(links, min_ips), TARGET)))
+    placed = vote_on_blocks(checkpoint(lookup_join(links, click_bursts(links, min_ips), TARGET)))
 
     activity = links.groupBy("ip").agg(F.count("*").alias("all_targets"))
     bursts = placed.select("block_id", *TARGET, "chance").distinct()
@@ -85,11 +83,14 @@ def dense_click_blocks(
     return lookup_join(members, blocks.drop("links"), ["block_id"])
 
 
-def _vote_on_blocks(links: DataFrame) -> DataFrame:
+def vote_on_blocks(links: DataFrame) -> DataFrame:
     """Add the ``block_id`` of each link's target, by label propagation.
 
     Addresses and targets take turns to join the block that most of their neighbours are in. An
     address that clicks everything has one vote like any other, and so cannot fuse two blocks.
+
+    Passes go on until no target moves. That point is reached, because only one side votes at a
+    time: each move either adds links inside blocks or, on a tie, leads to a greater block id.
     """
 
     def majority(voted: DataFrame, *keys: str) -> DataFrame:
@@ -98,7 +99,10 @@ def _vote_on_blocks(links: DataFrame) -> DataFrame:
         return votes.groupBy(*keys).agg(winner.alias("block_id"))
 
     placed = links.withColumn("block_id", F.xxhash64(*TARGET))
-    for _ in range(_VOTING_PASSES):
-        of_targets = majority(lookup_join(links, majority(placed, "ip"), ["ip"]), *TARGET)
-        placed = checkpoint(lookup_join(links, of_targets, TARGET))
-    return placed
+    while True:
+        ballots = placed.withColumnRenamed("block_id", "left_from")
+        voted = lookup_join(ballots, majority(placed, "ip"), ["ip"])
+        of_targets = checkpoint(majority(voted, *TARGET, "left_from"))
+        if of_targets.where(F.col("block_id") != F.col("left_from")).isEmpty():
+            return placed
+        placed = lookup_join(links, of_targets.drop("left_from"), TARGET)

@@ -2,29 +2,47 @@
 
 from __future__ import annotations
 
+import logging
 from typing import Self
 
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
-from clicksieve.functions.rules import is_bot
-from clicksieve.models.window_model import fit_window_model, score_windows
+from clicksieve.functions.rules import MEASURES, is_bot
+from clicksieve.functions.times import instant, plus_seconds
+from clicksieve.models.window_model import (
+    fit_window_model,
+    log_loss,
+    score_windows,
+    weighted_examples,
+)
 from clicksieve.operators.windows import WINDOW_KEY
 from clicksieve.schemas import IP_LABEL, WINDOW_MEASURES
-from clicksieve.storage.tables import current_version, publish_model
+from clicksieve.storage.tables import current_version, latest_rows, publish_model
+from clicksieve.storage.workspace import checkpoint
 from clicksieve.streaming.events import stream_window_measures
 from clicksieve.streaming.job import StreamJob, record_batch
 
-_SCORE = f"{WINDOW_MEASURES}, bot_score double, model_version int"
+logger = logging.getLogger(__name__)
+
+_SCORE = f"{WINDOW_MEASURES}, by_rules boolean, bot_score double, model_version int"
+
+# One reviewed address in this many is never learned from.
+_CONTROL_ONE_IN = 5
+
+
+def is_control(ip: str = "ip") -> Column:
+    """The addresses on whose reviews a refitted model has to prove itself."""
+    return F.pmod(F.xxhash64(ip), _CONTROL_ONE_IN) == 0
 
 
 class WindowScoring(StreamJob):
     """Upserts a score for every window that changes, by the newest model under ``output/model``.
 
     The model is looked up for each micro-batch, so publishing a new one swaps it in without a
-    restart. Until there is one, the rules score a window 0 or 1 and ``model_version`` is null.
+    restart. Until there is one, a window has only its verdict ``by_rules``, and no ``bot_score``.
     """
 
     def __init__(
@@ -38,6 +56,7 @@ class WindowScoring(StreamJob):
         self.model_path = f"{output}/model"
         self.scores = self._journal("scores", _SCORE)
         self.reviews = self._journal("reviews", IP_LABEL)
+        self.counted = self._journal("counted", f"{WINDOW_MEASURES}, windows bigint")
         self._loaded: tuple[str, LogisticRegressionModel] | None = None
 
     def start(self, events: DataFrame) -> Self:
@@ -46,11 +65,16 @@ class WindowScoring(StreamJob):
         self._each_batch("scores", measures, self._score, mode="update")
         return self
 
-    def train(self, windows: DataFrame, findings: DataFrame) -> None:
-        """Fit a model in batch and publish it, if the findings suffice for one."""
-        model = fit_window_model(windows, findings)
-        if model is not None:
-            publish_model(self.spark, model, self.model_path)
+    def train(self, examples: DataFrame, control: DataFrame | None = None) -> None:
+        """Fit a model and publish it, unless the current one does better on ``control``."""
+        model, (_, current) = fit_window_model(examples), self._current_model()
+        if model is None:
+            return
+        has_rival = current is not None and control is not None
+        if has_rival and log_loss(control, model) > log_loss(control, current):
+            logger.warning("keeping the current model: the new one is worse on held-out reviews")
+            return
+        publish_model(self.spark, model, self.model_path)
 
     def learn_from(self, reviews: DataFrame) -> Self:
         """Start a second stream that refits the model whenever reviews come in."""
@@ -61,20 +85,50 @@ class WindowScoring(StreamJob):
         """Each window's latest score, with the version of the model that gave it."""
         return self.scores.read_latest(WINDOW_KEY).drop("batch_id")
 
-    def _score(self, windows: DataFrame, batch_id: int) -> None:
+    def _current_model(self) -> tuple[int, LogisticRegressionModel] | tuple[None, None]:
         folder = current_version(self.spark, self.model_path)
         if folder is None:
-            version = None
-            scored = windows.withColumn("bot_score", is_bot(self.settings.rules).cast("double"))
-        else:
-            version = int(folder.rpartition("=")[2])
-            if self._loaded is None or self._loaded[0] != folder:
-                self._loaded = folder, LogisticRegressionModel.load(folder)
-            scored = score_windows(windows, self._loaded[1])
-        scored = scored.withColumn("model_version", F.lit(version).cast("int"))
+            return None, None
+        loaded = self._loaded
+        if loaded is None or loaded[0] != folder:
+            loaded = self._loaded = folder, LogisticRegressionModel.load(folder)
+        return int(folder.rpartition("=")[2]), loaded[1]
+
+    def _score(self, windows: DataFrame, batch_id: int) -> None:
+        version, model = self._current_model()
+        unscored = windows.withColumn("bot_score", F.lit(None).cast("double"))
+        scored = (score_windows(windows, model) if model else unscored).withColumns(
+            {"by_rules": is_bot(self.settings.rules), "model_version": F.lit(version).cast("int")}
+        )
         record_batch(self.scores, scored, batch_id)
 
     def _refit(self, reviews: DataFrame, batch_id: int) -> None:
         self.reviews.append(reviews, batch_id)
         newest_finding = F.max_by("is_bot", "reviewed_at").alias("is_bot")
-        self.train(self.read(), self.reviews.read().groupBy("ip").agg(newest_finding))
+        findings = self.reviews.read().groupBy("ip").agg(newest_finding)
+        counted = self._count_windows(batch_id)
+        control = checkpoint(weighted_examples(counted, findings.where(is_control())))
+        self.train(weighted_examples(counted, findings.where(~is_control())), control)
+
+    def _count_windows(self, batch_id: int) -> DataFrame:
+        """Bring the table of counted windows up to date, from the scores since the last refit.
+
+        An open window keeps its end, to be replaced when it changes. Closed ones merge into counts.
+        """
+        read_through = self.counted.horizon(batch_id - 1)
+        unread = range(0 if read_through is None else read_through + 1, self.scores.newest() + 1)
+        known = self.counted.read([batch_id - 1] if batch_id else [])
+        changed = latest_rows(self.scores.read(unread), WINDOW_KEY).withColumn("windows", F.lit(1))
+        end, lateness = F.col("window_end"), self.settings.lateness
+        if unread and lateness is not None:
+            (last_end,) = known.agg(F.max(F.unix_micros(end))).first()
+            closing = plus_seconds(instant(last_end), -self.settings.windows.length - lateness)
+            end = F.when(closing.isNull() | (end > closing), end)
+        counted = (
+            known.join(changed, list(WINDOW_KEY), "left_anti")
+            .unionByName(changed.select(*known.columns))
+            .groupBy("ip", end.alias("window_end"), *MEASURES)
+            .agg(F.sum("windows").alias("windows"))
+        )
+        self.counted.append(counted, batch_id, horizon=unread.stop - 1)
+        return self.counted.read([batch_id])

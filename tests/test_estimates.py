@@ -14,8 +14,9 @@ from clicksieve.operators.labelling import mark_bot_events
 from clicksieve.plans import blocklist, investigation, measures, streams, tuning
 from clicksieve.reports.offenders import review_sample
 from clicksieve.sources import archive
-from clicksieve.storage.tables import publish
+from clicksieve.storage.tables import publish, read_table
 from clicksieve.streaming.events import HeavyAddresses
+from tests.awkward_archive import write_archive
 from tests.builders import Inbox, event, rows_of, to_pandas
 
 
@@ -62,6 +63,14 @@ def test_category_reach(spark, tables, events):
         assert (error <= np.where(truth == 0, 0, np.maximum(0.05 * truth, 2))).all()
 
 
+def test_a_stored_summary_stays_small_however_many_addresses_it_counts(spark, tmp_path, output):
+    tables = write_archive(tmp_path, {"ad_events": [event(0, ip=str(n)) for n in range(60_000)]})
+    reach = investigation.approx_category_reach(spark, tables, output=output)
+    [summary] = read_table(spark, f"{output}/daily_reach").collect()
+    assert len(summary.ips) + len(summary.bot_ips) < 9000
+    assert reach.first().ips == pytest.approx(60_000, rel=0.05)
+
+
 @pytest.mark.slow
 def test_heavy_addresses(spark, tables, events):
     found = to_pandas(streams.approx_heavy_ips(spark, tables))

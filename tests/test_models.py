@@ -9,14 +9,18 @@ from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
 from clicksieve import Rules, Settings
+from clicksieve.config import NOTHING_IS_LATE
 from clicksieve.models import anomaly, classifier, clusters
 from clicksieve.models.labels import HELD_OUT, split_labels
 from clicksieve.models.window_model import score_windows
 from clicksieve.operators.windows import window_verdicts
 from clicksieve.plans import learning, measures
+from clicksieve.schemas import IP_LABEL
 from clicksieve.sources import archive
 from clicksieve.storage.tables import read_table, require_version
-from tests.builders import event, events_frame, rows_of, to_pandas
+from clicksieve.streaming.scoring import WindowScoring, is_control
+from tests.awkward_archive import write_archive
+from tests.builders import Inbox, at, event, events_frame, frame, rows_of, to_pandas
 
 WINDOW_COLUMNS = ("ip", "window_end", "amount", "clicks", "views", "categories")
 
@@ -94,9 +98,10 @@ def test_identical_addresses_share_a_cluster(spark):
 
 
 @pytest.mark.slow
-def test_anomaly_scores_are_mahalanobis_distances(spark, tables):
+def test_anomaly_scores_are_mahalanobis_distances(spark, tables, output):
     windows = to_pandas(measures.window_verdicts(spark, tables))
-    scored = windows.merge(to_pandas(learning.window_anomaly_scores(spark, tables)), how="outer")
+    scores = learning.window_anomaly_scores(spark, tables, output=output)
+    scored = windows.merge(to_pandas(scores), how="outer")
     points = np.log(np.column_stack([scored.clicks + 1, scored.views + 1, scored.categories]))
     ordinary = points[~scored.is_bot]
     centred = points - ordinary.mean(axis=0)
@@ -104,6 +109,10 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, tables):
     assert len(scored) == len(windows)
     np.testing.assert_allclose(scored.anomaly_score, expected, rtol=1e-8)
 
+    [shape] = read_table(spark, f"{output}/shape").collect()
+    np.testing.assert_allclose(shape.mean, ordinary.mean(axis=0))
+    np.testing.assert_allclose(shape.covariance, np.cov(ordinary.T, bias=True))
+
 
 @pytest.mark.parametrize(
     "rows",
@@ -126,9 +135,51 @@ def test_streamed_scores_equal_batch_scores(spark, tables, labels, output):
 
 
 @pytest.mark.slow
-def test_new_models_are_swapped_in_while_counting_goes_on(spark, tables):
-    scores = learning.stream_model_refresh(spark, tables)
+def test_new_models_are_swapped_in_while_counting_goes_on(spark, tables, labels):
+    scores = learning.stream_model_refresh(spark, tables, NOTHING_IS_LATE)
     windows = measures.window_verdicts(spark, tables)
-    assert rows_of(scores, *WINDOW_COLUMNS) == rows_of(windows, *WINDOW_COLUMNS)
-    assert rows_of(scores.select("model_version").distinct()) == [(0,), (1,), (None,)]
-    assert to_pandas(scores).bot_score.between(0, 1).all()
+    expected = rows_of(windows, *WINDOW_COLUMNS, "is_bot")
+    assert rows_of(scores, *WINDOW_COLUMNS, "by_rules") == expected
+    scored = to_pandas(scores)
+    assert list(scored.bot_score.isna()) == list(scored.model_version.isna())
+    assert scored.model_version.nunique(dropna=False) >= 2
+
+    unseen = labels.where(is_control()).withColumn("label_use", F.lit(HELD_OUT))
+    assert held_out_auc(scored.dropna(), unseen) >= 0.75
+
+
+def test_a_model_that_is_worse_on_held_out_reviews_is_not_published(spark, output):
+    rows = [(1, 0, 1, 1, False, 1.0), (50, 40, 10, 9, True, 1.0)]
+    layout = "amount long, clicks long, views long, categories int, is_bot boolean, weight double"
+    sound = frame(spark, rows, layout)
+    scoring = WindowScoring(spark, output)
+    for examples in (sound, sound.withColumn("is_bot", ~F.col("is_bot"))):
+        scoring.train(examples, control=sound)
+        assert require_version(spark, scoring.model_path).endswith("version=0")
+
+
+def test_refits_keep_a_running_count_in_which_closed_windows_merge(spark, tmp_path, output):
+    events = Inbox(spark, tmp_path / "events")
+    reviews = Inbox(spark, tmp_path / "reviews", IP_LABEL)
+    for seconds in ([0, 3000, 6000], [6001]):
+        events.add(*map(event, seconds))
+        reviews.add(("a", True, at(0)))
+        scoring = WindowScoring(spark, output).start(events.stream()).learn_from(reviews.stream())
+    counted = rows_of(scoring.counted.read([1]), "window_end", "amount", "windows")
+    assert counted == [(6300, 2, 1), (6600, 2, 1), (None, 1, 4)]
+
+
+def test_a_fit_that_runs_out_of_iterations_is_reported(spark, monkeypatch, caplog):
+    rows = [event(0, ip=str(n)) for n in range(30) for _ in range(n)]
+    monkeypatch.setattr(clusters, "MOST_ITERATIONS", 1)
+    clusters.cluster_addresses(clusters.address_traits(events_frame(spark, rows)))
+    assert "has not converged" in caplog.text
+
+
+def test_the_moves_of_people_are_saved(spark, tmp_path, output):
+    visits = {"person": [1, 2, 1, 2], "bot": [7, 8]}
+    events = [event(n, ip=ip, category=c) for ip in visits for n, c in enumerate(visits[ip])]
+    reviews = [(ip, ip == "bot", at(0)) for ip in visits]
+    tables = write_archive(tmp_path, {"ad_events": events, "ip_labels": reviews})
+    learning.category_transition_model(spark, tables, output)
+    assert rows_of(read_table(spark, f"{output}/move_counts")) == [(1, 2, 2), (2, 1, 1)]
