@@ -81,3 +81,10 @@ def upsert_text_rows(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return old.join(updates, list(TEXT_KEY), "full").select(
         *TEXT_KEY, verdict.alias("is_bot"), outcome.alias("outcome")
     )
+
+
+def compare_text_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per key of either table: both verdicts, and whether the key was ``dropped``."""
+    old = before.withColumnRenamed("is_bot", "is_bot_before")
+    new = after.withColumnRenamed("is_bot", "is_bot_after").withColumn("dropped", F.lit(False))
+    return old.join(new, list(TEXT_KEY), "full").fillna({"dropped": True})

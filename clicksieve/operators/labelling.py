@@ -55,16 +55,35 @@ def mark_panes(rows: DataFrame, flagged: DataFrame, windows: Windows) -> DataFra
     return marked.withColumn("is_bot", F.isnotnull("is_bot"))
 
 
-def window_members(events: DataFrame, windows: Windows) -> DataFrame:
-    """Per ``ip`` and window: ``amount`` and the sorted list of its ``members``, repeats included.
+def flagged_members(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The rows of :func:`label_events` that are flagged. No other event is copied."""
+    windows = settings.windows
+    flagged = flagged_windows(events, settings).select(*WINDOW_KEY)
+    panes = flagged.withColumn("pane", explode_panes("window_end", windows))
+    return _join_by_pane(events.select(*EVENT_KEY), panes, windows, "inner")
+
 
-    Copies of an event travel as one counted row, but a result row is as large as its window.
+def window_members(events: DataFrame, windows: Windows, part_size: int = 10_000) -> DataFrame:
+    """Per ``ip``, window and ``part``: ``amount``, and sorted ``members`` with their ``copies``.
+
+    A window with more than ``part_size`` distinct events is dealt by hash into ``parts`` of about
+    that size, numbered from 0, so that no row and no task grows with a hot address.
     """
-    return _list_members(_member_runs(events, windows))
+    runs = _member_runs(events, windows)
+    parts = runs.groupBy(*WINDOW_KEY).agg(F.ceil(F.count("*") / part_size).alias("parts"))
+    return (
+        lookup_join(runs, parts.where(F.col("parts") > 1), WINDOW_KEY, "left")
+        .fillna({"parts": 1})
+        .groupBy(*WINDOW_KEY, F.pmod(F.xxhash64(*EVENT_KEY), "parts").alias("part"), "parts")
+        .agg(F.sum("copies").alias("amount"), _sorted_runs().alias("members"))
+    )
 
 
 def window_evidence(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """:func:`window_members` of the flagged windows. See also :func:`paged_evidence`."""
+    """Per flagged window: ``amount`` and the sorted list of its ``members``, repeats included.
+
+    A result row is as large as its window. See also :func:`paged_evidence`.
+    """
     return _list_members(_flagged_runs(events, settings))
 
 
@@ -106,6 +125,8 @@ def _list_members(runs: DataFrame) -> DataFrame:
     )
 
 
-def _join_by_pane(rows: DataFrame, panes: DataFrame, windows: Windows) -> DataFrame:
+def _join_by_pane(
+    rows: DataFrame, panes: DataFrame, windows: Windows, how: str = "left"
+) -> DataFrame:
     in_panes = rows.withColumn("pane", pane_of("event_time", windows))
-    return lookup_join(in_panes, panes, ["ip", "pane"], "left").drop("pane")
+    return lookup_join(in_panes, panes, ["ip", "pane"], how).drop("pane")

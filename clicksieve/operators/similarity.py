@@ -13,12 +13,14 @@ Pairing all addresses that share an item would be quadratic in the busiest item.
    are at least as similar in one segment, so no task ever holds a whole set.
 5. Every candidate pair is verified on the full sets.
 
-No address, item or candidate is capped.
+No address, item or candidate is capped. Where addresses draw on few items, though, none is rare
+and candidates grow faster than the input. :func:`likely_similar_sets` is for that case.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -32,6 +34,7 @@ from clicksieve.storage.workspace import checkpoint
 
 _ITEMS_PER_CELL = 8
 _CELLS_PER_SEGMENT = 32
+_HASHES_PER_BAND = 5
 
 
 @dataclass(frozen=True)
@@ -76,6 +79,51 @@ def similar_sets(
     Two sets are similar if both have ``min_size`` items and they share ``min_shared``, making up
     at least ``threshold`` of their union. ``crowded_above`` changes the cost, never the result.
     """
+
+    def by_prefix(searched: DataFrame) -> DataFrame:
+        ranked = _rank_in_segments(searched, item, threshold, crowded_above)
+        return _signatures(ranked, threshold, min_shared)
+
+    return _search(rows, item, threshold, min_shared, min_size, by_prefix)
+
+
+def likely_similar_sets(
+    rows: DataFrame,
+    item: Sequence[str],
+    threshold: Fraction,
+    min_size: int = 2,
+    miss_chance: float = 0.001,
+) -> SimilarSets:
+    """Like :func:`similar_sets`, but sets meet on MinHash bands, as unrelated ones hardly do.
+
+    Every reported pair is verified. One at the threshold is missed with about ``miss_chance``, and
+    one above it far more rarely.
+    """
+    band_agrees = min(float(threshold) ** _HASHES_PER_BAND, 1 - miss_chance)
+    bands = math.ceil(math.log(miss_chance) / math.log1p(-band_agrees))
+
+    def by_band(searched: DataFrame) -> DataFrame:
+        least = [F.min(F.xxhash64("token", F.lit(n))) for n in range(bands * _HASHES_PER_BAND)]
+        signatures = (F.xxhash64(*least[band::bands]) for band in range(bands))
+        return (
+            searched.withColumn("token", F.xxhash64(*item))
+            .groupBy("ip", "size")
+            .agg(F.array(*signatures).alias("bands"))
+            .select("ip", "size", F.explode("bands").alias("signature"))
+            .withColumns({"segment_size": F.col("size"), "indexed": F.lit(True)})
+        )
+
+    return _search(rows, item, threshold, 2, min_size, by_band)
+
+
+def _search(
+    rows: DataFrame,
+    item: Sequence[str],
+    threshold: Fraction,
+    min_shared: int,
+    min_size: int,
+    sign: Callable[[DataFrame], DataFrame],
+) -> SimilarSets:
     if not 0 < threshold <= 1 or min_shared < 2:
         raise ValueError("threshold must lie in (0, 1] and min_shared be at least 2")
     members = rows.select("ip", *item).where(all_present(["ip", *item])).distinct()
@@ -87,8 +135,7 @@ def similar_sets(
     groups = membership.where(F.col("ip") == F.col("group"))
     # Items that nobody else holds only count towards sizes. They rank first, as the rarest.
     searched = lookup_join(members, groups.select("ip", "size"), ["ip"])
-    ranked = _rank_in_segments(searched, item, threshold, crowded_above)
-    signatures = checkpoint(_signatures(ranked, threshold, min_shared))
+    signatures = checkpoint(sign(searched))
 
     shared_items = members.where(F.isnotnull("holders")).select("ip", *item)
     overlaps = _count_shared(_candidates(signatures, threshold), shared_items, item)

@@ -127,21 +127,6 @@ def top_per_group(
     )
 
 
-def number_rows(rows: DataFrame, group: str, key: str) -> DataFrame:
-    """Add ``number``, counting the rows of each group from 0 without sorting a group as a whole.
-
-    Rows are numbered within salted buckets, and each bucket starts where the one before it ends.
-    """
-    salted = rows.withColumn("_salt", _salt(rows, key))
-    rows_before = F.sum("count").over(Window.partitionBy(group).orderBy("_salt")) - F.col("count")
-    buckets = salted.groupBy(group, "_salt").count()
-    starts = buckets.select(group, "_salt", rows_before.alias("_start"))
-    in_bucket = F.row_number().over(Window.partitionBy(group, "_salt").orderBy(key)) - 1
-    return salted.join(starts, [group, "_salt"]).select(
-        *rows.columns, (F.col("_start") + in_bucket).alias("number")
-    )
-
-
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = 100_000) -> DataFrame:
     """Turn each row back into ``copies`` rows, spreading a huge count over many tasks."""
     starts = F.sequence(F.lit(0).cast("long"), F.col(copies) - 1, F.lit(chunk).cast("long"))

@@ -30,7 +30,7 @@ def label_events(spark: SparkSession, tables: str, settings: Settings = DEFAULTS
 
 def bots_only(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The labelled events of flagged windows, which are what the blocklist is offered."""
-    return label_events(spark, tables, settings).where("is_bot").drop("is_bot")
+    return labelling.flagged_members(read_events(spark, tables), settings)
 
 
 def bot_window_evidence(
@@ -50,7 +50,7 @@ def bot_evidence_pages(
 def collect_window_events(
     spark: SparkSession, tables: str, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """One record per address and window with all its events, flagged or not."""
+    """All events of each address and window, flagged or not, in records of bounded size."""
     return labelling.window_members(read_events(spark, tables), settings.windows)
 
 

@@ -1,20 +1,25 @@
 """What a blocklist would have achieved on archived traffic.
 
-Both reports replay each address's timeline, which has one row per detection and one per pane of
-traffic. Entries begin and end on pane boundaries, so a pane is covered whole or not at all.
+Both reports replay each address's detections to find its entries, and then sum its traffic under
+them. Entries begin and end on pane boundaries, so a pane is covered whole or not at all.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, MINUTE, Settings, Windows
 from clicksieve.functions import bit
-from clicksieve.functions.rules import event_counts, is_bot, sum_where, sums
-from clicksieve.functions.times import MICROS_PER_SECOND, floor_divide, seconds_between
+from clicksieve.functions.rules import event_counts, is_bot, sums
+from clicksieve.functions.times import (
+    MICROS_PER_SECOND,
+    floor_divide,
+    plus_seconds,
+    seconds_between,
+)
 from clicksieve.operators.blocklist import replay_listings
 from clicksieve.operators.skew import lookup_join
 from clicksieve.operators.windows import (
@@ -42,18 +47,17 @@ def ttl_sweep(
         _require_whole_panes(minutes * MINUTE, settings.windows)
     grid = Grid(["ttl_minutes"], zip(ttl_minutes))
     offers = flagged_windows(events, settings).select(*WINDOW_KEY, F.lit(1).alias("offer"))
-    timelines = grid.expand(_timeline(offers, events, settings.windows))
+    ttl = F.col("ttl_minutes") * MINUTE
+    timelines = grid.expand(offers.withColumnRenamed("window_end", "time"))
+    walked = replay_listings(timelines, ttl, keys=["ip", "ttl_minutes"])
     totals = (
-        replay_listings(timelines, F.col("ttl_minutes") * MINUTE, keys=["ip", "ttl_minutes"])
-        .where(F.isnotnull("listed_at"))
-        .groupBy("ttl_minutes", "ip", "listed_at")
-        .agg(*sums("amount", "clicks"))
+        _entries_with_traffic(walked, ttl, events, settings.windows)
         .groupBy("ttl_minutes")
         .agg(
             F.count("*").alias("entries"),
             F.sum("amount").alias("covered_events"),
             F.sum("clicks").alias("covered_clicks"),
-            F.count_if(F.isnull("amount")).alias("idle_entries"),
+            F.count_if(F.col("amount") == 0).alias("idle_entries"),
         )
     )
     return grid.complete(totals)
@@ -89,32 +93,46 @@ def enforcement_backtest(events: DataFrame, settings: Settings = DEFAULTS) -> Da
     def flagged_on_open_panes(verdicts: int, idle_micros: int) -> bool:
         return bool(verdicts >> min(idle_micros // pane_micros, panes) & 1)
 
-    blocked = F.isnotnull("listed_at")
-    made_entry = (F.col("offer") != 0) & (F.col("time") == F.col("listed_at"))
+    timeline = offers.withColumnRenamed("window_end", "time")
+    walked = replay_listings(timeline, ttl, accepts=flagged_on_open_panes)
     return (
-        replay_listings(_timeline(offers, events, windows), ttl, accepts=flagged_on_open_panes)
+        _entries_with_traffic(walked, ttl, events, windows)
         .groupBy("ip")
         .agg(
-            F.count_if(made_entry).alias("entries"),
+            F.count("*").alias("entries"),
             F.min("listed_at").alias("first_listed_at"),
             F.max("listed_at").alias("last_listed_at"),
-            sum_where(blocked, "amount").alias("blocked_events"),
-            sum_where(~blocked, "amount").alias("allowed_events"),
+            F.sum("amount").alias("blocked_events"),
+            (F.max("all_events") - F.sum("amount")).alias("allowed_events"),
         )
-        .where(F.col("entries") > 0)
     )
 
 
-def _timeline(offers: DataFrame, events: DataFrame, windows: Windows) -> DataFrame:
-    """The offers at their windows' ends, and the traffic per pane of the addresses they name."""
-    offers = checkpoint(offers.withColumnRenamed("window_end", "time"))
-    traffic = (
-        events.groupBy("ip", pane_of("event_time", windows).alias("time"))
-        .agg(*event_counts())
-        .select("ip", "time", "amount", "clicks", F.lit(0).alias("offer"))
+def _entries_with_traffic(
+    walked: DataFrame, ttl: Column | int, events: DataFrame, windows: Windows
+) -> DataFrame:
+    """The entries of walked offers, with ``amount`` and ``clicks`` under each, and ``all_events``.
+
+    What an entry covers is the difference between the address's running totals at its two ends.
+    So the traffic is summed once, however many lifetimes are compared.
+    """
+    entries = checkpoint(walked.where(F.col("time") == F.col("listed_at")).drop("time", "offer"))
+    panes = events.groupBy("ip", pane_of("event_time", windows).alias("time")).agg(*event_counts())
+    traffic = lookup_join(panes, entries.select("ip").distinct(), ["ip"])
+    both_ends = F.posexplode(F.array("listed_at", plus_seconds("listed_at", ttl)))
+    ends = entries.select("*", both_ends.alias("is_expiry", "time"))
+
+    so_far = Window.partitionBy("ip").orderBy("time", F.asc_nulls_last("is_expiry"))
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sign = 2 * F.col("is_expiry") - 1
+    signed = {name: sign * F.zeroifnull(F.sum(name).over(so_far)) for name in ("amount", "clicks")}
+    return (
+        ends.unionByName(traffic, allowMissingColumns=True)
+        .withColumns({**signed, "all_events": F.sum("amount").over(whole)})
+        .where(F.isnotnull("is_expiry"))
+        .groupBy(*entries.columns, "all_events")
+        .agg(*sums(*signed))
     )
-    traffic = lookup_join(traffic, offers.select("ip").distinct(), ["ip"])
-    return traffic.unionByName(offers, allowMissingColumns=True)
 
 
 def _require_whole_panes(ttl: int, windows: Windows) -> None:

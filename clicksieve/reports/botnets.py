@@ -11,7 +11,7 @@ from clicksieve.config import HOUR, MINUTE
 from clicksieve.functions.rules import is_click
 from clicksieve.functions.times import floor_time
 from clicksieve.operators.graph import connected_components
-from clicksieve.operators.similarity import SimilarSets, similar_sets
+from clicksieve.operators.similarity import SimilarSets, likely_similar_sets, similar_sets
 from clicksieve.operators.skew import lookup_join
 from clicksieve.storage.workspace import checkpoint
 
@@ -65,7 +65,7 @@ def lookalike_pairs(
 ) -> DataFrame:
     """Pairs of addresses that visit nearly the same categories in the same hours."""
     visits = events.withColumn("hour", floor_time("event_time", HOUR))
-    similar = similar_sets(visits, ["hour", "category_id"], threshold, min_size=min_footprint)
+    similar = likely_similar_sets(visits, ["hour", "category_id"], threshold, min_footprint)
     return similar.pairs().select("ip_a", "ip_b", "similarity")
 
 

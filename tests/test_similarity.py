@@ -6,9 +6,10 @@ from fractions import Fraction
 
 import pytest
 
+from clicksieve.operators import similarity
 from clicksieve.operators.graph import connected_components
-from clicksieve.operators.similarity import similar_sets
-from clicksieve.reports.click_farms import dense_click_blocks
+from clicksieve.operators.similarity import likely_similar_sets, similar_sets
+from clicksieve.reports.click_farms import dense_click_blocks, vote_on_blocks
 from tests.builders import event, events_frame, frame, rows_of
 
 
@@ -41,6 +42,24 @@ def test_search_equals_comparing_all_pairs(spark, sets, threshold, crowded_above
     assert rows_of(found.pairs().drop("similarity")) == expected
 
 
+def test_bands_keep_candidates_in_proportion_where_no_item_is_rare(spark, monkeypatch):
+    count_shared, candidates = similarity._count_shared, []
+
+    def counting(pairs, *arguments):
+        candidates.append(pairs.count())
+        return count_shared(pairs, *arguments)
+
+    monkeypatch.setattr(similarity, "_count_shared", counting)
+    for addresses in (250, 16_000):
+        # Each two addresses draw the same 20 of 1000 skewed items, and have one more of their own.
+        drawn = "int(pow(pmod(xxhash64(id div 42, id % 21), 10000) / 10000, 2) * 1000)"
+        rows = spark.range(21 * addresses).selectExpr(
+            "string(id div 21) AS ip", f"if(id % 21 = 0, -1 - id, {drawn}) AS item"
+        )
+        assert likely_similar_sets(rows, ["item"], Fraction(7, 10)).links.count() == addresses / 2
+    assert candidates[1] < 1.5 * 64 * candidates[0]
+
+
 def test_clones_are_searched_as_one_set(spark):
     clones = spark.range(6 * 20_000).selectExpr("string(id div 6) AS ip", "id % 6 AS item")
     found = similar_sets(clones, ["item"], Fraction(1, 2), min_shared=5)
@@ -72,6 +91,12 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     assert rows_of(connected_components(frame(spark, edges, "a int, b int"))) == expected
 
 
+def test_voting_goes_on_until_another_pass_would_change_nothing(spark):
+    links = [(f"{ip}", category, 0) for ip in range(24) for category in (ip, ip + 1)]
+    placed = vote_on_blocks(frame(spark, links, "ip string, category_id int, span int"))
+    assert placed.select("block_id").distinct().count() == 1
+
+
 def test_planted_click_farms_are_found_behind_their_cover(spark):
     draw = random.Random(0)
     farms = [{f"farm {farm} member {member}" for member in range(15)} for farm in range(2)]

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from clicksieve import DEFAULTS
+from clicksieve import DEFAULTS, Windows
 from clicksieve.operators import skew, windows
+from clicksieve.operators.labelling import window_members
 from clicksieve.session import overridden
 from clicksieve.sources import archive
-from tests.builders import rows_of
+from tests.builders import event, events_frame, rows_of
 
 
 def explained(result, capsys) -> str:
@@ -63,11 +65,15 @@ def test_leaders_and_totals_are_those_of_the_whole_group(spark):
     ]
 
 
-def test_row_numbers_have_no_gaps(spark):
-    rows = spark.range(103).withColumn("group", F.col("id") > 2)
-    numbered = skew.number_rows(rows, "group", "id")
-    expected = [(False, n) for n in range(3)] + [(True, n) for n in range(100)]
-    assert rows_of(numbered, "group", "number") == expected
+def test_a_hot_window_comes_back_whole_in_small_parts(spark):
+    rows = [event(0, category=n) for n in range(2000)] + [event(1)] * 5000 + [event(0, ip="b")]
+    parts = window_members(events_frame(spark, rows), Windows(60, 60), part_size=100).collect()
+    assert sorted((part.ip, part.part, part.parts) for part in parts) == [
+        *(("a", number, 21) for number in range(21)),
+        ("b", 0, 1),
+    ]
+    assert max(len(part.members) for part in parts) < 150
+    assert sum(member.copies for part in parts for member in part.members) == len(rows)
 
 
 def test_a_hot_address_shrinks_to_a_few_tallies(spark):
@@ -81,6 +87,7 @@ def test_a_hot_address_shrinks_to_a_few_tallies(spark):
     assert rows_of(windows.window_verdicts(events), "amount", "categories") == [(200_000, 400)] * 2
 
 
+@pytest.mark.slow
 def test_filters_and_columns_reach_the_scan(spark, tables, capsys):
     plan = explained(windows.window_verdicts(archive.read_events(spark, tables)), capsys)
     assert "PushedFilters: [IsNotNull(ip), IsNotNull(event_time)" in plan
