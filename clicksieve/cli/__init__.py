@@ -13,11 +13,13 @@ from clicksieve.cli import commands
 from clicksieve.cli.options import (
     add_pairs,
     common_options,
+    event_store_options,
     live_options,
     logs_option,
     output_option,
     settings_options,
     spool_options,
+    store_options,
     tables_option,
     topic_options,
 )
@@ -77,25 +79,31 @@ def _parser() -> Parser:
 
     add(commands.ingest, spool_options, topic_options, output_option, live_options)
 
-    options = add(commands.detect, topic_options, *stream_options)
+    options = add(commands.detect, topic_options, store_options, *stream_options)
     options.add_argument("--method", choices=METHODS, default=ByEventTime.name)
-    options.add_argument("--reset", action="store_true", help="start empty and replay the topic")
     options.add_argument(
         "--set-aside-invalid", action="store_true", help="strict methods: go on after a bad record"
     )
-    options.add_argument(
-        "--cassandra", nargs=2, metavar=("KEYSPACE", "TABLE"), help="also upsert the events there"
-    )
 
-    add(commands.deploy, spool_options, topic_options, *stream_options)
+    add(commands.deploy, spool_options, topic_options, store_options, *stream_options)
     add(commands.health, topic_options, *stream_options)
 
     options = add(commands.follow, *stream_options)
     options.add_argument("stream", choices=commands.FOLLOWERS)
     options.add_argument("--detector", required=True, help="output folder of a detector")
 
+    options = add(commands.share_blocklist, *stream_options)
+    options.add_argument("--detector", required=True, help="output folder of a detector")
+    options.add_argument("--store", required=True, help="folder of the shared blocklist")
+
+    options = add(commands.look_up)
+    options.add_argument("ip")
+    options.add_argument("--store", required=True, help="folder of the shared blocklist")
+    options.add_argument("--at", type=dt.datetime.fromisoformat, help="a time other than now")
+
     add(commands.show, output_option).add_argument("view", choices=commands.DETECTOR_VIEWS)
     add(commands.compact, output_option)
+    add(commands.backfill, output_option, event_store_options)
     add(commands.detect_logs, logs_option, output_option, settings_options)
 
     options = add(commands.validate_logs, logs_option, output_option)

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 import inspect
+import json
 import time
 from argparse import Namespace as Arguments
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clicksieve.cli.options import settings_from, topic_from, trigger_from
+from clicksieve.cli.options import (
+    blocklist_store_from,
+    event_store_from,
+    settings_from,
+    spool_from,
+    topic_from,
+    trigger_from,
+)
 from clicksieve.config import DEFAULTS, MINUTE
 from clicksieve.jobs.detection import DailyVerdicts, detect_in_logs
 from clicksieve.jobs.loading import load_valid_files
 from clicksieve.models import classifier
 from clicksieve.plans import catalog
 from clicksieve.sources import archive, spool, synthetic
-from clicksieve.storage.external import cassandra_store
 from clicksieve.storage.workspace import new_folder
 from clicksieve.streaming.blocklist import Enforcement
 from clicksieve.streaming.clicks import ClickMatching
+from clicksieve.streaming.clock_guard import GuardedWindowCounts
 from clicksieve.streaming.deployment import run_deployment
 from clicksieve.streaming.detector import Detector
 from clicksieve.streaming.events import (
@@ -32,6 +40,7 @@ from clicksieve.streaming.ingest import IngestHealth, LogWriter, SpoolIngest
 from clicksieve.streaming.methods import METHODS
 from clicksieve.streaming.scoring import WindowScoring
 from clicksieve.streaming.sessions import Sessions
+from clicksieve.streaming.shared_blocklist import SharedBlocklist, SharedListing
 
 # Seconds between two looks at the spool folder, and between two generated logs.
 SPOOL_PERIOD = 2
@@ -43,11 +52,13 @@ DETECTOR_VIEWS: dict[str, Callable[[Detector], DataFrame]] = {
     "blocklist": lambda detector: detector.blocklist.live(),
     "additions": lambda detector: detector.blocklist.additions(),
     "quarantine": lambda detector: detector.quarantine.read(),
+    "late": lambda detector: detector.late.read(),
     "progress": Detector.progress,
 }
 
 FOLLOWERS = {
     "alerts": ClosedWindowAlerts,
+    "counts": GuardedWindowCounts,
     "dedup": Deduplication,
     "sessions": Sessions,
     "clicks": ClickMatching,
@@ -78,7 +89,8 @@ def run(spark: SparkSession, arguments: Arguments) -> DataFrame:
         raise SystemExit(f"{arguments.query} takes no {' or '.join(sorted(unused))}")
     for name, text in arguments.option:
         kind = type(accepted[name].default)
-        options[name] = getattr(kind, "fromisoformat", kind)(text)
+        parse = {bool: json.loads, type(None): str}.get(kind, getattr(kind, "fromisoformat", kind))
+        options[name] = parse(text)
     return query(spark, arguments.tables, **options)
 
 
@@ -97,10 +109,10 @@ def generate(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def ingest(spark: SparkSession, arguments: Arguments) -> DataFrame:
-    """Publish the lines of a spool folder's logs to the topic; shows the unreadable files."""
+    """Publish the lines of a spool folder's logs to the topic; shows the logs that failed."""
     trigger = trigger_from(arguments, SPOOL_PERIOD)
     with SpoolIngest(spark, arguments.output, trigger_seconds=trigger) as job:
-        job.start(spool.Spool(arguments.spool, arguments.pattern), topic_from(arguments)).wait()
+        job.start(spool_from(arguments), topic_from(arguments)).wait()
     return job.unreadable_files()
 
 
@@ -116,7 +128,8 @@ def detect(spark: SparkSession, arguments: Arguments) -> DataFrame:
         live=arguments.live,
         set_aside_invalid=arguments.set_aside_invalid,
         reset=arguments.reset,
-        event_store=cassandra_store(*arguments.cassandra) if arguments.cassandra else None,
+        event_store=event_store_from(arguments),
+        blocklist_store=blocklist_store_from(arguments),
     ) as detector:
         detector.start(topic_from(arguments)).wait()
     return detector.read()
@@ -126,11 +139,14 @@ def deploy(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run ingest and the main detector together; shows the blocklist's entries."""
     detector = run_deployment(
         spark,
-        spool.Spool(arguments.spool, arguments.pattern),
+        spool_from(arguments),
         arguments.output,
         settings_from(arguments),
         topic_from(arguments),
         trigger_from(arguments, SPOOL_PERIOD),
+        reset=arguments.reset,
+        event_store=event_store_from(arguments),
+        blocklist_store=blocklist_store_from(arguments),
     )
     return detector.blocklist.entries()
 
@@ -147,6 +163,21 @@ def follow(spark: SparkSession, arguments: Arguments) -> DataFrame:
     return job.read()
 
 
+def share_blocklist(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Judge a detector's events by all three methods and list in one store; shows its entries."""
+    detector = Detector.open(spark, arguments.detector)
+    blocklist = SharedBlocklist(spark, arguments.store)
+    settings, trigger = settings_from(arguments, detector.settings), trigger_from(arguments, 0)
+    with SharedListing(spark, arguments.output, settings, trigger) as job:
+        job.start(detector.events.read_stream().drop("batch_id"), blocklist).wait()
+    return blocklist.entries()
+
+
+def look_up(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Show an address's live entry in a shared blocklist."""
+    return SharedBlocklist(spark, arguments.store).look_up(arguments.ip, arguments.at)
+
+
 def health(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Watch the topic's volume, rejects and lag; shows them per partition and 10 minutes."""
     trigger = trigger_from(arguments, MINUTE)
@@ -165,6 +196,11 @@ def compact(spark: SparkSession, arguments: Arguments) -> None:
     Detector.open(spark, arguments.output).compact()
 
 
+def backfill(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    """Merge a streaming detector's late events into its table; shows the corrections."""
+    return Detector.open(spark, arguments.output, event_store_from(arguments)).backfill()
+
+
 def detect_logs(spark: SparkSession, arguments: Arguments) -> DataFrame:
     """Run the main detector as a batch over a folder of logs; shows the labelled events."""
     lines = spool.read_logs(spark, arguments.logs)

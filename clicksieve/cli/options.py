@@ -8,8 +8,12 @@ from argparse import Namespace as Arguments
 from pathlib import Path
 
 from clicksieve.config import DEFAULTS, Settings
-from clicksieve.sources.spool import SPOOL_PATTERN
+from clicksieve.schemas import ENTRY_KEY, PUBLISHED_ENTRY
+from clicksieve.sources.spool import SPOOL_PATTERN, Spool
 from clicksieve.sources.topic import DEFAULT_TOPIC, FolderTopic, KafkaTopic, Topic
+from clicksieve.storage.external import FolderStore, Store, cassandra_store
+
+_TABLE_NAME = {"nargs": 2, "metavar": ("KEYSPACE", "TABLE")}
 
 
 def common_options(options: Parser) -> None:
@@ -29,6 +33,7 @@ def topic_options(options: Parser) -> None:
     where.add_argument("--kafka", metavar="HOST:PORT", help="bootstrap servers")
     where.add_argument("--topic-folder", help="Parquet folder that stands in for the topic")
     options.add_argument("--topic", default=DEFAULT_TOPIC)
+    options.add_argument("--max-batch-bytes", type=int, help="most of a topic folder in one batch")
     add_pairs(options, "--kafka-option", "an option of Spark's Kafka connector")
 
 
@@ -40,6 +45,24 @@ def live_options(options: Parser) -> None:
 def spool_options(options: Parser) -> None:
     options.add_argument("--spool", required=True, help="folder that logs are dropped into")
     options.add_argument("--pattern", default=SPOOL_PATTERN, help="regex for whole names")
+    options.add_argument("--errors", help="folder that gets a copy of each log that fails")
+    options.add_argument("--max-line-bytes", type=int, help="a log with a longer line fails")
+
+
+def event_store_options(options: Parser) -> None:
+    events = options.add_mutually_exclusive_group()
+    events.add_argument("--cassandra", **_TABLE_NAME, help="also upsert the events there")
+    events.add_argument("--event-table", help="or into this folder")
+
+
+def store_options(options: Parser) -> None:
+    event_store_options(options)
+    entries = options.add_mutually_exclusive_group()
+    entries.add_argument("--cassandra-blocklist", **_TABLE_NAME, help="also add the entries there")
+    entries.add_argument("--blocklist-table", help="or to this folder")
+    options.add_argument(
+        "--reset", action="store_true", help="empty all tables, those too, and replay the topic"
+    )
 
 
 def tables_option(options: Parser) -> None:
@@ -76,10 +99,29 @@ def settings_from(arguments: Arguments, defaults: Settings = DEFAULTS) -> Settin
 def topic_from(arguments: Arguments) -> Topic:
     if arguments.kafka:
         return KafkaTopic(arguments.kafka, arguments.topic, dict(arguments.kafka_option))
-    return FolderTopic(arguments.topic_folder, arguments.topic)
+    return FolderTopic(arguments.topic_folder, arguments.topic, arguments.max_batch_bytes)
+
+
+def spool_from(arguments: Arguments) -> Spool:
+    return Spool(arguments.spool, arguments.pattern, arguments.errors, arguments.max_line_bytes)
+
+
+def event_store_from(arguments: Arguments) -> Store | None:
+    return _store(arguments.cassandra, arguments.event_table)
+
+
+def blocklist_store_from(arguments: Arguments) -> Store | None:
+    layout = PUBLISHED_ENTRY, ENTRY_KEY
+    return _store(arguments.cassandra_blocklist, arguments.blocklist_table, *layout)
 
 
 def trigger_from(arguments: Arguments, usual: int) -> int | None:
     if not arguments.live:
         return None
     return usual if arguments.trigger_seconds is None else arguments.trigger_seconds
+
+
+def _store(in_cassandra: list[str] | None, folder: str | None, *layout: object) -> Store | None:
+    if in_cassandra:
+        return cassandra_store(*in_cassandra, *layout)
+    return FolderStore(folder, *layout) if folder else None

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from clicksieve.config import DEFAULTS, Settings
@@ -16,6 +14,7 @@ from clicksieve.storage.tables import publish
 from clicksieve.storage.workspace import new_folder
 from clicksieve.streaming.blocklist import BlocklistFeed, Enforcement
 from clicksieve.streaming.detector import Detector
+from clicksieve.streaming.shared_blocklist import SharedBlocklist, SharedListing
 
 
 def blocklist_history(spark: SparkSession, tables: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -70,11 +69,33 @@ def approx_blocklist_screen(
 
 
 def blocklist_live_wall_clock(
-    spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
+    spark: SparkSession,
+    tables: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    batch_bytes_per_core: int = 16 << 20,
 ) -> DataFrame:
-    """Run the main detector on the real clock; return the entries that are live now."""
+    """Run the main detector on the real clock; return the entries that are live now.
+
+    The backlog is taken in batches of bounded size, so the first bots are listed early.
+    """
+    topic = archive.topic(tables, batch_bytes_per_core * spark.sparkContext.defaultParallelism)
     detector = Detector(spark, output or new_folder(spark), settings, live=True)
-    return detector.start(archive.topic(tables)).blocklist.live()
+    return detector.start(topic).blocklist.live()
+
+
+def publish_shared_blocklist(
+    spark: SparkSession,
+    tables: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    store: str | None = None,
+) -> DataFrame:
+    """Feed all three detectors into one blocklist, in the folder ``store``; return its entries."""
+    output = output or new_folder(spark)
+    blocklist = SharedBlocklist(spark, store or f"{output}/blocklist")
+    SharedListing(spark, output, settings).start(archive.stream_events(spark, tables), blocklist)
+    return blocklist.entries()
 
 
 def blocklist_additions(
@@ -99,7 +120,7 @@ def stream_blocklist_enforcement(
     """Route each arriving event to an allowed or a blocked output; return both."""
     events = archive.read_stream(spark, tables, "ad_events")
     enforcement = Enforcement(spark, output or new_folder(spark), settings)
-    return enforcement.start(events, partial(_entries, spark, tables)).read()
+    return enforcement.start(events, lambda since: _entries(spark, tables)).read()
 
 
 def _entries(spark: SparkSession, tables: str) -> DataFrame:

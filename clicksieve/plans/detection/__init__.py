@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicksieve.config import DEFAULTS, HOUR, NOTHING_IS_LATE, Settings
+from clicksieve.config import DEFAULTS, HOUR, MINUTE, NOTHING_IS_LATE, Settings
 from clicksieve.jobs.detection import DailyVerdicts, detect_in_logs, export_clean_traffic
+from clicksieve.operators.event_table import compare_text_rows
 from clicksieve.operators.windows import WINDOW_KEY, window_measures
 from clicksieve.schemas import EVENT_KEY
 from clicksieve.sources import archive
 from clicksieve.sources.spool import RestoredSpool, read_logs
+from clicksieve.storage.external import FolderStore
 from clicksieve.storage.workspace import new_folder
 from clicksieve.streaming import recovery
+from clicksieve.streaming.clock_guard import GuardedWindowCounts
 from clicksieve.streaming.deployment import run_deployment
 from clicksieve.streaming.detector import Detector
 from clicksieve.streaming.events import WindowCounts
@@ -119,6 +123,63 @@ def watermark_late_data(
     )
 
 
+def late_event_backfill(
+    spark: SparkSession, tables: str, settings: Settings = DEFAULTS, output: str | None = None
+) -> DataFrame:
+    """Replay the archive, then merge the late events into the table; show what that changed."""
+    events = archive.read_events(spark, tables)
+    with Labeller(spark, output or new_folder(spark), settings, trigger_seconds=0) as labeller:
+        feed = Feed(events, "arrival_time", REPLAY_PERIOD, labeller.events)
+        replay(labeller.follow_events(), feed)
+    labeller.backfill()
+    return recovery.backfill_report(labeller)
+
+
+def clock_lead_quarantine(
+    spark: SparkSession,
+    tables: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    max_lead: int = MINUTE,
+    table: str = "unsynced_events",
+) -> DataFrame:
+    """Replay traffic in which clocks run ahead; return each row as future, on time or late."""
+    events = archive.complete_events(archive.read(spark, tables, table))
+    output = output or new_folder(spark)
+    with GuardedWindowCounts(spark, output, settings, trigger_seconds=0) as counts:
+        feed = Feed.beside(counts, events, "arrival_time", REPLAY_PERIOD)
+        replay(counts.start(feed.journal.read_stream(), max_lead), feed)
+    return counts.routed()
+
+
+def event_table_reset_replay(
+    spark: SparkSession,
+    tables: str,
+    settings: Settings = DEFAULTS,
+    output: str | None = None,
+    store: str | None = None,
+    new_max_events: int = 1000,
+    reset: bool = True,
+) -> DataFrame:
+    """Redeploy the detector with a new limit; return the external table before and after.
+
+    The table, in the folder ``store``, starts as the stored events unless it has content.
+    """
+    output = output or new_folder(spark)
+    table = FolderStore(store or f"{output}/event_table")
+    table.prepare(spark)
+    if table.read(spark).isEmpty():
+        table.upsert(archive.read(spark, tables, "stored_events"))
+
+    def deploy(settings: Settings, reset: bool) -> DataFrame:
+        detector = Detector(spark, f"{output}/detector", settings, reset=reset, event_store=table)
+        detector.start_typed(archive.stream_events(spark, tables))
+        return table.read(spark)
+
+    changed = replace(settings, rules=replace(settings.rules, max_events=new_max_events))
+    return compare_text_rows(deploy(settings, reset=False), deploy(changed, reset))
+
+
 def stream_verdict_changes(
     spark: SparkSession,
     tables: str,

@@ -27,6 +27,8 @@ KINDS = ["click"] * 6 + ["view"] * 3 + ["Click", "", "a\tb", 'say "hi"', "back\\
 EDGES = [0, 7200, 43_200, 86_400, 172_800]
 NUDGES = [-1200, -601, -600, -599, -300, -60, -1, 0, 1, 10, 299, 300, 600, 601, 900, 1500]
 DELAYS = [-31, -20, -10.001, -10, -5, -0.001, 0, 0.0005, 9.999, 60, 61, 700, 45_000, 90_000]
+# Stamps and arrivals: a lead of a minute, a millisecond less and more, a day and decades.
+CLOCK_LEADS = [(60, 0), (60, 0.001), (60, -0.001), (86_400, 0), (10**9, -5000), (10**9, -5000)]
 
 # The instant from which reviews are held out.
 HOLD_OUT = 68 * 86_400
@@ -46,6 +48,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     addresses = sorted({row[0] for row in events if row[0] is not None})
     return {
         "ad_events": events,
+        "unsynced_events": events + [event(sent, arrival=arrived) for sent, arrived in CLOCK_LEADS],
         "topic_messages": _messages(draw, lines[:150] + _lines(draw, 900)),
         "log_lines": _log_lines(lines),
         "event_writes": _writes(draw),
@@ -126,6 +129,8 @@ def _messages(draw: random.Random, lines: list[tuple[str, float]]) -> list[tuple
 def _log_lines(lines: list[tuple[str, float]]) -> list[tuple]:
     names = ["data1.json", "data007.json", "data1xjson", "é: b+c%20=[1].json", "data2.json", "1"]
     rows = [(names[n // 50 % 6], n + 1, text, at(0)) for n, (text, _) in enumerate(lines)]
+    rows += [("data5.json", 1, "é" * 512, at(0))]
+    rows += [("data6.json", 1, "short", at(0)), ("data6.json", 2, "é" * 512 + "x", at(0))]
     return [*rows, ("data3.json", 1, "", at(0)), ("data4.json", 1, record(0), at(0))]
 
 
