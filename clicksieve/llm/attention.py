@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clicksieve.llm.workers import offsets_of, runs_of
+from clicksieve.llm.arrays import offsets_of, runs_of, sigmoid
 
 _ENCODING, _ATTENTION = 24, 12
 _STEPS, _BAGS_PER_STEP, _LEARNING_RATE = 800, 96, 0.02
@@ -98,7 +98,3 @@ class AttentionNetwork(NamedTuple):
             head=pooled.T @ by_logit,
             bias=by_logit.sum(keepdims=True),
         )
-
-
-def sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(0.5 * values)

@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clicksieve.llm.attention import sigmoid
+from clicksieve.llm.arrays import sigmoid
 
 _TREES, _DEPTH, _BINS, _LEARNING_RATE = 60, 3, 64, 0.15
 # Added to a leaf's curvature, which shrinks the leaves that hold few rows.

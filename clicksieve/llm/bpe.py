@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.llm.arrays import bytes_of
 from clicksieve.llm.frames import text_of, with_fields
-from clicksieve.llm.vocabulary import ChunkTable, Vocabulary, token_lists
-from clicksieve.llm.workers import bytes_of, prepare_workers, text_udf
+from clicksieve.llm.vocabulary import ChunkTable, Vocabulary, share_tokenizer, token_lists
+from clicksieve.llm.workers import prepare_workers, text_udf
 
 # A word's last letter is moved by this many code points, so that it matches only word ends.
 _WORD_END_SHIFT = 0x1000
@@ -34,8 +35,7 @@ def encode(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     ``tokenizer`` is the content of a tokenizer file. No special token is added, and those in the
     text keep their ids. A null or empty text has no ids.
     """
-    Vocabulary(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
     ids = text_udf(
         docs.sparkSession, lambda texts: token_lists(_id_table(shared.value), texts), "array<int>"
     )
@@ -48,9 +48,8 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "ids") -> DataFrame:
     A file without a decoder gives its tokens joined by spaces, as the library does. Null and
     unknown ids are skipped, and a null or empty list gives an empty text.
     """
-    Vocabulary(tokenizer)
     prepare_workers(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share_tokenizer(rows.sparkSession, tokenizer)
 
     @F.arrow_udf("string")
     def decoded(lists: pa.Array) -> pa.Array:

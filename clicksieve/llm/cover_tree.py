@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clicksieve.llm.workers import runs_of
+from clicksieve.llm.arrays import runs_of
 
 # Bounds are loosened by this distance, so that rounding never decides one.
 SLACK = 1e-6

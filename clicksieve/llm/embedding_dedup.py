@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicksieve.llm.arrays import offsets_of, runs_of
 from clicksieve.llm.cover_tree import SLACK, CoverTree, distance_at, linked_nodes
 from clicksieve.llm.frames import materialize, unused_name, with_fields, with_lookup, with_positions
-from clicksieve.llm.workers import offsets_of, prepare_workers, runs_of
+from clicksieve.llm.workers import prepare_workers
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.skew import lookup_join
 from clicksieve.storage.workspace import checkpoint

@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.workers import lists_of, offsets_of, runs_of, text_udf, words_of
+from clicksieve.llm.arrays import lists_of, offsets_of, runs_of, words_of
+from clicksieve.llm.workers import text_udf
 
 FOLDS = 8
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from clicksieve.llm.workers import lists_of, offsets_of, runs_of, struct_of, words_of
+from clicksieve.llm.arrays import lists_of, offsets_of, runs_of, struct_of, words_of
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)

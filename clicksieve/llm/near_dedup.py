@@ -82,8 +82,9 @@ def _grouped_texts(docs: DataFrame, minhash: MinHash, doc_id: str, text: str) ->
     members = _shared_buckets(nodes)
     sets = _shingle_sets(texts, nodes.join(members, "node", "left_semi"), minhash)
     roots = connected_components(materialize(_confirmed(_star_edges(members), sets, minhash)))
-    missed = _edges_between(_unsettled(members, roots).join(sets, "node"), minhash)
-    merged = connected_components(materialize(_confirmed(missed, sets, minhash, "groups")))
+    remaining = _edges_between(_unsettled(members, roots).join(sets, "node"), minhash)
+    missed = _confirmed(remaining, sets, minhash).select("groups.*")
+    merged = connected_components(materialize(missed))
 
     regrouped = merged.select(F.col("node").alias("group"), "root")
     linked = _with_group(nodes.drop("buckets"), roots)
@@ -158,16 +159,14 @@ def _star_edges(members: DataFrame) -> DataFrame:
     return spokes.select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
 
 
-def _confirmed(
-    edges: DataFrame, sets: DataFrame, minhash: MinHash, result: str | None = None
-) -> DataFrame:
-    """The edges whose nodes are alike: their ends, or else the fields of the struct ``result``."""
-    for end in ("a", "b"):
-        edges = lookup_join(edges, sets.toDF(end, f"set_{end}"), [end])
+def _confirmed(edges: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+    """The edges whose nodes ``a`` and ``b`` are alike."""
+    with_a = lookup_join(edges, sets.toDF("a", "set_a"), ["a"])
+    with_both = lookup_join(with_a, sets.toDF("b", "set_b"), ["b"])
     shared = F.size(F.array_intersect("set_a", "set_b")).cast("long")
-    both = F.size("set_a").cast("long") + F.size("set_b")
-    links = edges.where((100 + minhash.percent) * shared >= minhash.percent * both)
-    return links.select(f"{result}.*") if result else links.select("a", "b")
+    sizes = F.size("set_a").cast("long") + F.size("set_b")
+    are_alike = (100 + minhash.percent) * shared >= minhash.percent * sizes
+    return with_both.where(are_alike).select(*edges.columns)
 
 
 def _with_group(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -187,7 +186,7 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _edges_between(sets: DataFrame, minhash: MinHash) -> DataFrame:
-    """Pairs of nodes from different groups, among them all that are alike.
+    """Nodes ``a`` and ``b`` from different ``groups``, among them all that are alike.
 
     The rarest shingle that two such sets share lies in the prefixes of both. Each shingle's
     largest group is never paired with itself, so a family of copies adds no pairs.

@@ -27,7 +27,7 @@ from tokenizers import Tokenizer
 
 from clicksieve.functions.times import floor_divide
 from clicksieve.llm.frames import materialize, text_of, with_positions
-from clicksieve.llm.vocabulary import ChunkTable, Vocabulary, token_lists
+from clicksieve.llm.vocabulary import ChunkTable, share_tokenizer, token_lists
 from clicksieve.llm.workers import prepare_workers, slices
 
 _PIECE = (
@@ -103,9 +103,8 @@ def pack(
     Repeated rows are each packed, null ids are carried along, and other columns are left behind.
     Documents of equal length are taken in the order in which they are read.
     """
-    Vocabulary(tokenizer)
     prepare_workers(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    shared = share_tokenizer(docs.sparkSession, tokenizer)
     texts = docs.select(F.col(doc_id).alias("doc_id"), text_of(text).alias("text"))
 
     def pack_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,18 +16,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clicksieve.llm.arrays import count_bytes, lists_of, offsets_of, runs_of, struct_of, words_of
 from clicksieve.llm.attention import AttentionNetwork
 from clicksieve.llm.frames import text_of, with_fields
 from clicksieve.llm.labelled import SampleBound, collect_examples, labelled_sample
-from clicksieve.llm.workers import (
-    count_bytes,
-    lists_of,
-    offsets_of,
-    runs_of,
-    struct_of,
-    text_udf,
-    words_of,
-)
+from clicksieve.llm.workers import text_udf
 
 PASSAGE_WORDS = 64
 

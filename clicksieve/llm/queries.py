@@ -104,7 +104,7 @@ def read_documents(spark: SparkSession, corpus: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, corpus: str) -> QualityModel:
-    return fit_quality(archive.read(spark, corpus, "documents"), _training_labels(spark, corpus))
+    return fit_quality(read_documents(spark, corpus), _training_labels(spark, corpus))
 
 
 def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:

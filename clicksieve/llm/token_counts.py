@@ -11,9 +11,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from clicksieve.llm.arrays import offsets_of, struct_of
 from clicksieve.llm.frames import text_of, with_fields
 from clicksieve.llm.vocabulary import ChunkTable, Vocabulary
-from clicksieve.llm.workers import offsets_of, struct_of, text_udf
+from clicksieve.llm.workers import text_udf
 
 _CHUNK_COUNTS = pa.struct({"n_tokens": pa.int32(), "n_whole": pa.int32()})
 

@@ -11,12 +11,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clicksieve.llm.attention import sigmoid
+from clicksieve.llm.arrays import count_bytes, lists_of, sigmoid, struct_of, words_of
 from clicksieve.llm.boosting import BoostedTrees, Isotonic
 from clicksieve.llm.frames import text_of, with_fields
 from clicksieve.llm.labelled import SampleBound, collect_examples, labelled_sample
 from clicksieve.llm.lexicon import FOLDS, Lexicon, fold_of, learn_lexicon, plain_words, stems_of
-from clicksieve.llm.workers import count_bytes, lists_of, struct_of, text_udf, words_of
+from clicksieve.llm.workers import text_udf
 
 # Common English insults, which count before any label has been seen.
 INSULTS = (

@@ -15,9 +15,11 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from clicksieve.llm.workers import byte_set, bytes_of, strings_of
+from clicksieve.llm.arrays import byte_set, bytes_of, strings_of
 
 # The split pattern of vocabularies with word ends. The only other one that chunks are known to
 # respect is built into the byte-level pre-tokenizer.
@@ -47,6 +49,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
+def share_tokenizer(spark: SparkSession, definition: str) -> Broadcast[str]:
+    """Check the content of a tokenizer file and send it to the workers."""
+    _require_supported(json.loads(definition))
+    return spark.sparkContext.broadcast(definition)
+
+
 class Vocabulary:
     """The tokens, merges and text preparation of a tokenizer file.
 

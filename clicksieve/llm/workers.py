@@ -15,6 +15,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from clicksieve.llm.arrays import offsets_of
 from clicksieve.storage import files
 from clicksieve.storage.workspace import new_folder
 
@@ -60,60 +61,3 @@ def slices(texts: pa.Array) -> Iterator[slice]:
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
     cuts = [0, *(np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1), len(texts)]
     return map(slice, cuts, cuts[1:])
-
-
-def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all texts end to end, and the offsets between the texts. Nothing is copied."""
-    texts = texts.cast(pa.binary())
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, np.int32, len(texts) + 1, 4 * texts.offset)
-    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
-
-
-def strings_of(data: np.ndarray, offsets: np.ndarray) -> pa.StringArray:
-    """The inverse of :func:`bytes_of`."""
-    buffers = pa.py_buffer(offsets.astype(np.int32, copy=False)), pa.py_buffer(data)
-    return pa.StringArray.from_buffers(len(offsets) - 1, *buffers)
-
-
-def lists_of(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
-    """Values cut into lists at the given offsets."""
-    return pa.ListArray.from_arrays(offsets.astype(np.int32, copy=False), values)
-
-
-def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:
-    """Where runs of these lengths begin, followed by where the last one ends."""
-    return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-
-
-def runs_of(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For each element of runs of these lengths: its run, and its place in that run."""
-    run = np.repeat(np.arange(len(lengths)), lengths)
-    return run, np.arange(len(run)) - offsets_of(lengths)[run]
-
-
-def byte_set(members: bytes) -> np.ndarray:
-    """A lookup table that is true for the given bytes."""
-    return np.isin(np.arange(256), list(members))
-
-
-def count_bytes(texts: pa.StringArray, members: str) -> np.ndarray:
-    """How many of each text's characters are among the given ASCII ones."""
-    data, offsets = bytes_of(texts)
-    found = np.flatnonzero(byte_set(members.encode())[data])
-    return np.bincount(offsets.searchsorted(found, "right") - 1, minlength=len(texts))
-
-
-def words_of(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
-    """Split at ASCII white space: the distinct words, each word's index in them, text offsets."""
-    split = pc.ascii_split_whitespace(texts)
-    encoded = split.flatten().dictionary_encode()
-    indices = encoded.indices.to_numpy()
-    # White space at either end of a text leaves an empty word there.
-    blanks = np.flatnonzero((pc.binary_length(encoded.dictionary).to_numpy() == 0)[indices])
-    offsets = split.offsets.to_numpy()
-    return encoded.dictionary, np.delete(indices, blanks), offsets - blanks.searchsorted(offsets)
