@@ -28,13 +28,13 @@ class MinHash:
     """Texts are alike if ``100 * intersection >= percent * union`` of their shingle sets.
 
     A pair of similarity ``s`` shares no bucket with a probability of about
-    ``(1 - s ** rows) ** bands``: by default 3 in a million at 0.85, and 2 in 10 billion at 0.9.
+    ``(1 - s ** rows) ** bands``: by default 1 in 80,000 at 0.8, and 1 in 100 million at 0.85.
     """
 
-    percent: int = 85
+    percent: int = 80
     words: int = 5
-    bands: int = 40
-    rows: int = 8
+    bands: int = 48
+    rows: int = 7
 
     def __post_init__(self) -> None:
         if not 0 < self.percent <= 100 or min(self.words, self.bands, self.rows) < 1:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from clicksieve.llm import bpe
 from clicksieve.llm.embedding_dedup import mark_similar_vectors
 from clicksieve.llm.labelled import is_held_out
+from clicksieve.llm.minhash import MinHash
 from clicksieve.llm.near_dedup import mark_near_duplicates
 from clicksieve.llm.packing import Packed, pack
 from clicksieve.llm.quality import QualityModel, fit_quality
@@ -28,6 +29,7 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 TOKEN_LIMIT = 512
+CLOSE_COPIES = MinHash(percent=85, bands=40, rows=8)
 
 
 def secret_findings(spark: SparkSession, corpus: str) -> DataFrame:
@@ -70,7 +72,7 @@ def bpe_round_trip(spark: SparkSession, corpus: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document: its group of near duplicates at a similarity of 0.85, and whether it stays."""
-    marked = mark_near_duplicates(read_documents(spark, corpus))
+    marked = mark_near_duplicates(read_documents(spark, corpus), CLOSE_COPIES)
     return marked.select("doc_id", "n_shingles", "component_id", "kept")
 
 

@@ -11,6 +11,7 @@ import pytest
 from clicksieve.llm import near_dedup
 from clicksieve.llm.minhash import MinHash
 from clicksieve.llm.near_dedup import drop_near_duplicates, mark_near_duplicates
+from clicksieve.llm.queries import CLOSE_COPIES
 from tests.builders import rows_of
 from tests.llm.corpus import documents, in_order, least_reachable, odd_rows, words
 
@@ -63,7 +64,7 @@ def families() -> list[str | None]:
 
 
 def test_components_equal_those_of_all_pairs(spark, families):
-    marked = mark_near_duplicates(documents(spark, enumerate(families)))
+    marked = mark_near_duplicates(documents(spark, enumerate(families)), CLOSE_COPIES)
     assert rows_of(marked.drop("text")) == brute_force(families, 85)
 
 
@@ -115,7 +116,7 @@ def test_densified_bins_agree_as_often_as_the_sets_overlap(size):
 
 
 def test_a_text_has_a_bucket_for_each_band_unless_it_has_no_words():
-    signed = MinHash().signatures(pa.array(["one", " ", "two words"])).to_pylist()
+    signed = CLOSE_COPIES.signatures(pa.array(["one", " ", "two words"])).to_pylist()
     assert [(row["n_shingles"], len(set(row["buckets"]))) for row in signed] == [
         (1, 40),
         (0, 0),
