@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from clicksieve.functions.wire import unquote_json
 from clicksieve.operators.skew import lookup_join
+from clicksieve.storage.workspace import checkpoint
 
 # Offsets are compared within blocks of 2**12, those blocks within 2**24, and so on. The last
 # level covers the whole partition.
@@ -29,18 +30,29 @@ def offset_gaps(messages: DataFrame) -> DataFrame:
     )
     gaps = []
     for bits in _BLOCK_BITS:
-        blocks = spans.withColumn("block", F.shiftright("first", bits) if bits else F.lit(0))
         in_block = Window.partitionBy("msg_partition", "block").orderBy("first")
-        before = F.lag("last").over(in_block)
+        before, after = F.col("before"), F.col("after")
+        missing = F.col("first") - before - 1
+        blocks = checkpoint(
+            spans.withColumn("block", F.shiftright("first", bits) if bits else F.lit(0))
+            .withColumns(
+                {
+                    "before": F.lag("last").over(in_block),
+                    "before_time": F.lag("last_time").over(in_block),
+                    "after": F.lead("first").over(in_block),
+                }
+            )
+            .where(before.isNull() | after.isNull() | (missing > 0))
+        )
         gaps.append(
-            blocks.select(
+            blocks.where(missing > 0).select(
                 "msg_partition",
                 (before + 1).alias("first_missing"),
-                F.when(before.isNotNull(), F.col("first") - 1).alias("last_missing"),
-                (F.col("first") - before - 1).alias("missing"),
-                F.lag("last_time").over(in_block).alias("before_time"),
+                (F.col("first") - 1).alias("last_missing"),
+                missing.alias("missing"),
+                "before_time",
                 F.col("first_time").alias("after_time"),
-            ).where(F.col("missing") > 0)
+            )
         )
         spans = blocks.groupBy("msg_partition", "block").agg(
             F.min("first").alias("first"),

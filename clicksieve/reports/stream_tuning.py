@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicksieve.config import DAY, DEFAULTS, HOUR, MINUTE, Settings
-from clicksieve.functions.rules import sum_where, sums
+from clicksieve.functions.rules import by_volume, is_bot, sum_where, sums
 from clicksieve.functions.times import floor_divide, floor_time, seconds_between, utc_date
-from clicksieve.operators.arrivals import arrival_batch, arrival_verdicts, gated_verdicts
-from clicksieve.operators.windows import flagged_windows, pane_of
+from clicksieve.operators.arrivals import arrival_batch, passes_gate
+from clicksieve.operators.windows import measure, pane_of, tally, window_ends
 from clicksieve.reports.grid import Grid
 
 
@@ -90,16 +89,32 @@ def gate_losses(
 
 
 def detector_agreement(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per flagged address: how often each detector's logic flags it, and how many of them do."""
-    flags = {
-        "event_time_flags": flagged_windows(events, settings),
-        "gated_flags": gated_verdicts(events, settings).where("is_bot"),
-        "arrival_flags": arrival_verdicts(events, settings).where("is_bot"),
+    """Per flagged address: how often each detector's logic flags it, and how many of them do.
+
+    One scan deals each event into its windows of all three.
+    """
+    batch_time = arrival_batch(settings.gate)
+    ends = {
+        "event_time_flags": window_ends("event_time", settings.windows),
+        "gated_flags": [F.when(passes_gate(settings.gate, batch_time), batch_time)],
+        "arrival_flags": window_ends("arrival_time", settings.arrival_windows),
     }
-    tagged = (rows.select("ip", F.lit(name).alias("detector")) for name, rows in flags.items())
+    memberships = [
+        F.struct(F.lit(detector).alias("detector"), end.alias("window_end"))
+        for detector, name in enumerate(ends)
+        for end in ends[name]
+    ]
+    has_all_rules, keys = F.col("detector") == 0, ["ip", "detector", "window_end"]
+    members = (
+        events.select("*", F.inline(F.array(*memberships)))
+        .where(F.isnotnull("window_end"))
+        .withColumn("category_id", F.when(has_all_rules, F.col("category_id")).otherwise(0))
+    )
+    flags = (F.count_if(F.col("detector") == place).alias(name) for place, name in enumerate(ends))
     return (
-        reduce(DataFrame.unionByName, tagged)
+        measure(tally(members, keys), keys)
+        .where(F.when(has_all_rules, is_bot(settings.rules)).otherwise(by_volume(settings.rules)))
         .groupBy("ip")
-        .agg(*(F.count_if(F.col("detector") == name).alias(name) for name in flags))
-        .withColumn("detectors", sum((F.col(name) > 0).cast("int") for name in flags))
+        .agg(*flags)
+        .withColumn("detectors", sum((F.col(name) > 0).cast("int") for name in ends))
     )
