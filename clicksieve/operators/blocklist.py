@@ -129,6 +129,16 @@ def accept_offers(offers: DataFrame, ttl: int, entries: DataFrame | None = None)
     return walked.where(F.col("time") == F.col("listed_at")).drop("time", "offer")
 
 
+def accept_disjoint_offers(offers: DataFrame, ttl: int, entries: DataFrame | None) -> DataFrame:
+    """Like :func:`accept_offers`, but also refuse an offer that reaches into a later entry."""
+    if entries is not None:
+        last_instant = F.timestamp_micros(F.unix_micros(plus_seconds("time", ttl)) - 1)
+        ends = offers.withColumn("_last", last_instant)
+        checked = with_blocked_until(ends, entries, "_last", ttl)
+        offers = checked.where(F.isnull("blocked_until")).select(*offers.columns)
+    return accept_offers(offers, ttl, entries)
+
+
 def new_entries(labelled: DataFrame, ttl: int, entries: DataFrame | None = None) -> DataFrame:
     """The entries that flagged events make, each at its ``batch_time``."""
     accepted = accept_offers(offers_from_labels(labelled), ttl, entries)

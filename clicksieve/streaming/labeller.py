@@ -142,9 +142,13 @@ class Labeller(StreamJob):
         """Judge the windows that have missed events on all they were sent, and correct the table.
 
         Returns the newest backfill's writes: late events, and those whose verdict they changed.
-        It can run beside the stream, and does nothing unless that has gone on since the last one.
+        It does nothing unless the stream has gone on since the last one. Beside a running stream,
+        it leaves the newest batch for next time.
         """
-        if batches := self._batches_after(self.backfilled.batch_ids()):
+        batches = self._batches_after(self.backfilled.batch_ids())
+        while batches and self.events.waiting.holds(self._read_through(batches[-1])):
+            batches = batches[:-1]
+        if batches:
             missed = self.late.read(batches).select(*WINDOW_KEY).distinct()
             log = self._members(range(self._read_through(batches[-1]) + 1))
             members, written = (

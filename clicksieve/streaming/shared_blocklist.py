@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicksieve.functions.times import MICROS_PER_SECOND, epoch_micros, instant, plus_seconds
-from clicksieve.operators.blocklist import accept_offers, with_blocked_until
+from clicksieve.operators.blocklist import accept_disjoint_offers
 from clicksieve.operators.windows import WINDOW_KEY
 from clicksieve.schemas import PUBLISHED_ENTRY
 from clicksieve.storage import files
@@ -66,13 +66,9 @@ class SharedBlocklist:
         with self._writing:
             recent = self._unexpired(first)
             entries = self.journal.read(recent) if recent else None
-            if recent:
-                last_instant = F.timestamp_micros(F.unix_micros("expires_at") - 1)
-                ends = offers.withColumn("last_instant", last_instant)
-                checked = with_blocked_until(ends, entries, "last_instant", ttl)
-                offers = checked.where(F.isnull("blocked_until")).select(*offers.columns)
-            additions, horizon = accept_offers(offers, ttl, entries), last + ttl * MICROS_PER_SECOND
-            self.journal.append(additions, self.journal.newest() + 1, horizon=horizon)
+            additions = accept_disjoint_offers(offers, ttl, entries)
+            last_expiry = last + ttl * MICROS_PER_SECOND
+            self.journal.append(additions, self.journal.newest() + 1, horizon=last_expiry)
 
     def _unexpired(self, micros: int) -> range:
         return self.journal.recent(self.journal.newest() + 1, reaching=micros)

@@ -131,7 +131,8 @@ def test_a_view_that_arrives_after_its_click_still_supports_it(feed):
 def test_live_entries_survive_a_stop(spark, tmp_path, output):
     writes = Inbox(spark, tmp_path / "writes", LABELLED_EVENT)
     batches = [(0, True), (300, True)], [(400, False)], [(599, True), (600, True)], [(1200, None)]
-    for batch in batches:
+    reaching_into_an_entry = [(-599, True)]
+    for batch in (*batches, reaching_into_an_entry):
         writes.add(*((at(time), "a", at(time), 1, "view", at(0), is_bot) for time, is_bot in batch))
         job = BlocklistFeed(spark, output).start(writes.stream())
     assert rows_of(job.read(), "listed_at", "listing_no") == [(0, 1), (600, 2)]
