@@ -21,6 +21,7 @@ from tests.builders import arrow_table, frame, rows_of, to_pandas
 from tests.comparison import assert_matches_sql
 from tests.llm.corpus import odd_rows, prose
 from tests.llm.test_classifiers import LABEL, SPAM, corpus_rows
+from tests.test_lost_executors import losing_shuffle_outputs
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -80,8 +81,9 @@ def test_an_empty_corpus(spark, tmp_path):
 
 @pytest.mark.slow
 @pytest.mark.parametrize("query", [queries.near_duplicate_documents, queries.similar_embeddings])
-def test_matches_definition(spark, tables, query):
-    assert assert_matches_sql(query(spark, tables), plain_sql(query), tables) > 0
+def test_matches_definition_although_shuffle_outputs_are_lost(spark, tables, query):
+    with losing_shuffle_outputs(spark):
+        assert assert_matches_sql(query(spark, tables), plain_sql(query), tables) > 0
 
 
 @pytest.mark.slow
