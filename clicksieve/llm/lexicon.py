@@ -21,7 +21,7 @@ from clicksieve.llm.workers import text_udf
 
 FOLDS = 8
 
-_STEM_LENGTHS = (4, 5, 6, 7)
+_STEM_LENGTHS = (3, 4, 5, 6, 7)
 _LONGEST_TERM = 64
 _EDGE_PUNCTUATION = "!\"'(),.:;?[]{}<>*#%&_-~|/¡¿«»“”‘’…"
 # Characters that are written in place of letters, and the letters that they stand for.
@@ -30,8 +30,8 @@ _STRETCH = re.compile(r"([a-z])\1{2,}")
 _STRETCHED = "|".join(f"{letter}{{3}}" for letter in string.ascii_lowercase)
 _DISGUISE = rf"[013457@$][a-z]|[a-z][013457@$]|[a-z][!*.\-_][a-z]|{_STRETCHED}"
 
-# A term needs this many toxic documents, and this many standard errors of evidence.
-_LEAST_DOCUMENTS = 2
+# A term needs this many sightings in toxic documents, and this many standard errors of evidence.
+_LEAST_SIGHTINGS = 2
 _CONFIDENCE = 2.0
 
 
@@ -63,28 +63,33 @@ def plain_words(words: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
 
 
 def stems_of(plain: pa.StringArray) -> list[pa.StringArray]:
-    """Each word's stems. They end in a space, which no word does."""
-    stems = (pc.utf8_slice_codeunits(plain, 0, length) for length in _STEM_LENGTHS)
-    return [pc.binary_join_element_wise(stem, "", " ") for stem in stems]
+    """Each word's stems, or null where it is too short. They end in a space, which no word does."""
+    lengths = pc.utf8_length(plain)
+
+    def stems(length: int) -> pa.StringArray:
+        longer = pc.if_else(pc.greater(lengths, length), plain, None)
+        return pc.binary_join_element_wise(pc.utf8_slice_codeunits(longer, 0, length), "", " ")
+
+    return list(map(stems, _STEM_LENGTHS))
 
 
 def learn_lexicon(sample: DataFrame, most_terms: int = 20_000) -> Lexicon:
     """The terms of a sample of ``text`` and ``label`` that are surely commoner where it is 1.
 
-    A term's weight is how far the share of toxic documents among those that hold it lies above
+    A term's weight is how far the share of its sightings that are in toxic documents lies above
     the usual share, at the lower end of its Wilson interval.
     """
-    terms = text_udf(sample.sparkSession, _distinct_terms, "array<string>")
+    terms = text_udf(sample.sparkSession, _terms, "array<string>")
     held = sample.select("label", fold_of().alias("fold"), terms(F.col("text")).alias("terms"))
     size = F.octet_length("text")
     usual = sample.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0] or 0.0
 
     def weight(fold: int) -> Column:
         seen = F.when(F.col("fold") != fold, F.col("label"))
-        toxic, holders = F.sum(seen), F.count(seen)
-        doubt = F.sqrt(F.try_divide(toxic * (holders - toxic), holders) + _CONFIDENCE**2 / 4)
-        least = (toxic + _CONFIDENCE**2 / 2 - _CONFIDENCE * doubt) / (holders + _CONFIDENCE**2)
-        is_telling = (toxic >= _LEAST_DOCUMENTS) & (least > min(2 * usual, (1 + usual) / 2))
+        toxic, total = F.sum(seen), F.count(seen)
+        doubt = F.sqrt(F.try_divide(toxic * (total - toxic), total) + _CONFIDENCE**2 / 4)
+        least = (toxic + _CONFIDENCE**2 / 2 - _CONFIDENCE * doubt) / (total + _CONFIDENCE**2)
+        is_telling = (toxic >= _LEAST_SIGHTINGS) & (least > min(2 * usual, (1 + usual) / 2))
         return F.when(is_telling, least - usual).otherwise(0.0)
 
     found = (
@@ -104,14 +109,17 @@ def _revealed(word: str) -> str:
     return _STRETCH.sub(r"\1", word.translate(_LOOKALIKES))
 
 
-def _distinct_terms(texts: pa.StringArray) -> pa.ListArray:
-    distinct, words, offsets = words_of(texts)
-    plain = plain_words(distinct)[0]
-    encoded = pa.concat_arrays([plain, *stems_of(plain)]).dictionary_encode()
-    terms = encoded.indices.to_numpy().reshape(len(_STEM_LENGTHS) + 1, len(plain))[:, words]
-    base = max(len(encoded.dictionary), 1)
-    pairs = np.sort((runs_of(np.diff(offsets))[0] * base + terms).ravel())
-    text, term = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], base)
-    is_short = pc.binary_length(encoded.dictionary).to_numpy()[term] <= _LONGEST_TERM
-    counts = np.bincount(text[is_short], minlength=len(texts))
-    return lists_of(encoded.dictionary.take(term[is_short]), offsets_of(counts))
+def _terms(texts: pa.StringArray) -> pa.ListArray:
+    """The terms of each text's distinct words. So a stem counts once for each of its words."""
+    spellings, indices, offsets = words_of(texts)
+    encoded = plain_words(spellings)[0].dictionary_encode()
+    plain, base = encoded.dictionary, max(len(encoded.dictionary), 1)
+    pairs = np.sort(runs_of(np.diff(offsets))[0] * base + encoded.indices.to_numpy()[indices])
+    text, word = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], base)
+
+    terms = pa.concat_arrays([plain, *stems_of(plain)])
+    lengths = pc.fill_null(pc.binary_length(terms), 0).to_numpy()
+    held = word[:, None] + len(plain) * np.arange(len(_STEM_LENGTHS) + 1)
+    is_term = ((lengths > 0) & (lengths <= _LONGEST_TERM))[held]
+    counts = np.bincount(text, is_term.sum(axis=1), len(texts))
+    return lists_of(terms.take(held[is_term]), offsets_of(counts))

@@ -54,6 +54,8 @@ STYLE_FEATURES = (
 )
 FEATURES = LEXICON_FEATURES + STYLE_FEATURES
 
+# These are the greatest value in a text. The others, apart from its length, are rates.
+_PEAK_FEATURES = ("strongest_hit", "densest_stretch", "second_person_proximity")
 _STRETCH_WORDS = 50
 _CALIBRATION_FOLDS = 4
 # The trees' own estimate has this share in a score. It orders the texts on a flat stretch.
@@ -106,13 +108,30 @@ def fit_toxicity(
     )
     features = examples["features"].values.to_numpy().reshape(-1, len(FEATURES))
     targets, folds = examples["label"].to_numpy(), examples["fold"].to_numpy() % _CALIBRATION_FOLDS
-    rising = np.isin(FEATURES, LEXICON_FEATURES)
     margins = np.zeros(len(targets))
     for fold in np.unique(folds):
-        trees = BoostedTrees.fit(features[folds != fold], targets[folds != fold], rising)
+        trees = _fit_trees(features[folds != fold], targets[folds != fold])
         margins[folds == fold] = trees.margins(features[folds == fold])
     calibration = Isotonic.fit(margins, targets) if len(targets) else Isotonic(*np.zeros((2, 1)))
-    return ToxicityModel(lexicon, BoostedTrees.fit(features, targets, rising), calibration)
+    return ToxicityModel(lexicon, _fit_trees(features, targets), calibration)
+
+
+def _fit_trees(features: np.ndarray, targets: np.ndarray) -> BoostedTrees:
+    """Fit on each example as it is, and once more as if it stood inside a long, clean one.
+
+    That teaches the trees that no amount of harmless text makes up for an abusive passage.
+    """
+    rising, clean = np.isin(FEATURES, LEXICON_FEATURES), features[targets == 0]
+    if not len(clean):
+        return BoostedTrees.fit(features, targets, rising)
+    length = FEATURES.index("log_words")
+    odds = np.exp(clean[:, length]) ** 2
+    hosts = np.random.default_rng(0).choice(clean, len(features), p=odds / odds.sum())
+    own_share = sigmoid(features[:, [length]] - hosts[:, [length]])
+    rates = own_share * features + (1 - own_share) * hosts
+    embedded = np.where(np.isin(FEATURES, _PEAK_FEATURES), np.maximum(features, hosts), rates)
+    embedded[:, length] = np.logaddexp(features[:, length], hosts[:, length])
+    return BoostedTrees.fit(np.vstack([features, embedded]), np.tile(targets, 2), rising)
 
 
 def text_features(texts: pa.StringArray, lexicon: Lexicon, folds: np.ndarray) -> np.ndarray:

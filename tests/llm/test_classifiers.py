@@ -85,6 +85,12 @@ def test_the_lexicon_is_learned_and_sees_through_disguises(spark, models):
     assert models["toxic"].score(documents(spark, [(0, text)])).first().score > 0.9
 
 
+def test_a_long_harmless_text_does_not_hide_an_abusive_passage(spark, models):
+    text = prose(random.Random(5), 1500)
+    scored = models["toxic"].score(documents(spark, [(0, text), (1, text + " ".join(ABUSE))]))
+    assert rows_of(scored, "doc_id", F.col("score") >= 0.5) == [(0, False), (1, True)]
+
+
 @pytest.mark.parametrize(("labels", "expected"), [([], (1, 0)), ([(3, 0, 1), (4, 0, 1)], (0, 1))])
 def test_labels_of_one_kind_or_none(spark, labels, expected):
     docs, labels = documents(spark, odd_rows()[:6]), frame(spark, labels, LABEL)
