@@ -78,7 +78,8 @@ def near_duplicate_documents(spark: SparkSession, corpus: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, corpus: str) -> DataFrame:
     """Where each stretch of each document lies in sequences of at most 1024 tokens."""
-    return piece_manifest(pack(read_documents(spark, corpus), read_tokenizer(BYTE_TOKENIZER)))
+    packed = pack(read_documents(spark, corpus), read_tokenizer(BYTE_TOKENIZER))
+    return scheduled_pieces(packed).drop("ids")
 
 
 def quality_scores(spark: SparkSession, corpus: str) -> DataFrame:
@@ -118,11 +119,12 @@ def scan_sources(docs: DataFrame) -> DataFrame:
     return scan_secrets(docs, owner="source", repository="lang")
 
 
-def piece_manifest(packed: Packed) -> DataFrame:
-    """The pieces with a checksum in place of their ids, and the step that trains on them."""
+def scheduled_pieces(packed: Packed) -> DataFrame:
+    """The pieces with their ids, a checksum of those, and the step that trains on them."""
     columns = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
-    pieces = packed.pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pieces.join(packed.schedule, "sequence_id").select(*columns, "context", "step", "rank")
+    pieces = packed.pieces.withColumn("ids_crc32", F.crc32("ids"))
+    scheduled = pieces.join(packed.schedule.hint("shuffle_hash"), "sequence_id")
+    return scheduled.select(*columns, "context", "step", "rank", "ids")
 
 
 def _training_labels(spark: SparkSession, corpus: str) -> DataFrame:

@@ -70,7 +70,8 @@ def test_each_stage_takes_effect(spark, corpus):
     assert sum(piece.length for piece in pieces) == len(ids)
     for piece in pieces:
         stretch = ids[piece.start : piece.start + piece.length]
-        assert piece.ids_crc32 == zlib.crc32(b"".join(n.to_bytes(4, "little") for n in stretch))
+        assert piece.ids == b"".join(token.to_bytes(4, "little") for token in stretch)
+        assert piece.ids_crc32 == zlib.crc32(piece.ids)
 
 
 def test_an_empty_corpus(spark, tmp_path):
