@@ -4,10 +4,14 @@ Each stage takes a session, the documents that the stage before it kept, and the
 whose labelled documents the classifiers learn from. All but the last return documents with the
 columns that they were given. Null texts count as empty, repeated rows are judged alike until one
 of them is kept as its group's original, and an empty table passes through every stage.
+
+As a job: ``spark-submit corpus_pipeline.py <corpus folder> <new output folder>``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +21,7 @@ from clicksieve.llm.near_dedup import drop_near_duplicates
 from clicksieve.llm.packing import pack
 from clicksieve.llm.secrets import redact
 from clicksieve.llm.vocabulary import read_tokenizer
+from clicksieve.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,8 +51,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 1024 tokens, and list the pieces."""
-    return queries.piece_manifest(pack(docs, read_tokenizer(queries.BYTE_TOKENIZER)))
+    """Pack the documents into sequences of at most 1024 tokens; return the pieces with their ids."""
+    return queries.scheduled_pieces(pack(docs, read_tokenizer(queries.BYTE_TOKENIZER)))
 
 
 STAGES = [
@@ -65,3 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with the tables documents and labels")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
