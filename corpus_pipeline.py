@@ -51,7 +51,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of at most 1024 tokens; return the pieces with their ids."""
+    """Pack the documents into sequences of at most 1024 tokens; return the pieces and ids."""
     return queries.scheduled_pieces(pack(docs, read_tokenizer(queries.BYTE_TOKENIZER)))
 
 
