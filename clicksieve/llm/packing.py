@@ -10,6 +10,7 @@ Every sequence is full but the last of a pool. Only one short row per sequence i
 
 from __future__ import annotations
 
+import os
 from bisect import bisect_left, bisect_right, insort
 from collections import deque
 from collections.abc import Iterator, Sequence
@@ -28,7 +29,7 @@ from tokenizers import Tokenizer
 from clicksieve.functions.times import floor_divide
 from clicksieve.llm.frames import materialize, text_of, with_positions
 from clicksieve.llm.vocabulary import ChunkTable, share_tokenizer, token_lists
-from clicksieve.llm.workers import prepare_workers, slices
+from clicksieve.llm.workers import prepare_workers, release_memory, slices
 
 _PIECE = (
     "start long, length long, doc_tokens long, sequence_id long, offset long, context long, "
@@ -49,7 +50,7 @@ class Layout:
     end_id: int = 0
     ranks: int = 8
     rank_tokens: int = 8192
-    pool_tokens: int = 4_000_000
+    pool_tokens: int = 2_000_000
 
     def __post_init__(self) -> None:
         if not self.tiers or list(self.tiers) != sorted(set(self.tiers)) or self.tiers[0] < 1:
@@ -112,8 +113,9 @@ def pack(
         for pool in _pools(batches, _id_table(shared.value), layout.pool_tokens):
             lengths = np.diff(pool["ids"].offsets.to_numpy()) + 1
             windows = plan_windows(lengths.tolist(), layout.tiers)
-            yield from _pieces(pool, windows, next_id, layout)
+            yield _pieces(pool, windows, next_id, layout)
             next_id += len(windows)
+        release_memory()
 
     schema = StructType([texts.schema["doc_id"], *StructType.fromDDL(_PIECE)])
     pieces = materialize(texts.mapInArrow(pack_task, schema))
@@ -199,7 +201,7 @@ def _pools(
 
 def _pieces(
     pool: pa.RecordBatch, windows: list[list[Piece]], first_id: int, layout: Layout
-) -> Iterator[pa.RecordBatch]:
+) -> pa.RecordBatch:
     bounds = pool["ids"].offsets.to_numpy()
     ids = np.insert(pool["ids"].values.to_numpy(), bounds[1:], layout.end_id).astype("<u4")
     bounds = bounds + np.arange(len(bounds))
@@ -211,7 +213,7 @@ def _pieces(
             offset += length
     doc, start, length, sequence_id, offset, context = np.array(rows).T
     stretches = zip(bounds[doc] + start, length)
-    yield pa.record_batch(
+    return pa.record_batch(
         {
             "doc_id": pool["doc_id"].take(doc),
             "start": start,
@@ -251,6 +253,8 @@ def _balanced_steps(pieces: DataFrame, layout: Layout) -> DataFrame:
 
 @lru_cache(maxsize=1)
 def _id_table(tokenizer: str) -> ChunkTable:
+    # A task has one core. Further threads would each keep a heap and a cache of their own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     library = Tokenizer.from_str(tokenizer)
     library.no_padding()
     library.no_truncation()

@@ -150,11 +150,12 @@ def redact(
     @F.arrow_udf("string")
     def masked(texts: pa.Array, findings: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), findings.to_pylist())
-        return pa.array([one and _masked(one, spans, mask) for one, spans in pairs], pa.string())
+        return pa.array([_masked(one, spans, mask) for one, spans in pairs], pa.string())
 
     chosen = F.filter("secrets", lambda finding: finding["verdict"].isin(*verdicts))
-    affected = F.when(F.size(chosen) > 0, text_of(text))
-    return scanned.withColumn(text, F.coalesce(masked(affected, chosen), text)).drop("secrets")
+    has_findings = F.coalesce(F.size("secrets") > 0, F.lit(False))
+    affected = scanned.where(has_findings).withColumn(text, masked(text_of(text), chosen))
+    return affected.union(scanned.where(~has_findings)).drop("secrets")
 
 
 def _verdict(widely_copied: WidelyCopied) -> Column:

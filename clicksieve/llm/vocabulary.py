@@ -15,6 +15,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -41,7 +42,7 @@ _BEGINS_SPACE = byte_set(b"\t\n\v\f\r\x1c\x1d\x1e\x1f \xc2\xe1\xe2\xe3")
 
 _REMEMBERED_CHUNKS = 900_000
 _REMEMBERED_BYTES = 32 << 20
-_CHUNKS_AT_ONCE = 10_000
+_CHUNKS_AT_ONCE = 2000
 
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
@@ -109,16 +110,20 @@ class ChunkTable:
     def look_up(self, texts: pa.StringArray) -> tuple[pa.Array, np.ndarray]:
         """The values of all chunks in text order, and the offsets between the texts in them."""
         chunks, offsets = self._cut(texts)
-        known = len(self._chunks)
-        encoded = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
-        distinct = encoded.dictionary
+        encoded = chunks.dictionary_encode()
+        # The table is probed against the few distinct chunks, so it needs no index of its own.
+        matches = pc.index_in(self._chunks, encoded.dictionary)
+        rows = np.full(len(encoded.dictionary), -1, np.int32)
+        rows[matches.drop_null().to_numpy()] = pc.indices_nonzero(matches.is_valid()).to_numpy()
+        new = encoded.dictionary.filter(rows < 0)
+        rows[rows < 0] = len(self._chunks) + np.arange(len(new))
         computed = [
-            self._compute(distinct[start : start + _CHUNKS_AT_ONCE].to_pylist())
-            for start in range(known, len(distinct), _CHUNKS_AT_ONCE)
+            self._compute(new[start : start + _CHUNKS_AT_ONCE].to_pylist())
+            for start in range(0, len(new), _CHUNKS_AT_ONCE)
         ]
         values = pa.concat_arrays([self._values, *computed])
-        self._remember(distinct, values)
-        return values.take(encoded.indices[known:]), offsets
+        self._remember(pa.concat_arrays([self._chunks, new]), values)
+        return values.take(rows[encoded.indices.to_numpy()]), offsets
 
     def _cut(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
         """Cut where a run of letters surely ends, and before a space that surely leads a word."""

@@ -20,7 +20,7 @@ from clicksieve.storage import files
 from clicksieve.storage.workspace import new_folder
 
 # Array code needs a few dozen bytes of working memory for each byte of text.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
@@ -50,12 +50,19 @@ def text_udf(
     """A column function that gives ``compute`` non-null texts, a slice at a time."""
     prepare_workers(spark)
 
-    def over_slices(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+    def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.concat_arrays([compute(texts[part]) for part in slices(texts)])
+        release_memory()
 
     return F.arrow_udf(over_slices, result)
 
 
+def release_memory() -> None:
+    """Call at the end of a task. Idle workers live on, and would keep what they have freed."""
+    pa.default_memory_pool().release_unused()
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Runs of whole texts that begin within the same ``SLICE_BYTES``."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
