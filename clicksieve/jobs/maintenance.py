@@ -32,12 +32,16 @@ def merge_labels(writes: DataFrame, initial: DataFrame, output: str) -> DataFram
     spark, path = writes.sparkSession, f"{output}/event_table"
     updates = checkpoint(event_table.to_text_rows(event_table.current_events(writes)))
     days = {day for (day,) in updates.select(_day_of_row()).distinct().collect()}
+    untouched = {"outcome": F.lit("unchanged")}
     if current_version(spark, path) is None:
-        create_event_table(initial, output)
+        is_touched = _day_of_row().isin(*days)
+        merged = event_table.upsert_text_rows(initial.where(is_touched), updates)
+        whole = merged.unionByName(initial.where(~is_touched).withColumns(untouched))
+        return publish_parts(whole, _day_of_row(), path, remarks=["outcome"])
     merged = event_table.upsert_text_rows(read_table(spark, path, lambda day: day in days), updates)
     rewritten = publish_parts(merged, _day_of_row(), path, remarks=["outcome"])
     others = read_table(spark, path, lambda day: day not in days)
-    return rewritten.unionByName(others.withColumn("outcome", F.lit("unchanged")))
+    return rewritten.unionByName(others.withColumns(untouched))
 
 
 def compact_labels(writes: DataFrame, output: str) -> DataFrame:

@@ -164,6 +164,7 @@ def test_merging_the_same_writes_again_changes_nothing(spark, output):
 def test_a_merge_rewrites_only_the_days_that_it_touches(spark, output):
     times = [f"2024-01-0{day} 00:00:00" for day in (1, 2, 3)] + ["no time"]
     stored = frame(spark, [("a", "1000", time, "view", None) for time in times], schemas.TEXT_EVENT)
+    maintenance.create_event_table(stored, output)
     maintenance.merge_labels(writes_frame(spark, [(1, 0, 300, True)]), stored, output)
     rewritten = spark.read.parquet(f"{output}/event_table/version=1")
     assert rows_of(rewritten, "unix_time") == [(times[0],)]
