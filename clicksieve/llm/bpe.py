@@ -73,11 +73,10 @@ class BacktrackingEncoder:
         self._compatible: dict[int, bool] = {}
         self._length = [0] * size
         self._shorter: list[int | None] = [None] * size
-        # Words are scanned backwards, so the first match at a letter is the longest from there.
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         tokens = {spelling: token for token, spelling in self._spellings().items()}
         for spelling, token in tokens.items():
-            self._automaton.add_word(spelling[::-1], token)
+            self._automaton.add_word(spelling, token)
             self._length[token] = len(spelling)
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self._shorter[token] = next((tokens[p] for p in prefixes if p in tokens), None)
@@ -92,25 +91,25 @@ class BacktrackingEncoder:
     def _encode_word(self, word: str) -> list[int]:
         if self._vocabulary.word_end:
             word = _as_word_end(word)
-        # Positions count down to 0 at the last letter. A dead end is taken out of ``longest``.
-        longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
-        length, shorter = self._length, self._shorter
+        length, shorter, end = self._length, self._shorter, len(word)
+        # Matches come in order of their ends, so the longest from a position is the last to be set.
+        # A position that proves a dead end is taken out.
+        longest = {last + 1 - length[token]: token for last, token in self._automaton.iter(word)}
         ids: list[int] = []
-        position = len(word) - 1
-        token = longest[position]
+        position, token = 0, longest[0]
         while True:
-            following = position - length[token]
-            if (following < 0 or following in longest) and (not ids or self._fits(ids[-1], token)):
+            after = position + length[token]
+            if (after == end or after in longest) and (not ids or self._fits(ids[-1], token)):
                 ids.append(token)
-                if following < 0:
+                if after == end:
                     return ids
-                position, token = following, longest[following]
+                position, token = after, longest[after]
             elif shorter[token] is not None:
                 token = shorter[token]
             else:
                 del longest[position]
                 token = ids.pop()
-                position += length[token]
+                position -= length[token]
 
     def _fits(self, left: int, right: int) -> bool:
         pair = left * self._size + right

@@ -69,6 +69,12 @@ def test_a_full_table_forgets_without_changing_results(table, library, monkeypat
     assert pa.concat_arrays(parts).to_pylist() == [ids_of(library, t) for t in texts.to_pylist()]
 
 
+@pytest.mark.parametrize("letters", ["a", "=", "abcdefgh"])
+def test_a_huge_word(table, library, letters):
+    word = "".join(random.Random(0).choices(letters, k=100_001))
+    assert token_lists(table, pa.array([word])).to_pylist() == [ids_of(library, word)]
+
+
 @pytest.mark.parametrize("seed", range(4))
 def test_every_short_word_under_random_merges(seed):
     draw, names, merges = random.Random(seed), [*"abc"], []
