@@ -29,9 +29,8 @@ def digest_of(value: Column) -> Column:
 
 
 def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it."""
-    taken = {other.lower() for other in rows.columns}
-    while name in taken:
+    """``name``, lengthened until no column of ``rows`` has it, even after a prefix."""
+    while any(other.lower().endswith(name) for other in rows.columns):
         name += "_"
     return name
 

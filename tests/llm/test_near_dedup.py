@@ -15,7 +15,7 @@ from clicksieve.llm.queries import CLOSE_COPIES
 from tests.builders import rows_of
 from tests.llm.corpus import documents, in_order, least_reachable, odd_rows, words
 
-CLASHING = "digest", "group", "key", "fields", "word", "bits", "keeper", "node"
+CLASHING = "digest", "group", "key", "fields", "word", "bits", "keeper", "node", "_lookup_key_"
 
 
 def shingles(text: str | None) -> set[tuple[bytes, ...]]:
