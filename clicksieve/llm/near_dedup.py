@@ -28,6 +28,8 @@ from clicksieve.llm.workers import text_udf
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.skew import lookup_join, tiled_join
 
+_HOLDERS_PER_TILE = 64
+
 
 def mark_near_duplicates(
     docs: DataFrame, minhash: MinHash = MinHash(), doc_id: str = "doc_id", text: str = "text"
@@ -210,6 +212,7 @@ def _edges_between(sets: DataFrame, minhash: MinHash) -> DataFrame:
         prefixes.select("shingle", holder.alias("b")),
         "shingle",
         fit & (F.col("a.group") != F.col("b.group")),
+        _HOLDERS_PER_TILE,
     )
     a, b = F.least("a", "b"), F.greatest("a", "b")
     groups = F.struct(a["group"].alias("a"), b["group"].alias("b")).alias("groups")
