@@ -35,7 +35,8 @@ def format_chats(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     """One row per part: ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``.
 
     The spans are the ``start`` and ``end``, in code points, of each assistant text in the part.
-    The log is shuffled once. See :func:`final_messages` for odd events.
+    The log is shuffled once, or not at all if it is already partitioned or bucketed by ``conv_id``.
+    See :func:`final_messages` for odd events.
     """
     messages = final_messages(events, turns_per_part)
     head, body = F.concat(F.lit(OPEN), escape("role"), F.lit(SEPARATOR)), escape("text")
@@ -67,18 +68,19 @@ def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
     or unknown kind is ignored. A message has the last role that any of its events gave, or else an
     empty one. A null ``conv_id`` or ``turn`` is a value like any other, and sorts first.
     """
-    message = ["conv_id", "part", "turn"]
+    message, order = ["conv_id", "part", "turn"], ["seq", "is_delta", "kind", "role", "text"]
+    in_part = Window.partitionBy("conv_id", "part").orderBy("turn", *order)
     log = (
         events.where(F.col("kind").isin("delta", *_RESTARTS))
         .select("conv_id", "turn", "seq", "kind", "role", text_of("text").alias("text"))
         .withColumn("part", floor_divide(F.col("turn").cast("long"), turns_per_part))
-        .repartition("conv_id", "part")
-        .distinct()
+        .withColumn("is_delta", F.col("kind") == "delta")
+        .withColumn("is_repeat", F.row_number().over(in_part) > F.rank().over(in_part))
+        .where(~F.col("is_repeat"))
     )
-    is_delta = F.col("kind") == "delta"
-    in_sequence = Window.partitionBy(*message).orderBy("seq", is_delta, "kind", "role", "text")
+    in_sequence = Window.partitionBy(*message).orderBy(*order)
     whole = in_sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    restarts = F.count(F.when(~is_delta, True))
+    restarts = F.count(F.when(~F.col("is_delta"), True))
     is_current = restarts.over(in_sequence) == restarts.over(whole)
     current = F.collect_list(F.when(F.col("is_current"), F.struct("step", "text")))
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicksieve.llm import chat
@@ -71,6 +72,13 @@ def test_the_template_and_its_single_shuffle(spark, capsys):
     assert capsys.readouterr().out.count("Exchange") == 1
 
 
+def test_a_log_that_is_partitioned_by_conversation_is_not_shuffled_again(spark, capsys):
+    events = frame(spark, [(1, 0, 7, "message", "user", "Hi")], EVENT)
+    in_log = Window.partitionBy("conv_id").orderBy("seq")
+    chat.format_chats(events.withColumn("seq", F.row_number().over(in_log))).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_nulls_and_ties(spark):
     events = [
         (None, None, 5, "delta", None, "c"),
