@@ -2,7 +2,8 @@
 
 Equal vectors collapse into one weighted *node*. Nodes are ordered so that near ones lie together
 and cut into *cells* of bounded size, each of which gets a cover tree. Spark joins walk the levels
-above the cells and prune pairs of balls. Each remaining pair of cells is walked by a task.
+above the cells and prune pairs of balls. The remaining pairs of cells are walked in *tiles* of
+bounded size, which receive each tree once however many of their pairs need it.
 
 The bounds prune well where vectors form clusters or have few intrinsic dimensions. Among vectors
 spread evenly over many dimensions little can be pruned, and the work is quadratic.
@@ -11,6 +12,8 @@ spread evenly over many dimensions little can be pruned, and the work is quadrat
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +31,9 @@ from clicksieve.storage.workspace import checkpoint
 
 # A ball above the cells holds up to 2 ** 4 balls of the level below.
 _LEVEL_BITS = 4
+# A tile pairs up to 2 ** 2 neighbouring cells with as many others.
+_TILE_BITS = 2
+_TILE = ("length", "a_run", "b_run")
 _HYPERPLANES = 62
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -126,19 +132,32 @@ def _walk_cell_pairs(
             _grow_tree, "length int, cell long, centre array<double>, radius double, tree binary"
         )
     )
-    pairs = _cell_pairs(materialize(cells.drop("tree")), threshold)
-    for side in ("a", "b"):
-        trees = cells.select("length", "cell", "tree").toDF("length", side, f"{side}_tree")
-        pairs = lookup_join(pairs, trees.hint("merge"), ["length", side])
+    members = _tile_members(_cell_pairs(materialize(cells.drop("tree")), threshold))
+    trees = cells.select("length", "cell", "tree").hint("merge")
+    tiles = lookup_join(members, trees, ["length", "cell"]).repartition(*_TILE)
 
     def walk_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for stored in zip(*batch.columns):
-                left, right = (CoverTree.from_bytes(tree.as_py()) for tree in stored)
-                found = walk(left, left if left.ids[0] == right.ids[0] else right, threshold)
-                yield from map(pa.record_batch, found)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for _, its_rows in groupby(rows, itemgetter(*_TILE)):
+            tile = {row["cell"]: row for row in its_rows}
+            for cell, row in tile.items():
+                left = _read_tree(row["tree"])
+                for partner in row["partners"]:
+                    right = left if partner == cell else _read_tree(tile[partner]["tree"])
+                    yield from map(pa.record_batch, walk(left, right, threshold))
 
-    return pairs.select("a_tree", "b_tree").mapInArrow(walk_all, schema)
+    return tiles.sortWithinPartitions(*_TILE).mapInArrow(walk_all, schema)
+
+
+def _tile_members(pairs: DataFrame) -> DataFrame:
+    """Each ``cell`` that a tile needs, with the ``partners`` to walk it against there."""
+    runs = {f"{side}_run": F.shiftright(side, _TILE_BITS) for side in ("a", "b")}
+    return (
+        pairs.withColumns(runs)
+        .withColumn("cell", F.explode(F.array("a", "b")))
+        .groupBy(*_TILE, "cell")
+        .agg(F.collect_set(F.when(F.col("cell") == F.col("a"), F.col("b"))).alias("partners"))
+    )
 
 
 def _cell_pairs(balls: DataFrame, threshold: float) -> DataFrame:
@@ -180,8 +199,11 @@ def _distance(one: str, other: str) -> Column:
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
-def _unit_vectors(vectors: pa.ListArray) -> np.ndarray:
-    points = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _matrix(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+
+
+def _unit_vectors(points: np.ndarray) -> np.ndarray:
     # Scaling comes first, or the squares of extreme values would overflow or vanish.
     points = points / np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
@@ -193,19 +215,33 @@ def _regions(vectors: pa.Array) -> pa.Array:
     regions = np.zeros(len(vectors), np.int64)
     for length in np.unique(lengths):
         planes = np.random.default_rng(0).standard_normal((length, _HYPERPLANES))
-        sides = _unit_vectors(vectors.filter(lengths == length)) @ planes > 0
+        sides = _unit_vectors(_matrix(vectors.filter(lengths == length))) @ planes > 0
         regions[lengths == length] = sides @ (1 << np.arange(_HYPERPLANES))
     return pa.array(regions)
 
 
 def _grow_tree(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
     cell = cell.sort_by("node")
-    points = _unit_vectors(cell["vector"].combine_chunks())
-    tree = CoverTree.build(points, cell["node"].to_numpy(), cell["copies"].to_numpy())
-    ball = {"centre": [tree.points[0]], "radius": [tree.radius[0]], "tree": [tree.to_bytes()]}
+    nodes, vectors = cell["node"].to_numpy(), _matrix(cell["vector"].combine_chunks())
+    tree = CoverTree.build(_unit_vectors(vectors), nodes, cell["copies"].to_numpy())
+    # Trees travel with the vectors as given, which unlike unit vectors mostly fit single precision.
+    stored = tree._replace(points=_narrowed(vectors[nodes.searchsorted(tree.ids)]))
+    ball = {"centre": [tree.points[0]], "radius": [tree.radius[0]], "tree": [stored.to_bytes()]}
     return pa.table({"length": [key[0]], "cell": [key[1]], **ball})
 
 
+def _narrowed(vectors: np.ndarray) -> np.ndarray:
+    """The vectors in single precision, unless that would change any value."""
+    with np.errstate(over="ignore"):
+        singles = vectors.astype(np.float32)
+    return singles if np.array_equal(singles, vectors) else vectors
+
+
+def _read_tree(stored: bytes) -> CoverTree:
+    tree = CoverTree.from_bytes(stored)
+    return tree._replace(points=_unit_vectors(tree.points.astype(np.float64)))
+
+
 def _summarize(
     left: CoverTree, right: CoverTree, threshold: float
 ) -> Iterator[dict[str, np.ndarray]]:

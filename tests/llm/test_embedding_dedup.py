@@ -51,6 +51,17 @@ def test_links_equal_those_of_all_pairs(spark, dimensions, cell_size):
     assert rows_of(similar_pairs(vectors, cell_size=cell_size)) == pairs
 
 
+@pytest.mark.parametrize("precision", [np.float32, np.float64])
+def test_cosines_keep_double_precision_however_vectors_are_stored(spark, precision):
+    angles = np.arccos(0.95) + np.linspace(-1e-7, 1e-7, 40)
+    rim = np.column_stack([np.cos(angles), np.sin(angles)]) * np.linspace(1, 2, 40)[:, None]
+    points = np.vstack([[3, 0], rim]).astype(precision).astype(np.float64)
+    linked = unit(points) @ unit(points).T >= 0.95
+    assert 10 < linked[0].sum() < 30
+    found = similar_pairs(frame(spark, enumerate(points.tolist()), VECTOR), cell_size=5)
+    assert rows_of(found) == [(a, b) for a, b in np.argwhere(linked) if a < b]
+
+
 def test_odd_vectors_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [1.0, -inf]]
