@@ -21,6 +21,8 @@ _ROWS_AT_ONCE = 64
 _PAIRS_AT_ONCE = 8192
 # Two nodes with this many pairs of children are worth a matrix product of their own.
 _WIDE_PAIRS = 512
+# A product in single precision is loosened by this much for each of its terms.
+_SINGLE_SLACK = 1e-5
 
 NodePairs = tuple[np.ndarray, np.ndarray]
 
@@ -42,7 +44,10 @@ class CoverTree(NamedTuple):
     children: np.ndarray
 
     @classmethod
-    def build(cls, points: np.ndarray, ids: np.ndarray, weights: np.ndarray) -> CoverTree:
+    def build(
+        cls, points: np.ndarray, ids: np.ndarray, weights: np.ndarray, widest: float = 1.0
+    ) -> CoverTree:
+        """The levels below the root begin at the radius ``widest``, a power of two."""
         order = np.arange(len(points))
         spans, shapes = [(0, len(points))], []
         for node, (begin, size) in enumerate(spans):
@@ -55,7 +60,8 @@ class CoverTree(NamedTuple):
                 centres = np.arange(size)
             else:
                 # Levels at which the node would have itself as its only child are skipped.
-                centres = _cover(points[owned], 2 ** (np.ceil(np.log2(radius - SLACK)) - 1))
+                level = 2 ** (np.ceil(np.log2(radius - SLACK)) - 1)
+                centres = _cover(points[owned], min(level, widest))
             owned[:] = owned[centres.argsort(kind="stable")]
             sizes = np.unique(centres, return_counts=True)[1]
             shapes.append((radius, len(spans), len(sizes)))
@@ -109,10 +115,11 @@ def _cover(points: np.ndarray, radius: float) -> np.ndarray:
     """Each point's centre. Centres are chosen in order, and lie more than ``radius`` apart."""
     centres = np.full(len(points), -1)
     while len(candidates := np.flatnonzero(centres < 0)[:_ROWS_AT_ONCE]):
-        in_reach = points[candidates] @ points.T >= 1 - radius**2 / 2
+        rest = centres[candidates[0] :]
+        in_reach = points[candidates] @ points[candidates[0] :].T >= 1 - radius**2 / 2
         for candidate, covered in zip(candidates, in_reach):
             if centres[candidate] < 0:
-                centres[covered & (centres < 0)] = centres[candidate] = candidate
+                rest[covered & (rest < 0)] = centres[candidate] = candidate
     return centres
 
 
@@ -140,15 +147,30 @@ def _wide_child_pairs(
     """Like :func:`_child_pairs`, with the pruning done inside the matrix product.
 
     Balls of radii ``r`` and ``s`` meet if ``cosine + (r + s)**2 / 2 >= 1``, which is a dot
-    product after three more coordinates.
+    product after three more coordinates. A short product of the centres' outlines rules out most
+    columns, and only the others get the full one.
     """
     rows = left.first_child[a] + np.arange(left.children[a])
     columns = right.first_child[b] + np.arange(right.children[b])
     r, s = left.radius[rows] + reach, right.radius[columns]
-    down = np.column_stack([left.centres(rows), r, r**2 / 2, np.ones_like(r)])
-    across = np.vstack([right.centres(columns).T, s, np.ones_like(s), s**2 / 2])
+    down = np.column_stack([r, r**2 / 2, np.ones_like(r), left.centres(rows)])
+    across = np.column_stack([s, np.ones_like(s), s**2 / 2, right.centres(columns)])
+    kept = 3 + left.points.shape[1] // 3
+    rough_down, rough_across = _outlines(down, kept), _outlines(across, kept).T.copy()
     for start in range(0, len(rows), _ROWS_AT_ONCE):
-        products = (down[start : start + _ROWS_AT_ONCE] @ across).ravel()
-        meeting = np.flatnonzero(products >= 1)
-        i, j = np.divmod(meeting + start * len(columns), len(columns))
-        yield rows[i], columns[j], products[meeting] - (r[i] + s[j]) ** 2 / 2
+        block = slice(start, start + _ROWS_AT_ONCE)
+        bounds = (rough_down[block] @ rough_across).max(axis=0)
+        if len(near := np.flatnonzero(bounds >= 1 - kept * _SINGLE_SLACK)):
+            products = down[block] @ across[near].T
+            meeting = np.nonzero(products >= 1)
+            i, j = start + meeting[0], near[meeting[1]]
+            yield rows[i], columns[j], products[meeting] - (r[i] + s[j]) ** 2 / 2
+
+
+def _outlines(vectors: np.ndarray, kept: int) -> np.ndarray:
+    """The first coordinates and the length of the rest, in single precision.
+
+    By the Cauchy-Schwarz inequality, the product of two outlines is at least that of their vectors.
+    """
+    rest = np.linalg.norm(vectors[:, kept:], axis=1)
+    return np.column_stack([vectors[:, :kept], rest]).astype(np.float32)

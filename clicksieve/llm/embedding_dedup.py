@@ -34,6 +34,8 @@ _LEVEL_BITS = 4
 # A tile pairs up to 2 ** 2 neighbouring cells with as many others.
 _TILE_BITS = 2
 _TILE = ("length", "a_run", "b_run")
+# Any two balls of radius 1 meet on the unit sphere, so the levels of a tree begin below that.
+_WIDEST_LEVEL = 0.5
 _HYPERPLANES = 62
 _PAIRS_AT_ONCE = 1 << 20
 
@@ -223,7 +225,7 @@ def _regions(vectors: pa.Array) -> pa.Array:
 def _grow_tree(key: tuple[pa.Scalar, ...], cell: pa.Table) -> pa.Table:
     cell = cell.sort_by("node")
     nodes, vectors = cell["node"].to_numpy(), _matrix(cell["vector"].combine_chunks())
-    tree = CoverTree.build(_unit_vectors(vectors), nodes, cell["copies"].to_numpy())
+    tree = CoverTree.build(_unit_vectors(vectors), nodes, cell["copies"].to_numpy(), _WIDEST_LEVEL)
     # Trees travel with the vectors as given, which unlike unit vectors mostly fit single precision.
     stored = tree._replace(points=_narrowed(vectors[nodes.searchsorted(tree.ids)]))
     ball = {"centre": [tree.points[0]], "radius": [tree.radius[0]], "tree": [stored.to_bytes()]}

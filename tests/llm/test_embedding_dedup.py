@@ -107,3 +107,19 @@ def test_bounds_spare_most_pairs_in_few_dimensions(monkeypatch):
     links = sum((tree.size[a] * tree.size[b]).sum() for a, b in linked_nodes(tree, tree, 0.99))
     assert links == (tree.points @ tree.points.T >= 0.99).sum()
     assert sum(visited) < 0.05 * 3000**2
+
+
+@pytest.mark.parametrize("used", [slice(0, 8), slice(40, 48), slice(0, 48)])
+def test_outlines_prune_no_link_at_the_threshold(used):
+    draw, points = np.random.default_rng(0), np.zeros((2, 300, 48))
+    points[:, :, used] = draw.normal(size=points[:, :, used].shape)
+    own = unit(points[0])
+    aside = unit(points[1] - own * (own * points[1]).sum(axis=1, keepdims=True))
+    cosines = 0.95 + np.resize([1e-12, -1e-12], 300)[:, None]
+    partners = cosines * own + np.sqrt(1 - cosines**2) * aside
+    left, right = (
+        CoverTree.build(side, np.arange(300), np.ones(300, int), widest=0.25)
+        for side in (own, partners)
+    )
+    links = sum((left.size[a] * right.size[b]).sum() for a, b in linked_nodes(left, right, 0.95))
+    assert links == (own @ partners.T >= 0.95).sum() >= 150
