@@ -23,7 +23,14 @@ from pyspark.sql import functions as F
 
 from clicksieve.llm.arrays import offsets_of, runs_of
 from clicksieve.llm.cover_tree import SLACK, CoverTree, distance_at, linked_nodes
-from clicksieve.llm.frames import materialize, unused_name, with_fields, with_lookup, with_positions
+from clicksieve.llm.frames import (
+    materialize,
+    screen,
+    unused_name,
+    with_fields,
+    with_lookup,
+    with_positions,
+)
 from clicksieve.llm.workers import prepare_workers
 from clicksieve.operators.graph import connected_components
 from clicksieve.operators.skew import lookup_join
@@ -31,8 +38,8 @@ from clicksieve.storage.workspace import checkpoint
 
 # A ball above the cells holds up to 2 ** 4 balls of the level below.
 _LEVEL_BITS = 4
-# A tile pairs up to 2 ** 2 neighbouring cells with as many others.
-_TILE_BITS = 2
+# A tile pairs up to 2 ** 3 neighbouring cells with as many others.
+_TILE_BITS = 3
 _TILE = ("length", "a_run", "b_run")
 # Any two balls of radius 1 meet on the unit sphere, so the levels of a tree begin below that.
 _WIDEST_LEVEL = 0.5
@@ -56,18 +63,24 @@ def mark_similar_vectors(
     different lengths do not link. Repeated rows link with each other, and are all ``kept`` if they
     have the component's id. A null id names a component only if that has no other.
 
-    Tasks report counts and spanning edges, so a large group never turns into all its pairs.
+    Tasks report counts and spanning edges, so a large group never turns into all its pairs. Only
+    the rows that may have a link are shuffled to receive their marks.
     """
     nodes = _nodes(rows, vec_id, vector)
     walked = materialize(
         _walk_cell_pairs(nodes, threshold, cell_size, _summarize, "node long, near long, root long")
     )
     roots = connected_components(walked.select(F.col("node").alias("a"), F.col("root").alias("b")))
-    counts = walked.groupBy("node").agg((F.sum("near") - 1).alias("n_links"))
-    linked = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    counts = walked.groupBy("node").agg(F.sum("near").alias("n_links"))
+    may_link, _ = screen(nodes, F.col("node"), walked.select("node"))
+    linked = materialize(
+        may_link.join(counts, "node")
+        .join(roots, "node", "left")
+        .select("vector", "first_id", "n_links", F.coalesce("root", "node").alias("root"))
+    )
     names = linked.groupBy("root").agg(F.min("first_id").alias("component_id"))
     group = unused_name(rows, "group")
-    found = lookup_join(linked.join(counts, "node"), names, ["root"]).select(
+    found = lookup_join(linked, names, ["root"]).select(
         "vector", F.struct("n_links", "component_id").alias(group)
     )
     component = F.coalesce(f"{group}.component_id", vec_id)
@@ -76,7 +89,10 @@ def mark_similar_vectors(
         component.alias("component_id"),
         component.eqNullSafe(F.col(vec_id)).alias("kept"),
     )
-    return with_fields(with_lookup(rows, _in_doubles(vector), found, "left"), marks).drop(group)
+    key = _in_floats(rows, vector)
+    suspects, cleared = screen(rows, key, linked.select("vector"))
+    alone = cleared.withColumn(group, F.lit(None).cast(found.schema[group].dataType))
+    return with_fields(with_lookup(suspects, key, found, "left").union(alone), marks).drop(group)
 
 
 def similar_pairs(
@@ -98,8 +114,10 @@ def similar_pairs(
     return pairs.select(ids[0].alias("a_id"), ids[1].alias("b_id"))
 
 
-def _in_doubles(vector: str) -> Column:
-    return F.col(vector).cast("array<double>")
+def _in_floats(rows: DataFrame, vector: str) -> Column:
+    """The vectors as doubles. Those given in single precision stay so until computed on."""
+    is_single = rows.select(vector).dtypes[0][1] == "array<float>"
+    return F.col(vector).cast("array<float>" if is_single else "array<double>")
 
 
 def _nodes(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
@@ -107,7 +125,7 @@ def _nodes(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
     prepare_workers(rows.sparkSession)
     is_finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     distinct = (
-        rows.select(F.col(vec_id).alias("first_id"), _in_doubles(vector).alias("vector"))
+        rows.select(F.col(vec_id).alias("first_id"), _in_floats(rows, vector).alias("vector"))
         .where(is_finite & F.exists("vector", lambda value: value != 0))
         .groupBy("vector")
         .agg(F.min("first_id").alias("first_id"), F.count("*").alias("copies"))
@@ -119,7 +137,7 @@ def _nodes(rows: DataFrame, vec_id: str, vector: str) -> DataFrame:
             }
         )
     )
-    return with_positions(checkpoint(distinct), ["length", "region", "tie"], "node")
+    return with_positions(materialize(distinct), ["length", "region", "tie"], "node")
 
 
 def _walk_cell_pairs(
@@ -207,7 +225,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 def _unit_vectors(points: np.ndarray) -> np.ndarray:
     # Scaling comes first, or the squares of extreme values would overflow or vanish.
-    points = points / np.abs(points).max(axis=1, keepdims=True)
+    points = points.astype(np.float64) / np.abs(points).max(axis=1, keepdims=True)
     return points / np.linalg.norm(points, axis=1, keepdims=True)
 
 
@@ -241,13 +259,13 @@ def _narrowed(vectors: np.ndarray) -> np.ndarray:
 
 def _read_tree(stored: bytes) -> CoverTree:
     tree = CoverTree.from_bytes(stored)
-    return tree._replace(points=_unit_vectors(tree.points.astype(np.float64)))
+    return tree._replace(points=_unit_vectors(tree.points))
 
 
 def _summarize(
     left: CoverTree, right: CoverTree, threshold: float
 ) -> Iterator[dict[str, np.ndarray]]:
-    """For each linked node: how many rows of the other cell are ``near``, and a local ``root``."""
+    """For each linked node: how many other rows in these cells are ``near``, and a ``root``."""
     shift = 0 if right is left else len(left.ids)
     ids = np.concatenate([left.ids[:shift], right.ids])
     totals = offsets_of(np.concatenate([left.weights[:shift], right.weights]))
@@ -267,7 +285,7 @@ def _summarize(
         roots = _united(roots, own[0], other[0])
     followers = np.flatnonzero(chained.cumsum())
     roots = _united(roots, followers - 1, followers)
-    near = near.cumsum()[:-1]
+    near = near.cumsum()[:-1] - (right is left)
     yield {"node": ids[near > 0], "near": near[near > 0], "root": ids[roots[near > 0]]}
 
 

@@ -62,6 +62,15 @@ def test_cosines_keep_double_precision_however_vectors_are_stored(spark, precisi
     assert rows_of(found) == [(a, b) for a, b in np.argwhere(linked) if a < b]
 
 
+def test_a_single_precision_column_is_compared_in_double_precision(spark):
+    angles = np.arccos(0.95) + np.linspace(-1e-7, 1e-7, 40)
+    rim = np.column_stack([np.cos(angles), np.sin(angles)]) * np.linspace(1, 2, 40)[:, None]
+    points = np.vstack([[3, 0], [3, -0.0], rim, [0, -1]]).astype(np.float32).astype(np.float64)
+    counts = (unit(points) @ unit(points).T >= 0.95).sum(axis=1) - 1
+    vectors = frame(spark, enumerate(points.tolist()), "vec_id long, embedding array<float>")
+    assert rows_of(mark_similar_vectors(vectors), "vec_id", "n_links") == list(enumerate(counts))
+
+
 def test_odd_vectors_and_ids(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, nan], [1.0, inf], [1.0, -inf]]
