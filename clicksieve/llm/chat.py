@@ -99,7 +99,8 @@ def final_messages(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
 def number_turns(messages: DataFrame) -> DataFrame:
     """Give each row of ``conv_id``, ``turn``, ``role`` and ``text`` a turn of its own, from 0.
 
-    Repeated rows stay separate turns. Ties go by role and text, and null turns come last.
+    Repeated rows stay separate turns. Ties go by role and text, and null turns come last. Copies
+    of a row are told apart by the partition that they come from, so they do not meet in one task.
     """
     rows = messages.select(
         "conv_id",
@@ -107,6 +108,7 @@ def number_turns(messages: DataFrame) -> DataFrame:
         "turn",
         text_of("role").alias("role"),
         text_of("text").alias("text"),
+        F.spark_partition_id().alias("origin"),
     )
     # A struct makes the null conversation a key that joins.
     placed = with_positions(rows, rows.columns, "place").withColumn("key", F.struct("conv_id"))

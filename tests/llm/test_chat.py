@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from clicksieve.llm import chat
+from clicksieve.session import overridden
 from tests.builders import frame, rows_of
 from tests.llm.corpus import ODD_TEXTS
 
@@ -105,6 +106,15 @@ def test_rows_of_a_table_get_turns_of_their_own(spark):
     ]
 
 
+def test_copies_of_one_row_are_numbered_in_many_tasks(spark):
+    row = ["1L AS conv_id", "0L AS turn", "'user' AS role", "'again' AS text"]
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = chat.number_turns(spark.range(4000, numPartitions=16).selectExpr(*row))
+    assert rows_of(numbered, "turn") == [(turn,) for turn in range(4000)]
+    by_task = spark.read.parquet(*numbered.inputFiles()).groupBy(F.input_file_name()).count()
+    assert max(rows_of(by_task, "count")) <= (1000,)
+
+
 def test_an_empty_log(spark):
     assert chat.format_chats(frame(spark, [], EVENT)).collect() == []
     assert chat.number_turns(frame(spark, [], EVENT)).collect() == []
