@@ -7,6 +7,8 @@ window, and verdicts are joined back to those batches.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from collections.abc import Iterable
 from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,14 +126,12 @@ class Labeller(StreamJob):
 
     def writes(self) -> DataFrame:
         """The writes that decide the table: those of the stream, and those of backfills."""
-        later = F.col("batch_id") + _AFTER_ALL_BATCHES
-        return self.streamed_writes().union(self.backfilled.read().withColumn("batch_id", later))
+        return self.streamed_writes().union(self._backfill_writes())
 
     def streamed_writes(self) -> DataFrame:
         """The stream's own writes: the compacted ones, and every batch since."""
         segments = self.compacted.batch_ids()
-        since = self.labelled.read(self._batches_after(segments))
-        return self.compacted.read(segments).unionByName(since.drop("batch_time"))
+        return self._read_writes(segments, self._batches_after(segments))
 
     def compact(self) -> None:
         """Fold the batches since the last compaction into one, also while the job is running."""
@@ -143,16 +143,19 @@ class Labeller(StreamJob):
 
         Returns the newest backfill's writes: late events, and those whose verdict they changed.
         It does nothing unless the stream has gone on since the last one. Beside a running stream,
-        it leaves the newest batch for next time.
+        it leaves the newest batch for next time. Of the log and the table, it reads only the
+        batches that had events for a window with the same end as a missed one.
         """
         batches = self._batches_after(self.backfilled.batch_ids())
         while batches and self.events.waiting.holds(self._read_through(batches[-1])):
             batches = batches[:-1]
         if batches:
             missed = self.late.read(batches).select(*WINDOW_KEY).distinct()
-            log = self._members(range(self._read_through(batches[-1]) + 1))
+            fed = self._batches_feeding(missed, through=batches[-1])
+            log = self._members(number for batch in fed for number in self._log_batches(batch))
+            table = self._writes_holding(fed).union(self._backfill_writes())
             members, written = (
-                lookup_join(rows, missed, WINDOW_KEY, "left_semi") for rows in (log, self.writes())
+                lookup_join(rows, missed, WINDOW_KEY, "left_semi") for rows in (log, table)
             )
             measured = members.groupBy(*WINDOW_KEY).agg(*self.method.measures())
             verdicts = measured.select(*WINDOW_KEY, self.method.window_verdict().alias("is_bot"))
@@ -214,6 +217,34 @@ class Labeller(StreamJob):
         horizon = self.labelled.horizon(batch_id)
         return -1 if horizon is None else horizon
 
+    def _log_batches(self, batch_id: int) -> range:
+        """The batches of ``events`` that were new to this batch of the stream."""
+        return range(self._read_through(batch_id - 1) + 1, self._read_through(batch_id) + 1)
+
+    def _batches_feeding(self, windows: DataFrame, through: int) -> list[int]:
+        """The stream's batches with a counted or late event for one of these window ends."""
+        counted, late = (
+            journal.read(range(through + 1)).select("window_end", "batch_id")
+            for journal in (self.verdicts, self.late)
+        )
+        ends = windows.select("window_end").distinct()
+        fed = counted.union(late).distinct().join(ends, "window_end", "left_semi")
+        return sorted(batch_id for (batch_id,) in fed.select("batch_id").distinct().collect())
+
+    def _writes_holding(self, batch_ids: list[int]) -> DataFrame:
+        """These batches of the stream, or the segments that they have been compacted into."""
+        segments = self.compacted.batch_ids()
+        folded = bisect_left(batch_ids, self._batches_after(segments).start)
+        homes = {segments[bisect_left(segments, batch_id)] for batch_id in batch_ids[:folded]}
+        return self._read_writes(sorted(homes), batch_ids[folded:])
+
+    def _read_writes(self, segments: Iterable[int], batch_ids: Iterable[int]) -> DataFrame:
+        since = self.labelled.read(batch_ids).drop("batch_time")
+        return self.compacted.read(segments).unionByName(since)
+
+    def _backfill_writes(self) -> DataFrame:
+        return self.backfilled.read().withColumn("batch_id", F.col("batch_id") + _AFTER_ALL_BATCHES)
+
     def _batches_after(self, done: list[int]) -> range:
         return range(max(done, default=-1) + 1, self.labelled.newest() + 1)
 
@@ -223,7 +254,7 @@ class Labeller(StreamJob):
             return None
         return (last_end - self.method.windows.length - self.settings.lateness) * MICROS_PER_SECOND
 
-    def _members(self, log_batches: range) -> DataFrame:
+    def _members(self, log_batches: Iterable[int]) -> DataFrame:
         ends = explode_window_ends(self.method.time_column, self.method.windows)
         return self.method.admit(self.events.read(log_batches)).withColumn("window_end", ends)
 

@@ -101,6 +101,37 @@ def test_late_events_are_kept_and_a_backfill_stores_them(spark, broker, output,
         detector.compact()
 
 
+def test_a_backfill_reads_only_the_batches_of_its_windows(spark, output, monkeypatch):
+    labeller, read, log_batches = Labeller(spark, output), Journal.read, []
+
+    def noting_read(journal, batch_ids=None):
+        if journal.path == labeller.events.path:
+            log_batches.extend(batch_ids)
+        return read(journal, batch_ids)
+
+    def take(*seconds: int) -> None:
+        rows = events_frame(spark, list(map(event, seconds)))
+        labeller.events.append(rows, labeller.events.next_batch_id())
+        Labeller(spark, output).follow_events()
+
+    def corrections() -> set[tuple]:
+        log_batches.clear()
+        return set(rows_of(labeller.backfill(), "event_time", "is_bot"))
+
+    monkeypatch.setattr(Journal, "read", noting_read)
+    take(10)
+    take(*[3010] * 6)
+    take(9010)
+    take(9011)
+    labeller.compact()
+    take(3011, 3011)
+    assert corrections() == {(3011, False)}
+    assert log_batches == [1, 4]
+    take(3012, 3012, 3012)
+    assert corrections() == {(3010, True), (3011, True), (3012, True)}
+    assert log_batches == [1, 4, 5]
+
+
 def test_a_batch_lists_and_reads_no_closed_history(spark, output, monkeypatch):
     read, listed, touched = Journal.read, Journal.batch_ids, []
 
