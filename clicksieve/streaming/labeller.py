@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections.abc import Iterable
+from itertools import chain
 from typing import NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
@@ -152,8 +153,8 @@ class Labeller(StreamJob):
         if batches:
             missed = self.late.read(batches).select(*WINDOW_KEY).distinct()
             fed = self._batches_feeding(missed, through=batches[-1])
-            log = self._members(number for batch in fed for number in self._log_batches(batch))
-            table = self._writes_holding(fed).union(self._backfill_writes())
+            log = self._members(chain.from_iterable(fed.values()))
+            table = self._writes_holding(list(fed)).union(self._backfill_writes())
             members, written = (
                 lookup_join(rows, missed, WINDOW_KEY, "left_semi") for rows in (log, table)
             )
@@ -217,19 +218,22 @@ class Labeller(StreamJob):
         horizon = self.labelled.horizon(batch_id)
         return -1 if horizon is None else horizon
 
-    def _log_batches(self, batch_id: int) -> range:
-        """The batches of ``events`` that were new to this batch of the stream."""
-        return range(self._read_through(batch_id - 1) + 1, self._read_through(batch_id) + 1)
+    def _batches_feeding(self, windows: DataFrame, through: int) -> dict[int, range]:
+        """The stream's batches with an event for one of these window ends, and their log batches.
 
-    def _batches_feeding(self, windows: DataFrame, through: int) -> list[int]:
-        """The stream's batches with a counted or late event for one of these window ends."""
-        counted, late = (
-            journal.read(range(through + 1)).select("window_end", "batch_id")
-            for journal in (self.verdicts, self.late)
+        Both come from ``verdicts`` and ``late``, as retention may have thinned out ``labelled``.
+        """
+        counted, late = (journal.read(range(through + 1)) for journal in (self.verdicts, self.late))
+        places = ["window_end", "batch_id"]
+        fed = counted.select(places).union(late.select(places)).distinct()
+        fed = fed.join(windows.select("window_end").distinct(), "window_end", "left_semi")
+        spans = (
+            counted.groupBy("batch_id")
+            .agg((F.max("last_log_batch") + 1).alias("stop"))
+            .withColumn("start", F.lag("stop", default=0).over(Window.orderBy("batch_id")))
+            .join(fed, "batch_id", "left_semi")
         )
-        ends = windows.select("window_end").distinct()
-        fed = counted.union(late).distinct().join(ends, "window_end", "left_semi")
-        return sorted(batch_id for (batch_id,) in fed.select("batch_id").distinct().collect())
+        return {batch_id: range(start, stop) for batch_id, stop, start in sorted(spans.collect())}
 
     def _writes_holding(self, batch_ids: list[int]) -> DataFrame:
         """These batches of the stream, or the segments that they have been compacted into."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import shutil
 import time
 from dataclasses import replace
 from itertools import pairwise
@@ -116,7 +117,7 @@ def test_a_backfill_reads_only_the_batches_of_its_windows(spark, output, monkeyp
 
     def corrections() -> set[tuple]:
         log_batches.clear()
-        return set(rows_of(labeller.backfill(), "event_time", "is_bot"))
+        return set(rows_of(Labeller(spark, output).backfill(), "event_time", "is_bot"))
 
     monkeypatch.setattr(Journal, "read", noting_read)
     take(10)
@@ -127,6 +128,10 @@ def test_a_backfill_reads_only_the_batches_of_its_windows(spark, output, monkeyp
     take(3011, 3011)
     assert corrections() == {(3011, False)}
     assert log_batches == [1, 4]
+    # As a retention job may, remove the compacted batches whose windows have closed.
+    for batch_id in labeller.labelled.batch_ids():
+        if labeller.labelled.horizon(batch_id) <= 1:
+            shutil.rmtree(f"{labeller.labelled.path}/batch_id={batch_id}")
     take(3012, 3012, 3012)
     assert corrections() == {(3010, True), (3011, True), (3012, True)}
     assert log_batches == [1, 4, 5]
