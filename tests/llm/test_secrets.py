@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
 from pyspark.sql import functions as F
 
+from clicksieve.llm.queries import secret_findings
 from clicksieve.llm.secrets import BASE_KINDS, redact, scan_secrets
 from tests.builders import frame, rows_of
 from tests.llm.corpus import documents, in_order, odd_rows
@@ -18,11 +20,11 @@ VENDOR_TOKEN = "ghp_" + "Zq81mKd7Tr4Lw9Xb2Nc5Vf0Hs3Jp6Yg"
 def base_spans(text: str) -> list[tuple[int, int, str]]:
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     matches = [
-        *((m.span(2), "assign", 6) for m in re.finditer(assign, text, re.I | re.A)),
-        *((m.span(), "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
-        *((m.span(), "hex", 24) for m in re.finditer("[0-9a-f]+", text)),
+        *((m.span(), m[2], "assign", 6) for m in re.finditer(assign, text, re.I | re.A)),
+        *((m.span(), m[0], "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
+        *((m.span(), m[0], "hex", 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
-    spans = [(start, end, kind) for (start, end), kind, least in matches if end - start >= least]
+    spans = [(*span, kind) for span, value, kind, least in matches if len(value) >= least]
     return sorted(spans, key=lambda span: span[0])
 
 
@@ -48,6 +50,19 @@ def test_base_spans_equal_a_plain_search(spark):
     assert set(rows_of(scanned, "row", "candidates", "key", "kind")) == {("mine",) * 4}
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, output):
+    text = f"😀 Token = '{'0a1b2c' * 4}' secret=short AKIA{'Q7' * 8}"
+    rows = [(1, text, None, None), (2, None, "en", "web")]
+    docs = frame(spark, rows, "doc_id long, text string, lang string, source string")
+    docs.write.parquet(f"{output}/documents.parquet")
+    columns = "doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256"
+    spans = "assign:2:35,hex:11:35,access:50:70"
+    assert rows_of(secret_findings(spark, output), *columns) == [
+        (1, 1, 1, 1, spans, hashlib.sha256(spans.encode()).hexdigest()),
+        (2, 0, 0, 0, "", hashlib.sha256().hexdigest()),
+    ]
+
+
 def test_ownership_separates_examples_from_live_values(spark):
     manual, private, mirrored = "token = Kd7Tr4Lw9X", "token = Pw3Qz8Mn1B", "token = Hs3Jp6Yg0V"
     rows = [(1, manual, owner, "docs") for owner in ("ann", "bo", None, None)]
