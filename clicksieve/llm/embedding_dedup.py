@@ -25,7 +25,6 @@ from clicksieve.llm.arrays import offsets_of, runs_of
 from clicksieve.llm.cover_tree import SLACK, CoverTree, distance_at, linked_nodes
 from clicksieve.llm.frames import (
     materialize,
-    screen,
     unused_name,
     with_fields,
     with_lookup,
@@ -33,7 +32,7 @@ from clicksieve.llm.frames import (
 )
 from clicksieve.llm.workers import prepare_workers
 from clicksieve.operators.graph import connected_components
-from clicksieve.operators.skew import lookup_join
+from clicksieve.operators.skew import lookup_join, screen
 from clicksieve.storage.workspace import checkpoint
 
 # A ball above the cells holds up to 2 ** 4 balls of the level below.

@@ -7,16 +7,13 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clicksieve.functions import ColumnOrName, bit, column
-from clicksieve.operators.skew import lookup_join
+from clicksieve.functions import ColumnOrName, column
+from clicksieve.operators.skew import lookup_join, unused_name
 from clicksieve.storage.workspace import new_folder
 
 # ``monotonically_increasing_id`` holds the partition above this many bits of row number.
 _ROW_BITS = 33
 
-# A screen has at most this many rows of two longs, whatever the number of keys.
-_SCREEN_WORDS = 1 << 19
-
 
 def text_of(text: ColumnOrName) -> Column:
     """A text as the operators read it: never null, and valid UTF-8."""
@@ -28,13 +25,6 @@ def digest_of(value: Column) -> Column:
     return F.unhex(F.substring(F.sha2(value, 256), 1, 32))
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    """``name``, lengthened until no column of ``rows`` has it, even after a prefix."""
-    while any(other.lower().endswith(name) for other in rows.columns):
-        name += "_"
-    return name
-
-
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     """Add the fields of a struct as columns, replacing those of the same names.
 
@@ -64,27 +54,6 @@ def where_scored(
     return scored.where(keep).select("row.*")
 
 
-def screen(rows: DataFrame, key: Column, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split rows, without a shuffle, into those whose key may be in ``keys`` and the rest.
-
-    ``keys`` has one column, and becomes a broadcast bit set of fixed size. That keeps most rows
-    out of a following join. Beyond some ten million keys it lets ever more of them through, which
-    costs time but changes no result.
-    """
-
-    def word(value: Column) -> Column:
-        return F.pmod(F.xxhash64(value), F.lit(_SCREEN_WORDS))
-
-    def mark(value: Column) -> Column:
-        return bit(F.shiftright(F.xxhash64(value), 32).cast("int"))
-
-    at, bits, known = unused_name(rows, "word"), unused_name(rows, "bits"), F.col(keys.columns[0])
-    words = keys.groupBy(word(known).alias(at)).agg(F.bit_or(mark(known)).alias(bits))
-    probed = rows.join(F.broadcast(words), word(key) == F.col(at), "left")
-    may_match = F.coalesce(F.col(bits).bitwiseAND(mark(key)) != 0, F.lit(False))
-    return probed.where(may_match).drop(at, bits), probed.where(~may_match).drop(at, bits)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from clicksieve.llm.frames import (
     digest_of,
     materialize,
-    screen,
     text_of,
     unused_name,
     with_fields,
@@ -26,7 +25,7 @@ from clicksieve.llm.frames import (
 from clicksieve.llm.minhash import MinHash
 from clicksieve.llm.workers import text_udf
 from clicksieve.operators.graph import connected_components
-from clicksieve.operators.skew import lookup_join, tiled_join
+from clicksieve.operators.skew import lookup_join, screen, tiled_join
 
 _HOLDERS_PER_TILE = 64
 

@@ -6,13 +6,20 @@ from pathlib import Path
 
 from clicksieve.storage.external import FolderStore
 from clicksieve.streaming.detector import Detector
-from tests.builders import Inbox, event, rows_of
+from clicksieve.streaming.labeller import Labeller
+from tests.builders import Inbox, event, events_frame, rows_of
 from tests.work import logged_work
 
 # Distinct events of ten busy addresses, all in the same two windows.
 BACKLOG = [event(second, ip=f"bot {number}") for second in range(300) for number in range(10)]
 
 
+def take(spark, output: str, rows: list[tuple], **options) -> Labeller:
+    labeller = Labeller(spark, output, **options)
+    labeller.events.append(events_frame(spark, rows).coalesce(1), labeller.events.next_batch_id())
+    return labeller.follow_events()
+
+
 def test_a_backlog_keeps_state_on_disk_and_is_mirrored_without_a_self_join(spark, tmp_path, output):
     inbox, store = Inbox(spark, tmp_path / "inbox"), FolderStore(f"{output}-table")
     inbox.add(*BACKLOG, event(0))
@@ -22,3 +29,13 @@ def test_a_backlog_keeps_state_on_disk_and_is_mirrored_without_a_self_join(spark
     assert len(BACKLOG) < work.shuffled_rows < 3.5 * len(BACKLOG)
     assert "RocksDB" in Path(detector.output, "checkpoints/verdicts/offsets/0").read_text()
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_relabelling_shuffles_no_events_of_untouched_windows(spark, tmp_path, output):
+    take(spark, output, BACKLOG + [event(0, "click")] * 4, relabel_all=True)
+    with logged_work(spark, tmp_path) as work:
+        labeller = take(spark, output, [event(1)], relabel_all=True)
+    turns = labeller.verdict_turns().where("batch_no = 1")
+    assert rows_of(turns, "ip", "is_bot", "amount", "relabelled") == [("a", True, 5, 4)] * 2
+    assert rows_of(labeller.labelled.read([1]), "ip", "is_bot") == [("a", True)] * 10
+    assert 0 < work.shuffled_rows < len(BACKLOG) / 10
