@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+from clicksieve.operators.labelling import label_events
 from clicksieve.storage.external import FolderStore
 from clicksieve.streaming.detector import Detector
 from clicksieve.streaming.labeller import Labeller
@@ -39,3 +40,13 @@ def test_relabelling_shuffles_no_events_of_untouched_windows(spark, tmp_path, ou
     assert rows_of(turns, "ip", "is_bot", "amount", "relabelled") == [("a", True, 5, 4)] * 2
     assert rows_of(labeller.labelled.read([1]), "ip", "is_bot") == [("a", True)] * 10
     assert 0 < work.shuffled_rows < len(BACKLOG) / 10
+
+
+def test_a_new_event_is_shuffled_once_for_all_its_windows(spark, tmp_path, output):
+    rows = BACKLOG + [event(0)] * 6 + [event(300)] * 6
+    with logged_work(spark, tmp_path) as work:
+        writes = take(spark, output, rows, relabel_all=True).labelled.read()
+    expected = label_events(events_frame(spark, rows))
+    assert rows_of(writes, *expected.columns) == rows_of(expected)
+    assert writes.where("batch_time = window_end").count() == 2 * len(rows)
+    assert 0 < work.shuffled_rows < 1.5 * len(rows)
