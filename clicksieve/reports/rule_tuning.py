@@ -20,7 +20,7 @@ from clicksieve.functions.rules import (
     sums,
 )
 from clicksieve.functions.times import floor_divide, floor_time, floor_to, utc_date
-from clicksieve.operators.skew import in_own_block, with_time_blocks
+from clicksieve.operators.skew import in_own_block, task_count, with_time_blocks
 from clicksieve.operators.windows import window_measures, window_verdicts
 from clicksieve.reports.grid import Grid
 
@@ -106,13 +106,14 @@ def window_sweep(
     """How many windows, addresses and events the rules flag, for each length and slide.
 
     Events are counted once, on the finest pane. One more shuffle brings each address's blocks of
-    time together, and all choices are then worked out in place.
+    time together, and all choices are then worked out in place, in tasks too small to spill.
     """
     grid = Grid(["length_seconds", "slide_seconds"], ((w.length, w.slide) for w in choices))
     length, slide = F.col("length_seconds"), F.col("slide_seconds")
     finest = math.gcd(*(windows.slide for windows in choices))
     reach = 2 * max(windows.length for windows in choices)
     timeline = ["ip", "block", *grid.names]
+    tasks = task_count(events, copies=sum(windows.panes for windows in choices))
 
     in_block = Window.partitionBy("ip", "block").orderBy("pane")
     in_category = Window.partitionBy("ip", "block", "category_id").orderBy("pane")
@@ -120,7 +121,7 @@ def window_sweep(
         events.groupBy("ip", floor_time("event_time", finest).alias("pane"), "category_id")
         .agg(*event_counts())
         .transform(with_time_blocks, "pane", reach)
-        .repartition("ip", "block")
+        .repartition(tasks, "ip", "block")
         .withColumn("category_last_seen", F.unix_seconds(F.lag("pane").over(in_category)))
         .withColumn("events_so_far", F.sum("amount").over(in_block))
     )
