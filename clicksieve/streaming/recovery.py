@@ -74,14 +74,20 @@ def backfill_report(labeller: Labeller) -> DataFrame:
 
     ``was_bot`` is null for an event that no window counted.
     """
-    verdict = labeller.method.event_verdict()
-    before = labeller.streamed_writes().groupBy(*EVENT_KEY).agg(verdict.alias("was_bot"))
-    after = labeller.writes().groupBy(*EVENT_KEY).agg(verdict.alias("is_bot"))
     # Windows close in order, so every late copy has missed its first one.
     first_window = window_ends(labeller.method.time_column, labeller.method.windows)[0]
-    missed = labeller.late.read().where(F.col("window_end") == first_window)
+    missed = labeller.late.read().where(F.col("window_end") == first_window).select(*EVENT_KEY)
+    verdict, streamed = labeller.method.event_verdict, F.col("streamed")
     return (
-        after.join(before, list(EVENT_KEY), "left")
-        .join(missed.groupBy(*EVENT_KEY).count(), list(EVENT_KEY), "left")
-        .select(*EVENT_KEY, F.zeroifnull("count").alias("late_copies"), "was_bot", "is_bot")
+        labeller.streamed_writes()
+        .withColumn("streamed", F.lit(True))
+        .unionByName(labeller.backfill_writes().withColumn("streamed", F.lit(False)))
+        .unionByName(missed, allowMissingColumns=True)
+        .groupBy(*EVENT_KEY)
+        .agg(
+            F.count_if(F.isnull(streamed)).alias("late_copies"),
+            F.when(F.bool_or(streamed), verdict(among=streamed)).alias("was_bot"),
+            F.when(F.isnotnull(F.bool_or(streamed)), verdict()).alias("is_bot"),
+        )
+        .where(F.isnotnull("is_bot"))
     )

@@ -8,6 +8,7 @@ from clicksieve.operators.labelling import label_events
 from clicksieve.storage.external import FolderStore
 from clicksieve.streaming.detector import Detector
 from clicksieve.streaming.labeller import Labeller
+from clicksieve.streaming.recovery import backfill_report
 from tests.builders import Inbox, event, events_frame, rows_of
 from tests.work import logged_work
 
@@ -50,3 +51,22 @@ def test_a_new_event_is_shuffled_once_for_all_its_windows(spark, tmp_path, outpu
     assert rows_of(writes, *expected.columns) == rows_of(expected)
     assert writes.where("batch_time = window_end").count() == 2 * len(rows)
     assert 0 < work.shuffled_rows < 1.5 * len(rows)
+
+
+def test_a_backfill_shuffles_only_missed_windows_and_reports_in_one_pass(spark, tmp_path, output):
+    for rows in (BACKLOG + [event(0)] * 6 + [event(9000)], [event(9001)], [event(1)] * 5):
+        labeller = take(spark, output, rows)
+    assert backfill_report(labeller).where("late_copies > 0").isEmpty()
+    with logged_work(spark, tmp_path) as work:
+        labeller.backfill()
+    assert 0 < work.shuffled_rows < len(BACKLOG) / 10
+
+    with logged_work(spark, tmp_path) as work:
+        report = rows_of(backfill_report(labeller).drop("category_id", "event_type"))
+    assert report[:3] == [
+        ("a", 0, 0, False, True),
+        ("a", 1, 5, None, True),
+        ("a", 9000, 0, False, False),
+    ]
+    assert len(report) == len(BACKLOG) + 4
+    assert 0 < work.shuffled_rows < 1.5 * len(BACKLOG)
