@@ -17,7 +17,7 @@ from clicksieve.functions.rules import (
 )
 from clicksieve.functions.times import millis_between, plus_seconds, seconds_between
 from clicksieve.operators.labelling import collapse_copies, mark_panes
-from clicksieve.operators.skew import in_own_block, with_time_blocks
+from clicksieve.operators.skew import in_own_block, task_count, with_time_blocks
 from clicksieve.operators.windows import (
     WINDOW_KEY,
     explode_window_ends,
@@ -109,7 +109,7 @@ def trailing_measures(events: DataFrame, length: int) -> DataFrame:
     ticks = events.groupBy("ip", "event_time", "category_id").agg(*event_counts())
     return (
         with_time_blocks(ticks, "event_time", length)
-        .repartition("ip", "block")
+        .repartition(task_count(events, copies=2), "ip", "block")
         .withColumns({"since_previous": since_previous, "until_next": until_next})
         .select(
             "ip",

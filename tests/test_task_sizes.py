@@ -7,7 +7,7 @@ import random
 import pytest
 
 from clicksieve.operators import skew
-from clicksieve.reports import rule_tuning
+from clicksieve.reports import blind_spots, rule_tuning
 from tests.builders import event, events_frame
 from tests.work import logged_work
 
@@ -34,3 +34,7 @@ def assert_tasks_follow_input(spark, tmp_path, monkeypatch):
 
 def test_the_window_sweep(assert_tasks_follow_input):
     assert_tasks_follow_input(rule_tuning.window_sweep, copies=17)
+
+
+def test_trailing_spans(assert_tasks_follow_input):
+    assert_tasks_follow_input(blind_spots.trailing_window_misses, copies=2)
