@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clicksieve.config import DEFAULTS, Settings
-from clicksieve.operators.event_table import current_events, current_labels
+from clicksieve.operators.event_table import current_events, current_windows
 from clicksieve.operators.windows import WINDOW_KEY, window_ends
 from clicksieve.schemas import EVENT_KEY
 from clicksieve.streaming.detector import Detector
@@ -49,11 +49,7 @@ def stop_and_resume(
 
 def stored_windows(detector: Detector) -> DataFrame:
     """Per window: what the stream counted, beside the distinct events that the table holds."""
-    stored = (
-        current_labels(detector.writes())
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count("*").alias("distinct_events"), F.bool_or("is_bot").alias("is_bot"))
-    )
+    stored = current_windows(detector.writes(), detector.method.windows)
     counted = detector.window_verdicts().select(*WINDOW_KEY, "amount")
     return counted.join(stored, list(WINDOW_KEY), "full")
 

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+import random
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from clicksieve import Windows
+from clicksieve.operators.event_table import current_labels, current_windows
 from clicksieve.operators.labelling import label_events
+from clicksieve.schemas import EVENT
 from clicksieve.storage.external import FolderStore
 from clicksieve.streaming.detector import Detector
 from clicksieve.streaming.labeller import Labeller
-from clicksieve.streaming.recovery import backfill_report
-from tests.builders import Inbox, event, events_frame, rows_of
+from clicksieve.streaming.recovery import backfill_report, stop_and_resume, stored_windows
+from tests.builders import Inbox, at, event, events_frame, frame, rows_of
 from tests.work import logged_work
 
 # Distinct events of ten busy addresses, all in the same two windows.
@@ -70,3 +76,23 @@ def test_a_backfill_shuffles_only_missed_windows_and_reports_in_one_pass(spark,
     ]
     assert len(report) == len(BACKLOG) + 4
     assert 0 < work.shuffled_rows < 1.5 * len(BACKLOG)
+
+
+def test_stored_windows_shuffle_each_event_once(spark, tmp_path, output):
+    detector = stop_and_resume(events_frame(spark, BACKLOG), F.lit(at(120)), output)
+    with logged_work(spark, tmp_path) as work:
+        stored = rows_of(stored_windows(detector), "amount", "distinct_events", "is_bot")
+    assert stored == [(300, 300, True)] * 20
+    assert 0 < work.shuffled_rows < 1.5 * len(BACKLOG)
+
+
+def test_windows_far_from_their_events_keep_their_latest_labels(spark):
+    draw = random.Random(0)
+    rows = [
+        (*event(draw.randrange(40))[:4], at(5 * draw.randrange(-20, 20)), draw.random() < 0.1, n)
+        for n in range(1500)
+    ]
+    writes = frame(spark, rows, f"{EVENT}, window_end timestamp, is_bot boolean, batch_id long")
+    by_window = current_labels(writes).groupBy("ip", "window_end")
+    expected = rows_of(by_window.agg(F.count("*"), F.bool_or("is_bot")))
+    assert rows_of(current_windows(writes, Windows(15, 5))) == expected
