@@ -21,7 +21,7 @@ from clicksieve.functions.times import (
     seconds_between,
 )
 from clicksieve.operators.blocklist import replay_listings
-from clicksieve.operators.skew import lookup_join
+from clicksieve.operators.skew import lookup_join, task_count
 from clicksieve.operators.windows import (
     WINDOW_KEY,
     explode_window_ends,
@@ -80,7 +80,7 @@ def enforcement_backtest(events: DataFrame, settings: Settings = DEFAULTS) -> Da
     memberships = (
         pane_tallies(events, windows)
         .withColumn("window_end", explode_window_ends("pane", windows))
-        .repartition(*WINDOW_KEY)
+        .repartition(task_count(events, copies=panes * (panes + 1) // 2), *WINDOW_KEY)
         .withColumn("open_panes", F.explode(F.sequence(age, F.lit(panes))))
     )
     offers = (

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from clicksieve.operators import skew
-from clicksieve.reports import blind_spots, rule_tuning
+from clicksieve.reports import blind_spots, blocklist_tuning, rule_tuning
 from tests.builders import event, events_frame
 from tests.work import logged_work
 
@@ -38,3 +38,7 @@ def test_the_window_sweep(assert_tasks_follow_input):
 
 def test_trailing_spans(assert_tasks_follow_input):
     assert_tasks_follow_input(blind_spots.trailing_window_misses, copies=2)
+
+
+def test_the_enforcement_backtest(assert_tasks_follow_input):
+    assert_tasks_follow_input(blocklist_tuning.enforcement_backtest, copies=3)
