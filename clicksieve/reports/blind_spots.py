@@ -20,11 +20,11 @@ from clicksieve.operators.labelling import collapse_copies, mark_panes
 from clicksieve.operators.skew import in_own_block, task_count, with_time_blocks
 from clicksieve.operators.windows import (
     WINDOW_KEY,
+    distinct_window_measures,
     explode_window_ends,
     flagged_panes,
     merge_and_measure,
     pane_of,
-    window_measures,
     window_tallies,
 )
 
@@ -34,8 +34,9 @@ _SO_FAR = (Window.unboundedPreceding, Window.currentRow)
 def duplicate_driven_verdicts(events: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Windows whose verdict changes when resent events are counted only once."""
     raw = {f"raw_{name}": weight for name, weight in event_weights(F.col("copies")).items()}
+    weights, tasks = event_weights() | raw, task_count(events, copies=settings.windows.panes)
     return (
-        window_measures(collapse_copies(events), settings.windows, {**event_weights(), **raw})
+        distinct_window_measures(collapse_copies(events), settings.windows, weights, tasks)
         .withColumn("raw_is_bot", is_bot(settings.rules, *raw))
         .where(F.col("raw_is_bot") != is_bot(settings.rules))
         .select(*WINDOW_KEY, "raw_amount", F.col("amount").alias("distinct_amount"), "raw_is_bot")

@@ -42,3 +42,7 @@ def test_trailing_spans(assert_tasks_follow_input):
 
 def test_the_enforcement_backtest(assert_tasks_follow_input):
     assert_tasks_follow_input(blocklist_tuning.enforcement_backtest, copies=3)
+
+
+def test_verdicts_without_copies(assert_tasks_follow_input):
+    assert_tasks_follow_input(blind_spots.duplicate_driven_verdicts, copies=2)
