@@ -6,7 +6,8 @@ import random
 
 import pytest
 
-from clicksieve.operators import skew
+from clicksieve import Windows
+from clicksieve.operators import labelling, skew
 from clicksieve.reports import blind_spots, blocklist_tuning, rule_tuning
 from tests.builders import event, events_frame
 from tests.work import logged_work
@@ -46,3 +47,7 @@ def test_the_enforcement_backtest(assert_tasks_follow_input):
 
 def test_verdicts_without_copies(assert_tasks_follow_input):
     assert_tasks_follow_input(blind_spots.duplicate_driven_verdicts, copies=2)
+
+
+def test_window_members(assert_tasks_follow_input):
+    assert_tasks_follow_input(lambda events: labelling.window_members(events, Windows()), copies=2)
